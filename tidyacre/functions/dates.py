@@ -1,0 +1,15 @@
+"""Dates and times, without a time zone."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from tidyacre.functions.columns import as_column
+
+
+def parse_timestamp(value: Column | str) -> Column:
+    """A date's midnight, or ISO text as a timestamp. Other text is an error in any session."""
+    value = as_column(value)
+    complaint = F.raise_error(F.concat(F.lit("not a timestamp: "), value.cast("string")))
+    return F.when(value.isNotNull(), F.coalesce(value.try_cast("timestamp_ntz"), complaint))

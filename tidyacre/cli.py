@@ -15,6 +15,27 @@ from tidyacre.jobs import all_jobs
 from tidyacre.session import build_session
 from tidyacre.sources.sinks import write_table
 
+OPTION_HELP = {
+    "alpha": "significance level",
+    "best": "number of features to select",
+    "bins": "number of bins",
+    "cache": "folder of the CSV cache",
+    "column_share": "share of the rows in which a column needs a value",
+    "count": "how many to return",
+    "files_per_batch": "most files in one micro-batch",
+    "iterations": "number of k-means iterations",
+    "k": "number of clusters",
+    "output": "folder for this job's tables; otherwise a new one under spark.checkpoint.dir",
+    "reach": "distance of the fences from the quartiles, in interquartile ranges",
+    "refresh": "read the source and rewrite the cache",
+    "row_share": "share of the columns in which a row needs a value",
+    "scale": "min-max scale the measures on train",
+    "seed": "seed of the draw",
+    "share": "least share of its column that a value must have",
+    "since": "first day of the delivery",
+    "use_cache": "read the cache if it is complete",
+}
+
 
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(
@@ -26,7 +47,7 @@ def build_parser() -> argparse.ArgumentParser:
         command = commands.add_parser(
             name, help=description.splitlines()[0], description=description
         )
-        command.add_argument("source", help="folder of Parquet tables, or a JDBC URL")
+        command.add_argument("source", help="folder of Parquet or CSV tables, or a JDBC URL")
         command.add_argument("--result", help="also store the returned rows as Parquet here")
         command.add_argument("--show", type=int, default=20, help="rows to print (default: 20)")
         _add_job_options(command, function)
@@ -54,9 +75,10 @@ def _add_job_options(command: argparse.ArgumentParser, function: Callable[..., D
             parsing = {"action": argparse.BooleanOptionalAction}
         else:
             parsing = {"type": date.fromisoformat if kind is date else kind}
+        default = "" if parameter.default is None else f" (default: {parameter.default})"
         command.add_argument(
             "--" + parameter.name.replace("_", "-"),
             default=parameter.default,
-            help=None if parameter.default is None else f"default: {parameter.default}",
+            help=OPTION_HELP.get(parameter.name, "") + default,
             **parsing,
         )

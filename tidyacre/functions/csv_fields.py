@@ -16,6 +16,7 @@ MISSING_TOKENS = ("", "NA", "N/A", "NaN", "NULL", "null")
 
 # Possessive quantifiers keep matching linear, and off the stack, however long a field is.
 _FIELD = r'"(?:[^"]++|"")*+"|[^,"]*+'
+_QUOTING = r'\A"|"(")?'
 _INTEGER = r"\A *+[+-]?[0-9]++ *+\z"
 _PLAIN_NUMBER = r"\A *+[+-]?[0-9]++(?:\.[0-9]++)? *+\z"
 
@@ -23,12 +24,15 @@ _PLAIN_NUMBER = r"\A *+[+-]?[0-9]++(?:\.[0-9]++)? *+\z"
 def split_fields(line: Column, count: int) -> Column:
     """The line's unquoted fields, or null unless it has exactly `count` well-formed ones.
 
-    A field is either free of commas and quotes, or wholly quoted with inner quotes doubled.
+    A field is either free of commas and quotes, or wholly quoted with inner quotes doubled. Most
+    lines have no quote at all, and those are split without a regular expression.
     """
-    well_formed = line.rlike(rf"\A(?:{_FIELD})(?:,(?:{_FIELD})){{{count - 1}}}\z")
-    raw_fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"))
-    fields = F.when(line.contains('"'), F.transform(raw_fields, _unquote))
-    return F.when(well_formed, fields.otherwise(F.split(line, ",")))
+    record = r"\A" + ",".join([f"({_FIELD})"] * count) + r"\z"
+    fields = (F.regexp_extract(line, record, group) for group in range(1, count + 1))
+    unquoted = F.array(*(F.regexp_replace(field, _QUOTING, "$1") for field in fields))
+    commas = F.octet_length(line) - F.octet_length(F.replace(line, F.lit(",")))
+    plain = F.when(commas == count - 1, F.split(line, ","))
+    return F.when(~line.contains('"'), plain).when(line.rlike(record), unquoted)
 
 
 def null_if_missing(field: Column, tokens: Sequence[str] = MISSING_TOKENS) -> Column:
@@ -44,8 +48,3 @@ def is_integer(field: Column) -> Column:
 def is_plain_number(field: Column) -> Column:
     """Whether the text is an integer, optionally followed by a point and more digits."""
     return field.rlike(_PLAIN_NUMBER)
-
-
-def _unquote(field: Column) -> Column:
-    inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.startswith('"'), inner).otherwise(field)

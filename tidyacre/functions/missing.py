@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 from tidyacre.functions.columns import quote
 
 
-def nan_to_null(df: DataFrame) -> DataFrame:
-    """Replace NaN with null in every floating-point column."""
+def nan_to_null(df: DataFrame, columns: Collection[str] | None = None) -> DataFrame:
+    """Replace NaN with null in the given columns (default: all) that are floating-point."""
     floating = {name for name, dtype in df.dtypes if dtype in ("double", "float")}
+    if columns is not None:
+        floating &= set(columns)
     if not floating:
         return df
     return df.selectExpr(

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tidyacre.functions.columns import as_column, quote
 from tidyacre.functions.missing import filled_count, nan_to_null
-from tidyacre.operators.frequencies import modes
+from tidyacre.operators.frequencies import most_frequent
 from tidyacre.session import local_table
 
 FILLED_COUNT = "_n_filled"
@@ -37,8 +37,10 @@ class Pruning:
         return [name for name, n in self.filled_after.items() if n >= self.column_required]
 
     def transform(self, df: DataFrame) -> DataFrame:
-        counted = with_filled_count(df, [c for c in df.columns if c not in self.filled_after])
-        dense = counted.where(F.col(FILLED_COUNT) >= self.row_required)
+        if FILLED_COUNT in df.columns:
+            dense = df.where(F.col(FILLED_COUNT) >= self.row_required)
+        else:
+            dense = df.na.drop(thresh=self.row_required, subset=list(map(quote, self.filled_after)))
         return dense.drop(FILLED_COUNT, *self.dropped)
 
     def report(self, spark: SparkSession) -> DataFrame:
@@ -104,18 +106,16 @@ def fit_modes(df: DataFrame, columns: Sequence[str]) -> dict[str, Any]:
     types, by_type = dict(df.dtypes), defaultdict(list)
     for name in columns:
         by_type[types[name]].append(name)
-    found = {
-        row.column_name: row.mode_value
-        for dtype, names in by_type.items()
-        for row in modes(df, names, dtype).collect()
-    }
+    found = {}
+    for dtype, names in by_type.items():
+        found |= most_frequent(df, names, dtype)
     return {name: found[name] for name in columns}
 
 
 def fill_missing(df: DataFrame, fills: Mapping[str, Any]) -> DataFrame:
     """Replace null and NaN by each column's fill. A fill of None leaves the column as it is."""
     types = dict(df.dtypes)
-    return nan_to_null(df).withColumns(
+    return nan_to_null(df, fills).withColumns(
         {
             name: F.coalesce(as_column(name), F.lit(fill).cast(types[name]))
             for name, fill in fills.items()

@@ -76,7 +76,7 @@ def _divisions(widths: np.ndarray, budget: int) -> np.ndarray:
 def _grid_cells(
     points: DataFrame, names: Sequence[str], lows: Sequence[float], widths: np.ndarray
 ) -> DataFrame:
-    """Each occupied cell's weight and mean, and an estimate of the spread that is `hidden` in it."""
+    """Each occupied cell's weight and mean, and an estimate of the spread `hidden` in it."""
     cell = [
         F.expr(f"rint(({name} - {double_sql(low)}) / {double_sql(width)} - 0.5D) AS cell_{name}")
         for name, low, width in zip(names, lows, widths)

@@ -87,11 +87,11 @@ def refine_groups(
                     F.expr("coalesce(avg(y), max(centre_y)) AS centre_y"),
                 )
             )
-    return centres
+    return centres.where(F.col("centre").isNotNull())
 
 
 def grouping_inertia(points: DataFrame, groupings: Sequence[str]) -> DataFrame:
-    """Per grouping column: the points' squared distances to their group's mean and to the overall."""
+    """Per grouping: the points' squared distances to their group's mean and to the mean of all."""
     members = stack_columns(points, groupings, "double", keep=["x", "y"], placeholders=True)
     along_axes = members.select(
         "column_no", "value", F.posexplode(F.array("x", "y")).alias("axis", "position")

@@ -52,7 +52,7 @@ def _spearman(rows: DataFrame, features: Sequence[str], target: str, row_id: str
     to the rows, since the target's ranks are first summed per feature value.
     """
     counts = [f"n_{position}" for position in range(len(features))]
-    target_counts = rows.groupBy(target).agg(*(F.count(f).alias(n) for f, n in zip(features, counts)))
+    target_counts = rows.groupBy(target).agg(*map(F.count, features)).toDF(target, *counts)
     target_ranks = running_totals(target_counts, [], [target], counts).select(
         target, F.array(*map(centred_rank, counts)).alias("target_ranks")
     )

@@ -7,8 +7,9 @@ value costs no more than a rare one, and no buffer ever holds all the values of
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidyacre.operators.ranking import number_rows
@@ -30,7 +31,7 @@ def describe_text(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     summary = counts.groupBy("column_no").agg(
         F.sum("n_rows").alias("n_filled"),
         F.count("value").alias("n_distinct"),
-        F.min_by("value", F.struct(-F.col("n_rows"), "value")).alias("top_value"),
+        _top_value().alias("top_value"),
         F.nullif(F.max("n_rows"), F.lit(0)).alias("top_count"),
     )
     return summary.select(column_name(columns), "n_filled", "n_distinct", "top_value", "top_count")
@@ -50,5 +51,16 @@ def modes(df: DataFrame, columns: Sequence[str], dtype: str = "double") -> DataF
     return top.select(column_name(columns), "mode_value", "mode_count", "n_tied")
 
 
+def most_frequent(df: DataFrame, columns: Sequence[str], dtype: str) -> dict[str, Any]:
+    """Just the value that `modes` gives for each column, found with one shuffle less."""
+    counts = _count(stack_columns(df, columns, dtype))
+    found = dict(counts.groupBy("column_no").agg(_top_value()).collect())
+    return {name: found.get(position) for position, name in enumerate(columns)}
+
+
+def _top_value() -> Column:
+    return F.min_by("value", F.struct(-F.col("n_rows"), "value"))
+
+
 def _count(stacked: DataFrame) -> DataFrame:
     return stacked.groupBy("column_no", "value").agg(F.count("value").alias("n_rows"))

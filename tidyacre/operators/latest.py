@@ -24,13 +24,13 @@ def latest_per_key(
     in the same shuffle.
     """
     dated = drop_null_rows(df, [key, date])
-    return _at_latest_date(dated, [group_max(dated, key, date), *attach], key, date, row_id)
+    return rows_at_latest_date(dated, [group_max(dated, key, date), *attach], key, date, row_id)
 
 
 def latest_with_counts(df: DataFrame, key: str, date: str, row_id: str) -> DataFrame:
     """The rows of `latest_per_key`, each with the columns of its key's `summarise_latest`."""
     dated = drop_null_rows(df, [key, date])
-    return _at_latest_date(dated, [summarise_latest(dated, key, date)], key, date, row_id)
+    return rows_at_latest_date(dated, [summarise_latest(dated, key, date)], key, date, row_id)
 
 
 def summarise_latest(
@@ -53,13 +53,14 @@ def summarise_latest(
         rows = rows.unionByName(earlier)
     totals = [F.sum(name).alias(name) for name in ("n_rows", "n_dated")]
     per_day = rows.groupBy(key, latest).agg(*totals, F.sum("n_latest").alias("n_latest"))
-    return per_day.groupBy(key).agg(
-        F.max(latest).alias(latest), *totals, F.max_by("n_latest", latest).alias("n_latest")
-    )
+    on_last_day = F.coalesce(F.max_by("n_latest", latest), F.lit(0)).alias("n_latest")
+    return per_day.groupBy(key).agg(F.max(latest).alias(latest), *totals, on_last_day)
 
 
-def _at_latest_date(
+def rows_at_latest_date(
     dated: DataFrame, per_key: Sequence[DataFrame], key: str, date: str, row_id: str
 ) -> DataFrame:
+    """Inner-join tables with one row per key, and keep the rows at the `max_<date>` one gives."""
+    joined = join_many_to_one(dated, per_key, [key], row_id)
     # An equality would become a second join key, and each attached table a shuffle of its own.
-    return join_many_to_one(dated, per_key, [key], row_id).where(F.col(date) >= F.col(f"max_{date}"))
+    return joined.where(F.col(date) >= F.col(f"max_{date}"))

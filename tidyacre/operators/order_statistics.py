@@ -3,7 +3,8 @@
 Spark's exact `percentile` holds every distinct value of a group in one buffer. Here each pass is
 a plain hash aggregate that counts the values in a bounded number of cells. The counts show which
 cell holds a wanted rank, and the next pass divides only that cell, until it holds one distinct
-value. Counts and codes take one pass, millions of prices two, and a trillion about four.
+value. Counts and codes take one scan of the table and anything else two, whatever its size: any
+further pass reads only the cached rows of the few cells that are left.
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ from __future__ import annotations
 from bisect import bisect_right
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import ExitStack
 from dataclasses import dataclass, field
 from itertools import accumulate
 from typing import NamedTuple
@@ -21,11 +23,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tidyacre.session import local_table
+from tidyacre.sources.workspace import cached
 
 # The most cells that one pass may bring back, however large the table is.
 MAX_CELLS = 1_000_000
-MAX_CELLS_PER_BRACKET = 16_384
-MIN_CELLS_PER_BRACKET = 256
+# A bracket is divided into equal cells, or into its distinct values once it is small enough.
+CELLS_PER_BRACKET = 512
+MAX_LISTED_VALUES = 16_384
 
 # The first pass knows nothing about the values, so it keeps their eight leading binary digits
 # (Veltkamp's splitting). That preserves their order and gives 128 cells per doubling. Narrowing to
@@ -79,23 +83,51 @@ def order_statistics(
         found[group] = Ranked(count)
         brackets += _locate(group, cells, 0, ranks_of(count))
 
-    while True:
-        unresolved = []
-        for bracket in brackets:
-            if bracket.cell.low == bracket.cell.high:
-                found[bracket.group].at.update(dict.fromkeys(bracket.ranks, bracket.cell.low))
-            else:
-                unresolved.append(bracket)
-        if not unresolved:
-            return found
-        brackets = _narrow(values, keys, unresolved)
+    with ExitStack() as stack:
+        narrowed_once = False
+        while unresolved := _resolve(brackets, found):
+            if not narrowed_once and max(b.cell.size for b in unresolved) > MAX_LISTED_VALUES:
+                # More passes will follow, and they need only the few rows inside the brackets.
+                inside = _inside(values, keys, unresolved).select(*keys, "value")
+                values = stack.enter_context(cached(inside))
+            brackets, narrowed_once = _narrow(values, keys, unresolved), True
+    return found
+
+
+def _resolve(brackets: list[_Bracket], found: dict[tuple, Ranked]) -> list[_Bracket]:
+    """Note the values that the brackets' ends give away; return the brackets with ranks left."""
+    unresolved = []
+    for bracket in brackets:
+        cell, known = bracket.cell, found[bracket.group].at
+        for rank in bracket.ranks:
+            if cell.low == cell.high or rank == bracket.below:
+                known[rank] = cell.low
+            elif rank == bracket.below + cell.size - 1:
+                known[rank] = cell.high
+        if not known.keys() >= set(bracket.ranks):
+            unresolved.append(bracket)
+    return unresolved
 
 
 def _narrow(values: DataFrame, keys: Sequence[str], brackets: list[_Bracket]) -> list[_Bracket]:
     """Divide each bracket into cells and return those that hold its ranks."""
-    parts = min(MAX_CELLS_PER_BRACKET, MAX_CELLS // len(brackets) - 1)
-    if parts < MIN_CELLS_PER_BRACKET:
+    listed = min(MAX_LISTED_VALUES, MAX_CELLS // len(brackets))
+    if listed <= CELLS_PER_BRACKET:
         raise TooManyGroups(f"cannot narrow {len(brackets)} ranges at once")
+    equal_cells = f"floor((value - _low) / (_high - _low) * {CELLS_PER_BRACKET})"
+    cell = f"if(_size <= {listed}, value, {equal_cells})"
+    divided = dict(_count_cells(_inside(values, keys, brackets), ["_bracket"], cell, bounded=True))
+    narrowed = []
+    for number, bracket in enumerate(brackets):
+        cells = divided.get((number,), [])
+        if sum(cell.size for cell in cells) != bracket.cell.size:
+            raise RuntimeError("the input changed between two passes; materialise it first")
+        narrowed += _locate(bracket.group, cells, bracket.below, bracket.ranks)
+    return narrowed
+
+
+def _inside(values: DataFrame, keys: Sequence[str], brackets: list[_Bracket]) -> DataFrame:
+    """The values that lie in a bracket, with that bracket's number, bounds and size."""
     dtype = values.schema["value"].dataType
     schema = StructType([values.schema[name] for name in keys])
     schema.add("_low", dtype).add("_high", dtype).add("_size", "long").add("_bracket", "integer")
@@ -108,17 +140,7 @@ def _narrow(values: DataFrame, keys: Sequence[str], brackets: list[_Bracket]) ->
         candidates = values.selectExpr(
             "value", f"inline(CAST(array({structs}) AS ARRAY<{schema.simpleString()}>))"
         )
-    inside = candidates.where("value BETWEEN _low AND _high")
-    cell = f"if(_size <= {parts}, value, floor((value - _low) / (_high - _low) * {parts}))"
-
-    divided = dict(_count_cells(inside, ["_bracket"], cell, bounded=True))
-    narrowed = []
-    for number, bracket in enumerate(brackets):
-        cells = divided.get((number,), [])
-        if sum(cell.size for cell in cells) != bracket.cell.size:
-            raise RuntimeError("the input changed between two passes; materialise it first")
-        narrowed += _locate(bracket.group, cells, bracket.below, bracket.ranks)
-    return narrowed
+    return candidates.where("value >= _low AND value <= _high")
 
 
 def _count_cells(

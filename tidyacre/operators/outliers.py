@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tidyacre.functions.columns import double_sql, quote
 from tidyacre.operators.quantiles import quantiles
+from tidyacre.operators.relational import select_columns
 
 DEFAULT_REACH = 1.5
 
@@ -59,7 +60,7 @@ def fit_fences(
     The order of the columns therefore matters. `df` is read several times, a few columns at a
     time, so it should be a stored table rather than a join.
     """
-    fences = []
+    fences, df = [], select_columns(df, dict.fromkeys(columns))
     for column in columns:
         fences.append(fit_fence(df, column, reach, exact))
         df = df.where(fences[-1].passes())

@@ -11,8 +11,9 @@ from pyspark.sql.types import NumericType
 from tidyacre.functions.columns import quote
 from tidyacre.functions.missing import filled_count, nan_to_null
 from tidyacre.operators.frequencies import describe_text
-from tidyacre.operators.quantiles import QUARTILES, group_quantiles
+from tidyacre.operators.quantiles import QUARTILES, column_quantiles
 from tidyacre.operators.relational import column_name, select_columns, stack_columns
+from tidyacre.session import concurrently, local_table
 
 _FLAGS_PER_MASK = 63
 
@@ -120,19 +121,18 @@ def describe_numeric(df: DataFrame, columns: Sequence[str] | None = None) -> Dat
     """Count, mean, sample standard deviation, extremes and exact quartiles per numeric column."""
     columns = numeric_columns(df) if columns is None else columns
     order = {"min_value": 0, **QUARTILES, "max_value": 1}
-    positions = group_quantiles(stack_columns(df, columns, "double"), ["column_no"], "value", order)
-    moments = (
-        stack_columns(df, columns, "double", placeholders=True)
-        .groupBy("column_no")
-        .agg(
-            F.count("value").alias("n_filled"),
-            F.avg("value").alias("mean_value"),
-            F.stddev_samp("value").alias("std_value"),
-        )
+    per_column = stack_columns(df, columns, "double").groupBy("column_no")
+    moments, positions = concurrently(
+        df.sparkSession,
+        lambda: dict(per_column.agg(F.array(F.avg("value"), F.stddev_samp("value"))).collect()),
+        lambda: column_quantiles(df, columns, list(order.values())),
     )
-    return moments.join(positions, "column_no", "left").select(
-        column_name(columns), "n_filled", "mean_value", "std_value", *order
+    rows = (
+        (name, found.count, *moments.get(column_no, (None, None)), *found.values)
+        for column_no, (name, found) in enumerate(positions.items())
     )
+    statistics = ", ".join(f"{name} DOUBLE" for name in ("mean_value", "std_value", *order))
+    return local_table(df.sparkSession, rows, f"column_name STRING, n_filled BIGINT, {statistics}")
 
 
 def overview(df: DataFrame) -> DataFrame:

@@ -19,7 +19,7 @@ from tidyacre.operators.relational import drop_null_rows, stack_columns
 from tidyacre.session import local_table
 
 # An estimated quantile is off by at most one in this many ranks.
-SKETCH_ACCURACY = 10_000
+SKETCH_ACCURACY = 2_500
 
 QUARTILES = {"q1": 0.25, "median_value": 0.5, "q3": 0.75}
 
@@ -50,7 +50,8 @@ def column_quantiles(
 ) -> dict[str, Quantiles]:
     """Exact quantiles of several columns, which share their passes over the table."""
     named = {f"q{position}": p for position, p in enumerate(probabilities)}
-    per_column = group_quantiles(stack_columns(df, columns, "double"), ["column_no"], "value", named)
+    stacked = stack_columns(df, columns, "double")
+    per_column = group_quantiles(stacked, ["column_no"], "value", named)
     found = {columns[no]: Quantiles(count, values) for no, count, *values in per_column.collect()}
     return {name: found.get(name, Quantiles(0, [None] * len(named))) for name in columns}
 
@@ -138,5 +139,6 @@ def _quantiles_by_sorting(
         )
         weight = f"((max(_n_total) - 1) * {top} % {bottom} / {bottom})"
         settled = f"{low} IN ({high}, double('-inf'))"
-        results.append(F.expr(f"if({settled}, {low}, {low} + ({high} - {low}) * {weight})").alias(name))
+        between = f"{low} + ({high} - {low}) * {weight}"
+        results.append(F.expr(f"if({settled}, {low}, {between})").alias(name))
     return ranked.groupBy(*keys).agg(F.max("_n_total").alias("n_values"), *results)

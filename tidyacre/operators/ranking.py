@@ -7,7 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidyacre.sources.workspace import materialise
+from tidyacre.operators.joins import lookup_join
+from tidyacre.sources.workspace import materialise, pin
 
 
 def running_totals(
@@ -21,10 +22,11 @@ def running_totals(
     their bounds anew on every evaluation.
     """
     ranged = df.repartitionByRange(*keys, *order).withColumn("_range", F.spark_partition_id())
-    ranged = materialise(ranged.withColumn("_group", F.struct(F.lit(0).alias("_all"), *keys)))
-    part = ["_group", "_range"]
+    if not keys:
+        ranged, keys = ranged.withColumn("_all", F.lit(0)), ["_all"]
+    ranged, part = materialise(ranged), [*keys, "_range"]
 
-    group = Window.partitionBy("_group")
+    group = Window.partitionBy(*keys)
     up_to_range = group.orderBy("_range")
     subtotals = ranged.groupBy(*part).agg(*(F.sum(w).alias(w) for w in weights))
     offsets = subtotals.select(
@@ -34,10 +36,10 @@ def running_totals(
     )
 
     up_to_row = Window.partitionBy(*part).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    before = {
-        f"{w}_before": F.col(f"{w}_before") + F.sum(w).over(up_to_row) - F.col(w) for w in weights
-    }
-    return ranged.join(offsets, part).withColumns(before).drop(*part)
+    in_range = {f"_{w}_in_range": F.sum(w).over(up_to_row) - F.col(w) for w in weights}
+    before = {f"{w}_before": F.col(f"{w}_before") + F.col(f"_{w}_in_range") for w in weights}
+    summed = lookup_join(ranged.withColumns(in_range), pin(offsets), part, next(iter(in_range)))
+    return summed.withColumns(before).drop("_all", "_range", *in_range)
 
 
 def number_rows(

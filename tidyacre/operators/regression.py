@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import compress
 
 from pyspark.ml import Estimator
 from pyspark.ml.feature import PolynomialExpansion, VectorAssembler
@@ -12,7 +13,6 @@ from pyspark.ml.regression import GeneralizedLinearRegression, LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidyacre.operators.scaling import fit_scaler
 from tidyacre.operators.splitting import TEST, TRAIN, VALIDATE, only
 from tidyacre.session import concurrently, local_table
 from tidyacre.sources.workspace import cached
@@ -74,11 +74,16 @@ def compare_models(
     run side by side, and one pass scores them all. Without train rows the result is empty.
     """
     spark = splits.sparkSession
-    with cached(splits.select("split", *features, F.col(target).alias("label"))) as rows:
-        (train_mean,) = only(rows, TRAIN).agg(F.avg("label")).first()
-        if train_mean is None:
-            return local_table(spark, [], _RESULT_SCHEMA)
-        inputs = _model_inputs(rows, features)
+    rows = splits.select("split", *features, F.col(target).alias("label"))
+    varies = F.array(*(F.min(name) < F.max(name) for name in features))
+    train_mean, varying = only(rows, TRAIN).agg(F.avg("label"), varies).first()
+    if train_mean is None:
+        return local_table(spark, [], _RESULT_SCHEMA)
+    # A feature that is constant in train would only make the fits singular.
+    useful = list(compress(features, varying)) or list(features)
+    vectors = VectorAssembler(inputCols=useful, outputCol="features").transform(rows)
+    with cached(vectors.selectExpr("split", "features", "label", "exp(label) AS ratio")) as kept:
+        inputs = PolynomialExpansion(inputCol="features", outputCol="quadratic").transform(kept)
         train = only(inputs, TRAIN)
         models = concurrently(spark, *(partial(c.estimator.fit, train) for c in candidates))
         scored = inputs.withColumn(BASELINE, F.lit(train_mean))
@@ -120,15 +125,6 @@ def prediction_errors(
     )
 
 
-def _model_inputs(rows: DataFrame, features: Sequence[str]) -> DataFrame:
-    """Feature vectors. Features that are constant in train would only make the fits singular."""
-    ranges = fit_scaler(only(rows, TRAIN), features)
-    varying = [name for name, low, high in zip(features, ranges.lows, ranges.highs) if low < high]
-    vectors = VectorAssembler(inputCols=varying or list(features), outputCol="features")
-    expansion = PolynomialExpansion(degree=2, inputCol="features", outputCol="quadratic")
-    return expansion.transform(vectors.transform(rows)).withColumn("ratio", F.exp("label"))
-
-
 def _errors(scored: DataFrame, names: Sequence[str]) -> dict[tuple[str, str], tuple[float, float]]:
     return {
         (row.model_name, row.split): (row.mse**0.5, row.mae)

@@ -9,6 +9,7 @@ from itertools import compress
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidyacre.functions.casting import strict_cast
 from tidyacre.functions.columns import as_column, quote
 from tidyacre.functions.missing import nan_to_null
 
@@ -68,13 +69,8 @@ def dedupe_column_names(df: DataFrame) -> DataFrame:
 def cast_columns(df: DataFrame, types: Mapping[str, str]) -> DataFrame:
     """Cast columns in place. Fractions are truncated; a value that does not fit is an error."""
     require_columns(df.columns, types, "cannot cast unknown columns")
-
-    def strictly(name: str, dtype: str) -> Column:
-        value = as_column(name)
-        complaint = F.concat(F.lit(f"{name} is not a {dtype}: "), value.cast("string"))
-        return F.when(value.isNotNull(), F.coalesce(value.try_cast(dtype), F.raise_error(complaint)))
-
-    return nan_to_null(df).withColumns({name: strictly(name, t) for name, t in types.items()})
+    casts = {name: strict_cast(name, dtype) for name, dtype in types.items()}
+    return nan_to_null(df, types).withColumns(casts)
 
 
 def head(df: DataFrame, order_by: Sequence[str], count: int = 5) -> DataFrame:
@@ -84,8 +80,8 @@ def head(df: DataFrame, order_by: Sequence[str], count: int = 5) -> DataFrame:
     """
     fields = [*order_by, *(name for name in df.columns if name not in order_by)]
     first = df.orderBy(*map(as_column, order_by)).limit(count)
-    listed = first.agg(F.sort_array(F.collect_list(F.struct(*map(as_column, fields)))).alias("rows"))
-    return listed.select(F.posexplode("rows").alias("position", "row")).selectExpr(
+    in_order = F.sort_array(F.collect_list(F.struct(*map(as_column, fields))))
+    return first.select(F.posexplode(in_order).alias("position", "row")).selectExpr(
         "position + 1 AS row_no", *(f"row.{quote(name)}" for name in df.columns)
     )
 
@@ -97,20 +93,18 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
 
 def drop_null_rows(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Keep the rows that have a value, and not NaN, in every one of the columns (default: all)."""
-    names = df.columns if columns is None else columns
-    tests = [f"{quote(name)} IS NOT NULL" for name in names]
-    return nan_to_null(df).where(" AND ".join(tests) or "true")
+    return df.na.drop(subset=[quote(name) for name in (df.columns if columns is None else columns)])
 
 
 def group_max(df: DataFrame, key: str, column: str) -> DataFrame:
     """The greatest value per non-null key, as `max_<column>`."""
-    keyed = drop_null_rows(select_columns(df, [key, column]), [key])
+    keyed = nan_to_null(drop_null_rows(df, [key]), [column])
     return keyed.groupBy(as_column(key)).agg(F.max(as_column(column)).alias(f"max_{column}"))
 
 
 def group_mean(df: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
     """The mean of each column per non-null key, under the column's own name."""
-    keyed = drop_null_rows(select_columns(df, [key, *columns]), [key])
+    keyed = nan_to_null(drop_null_rows(df, [key]), columns)
     return keyed.groupBy(as_column(key)).agg(*(F.avg(as_column(c)).alias(c) for c in columns))
 
 
@@ -135,8 +129,8 @@ def stack_columns(
     )
     if not placeholders:
         return stacked
-    numbers = df.sparkSession.range(len(columns), numPartitions=1).selectExpr("int(id) AS column_no")
-    return stacked.unionByName(numbers, allowMissingColumns=True)
+    numbers = df.sparkSession.range(0, len(columns), numPartitions=1)
+    return stacked.unionByName(numbers.selectExpr("int(id) AS column_no"), allowMissingColumns=True)
 
 
 def column_name(columns: Sequence[str], alias: str = "column_name") -> Column:

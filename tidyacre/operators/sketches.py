@@ -8,6 +8,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidyacre.functions.columns import quote
+from tidyacre.functions.missing import nan_to_null
 from tidyacre.operators.profile import aggregate_each
 from tidyacre.operators.quantiles import QUARTILES, SKETCH_ACCURACY
 from tidyacre.operators.relational import column_name, drop_null_rows, stack_columns
@@ -54,13 +56,12 @@ def estimate_group_quartiles(df: DataFrame, keys: Sequence[str], column: str) ->
 
 def estimate_distinct_counts(df: DataFrame) -> DataFrame:
     """Per column: the exact number of values and an estimate of the different ones."""
-    hashed = "if({0} IS NULL, NULL, xxhash64({0}))"
-    return aggregate_each(
-        df,
-        df.columns,
-        n_filled="count({0})",
-        distinct_estimate=f"hll_sketch_estimate(hll_sketch_agg({hashed}, {DISTINCT_SKETCH_BITS}))",
-    ).select(column_name(df.columns), "n_filled", "distinct_estimate")
+    hashes = nan_to_null(df).selectExpr(
+        *(f"if({c} IS NULL, NULL, xxhash64({c})) AS {c}" for c in map(quote, df.columns))
+    )
+    estimate = f"hll_sketch_estimate(hll_sketch_agg({{0}}, {DISTINCT_SKETCH_BITS}))"
+    counts = aggregate_each(hashes, df.columns, n_filled="count({0})", distinct_estimate=estimate)
+    return counts.select(column_name(df.columns), "n_filled", "distinct_estimate")
 
 
 def estimate_frequent_values(df: DataFrame, columns: Sequence[str], share: float) -> DataFrame:

@@ -54,7 +54,10 @@ def _errors_with(spark: SparkSession, source: str, parcels: DataFrame) -> DataFr
 
 
 def _means() -> list[Column]:
-    return [summaries.mean().alias("mean_error"), summaries.mean_magnitude().alias("mean_abs_error")]
+    return [
+        summaries.mean().alias("mean_error"),
+        summaries.mean_magnitude().alias("mean_abs_error"),
+    ]
 
 
 @job
@@ -86,12 +89,11 @@ def decade_error_profile(spark: SparkSession, source: str) -> DataFrame:
 @job
 def feature_bin_error_profile(spark: SparkSession, source: str) -> DataFrame:
     """Show how the error varies across the bins of age, lot, floor area and value per foot."""
-    labels = F.array(*BINNED_FEATURES).alias("labels")
-    homes = with_features(ROLL.read(spark, source)).select("parcelid", labels)
+    homes = with_features(ROLL.read(spark, source)).select("parcelid", *BINNED_FEATURES)
     in_bins = (
         error_summaries_with(spark, source, homes)
         .where("n_values > 0")
-        .select("*", F.posexplode("labels").alias("column_no", "bin_label"))
+        .select("*", F.posexplode(F.array(*BINNED_FEATURES)).alias("column_no", "bin_label"))
         .where(F.col("bin_label").isNotNull())
     )
     all_labels = F.array(*(F.lit(bins.labels) for _, bins in BINNED_FEATURES.values()))

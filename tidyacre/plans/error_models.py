@@ -48,7 +48,8 @@ def error_linear_regression(
         return local_table(spark, [], schema)
     save_fitted(spark, f"{output_folder(spark, output, 'error_linear_regression')}/model", model)
     predictions = {BASELINE: F.lit(model.target_mean), "linear": model.predict()}
-    errors = prediction_errors(sales.withColumns(predictions), predictions, "logerror", ["sale_set"])
+    scored = sales.withColumns(predictions)
+    errors = prediction_errors(scored, list(predictions), "logerror", by=["sale_set"])
     return errors.withColumnRenamed("n_rows", "n_sales")
 
 
@@ -70,7 +71,8 @@ def error_model_comparison(
         *(polynomial(alpha) for alpha in (0.001, 0.1)),
     ]
     scores = compare_models(scaler.transform(homes), scaler.columns, "logerror", candidates)
-    return write_table(scores, f"{folder}/scores")
+    write_table(scores, f"{folder}/scores")
+    return scores
 
 
 @job

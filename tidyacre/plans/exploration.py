@@ -48,6 +48,7 @@ ADDED_TYPES = {
 }
 PREPARED_TYPES = {
     **{EXPLORATION_NAMES.get(name, name): dtype for name, dtype in DENSE_EXTRACT_TYPES.items()},
+    "county": "string",
     **ADDED_TYPES,
     "split": "string",
 }

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidyacre.functions.binning import Bins
-from tidyacre.functions.dates import parse_timestamp
+from tidyacre.functions.casting import parse_timestamp
 from tidyacre.functions.missing import any_infinite
 from tidyacre.jobs import job
 from tidyacre.operators.cleaning import (
@@ -110,6 +110,7 @@ ADDED_TYPES = {
 PREPARED_TYPES = {
     **{MODELLING_NAMES.get(name, name): dtype for name, dtype in TRIMMED_TYPES.items()},
     **WHOLE_CODES,
+    "county": "string",
     "transaction_date": "timestamp_ntz",
     **ADDED_TYPES,
     "split": "string",
@@ -125,8 +126,7 @@ def trim_homes(extract: DataFrame) -> DataFrame:
     homes = fit_pruning(homes, ignore=["row_key"]).transform(homes)
     require_columns(homes.columns, _NEEDED_TO_TRIM, _PRUNED_AWAY)
     homes = discard_outliers(homes, TRIMMED)
-    single_units = fill_with_mode(homes, ["unitcnt"]).where(F.col("unitcnt") == 1)
-    return fill_with_mode(single_units, ["yearbuilt"])
+    return fill_with_mode(homes, ["unitcnt"]).where(F.col("unitcnt") == 1)
 
 
 def complete_homes(trimmed: DataFrame) -> DataFrame:
@@ -138,12 +138,12 @@ def complete_homes(trimmed: DataFrame) -> DataFrame:
     require_columns(trimmed.columns, _NEEDED_TO_COMPLETE, _PRUNED_AWAY)
     renamed = rename_columns(trimmed, MODELLING_NAMES)
     homes = fill_missing(renamed, {"tax_value": 0})
-    thirds, usual_regions = concurrently(
+    thirds, usual_values = concurrently(
         homes.sparkSession,
         lambda: fit_quantile_bins(homes, "tax_value", VALUE_THIRDS),
-        lambda: fit_modes(homes, ["zip_code", "region_id_county"]),
+        lambda: fit_modes(homes, ["year_built", "zip_code", "region_id_county"]),
     )
-    homes = with_readable_values(fill_missing(homes, usual_regions)).withColumns(
+    homes = with_readable_values(fill_missing(homes, usual_values)).withColumns(
         {
             "transaction_date": parse_timestamp("transaction_date"),
             "logerror_bins": ERROR_BANDS.label("logerror"),
@@ -175,7 +175,8 @@ def scalable_homes(spark: SparkSession, source: str, cache: str | None, folder:
 @job
 def property_model_trimmed(spark: SparkSession, source: str, cache: str | None = None) -> DataFrame:
     """Clean the modelling extract of sparse rows and columns, outliers and multi-unit homes."""
-    return conform(trim_homes(property_acquire_model(spark, source, cache)), TRIMMED_TYPES)
+    homes = trim_homes(property_acquire_model(spark, source, cache))
+    return conform(fill_with_mode(homes, ["yearbuilt"]), TRIMMED_TYPES)
 
 
 @job

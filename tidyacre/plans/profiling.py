@@ -38,10 +38,11 @@ def property_describe_numeric(spark: SparkSession, source: str) -> DataFrame:
 @job
 def describe_text_columns(spark: SparkSession, source: str) -> DataFrame:
     """Summarise the text columns of the roll, the customers and the places."""
-    return _per_table(
-        (ROLL, CUSTOMERS, PLACES),
-        lambda table: frequencies.describe_text(table.read(spark, source), table.columns_of(STRING)),
-    )
+
+    def describe(table: Table) -> DataFrame:
+        return frequencies.describe_text(table.read(spark, source), table.columns_of(STRING))
+
+    return _per_table((ROLL, CUSTOMERS, PLACES), describe)
 
 
 @job

@@ -23,6 +23,7 @@ from tidyacre.operators.scaling import fit_scaler
 from tidyacre.plans.acquisition import with_descriptions
 from tidyacre.plans.homes import CUTOFF
 from tidyacre.plans.modelling import VALUE_THIRDS
+from tidyacre.session import local_table
 from tidyacre.sources.catalog import LAND_USE, ROLL, SALES
 from tidyacre.sources.commits import save_fitted
 from tidyacre.sources.sinks import write_table
@@ -48,6 +49,11 @@ SCALED = (
 )
 
 
+def _write_pruned(rows: DataFrame, path: str) -> None:
+    """Parquet cannot hold a table without columns, so that case is stored as one without rows."""
+    write_table(rows if rows.columns else local_table(rows.sparkSession, [], ROLL.schema), path)
+
+
 @job
 def sparse_pruning(
     spark: SparkSession,
@@ -57,9 +63,10 @@ def sparse_pruning(
     column_share: float = 0.5,
 ) -> DataFrame:
     """Write the roll without its sparse rows and columns, and report each column's decision."""
+    folder = output_folder(spark, output, "sparse_pruning")
     roll = ROLL.read(spark, source)
     pruning = fit_pruning(roll, row_share, column_share)
-    write_table(pruning.transform(roll), f"{output_folder(spark, output, 'sparse_pruning')}/pruned")
+    _write_pruned(pruning.transform(roll), f"{folder}/pruned")
     return pruning.report(spark)
 
 
@@ -71,7 +78,7 @@ def complete_rows_after_pruning(
     folder = output_folder(spark, output, "complete_rows_after_pruning")
     roll = ROLL.read(spark, source)
     pruning = fit_pruning(roll)
-    write_table(drop_null_rows(pruning.transform(roll)), f"{folder}/complete")
+    _write_pruned(drop_null_rows(pruning.transform(roll)), f"{folder}/complete")
     outcome = (
         F.when(F.col("n_filled") < pruning.row_required, "sparse")
         .when(filled_count(pruning.kept) < len(pruning.kept), "incomplete")

@@ -39,7 +39,8 @@ def county_home_clusters(spark: SparkSession, source: str, k: int = 3) -> DataFr
     homes = drop_null_rows(ROLL.read(spark, source).select(county(), *HOME_TYPE))
     scaled = fit_scaler(homes, HOME_TYPE).transform(homes)
     clusterings = fit_kmeans_by_group(scaled, "county", list(COUNTIES.values()), HOME_TYPE, k)
-    clusters = cluster_table(spark, clusterings, "county STRING", [f"centre_{c}" for c in HOME_TYPE])
+    centres = [f"centre_{name}" for name in HOME_TYPE]
+    clusters = cluster_table(spark, clusterings, "county STRING", centres)
     return clusters.withColumnRenamed("n_rows", "county_rows")
 
 

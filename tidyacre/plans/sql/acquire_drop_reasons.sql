@@ -11,4 +11,6 @@ WITH judged AS (
                 ELSE 'kept' END AS reason
     FROM sales
 )
-SELECT reason, count(*) AS n_sales, count(DISTINCT parcelid) AS n_parcels FROM judged GROUP BY reason
+SELECT reason, count(*) AS n_sales, count(DISTINCT parcelid) AS n_parcels
+FROM judged
+GROUP BY reason

@@ -7,7 +7,8 @@ WITH measures AS (
                 - min(COLUMNS(* EXCLUDE (customer_id, split))) FILTER (split = 'train') OVER ())
            / coalesce(nullif(
                  max(COLUMNS(* EXCLUDE (customer_id, split))) FILTER (split = 'train') OVER ()
-                 - min(COLUMNS(* EXCLUDE (customer_id, split))) FILTER (split = 'train') OVER (), 0), 1)
+                 - min(COLUMNS(* EXCLUDE (customer_id, split))) FILTER (split = 'train') OVER (),
+                 0), 1)
            AS "\0_scaled"
     FROM measures
 )

@@ -5,7 +5,10 @@ WITH texts(column_name, text_value) AS (
     UNION ALL SELECT 'place_name', place_name FROM places
     UNION ALL SELECT 'main_language', main_language FROM places
 ), counts AS (
-    SELECT column_name, text_value, count(*) AS n FROM texts WHERE text_value IS NOT NULL GROUP BY ALL
+    SELECT column_name, text_value, count(*) AS n
+    FROM texts
+    WHERE text_value IS NOT NULL
+    GROUP BY ALL
 )
 SELECT table_name, column_name, coalesce(sum(n), 0)::BIGINT AS n_filled, count(n) AS n_distinct,
        first(text_value ORDER BY n DESC, text_value) AS top_value, max(n) AS top_count

@@ -13,7 +13,8 @@ WITH trimmed AS (
 ), dated AS (
     SELECT * REPLACE (
                coalesce(yearbuilt, (SELECT yearbuilt FROM single_units GROUP BY yearbuilt
-                                    ORDER BY count(yearbuilt) DESC, yearbuilt LIMIT 1)) AS yearbuilt),
+                                    ORDER BY count(yearbuilt) DESC, yearbuilt LIMIT 1))
+               AS yearbuilt),
            (SELECT kept FROM modelling_columns) AS kept
     FROM single_units
 )

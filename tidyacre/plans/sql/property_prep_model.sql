@@ -37,16 +37,17 @@ WITH ranked AS (
     FROM ranked
     LEFT JOIN counties USING (fips)
     LEFT JOIN error_bands ON logerror > band_low AND logerror <= band_high
-), gaps_in_unlisted_columns AS (
+), unfilled_gaps AS (
     SELECT row_key
     FROM (SELECT row_key, filled, unnest((SELECT kept FROM modelling_columns)) AS column_name
           FROM modelling_features)
-    WHERE regexp_matches(column_name,
-                         '^(airconditioning|architecturalstyle|buildingclass|story|typeconstruction)')
-      AND NOT list_contains(filled, column_name)
+    WHERE NOT list_contains(filled, column_name)
+      AND column_name NOT IN ('unitcnt', 'yearbuilt', 'structuretaxvaluedollarcnt', 'regionidzip',
+                              'regionidcounty')
 ), complete AS (
-    SELECT * FROM derived ANTI JOIN gaps_in_unlisted_columns USING (row_key)
-    WHERE COLUMNS(*) IS NOT NULL
+    SELECT *
+    FROM derived ANTI JOIN unfilled_gaps USING (row_key)
+    WHERE county IS NOT NULL AND logerror_bins IS NOT NULL
 )
 SELECT complete.*,
        CASE WHEN row_number() OVER (ORDER BY draw) <= (count(*) OVER () + 4) // 5 THEN 'test'

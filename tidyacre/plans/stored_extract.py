@@ -9,11 +9,16 @@ from pyspark.sql import functions as F
 
 from tidyacre.jobs import job
 from tidyacre.operators.joins import join_many_to_one
-from tidyacre.operators.relational import group_max
-from tidyacre.plans.acquisition import latest_home_sales, sold_by_cutoff
+from tidyacre.operators.latest import rows_at_latest_date
+from tidyacre.plans.acquisition import (
+    as_extract,
+    latest_home_sales,
+    residential_parcels,
+    sold_by_cutoff,
+)
 from tidyacre.sources.catalog import SALES
 from tidyacre.sources.stored_table import StoredTable
-from tidyacre.sources.workspace import output_folder
+from tidyacre.sources.workspace import materialise, output_folder
 
 
 class StoredExtract:
@@ -39,19 +44,24 @@ class StoredExtract:
             self.table.replace(latest_home_sales(delivery, self._source), batch_id)
             return
         stored = self.table.read().select("row_key", "parcelid", "transactiondate")
-        current = _with_last_date_in(stored, delivery, "left").where(
-            "max_transactiondate IS NULL OR transactiondate >= max_transactiondate"
-        )
-        superseded = _with_last_date_in(delivery, stored, "inner").where(
+        last_dates = materialise(_last_dates_of_delivered_parcels(delivery, stored))
+        homes = residential_parcels(stored.sparkSession, self._source).join(last_dates, "parcelid")
+        latest = rows_at_latest_date(delivery, [homes], "parcelid", "transactiondate", "row_key")
+        superseded = join_many_to_one(stored, [last_dates], ["parcelid"], "row_key").where(
             "transactiondate < max_transactiondate"
         )
-        inserts = latest_home_sales(current.select(*SALES.columns), self._source)
-        self.table.merge(inserts, superseded, batch_id)
-
-
-def _with_last_date_in(others: DataFrame, sales: DataFrame, how: str) -> DataFrame:
-    last_dates = group_max(others, "parcelid", "transactiondate")
-    return join_many_to_one(sales, [last_dates], ["parcelid"], "row_key", how)
+        self.table.merge(as_extract(latest, self._source), superseded, batch_id)
+
+
+def _last_dates_of_delivered_parcels(delivery: DataFrame, stored: DataFrame) -> DataFrame:
+    sales = delivery.select(*stored.columns, F.lit(True).alias("delivered"))
+    return (
+        sales.unionByName(stored, allowMissingColumns=True)
+        .groupBy("parcelid")
+        .agg(F.max("transactiondate").alias("max_transactiondate"), F.max("delivered").alias("new"))
+        .where("new")
+        .drop("new")
+    )
 
 
 def extract_changes(before: DataFrame, after: DataFrame) -> DataFrame:

@@ -160,8 +160,8 @@ def property_exploration_report(
 
     def write_clusters() -> None:
         sweep = fit_kmeans_sweep(train, COUNTY_POINT, ELBOW_KS)
-        labelled = labelled_train(train, sweep[COUNTY_CLUSTERS])
-        write_tables({"county_elbow": county_elbow(train, sweep), "labelled_train": labelled}, folder)
+        elbow, labelled = county_elbow(train, sweep), labelled_train(train, sweep[COUNTY_CLUSTERS])
+        write_tables({"county_elbow": elbow, "labelled_train": labelled}, folder)
 
     _, summary, *_ = concurrently(spark, write_clusters, *(partial(write, name) for name in tables))
     return summary

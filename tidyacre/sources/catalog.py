@@ -1,7 +1,7 @@
 """The source tables and their schemas.
 
-A *source* is either a folder with one `<table>.parquet` file or folder per table, or the JDBC URL
-of a database that holds the tables. Every read turns NaN into null.
+A *source* is either a folder that has each table as `<table>.parquet` or `<table>.csv`, one file or
+a folder of them, or the JDBC URL of a database. Every read turns NaN into null.
 """
 
 from __future__ import annotations
@@ -20,18 +20,26 @@ from pyspark.sql.types import (
 )
 
 from tidyacre.functions.missing import nan_to_null
+from tidyacre.sources.csv_files import read_csv
 from tidyacre.sources.database import read_query
+from tidyacre.sources.files import Files
+from tidyacre.sources.workspace import materialise
 
 BIGINT, DOUBLE, STRING, DATE = LongType(), DoubleType(), StringType(), DateType()
 
 
 @dataclass(frozen=True)
 class Table:
-    """A named source table. `key` is its unique, never-null column, if it has one."""
+    """A named source table.
+
+    `key` is its unique, never-null column, if it has one. `has_notes` says that a text column may
+    hold line breaks.
+    """
 
     name: str
     key: str | None
     types: dict[str, DataType]
+    has_notes: bool = False
 
     @property
     def columns(self) -> list[str]:
@@ -45,16 +53,23 @@ class Table:
         return [name for name, own in self.types.items() if own == dtype]
 
     def read(self, spark: SparkSession, source: str) -> DataFrame:
-        """The whole table. A database is read in parallel, by ranges of the key."""
+        """The whole table.
+
+        A database is read once, by ranges of the key, into an intermediate table. Jobs that make
+        several passes then neither burden it again nor see it change between them.
+        """
         if source.startswith("jdbc:"):
             query = f"SELECT * FROM {self.name}"
-            return read_query(spark, source, query, partition_by=self.key, schema=self.schema)
-        return nan_to_null(spark.read.schema(self.schema).parquet(f"{source}/{self.name}.parquet"))
+            return materialise(read_query(spark, source, query, self.key, schema=self.schema))
+        path, files = f"{source}/{self.name}", Files(spark)
+        if not files.exists(f"{path}.parquet") and files.exists(f"{path}.csv"):
+            return read_csv(spark, f"{path}.csv", self.schema, line_breaks_in_fields=self.has_notes)
+        return nan_to_null(spark.read.schema(self.schema).parquet(f"{path}.parquet"))
 
     def stream(
         self, spark: SparkSession, source: str, files_per_batch: int | None = None
     ) -> DataFrame:
-        """The table's files as they arrive, optionally only so many in one micro-batch."""
+        """The table's Parquet files as they arrive, optionally only so many per micro-batch."""
         reader = spark.readStream.schema(self.schema)
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
@@ -65,6 +80,7 @@ class Table:
 ROLL = Table(
     "properties_2017",
     key="parcelid",
+    has_notes=True,
     types={
         "parcelid": BIGINT,
         "id": BIGINT,

@@ -36,7 +36,7 @@ class CommitLog:
         self._files.publish_text(f"{self._folder}/{number:012d}.json", json.dumps(entry))
 
     def _latest_name(self) -> str | None:
-        return self._files.last_match(f"{self._folder}/*.json")
+        return self._files.last_name(self._folder, ".json")
 
 
 def unique_name(prefix: str) -> str:

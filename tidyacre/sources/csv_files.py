@@ -6,6 +6,7 @@ import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tidyacre.functions.columns import as_column, quote
@@ -17,6 +18,7 @@ from tidyacre.sources.sinks import replacing_writer
 # A file whose fields may hold line breaks cannot be split between tasks, so files stay small.
 ROWS_PER_FILE = 500_000
 
+_FILLER = "_empty"
 _DIALECT = {
     "header": True,
     "encoding": "UTF-8",
@@ -31,10 +33,11 @@ _EXACT_DIALECT = {
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
 }
 
+_NUMBER = "(?i)^ *[+-]?(([0-9]+[.]?[0-9]*|[.][0-9]+)(e[+-]?[0-9]+)?|inf(inity)?) *$"
 # What a text must look like to count as each type, narrowest type first.
 _TYPE_TESTS = {
     "bigint": "try_cast({0} AS BIGINT) IS NOT NULL",
-    "double": "{0} RLIKE '(?i)^ *[+-]?(([0-9]+[.]?[0-9]*|[.][0-9]+)(e[+-]?[0-9]+)?|inf(inity)?) *$'",
+    "double": f"{{0}} RLIKE '{_NUMBER}'",
     "boolean": "lower({0}) IN ('true', 'false')",
 }
 
@@ -43,8 +46,11 @@ def write_csv(df: DataFrame, path: str, keep_empty_text: bool = False) -> None:
     """Replace the folder of UTF-8 CSV files at `path`. Each file has a header.
 
     A missing value is an empty field. So is empty text, unless `keep_empty_text` has it written
-    as a pair of quotes, which `read_written_csv` tells from a missing value.
+    as a pair of quotes, which `read_written_csv` tells from a missing value. A table of one column
+    gets an empty second one, since its missing values would be blank lines, which readers skip.
     """
+    if len(df.columns) == 1:
+        df = df.withColumn(_FILLER, F.lit(None).cast("string"))
     replacing_writer(nan_to_null(df), path).options(
         **_EXACT_DIALECT,
         emptyValue='""' if keep_empty_text else "",
@@ -57,10 +63,12 @@ def read_written_csv(spark: SparkSession, path: str, schema: StructType) -> Data
     # Spark reads an unquoted empty field as its null token, and by default a quoted one too.
     # A token that no file holds keeps the two apart.
     unused_token = uuid.uuid4().hex
+    stored = StructType(list(schema)).add(_FILLER, "string") if len(schema) == 1 else schema
     return (
-        spark.read.schema(schema)
+        spark.read.schema(stored)
         .options(**_EXACT_DIALECT, multiLine=True, mode="FAILFAST", nullValue=unused_token)
         .csv(path)
+        .drop(_FILLER)
     )
 
 
@@ -73,12 +81,15 @@ def read_csv(
 ) -> DataFrame:
     """Read CSV files with a header, taking any of several tokens as a missing value.
 
-    Without a schema, one more pass gives each column the narrowest type that fits all its values.
-    Allow `line_breaks_in_fields` only where needed: each file is then read by a single task.
+    A schema applies by position. Without one, a further pass gives each column the narrowest type
+    that fits all its values. Allow `line_breaks_in_fields` only where needed: each file is then
+    read by a single task.
     """
-    raw = spark.read.options(**_DIALECT, multiLine=line_breaks_in_fields, mode="FAILFAST").csv(path)
-    names = schema.names if schema else raw.columns
-    text = raw.select(*(null_if_missing(as_column(name), missing).alias(name) for name in names))
+    reader = spark.read.options(**_DIALECT, multiLine=line_breaks_in_fields, mode="FAILFAST")
+    if schema:
+        reader = reader.schema(", ".join(f"{quote(name)} STRING" for name in schema.names))
+    raw = reader.csv(path)
+    text = raw.select(*(null_if_missing(as_column(c), missing).alias(c) for c in raw.columns))
     types = {f.name: f.dataType.simpleString() for f in schema} if schema else infer_types(text)
     return nan_to_null(cast_columns(text, types))
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import posixpath
+import re
 import uuid
 
 from pyspark.sql import SparkSession
@@ -30,9 +30,10 @@ class Files:
             return []
         return [status.getPath().getName() for status in system.listStatus(location)]
 
-    def last_match(self, pattern: str) -> str | None:
-        """The name of the file that sorts last among those matching a glob."""
-        system, location = self._open(pattern)
+    def last_name(self, folder: str, suffix: str) -> str | None:
+        """The name that sorts last among those in the folder that end in `suffix`."""
+        literal_folder = re.sub(r"([\\*?\[\]{}])", r"\\\1", folder)
+        system, location = self._open(f"{literal_folder}/*{suffix}")
         matches = system.globStatus(location)
         return matches[len(matches) - 1].getPath().getName() if matches else None
 
@@ -47,7 +48,7 @@ class Files:
     def publish_text(self, path: str, text: str) -> None:
         """Create a new file that appears whole or not at all."""
         system, location = self._open(path)
-        draft = self._hadoop_path(f"{posixpath.dirname(path)}/_draft-{uuid.uuid4().hex}")
+        draft = self._hadoop_path(f"{path}.draft-{uuid.uuid4().hex}")
         stream = system.create(draft, False)
         try:
             stream.write(text.encode())

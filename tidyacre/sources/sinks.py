@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import posixpath
 from collections.abc import Mapping, Sequence
 from functools import partial
 
@@ -12,19 +13,19 @@ from tidyacre.session import concurrently
 from tidyacre.sources.files import Files
 
 
-def replacing_writer(df: DataFrame, path: str, partition_by: str | None = None) -> DataFrameWriter:
-    """A writer that replaces an earlier table at `path` and refuses a folder holding anything else.
+def replacing_writer(df: DataFrame, path: str) -> DataFrameWriter:
+    """A writer that replaces the table that this library wrote at `path`, and nothing else.
 
-    A mistyped location must not cost anybody their files.
+    A mistyped location must not cost anybody their files. So a hidden marker is put beside the
+    folder before the first write, and a folder that has content but no marker is refused.
     """
-    own = ("part-", ".part-", "_SUCCESS", "._SUCCESS", "_temporary", ".spark-staging")
-    if partition_by:
-        own += (f"{partition_by}=",)
-    foreign = [name for name in Files(df.sparkSession).names(path) if not name.startswith(own)]
-    if foreign:
-        raise FileExistsError(f"{path} is not a result table: it holds {foreign[0]}")
-    writer = df.write.mode("overwrite")
-    return writer.partitionBy(partition_by) if partition_by else writer
+    files, (parent, name) = Files(df.sparkSession), posixpath.split(path.rstrip("/"))
+    marker = posixpath.join(parent, f".{name}.result")
+    if not files.exists(marker):
+        if files.names(path):
+            raise FileExistsError(f"{path} is not empty and was not written as a result table")
+        files.publish_text(marker, "")
+    return df.write.mode("overwrite").option("partitionOverwriteMode", "static")
 
 
 def write_table(df: DataFrame, path: str) -> DataFrame:
@@ -47,7 +48,7 @@ def write_parts(df: DataFrame, path: str, column: str, parts: Sequence[str]) ->
     not a missing one. Returns all stored rows.
     """
     spark = df.sparkSession
-    replacing_writer(df, path, column).parquet(path)
+    replacing_writer(df, path).partitionBy(column).parquet(path)
     written = Files(spark).names(path)
     for folder in (f"{column}={part}" for part in parts):
         if folder not in written:

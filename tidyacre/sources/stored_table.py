@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tidyacre.sources.commits import CommitLog, unique_name
+from tidyacre.sources.files import Files
 
 MAX_CHANGE_SETS = 10
 
@@ -29,7 +30,7 @@ class StoredTable:
         max_change_sets: int = MAX_CHANGE_SETS,
     ) -> None:
         self._spark = spark
-        self._path = path
+        self.path = path
         self._key = list(key)
         self._max_change_sets = max_change_sets
         self._log = CommitLog(spark, path)
@@ -46,14 +47,14 @@ class StoredTable:
         """The current rows."""
         entry = self._log.latest()
         if entry is None:
-            raise FileNotFoundError(f"nothing has been stored at {self._path}")
+            raise FileNotFoundError(f"nothing has been stored at {self.path}")
         schema = StructType.fromJson(entry["schema"])
-        base = self._spark.read.schema(schema).parquet(f"{self._path}/{entry['base']}")
+        base = self._spark.read.schema(schema).parquet(f"{self.path}/{entry['base']}")
         if not entry["changes"]:
             return base
-        change_schema = StructType(list(schema)).add("_change_no", "integer").add("_live", "boolean")
-        changes = self._spark.read.schema(change_schema).parquet(
-            *(f"{self._path}/{folder}" for folder in entry["changes"])
+        tracked = StructType(list(schema)).add("_change_no", "integer").add("_live", "boolean")
+        changes = self._spark.read.schema(tracked).parquet(
+            *(f"{self.path}/{folder}" for folder in entry["changes"])
         )
         untouched = base.join(changes.select(*entry["key"]), entry["key"], "left_anti")
         # A key has at most one row in each change set, so no window is longer than their number.
@@ -64,7 +65,7 @@ class StoredTable:
     def replace(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Make `rows`, which may be derived from this table, its whole content."""
         base = unique_name("base")
-        rows.write.parquet(f"{self._path}/{base}")
+        rows.write.parquet(f"{self.path}/{base}")
         self._commit(batch_id, schema=rows.schema.jsonValue(), base=base, changes=[])
 
     def merge(
@@ -86,11 +87,23 @@ class StoredTable:
             changes = changes.unionByName(gone, allowMissingColumns=True)
         folder = unique_name("changes")
         folders = [*entry["changes"], folder]
-        changes.withColumn("_change_no", F.lit(len(folders))).write.parquet(f"{self._path}/{folder}")
+        numbered = changes.withColumn("_change_no", F.lit(len(folders)))
+        numbered.write.parquet(f"{self.path}/{folder}")
         self._commit(batch_id, key=self._key, changes=folders)
         if len(folders) >= self._max_change_sets:
             self.replace(self.read())
 
+    def unused_folders(self) -> list[str]:
+        """Older versions and leftovers of failed writes, for a retention job to deal with.
+
+        The table never deletes them, since it cannot know who is still reading. Ask between runs:
+        a write in progress looks like a leftover.
+        """
+        entry = self._log.latest()
+        in_use = {"_commits", entry["base"], *entry["changes"]} if entry else {"_commits"}
+        names = set(Files(self._spark).names(self.path)) - in_use
+        return [f"{self.path}/{name}" for name in sorted(names)]
+
     def _commit(self, batch_id: int | None, **updates) -> None:
         entry = {"batch_id": None, **(self._log.latest() or {}), **updates}
         if batch_id is not None:

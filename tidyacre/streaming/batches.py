@@ -15,9 +15,9 @@ from tidyacre.sources.sinks import write_tables
 from tidyacre.sources.stored_table import StoredTable
 
 
-def drain(writer: DataStreamWriter, folder: str) -> None:
-    """Process everything that has arrived, keeping the progress in `<folder>/checkpoint`."""
-    checkpointed = writer.option("checkpointLocation", f"{folder}/checkpoint")
+def drain(writer: DataStreamWriter, table_path: str) -> None:
+    """Process everything that has arrived. The progress is kept beside the table being written."""
+    checkpointed = writer.option("checkpointLocation", f"{table_path}_checkpoint")
     query = checkpointed.trigger(availableNow=True).start()
     try:
         query.awaitTermination()
@@ -26,11 +26,7 @@ def drain(writer: DataStreamWriter, folder: str) -> None:
 
 
 def drain_into(
-    table: StoredTable,
-    stream: DataFrame,
-    apply: Callable[[DataFrame, int], None],
-    folder: str,
-    mode: str = "append",
+    table: StoredTable, stream: DataFrame, apply: Callable[[DataFrame, int], None]
 ) -> None:
     """Call `apply` for each micro-batch, which must end by committing its id to `table`.
 
@@ -41,11 +37,8 @@ def drain_into(
     def once(batch: DataFrame, batch_id: int) -> None:
         if not table.has_batch(batch_id):
             apply(batch, batch_id)
-        elif mode != "append":
-            # A stateful query saves its own state only while the batch is being evaluated.
-            batch.write.format("noop").mode("append").save()
 
-    drain(stream.writeStream.outputMode(mode).foreachBatch(once), folder)
+    drain(stream.writeStream.foreachBatch(once), table.path)
     if not table.exists():
         apply(local_table(stream.sparkSession, [], stream.schema), -1)
 

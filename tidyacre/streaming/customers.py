@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from tidyacre.jobs import job
 from tidyacre.operators.profile import column_moments
 from tidyacre.plans.customers import MEASURES, Segmentation
+from tidyacre.session import local_table
 from tidyacre.sources.catalog import CUSTOMERS
 from tidyacre.sources.stored_table import StoredTable
 from tidyacre.sources.workspace import output_folder
-from tidyacre.streaming.batches import drain, drain_into, read_appended
+from tidyacre.streaming.batches import drain, read_appended
 
 
 @job
@@ -22,7 +23,10 @@ def stream_customer_profile(
     folder = output_folder(spark, output, "stream_customer_profile")
     table = StoredTable(spark, f"{folder}/profile")
     profile = column_moments(CUSTOMERS.stream(spark, source, files_per_batch), MEASURES)
-    drain_into(table, profile, table.replace, folder, mode="complete")
+    # Spark keeps the running moments as state. Storing a repeated batch again changes nothing.
+    drain(profile.writeStream.outputMode("complete").foreachBatch(table.replace), table.path)
+    if not table.exists():
+        table.replace(column_moments(local_table(spark, [], CUSTOMERS.schema), MEASURES))
     return table.read()
 
 
@@ -46,5 +50,5 @@ def stream_customer_segment_scoring(
         "cluster_id",
     )
     path = f"{folder}/scored_customers"
-    drain(scored.writeStream.format("parquet").option("path", path), folder)
+    drain(scored.writeStream.format("parquet").option("path", path), path)
     return read_appended(spark, path, scored.schema)

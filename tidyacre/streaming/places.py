@@ -39,7 +39,7 @@ def stream_place_csv_ingest(
             earlier = totals.read() if totals.exists() else None
             totals.replace(_status_totals(lines, earlier), batch_id)
 
-    drain_into(totals, PLACE_LINES.stream(spark, source, files_per_batch), ingest, folder)
+    drain_into(totals, PLACE_LINES.stream(spark, source, files_per_batch), ingest)
     return totals.read()
 
 
@@ -92,5 +92,5 @@ def stream_place_clusters(
         summary.replace(cells, batch_id)
 
     arriving = point_table(PLACES.stream(spark, source, files_per_batch), COORDINATES)
-    drain_into(summary, arriving, update, folder)
+    drain_into(summary, arriving, update)
     return centres.read()

@@ -28,13 +28,12 @@ def stream_parcel_last_sale(
     table = StoredTable(spark, f"{folder}/last_sales", key=["parcelid"])
 
     def upsert(sales: DataFrame, batch_id: int) -> None:
-        earlier = None
-        if table.exists():
-            earlier = table.read().join(sales.select("parcelid").distinct(), "parcelid", "left_semi")
+        sold = sales.select("parcelid").distinct()
+        earlier = table.read().join(sold, "parcelid", "left_semi") if table.exists() else None
         table.merge(summarise_latest(sales, "parcelid", "transactiondate", earlier), None, batch_id)
 
     arriving = SALES.stream(spark, source, files_per_batch).select("parcelid", "transactiondate")
-    drain_into(table, drop_null_rows(arriving), upsert, folder)
+    drain_into(table, drop_null_rows(arriving), upsert)
     return table.read().select(
         "parcelid",
         "max_transactiondate",
@@ -50,7 +49,7 @@ def stream_property_extract(
     """Keep the whole property extract current in `<output>/extract`; return its main columns."""
     folder = output_folder(spark, output, "stream_property_extract")
     extract = StoredExtract(spark, source, f"{folder}/extract")
-    drain_into(extract.table, SALES.stream(spark, source, files_per_batch), extract.merge, folder)
+    drain_into(extract.table, SALES.stream(spark, source, files_per_batch), extract.merge)
     return extract.read().select(
         "row_key",
         "parcelid",
@@ -80,7 +79,7 @@ def stream_county_monthly_error(
 
     month = F.trunc("transactiondate", "month").alias("sale_month")
     arriving = SALES.stream(spark, source, files_per_batch).select("parcelid", month, "logerror")
-    drain_into(table, drop_null_rows(arriving, ["parcelid", "sale_month"]), update, folder)
+    drain_into(table, drop_null_rows(arriving, ["parcelid", "sale_month"]), update)
     return table.read().select(
         *keys,
         F.col("n_rows").alias("n_sales"),
@@ -107,9 +106,10 @@ def stream_outlier_routing(
 
     def append(sales: DataFrame, batch_id: int) -> None:
         kept = F.col("route") == "kept"
-        append_batch({"clean": sales.where(kept), "quarantine": sales.where(~kept)}, folder, batch_id)
+        tables = {"clean": sales.where(kept), "quarantine": sales.where(~kept)}
+        append_batch(tables, folder, batch_id)
 
     routed = SALES.stream(spark, source, files_per_batch).withColumn("route", fence.verdict())
-    drain(routed.writeStream.foreachBatch(append), folder)
+    drain(routed.writeStream.foreachBatch(append), f"{folder}/clean")
     stored = (read_appended(spark, f"{folder}/{t}", routed.schema) for t in ("clean", "quarantine"))
     return union_all(stored).select("row_key", "logerror", "route")

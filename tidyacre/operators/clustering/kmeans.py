@@ -42,7 +42,7 @@ class Settings:
     """A fit ends once no centre is more than `tolerance`, in feature units, from its rows' mean."""
 
     tolerance: float = 5e-4
-    restarts: int = 10
+    restarts: int = 20
     max_iterations: int = 300
     seed: int = 123
 

@@ -32,6 +32,7 @@ class Seeds:
 
     centres: dict[tuple[int, int], np.ndarray]
     summary: DataFrame
+    n_points: int = 0
 
 
 def coordinate_names(points: DataFrame) -> list[str]:
@@ -45,8 +46,9 @@ def seed_centres(points: DataFrame, ks: Sequence[int], restarts: int, seed: int)
     unspent, so the cells are divided further until they show enough detail.
     """
     names = coordinate_names(points)
-    lows, highs = points.agg(F.array(*map(F.min, names)), F.array(*map(F.max, names))).first()
-    if lows[0] is None:
+    extremes = (F.array(*map(extreme, names)) for extreme in (F.min, F.max))
+    n_points, lows, highs = points.agg(F.sum("weight"), *extremes).first()
+    if n_points is None:
         return Seeds({}, points)
     # The margin keeps the greatest value inside the last cell.
     widths = (np.array(highs) - np.array(lows)) * (1 + 1e-9)
@@ -58,7 +60,7 @@ def seed_centres(points: DataFrame, ks: Sequence[int], restarts: int, seed: int)
         budget = MAX_CELLS // max(fit.n_cells for fit in fits)
         if budget < 2 or all(fit.hidden <= MAX_HIDDEN_SHARE * fit.cost for fit in fits):
             centres = {(fit.group_no, fit.k): np.array(fit.centres) for fit in fits}
-            return Seeds(centres, cells.drop("hidden"))
+            return Seeds(centres, cells.drop("hidden"), n_points)
 
 
 def _divisions(widths: np.ndarray, budget: int) -> np.ndarray:

@@ -14,16 +14,14 @@ from tidyacre.operators.relational import column_name, drop_null_rows
 
 
 def pearson(first: str, second: str) -> Column:
-    """An aggregate: the correlation where both have a value, or null if either is constant there.
+    """An aggregate: the correlation of two columns that are null in the same rows.
 
-    Spark's `corr` fails on a constant in ANSI mode. Extremes are compared, not variances, which
-    floating-point error can leave just above zero.
+    It is null if either is constant, where Spark's `corr` fails in ANSI mode. That is told from
+    the extremes, since floating-point error can leave a constant's variance just above zero.
     """
     x, y = quote(first), quote(second)
-    paired = (f"if({y} IS NULL, NULL, {x})", f"if({x} IS NULL, NULL, {y})")
-    both_vary = " AND ".join(f"min({side}) < max({side})" for side in paired)
-    spread = " * ".join(f"stddev_pop({side})" for side in paired)
-    return F.expr(f"if({both_vary}, try_divide(covar_pop({x}, {y}), {spread}), NULL)")
+    correlation = f"try_divide(covar_pop({x}, {y}), stddev_pop({x}) * stddev_pop({y}))"
+    return F.expr(f"if(min({x}) < max({x}) AND min({y}) < max({y}), {correlation}, NULL)")
 
 
 def correlations(df: DataFrame, features: Sequence[str], target: str, row_id: str) -> DataFrame:
@@ -32,12 +30,13 @@ def correlations(df: DataFrame, features: Sequence[str], target: str, row_id: st
     `df` is read three times, so it should be a stored table rather than a join.
     """
     rows = drop_null_rows(df.select(row_id, target, *features), [target])
+    paired = {f"_beside_{f}": F.when(F.col(f).isNotNull(), F.col(target)) for f in features}
     per_feature = (
-        F.struct(F.count(name).alias("n_rows"), pearson(name, target).alias("pearson_r"))
-        for name in features
+        F.struct(F.count(feature).alias("n_rows"), pearson(feature, beside).alias("pearson_r"))
+        for feature, beside in zip(features, paired)
     )
-    linear = rows.agg(F.array(*per_feature).alias("linear")).select(
-        F.posexplode("linear").alias("column_no", "linear")
+    linear = rows.withColumns(paired).select(
+        F.posexplode(F.array(*per_feature)).alias("column_no", "linear")
     )
     return linear.join(_spearman(rows, features, target, row_id), "column_no", "left").select(
         column_name(features, "feature"), "linear.*", "spearman_r"

@@ -2,12 +2,10 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tidyacre.operators.relational import dedupe_column_names
 from tidyacre.session import local_table
@@ -68,20 +66,13 @@ def find_hot_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     shuffle partition, whatever the size of the table.
     """
     partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    most_possible = math.ceil(partitions / HOT_SHARE_OF_PARTITION)
-    probe = df.select(F.struct(*keys).alias("key")).sample(PROBE_SHARE, seed=0)
-    # The rollup's grand total has a null key and sorts first.
-    counts = probe.rollup("key").count().orderBy(F.desc("count"), "key").take(most_possible + 1)
-    if not counts:
-        return None
-    per_partition = counts[0]["count"] / partitions
-    hot = [
-        (*key, math.ceil(count / (per_partition * SLICE_SHARE_OF_PARTITION)))
-        for key, count in counts[1:]
-        if count > max(per_partition * HOT_SHARE_OF_PARTITION, 1)
-    ]
-    schema = StructType([df.schema[name] for name in keys]).add("_slices", "integer")
-    return local_table(df.sparkSession, hot, schema) if hot else None
+    counts = df.select(*keys).sample(PROBE_SHARE, seed=0).groupBy(*keys).agg(F.expr("count(*) _n"))
+    partitions_filled = F.col("_n") * partitions / counts.agg(F.sum("_n")).scalar()
+    hot = counts.where((F.col("_n") > 1) & (partitions_filled > HOT_SHARE_OF_PARTITION)).select(
+        *keys, F.ceil(partitions_filled / SLICE_SHARE_OF_PARTITION).cast("int").alias("_slices")
+    )
+    rows = hot.collect()
+    return local_table(df.sparkSession, rows, hot.schema) if rows else None
 
 
 def lookup_join(

@@ -5,6 +5,8 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +14,7 @@ from pyspark.sql import functions as F
 from tidyacre.functions.columns import double_sql, quote
 from tidyacre.operators.quantiles import quantiles
 from tidyacre.operators.relational import select_columns
+from tidyacre.sources.workspace import cached
 
 DEFAULT_REACH = 1.5
 
@@ -57,21 +60,19 @@ def fit_fences(
 ) -> list[Fence]:
     """One fence per column, each learned from the rows that passed the fences before it.
 
-    The order of the columns therefore matters. `df` is read several times, a few columns at a
-    time, so it should be a stored table rather than a join.
+    The order of the columns therefore matters. `df` is read once; the passes for the quartiles go
+    over a cached copy of just these columns.
     """
-    fences, df = [], select_columns(df, dict.fromkeys(columns))
-    for column in columns:
-        fences.append(fit_fence(df, column, reach, exact))
-        df = df.where(fences[-1].passes())
+    fences: list[Fence] = []
+    with cached(select_columns(df, dict.fromkeys(columns))) as measures:
+        for column in columns:
+            fences.append(fit_fence(within_fences(measures, fences), column, reach, exact))
     return fences
 
 
 def within_fences(df: DataFrame, fences: Sequence[Fence]) -> DataFrame:
     """The rows that pass every fence."""
-    for fence in fences:
-        df = df.where(fence.passes())
-    return df
+    return df.where(reduce(and_, (fence.passes() for fence in fences), F.lit(True)))
 
 
 def discard_outliers(

@@ -20,6 +20,8 @@ from tidyacre.session import local_table
 
 # An estimated quantile is off by at most one in this many ranks.
 SKETCH_ACCURACY = 2_500
+# One task merges all the sketches of a group, so they are built in at most this many partitions.
+MAX_SKETCHES = 10_000
 
 QUARTILES = {"q1": 0.25, "median_value": 0.5, "q3": 0.75}
 
@@ -41,7 +43,7 @@ def quantiles(
     if exact:
         return _interpolate(_select(values, [], shares).get(()), shares)
     sketch = F.percentile_approx("value", [float(p) for p in shares], SKETCH_ACCURACY)
-    count, estimates = values.agg(F.count("value"), sketch).first()
+    count, estimates = values.coalesce(MAX_SKETCHES).agg(F.count("value"), sketch).first()
     return Quantiles(count, estimates or [None] * len(shares))
 
 

@@ -23,12 +23,13 @@ def score_features(
     Only rows with the target and every feature take part; `n_rows` counts them. A constant
     scores 0 and a perfect fit infinity. The later feature wins a tie. One pass does it all.
     """
-    scores = F.array(*(_f_score(pearson(feature, target), F.count("*")) for feature in features))
+    correlations = F.array(*(pearson(feature, target) for feature in features))
     ahead = "filter(scores, (other, no) -> (other, no) > (f_score AS other, column_no AS no))"
     return (
         drop_null_rows(df, [*features, target])
         .groupBy(*by)
-        .agg(F.count("*").alias("n_rows"), scores.alias("scores"))
+        .agg(F.count("*").alias("n_rows"), correlations.alias("correlations"))
+        .withColumn("scores", F.transform("correlations", _f_score))
         .select("*", F.posexplode("scores").alias("column_no", "f_score"))
         .select(
             *by,
@@ -47,8 +48,8 @@ def selected_features(scores: DataFrame) -> list[str]:
     return [name for _, name in sorted(chosen)]
 
 
-def _f_score(correlation: Column, count: Column) -> Column:
-    explained = correlation * correlation
+def _f_score(correlation: Column) -> Column:
+    explained, count = correlation * correlation, F.col("n_rows")
     return (
         F.when(correlation.isNull() | (count < 3), 0.0)
         .when(explained >= _PERFECT_FIT, math.inf)

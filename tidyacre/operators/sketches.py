@@ -10,8 +10,7 @@ from pyspark.sql import functions as F
 
 from tidyacre.functions.columns import quote
 from tidyacre.functions.missing import nan_to_null
-from tidyacre.operators.profile import aggregate_each
-from tidyacre.operators.quantiles import QUARTILES, SKETCH_ACCURACY
+from tidyacre.operators.quantiles import MAX_SKETCHES, QUARTILES, SKETCH_ACCURACY
 from tidyacre.operators.relational import column_name, drop_null_rows, stack_columns
 
 # 2^15 registers give a standard error of 0.6%.
@@ -27,6 +26,7 @@ def estimate_percentiles(
     sketch = F.percentile_approx("value", [p / 100 for p in percentiles], SKETCH_ACCURACY)
     return (
         stack_columns(df, columns, "double", placeholders=True)
+        .coalesce(MAX_SKETCHES)
         .groupBy("column_no")
         .agg(F.count("value").alias("n_values"), sketch.alias("estimates"))
         .select("*", F.posexplode(F.lit(list(percentiles))).alias("position", "percentile_no"))
@@ -44,6 +44,7 @@ def estimate_group_quartiles(df: DataFrame, keys: Sequence[str], column: str) ->
     sketch = F.percentile_approx(column, list(QUARTILES.values()), SKETCH_ACCURACY)
     return (
         drop_null_rows(df.select(*keys, column))
+        .coalesce(MAX_SKETCHES)
         .groupBy(*keys)
         .agg(
             F.count("*").alias("n_values"),
@@ -59,9 +60,15 @@ def estimate_distinct_counts(df: DataFrame) -> DataFrame:
     hashes = nan_to_null(df).selectExpr(
         *(f"if({c} IS NULL, NULL, xxhash64({c})) AS {c}" for c in map(quote, df.columns))
     )
-    estimate = f"hll_sketch_estimate(hll_sketch_agg({{0}}, {DISTINCT_SKETCH_BITS}))"
-    counts = aggregate_each(hashes, df.columns, n_filled="count({0})", distinct_estimate=estimate)
-    return counts.select(column_name(df.columns), "n_filled", "distinct_estimate")
+    estimate = F.hll_sketch_estimate(F.hll_sketch_agg("value", DISTINCT_SKETCH_BITS))
+    return (
+        stack_columns(hashes, df.columns, "bigint", placeholders=True)
+        .coalesce(MAX_SKETCHES)
+        .groupBy("column_no")
+        .agg(F.count("value").alias("n_filled"), estimate.alias("distinct_estimate"))
+        .orderBy("column_no")
+        .select(column_name(df.columns), "n_filled", "distinct_estimate")
+    )
 
 
 def estimate_frequent_values(df: DataFrame, columns: Sequence[str], share: float) -> DataFrame:
@@ -73,6 +80,7 @@ def estimate_frequent_values(df: DataFrame, columns: Sequence[str], share: float
     counters = math.ceil(COUNTERS_PER_FREQUENT_VALUE / share)
     return (
         stack_columns(df, columns, "string")
+        .coalesce(MAX_SKETCHES)
         .groupBy("column_no")
         .agg(
             F.count("*").alias("n_filled"),

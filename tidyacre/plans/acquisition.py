@@ -59,14 +59,19 @@ EXTRACT_TYPES = {
 
 # Attributes that the roll seldom records. Pruning normally drops their codes and descriptions, so
 # the preparation jobs leave them out of the fixed schemas that they return.
-_SELDOM_RECORDED = (
-    "airconditioning",
-    "architecturalstyle",
-    "buildingclass",
-    "story",
-    "typeconstruction",
+SELDOM_RECORDED = (
+    "airconditioningtypeid",
+    "architecturalstyletypeid",
+    "buildingclasstypeid",
+    "storytypeid",
+    "typeconstructiontypeid",
+    "airconditioningdesc",
+    "architecturalstyledesc",
+    "buildingclassdesc",
+    "storydesc",
+    "typeconstructiondesc",
 )
-DENSE_EXTRACT_TYPES = {c: t for c, t in EXTRACT_TYPES.items() if not c.startswith(_SELDOM_RECORDED)}
+DENSE_EXTRACT_TYPES = {c: dtype for c, dtype in EXTRACT_TYPES.items() if c not in SELDOM_RECORDED}
 
 
 def with_descriptions(

@@ -12,7 +12,8 @@ from tidyacre.operators.outliers import discard_outliers
 from tidyacre.operators.relational import conform, pad_columns, rename_columns, select_columns
 from tidyacre.operators.splitting import split_exact
 from tidyacre.plans.acquisition import DENSE_EXTRACT_TYPES, load_extract
-from tidyacre.plans.homes import DECADES, READABLE_NAMES, with_readable_values
+from tidyacre.plans.column_names import EXPLORATION_NAMES
+from tidyacre.plans.homes import DECADES, with_readable_values
 from tidyacre.plans.splits import (
     write_county_tables,
     write_scaled_county_tables,
@@ -21,20 +22,6 @@ from tidyacre.plans.splits import (
 )
 from tidyacre.sources.workspace import materialise, output_folder
 
-# The names that exploration gives to the extract's columns.
-EXPLORATION_NAMES = {
-    **READABLE_NAMES,
-    "parcelid": "parcel_id",
-    "buildingqualitytypeid": "building_quality_id",
-    "censustractandblock": "census_tract_block",
-    "calculatedbathnbr": "calculated_bath_bed",
-    "finishedsquarefeet12": "finished_liv_area",
-    "fullbathcnt": "full_bath_cnt",
-    "propertylandusetypeid": "prop_land_id",
-    "logerror": "log_error",
-    "heatingorsystemdesc": "heating_desc",
-}
-
 # Los Angeles is the base case and has no dummy.
 COUNTY_DUMMIES = {"OC": "county_oc", "VC": "county_vc"}
 

@@ -19,25 +19,25 @@ SQUARE_FEET_PER_ACRE = 43_560
 COUNTY_FLAGS = {6037: "la", 6059: "orange", 6111: "ventura"}
 CITY_FLAGS = {12447: "cola"}
 
-# Each binned feature, with the measure it bins. Bins are labelled with evenly spaced numbers from
-# 0 towards 1, so that they can enter a model as they are.
-_TENTHS = [step / 10 for step in range(10)]
-_FIFTEENTHS = [step * 1000 // 15 / 1000 for step in range(15)]
+# Bins are labelled with evenly spaced numbers from 0 towards 1, so that they can enter a model as
+# they are. Their edges are in years, acres, square feet, and dollars per square foot.
+TENTHS = [0.0, 0.1, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9]
+FIFTEENTHS = [
+    0.0, 0.066, 0.133, 0.2, 0.266, 0.333, 0.4, 0.466, 0.533, 0.6, 0.666, 0.733, 0.8, 0.866, 0.933
+]
+AGE_BINS = Bins([0, 5, 10, 20, 30, 40, 50, 60, 70, 80, 90, 100, 110, 120, 130, 140], FIFTEENTHS)
+ACRE_BINS = Bins([0, 0.1, 0.15, 0.25, 0.5, 1, 5, 10, 20, 50, 200], TENTHS)
+AREA_BINS = Bins([0, 800, 1000, 1250, 1500, 2000, 2500, 3000, 4000, 7000, 12000], TENTHS)
+STRUCTURE_PRICE_BINS = Bins([0, 25, 50, 75, 100, 150, 200, 300, 500, 1000, 1500], TENTHS)
+LAND_PRICE_BINS = Bins([0, 1, 5, 20, 50, 100, 250, 500, 1000, 1500, 2000], TENTHS)
+
+# Each binned feature, with the measure that it bins.
 BINNED_FEATURES = {
-    "age_bin": ("age", Bins([0, 5, *range(10, 141, 10)], _FIFTEENTHS)),
-    "acres_bin": ("acres", Bins([0, 0.1, 0.15, 0.25, 0.5, 1, 5, 10, 20, 50, 200], _TENTHS)),
-    "sqft_bin": (
-        "calculatedfinishedsquarefeet",
-        Bins([0, 800, 1000, 1250, 1500, 2000, 2500, 3000, 4000, 7000, 12000], _TENTHS),
-    ),
-    "structure_dollar_sqft_bin": (
-        "structure_dollar_per_sqft",
-        Bins([0, 25, 50, 75, 100, 150, 200, 300, 500, 1000, 1500], _TENTHS),
-    ),
-    "lot_dollar_sqft_bin": (
-        "land_dollar_per_sqft",
-        Bins([0, 1, 5, 20, 50, 100, 250, 500, 1000, 1500, 2000], _TENTHS),
-    ),
+    "age_bin": ("age", AGE_BINS),
+    "acres_bin": ("acres", ACRE_BINS),
+    "sqft_bin": ("calculatedfinishedsquarefeet", AREA_BINS),
+    "structure_dollar_sqft_bin": ("structure_dollar_per_sqft", STRUCTURE_PRICE_BINS),
+    "lot_dollar_sqft_bin": ("land_dollar_per_sqft", LAND_PRICE_BINS),
 }
 
 FEATURE_TYPES = {

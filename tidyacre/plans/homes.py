@@ -26,7 +26,10 @@ STORED_SCALE = 1_000_000
 LAST_WAR_YEAR = 1945
 
 # Building decades. The first bin also takes the few homes from 1879 to 1899.
-DECADES = Bins(edges=[1878, *range(1909, 2020, 10)], labels=list(range(1900, 2011, 10)))
+DECADES = Bins(
+    edges=[1878, 1909, 1919, 1929, 1939, 1949, 1959, 1969, 1979, 1989, 1999, 2009, 2019],
+    labels=[1900, 1910, 1920, 1930, 1940, 1950, 1960, 1970, 1980, 1990, 2000, 2010],
+)
 
 # The six features of a home that the error is held against, under their names in the roll.
 HOME_FEATURES = (
@@ -38,27 +41,6 @@ HOME_FEATURES = (
     "longitude",
 )
 
-# Readable names that exploration and modelling share.
-READABLE_NAMES = {
-    "fips": "county",
-    "bedroomcnt": "bedrooms",
-    "bathroomcnt": "bathrooms",
-    "calculatedfinishedsquarefeet": "area",
-    "lotsizesquarefeet": "lot_size",
-    "yearbuilt": "year_built",
-    "structuretaxvaluedollarcnt": "tax_value",
-    "taxamount": "tax_amount",
-    "unitcnt": "unit_count",
-    "roomcnt": "room_count",
-    "assessmentyear": "assessment_year",
-    "rawcensustractandblock": "census_tract",
-    "regionidcity": "region_id_city",
-    "regionidcounty": "region_id_county",
-    "regionidzip": "zip_code",
-    "max_transactiondate": "transaction_date",
-    "propertylandusedesc": "property_desc",
-}
-
 
 def county(fips: str = "fips") -> Column:
     """`LA`, `OC` or `VC`, named `county`; null for any other code."""
@@ -66,7 +48,7 @@ def county(fips: str = "fips") -> Column:
 
 
 def with_readable_values(homes: DataFrame) -> DataFrame:
-    """For homes under `READABLE_NAMES`: county labels, real degrees, room total, post-war flag."""
+    """Give renamed homes county labels, real degrees, a room total and a post-war flag."""
     post_war = exceeds("year_built", LAST_WAR_YEAR)
     return homes.withColumns(
         {

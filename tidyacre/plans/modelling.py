@@ -32,20 +32,14 @@ from tidyacre.plans.acquisition import (
     NOT_FOR_MODELLING,
     property_acquire_model,
 )
+from tidyacre.plans.column_names import MODELLING_NAMES
 from tidyacre.plans.features import FEATURE_TYPES, with_features
-from tidyacre.plans.homes import READABLE_NAMES, with_readable_values
+from tidyacre.plans.homes import with_readable_values
 from tidyacre.plans.splits import write_scaled_county_tables, write_scaled_splits, write_splits
 from tidyacre.session import concurrently
 from tidyacre.sources.sinks import write_table
 from tidyacre.sources.workspace import materialise, output_folder
 
-# The names that modelling gives to the extract's columns. `total_tax` is the total assessed value.
-MODELLING_NAMES = {
-    **READABLE_NAMES,
-    "landtaxvaluedollarcnt": "land_value",
-    "taxvaluedollarcnt": "total_tax",
-}
-
 # Bands of the error, from far too low to far too high, and the thirds of building value.
 ERROR_BANDS = Bins.intervals([-5, -0.2, -0.05, 0.05, 0.2, 4])
 VALUE_THIRDS = ("Low", "Med", "High")

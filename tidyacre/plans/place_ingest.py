@@ -11,7 +11,7 @@ from tidyacre.operators.relational import column_name
 from tidyacre.session import local_table
 from tidyacre.sources.catalog import DOUBLE, PLACE_LINES, PLACES
 from tidyacre.sources.sinks import write_tables
-from tidyacre.sources.workspace import cached, output_folder
+from tidyacre.sources.workspace import output_folder
 
 HEADER = "Name,Latitude,Longitude,Language"
 COORDINATES = PLACES.columns_of(DOUBLE)
@@ -54,11 +54,9 @@ def broken_lines(classified: DataFrame) -> DataFrame:
 @job
 def place_csv_ingest(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Write good records to `<output>/places` and broken lines to `<output>/quarantine`."""
-    with cached(classify_lines(PLACE_LINES.read(spark, source))) as lines:
-        stored = write_tables(
-            {"places": good_records(lines), "quarantine": broken_lines(lines)},
-            output_folder(spark, output, "place_csv_ingest"),
-        )
+    lines = classify_lines(PLACE_LINES.read(spark, source))
+    tables = {"places": good_records(lines), "quarantine": broken_lines(lines)}
+    stored = write_tables(tables, output_folder(spark, output, "place_csv_ingest"))
     accepted = stored["places"].select("line_no", F.lit(OK).alias("status"), *PLACES.columns)
     return accepted.unionByName(stored["quarantine"].drop("raw_line"), allowMissingColumns=True)
 

@@ -30,6 +30,8 @@ def build_session(
         .config("spark.sql.session.timeZone", "UTC")
         # Recording the call site of every expression triples the time to build a wide plan.
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        # A preparation job compiles more classes than the default cache of 100 holds.
+        .config("spark.sql.codegen.cache.maxEntries", "1000")
         .config(map=dict(settings or {}))
     )
     return (builder.master(master) if master else builder).getOrCreate()

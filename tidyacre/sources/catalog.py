@@ -127,20 +127,19 @@ SALES = Table(
 )
 
 
-def _lookup(attribute: str) -> Table:
-    key = f"{attribute}typeid"
-    return Table(f"{attribute}type", key, {key: BIGINT, f"{attribute}desc": STRING})
+def _lookup(name: str, key: str, description: str) -> Table:
+    return Table(name, key, {key: BIGINT, description: STRING})
 
 
 BUILDING_LOOKUPS = (
-    _lookup("airconditioning"),
-    _lookup("architecturalstyle"),
-    _lookup("buildingclass"),
-    _lookup("heatingorsystem"),
-    _lookup("story"),
-    _lookup("typeconstruction"),
+    _lookup("airconditioningtype", "airconditioningtypeid", "airconditioningdesc"),
+    _lookup("architecturalstyletype", "architecturalstyletypeid", "architecturalstyledesc"),
+    _lookup("buildingclasstype", "buildingclasstypeid", "buildingclassdesc"),
+    _lookup("heatingorsystemtype", "heatingorsystemtypeid", "heatingorsystemdesc"),
+    _lookup("storytype", "storytypeid", "storydesc"),
+    _lookup("typeconstructiontype", "typeconstructiontypeid", "typeconstructiondesc"),
 )
-LAND_USE = _lookup("propertylanduse")
+LAND_USE = _lookup("propertylandusetype", "propertylandusetypeid", "propertylandusedesc")
 LOOKUPS = (*BUILDING_LOOKUPS, LAND_USE)
 
 CUSTOMERS = Table(

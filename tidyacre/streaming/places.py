@@ -18,7 +18,7 @@ from tidyacre.plans.place_ingest import (
 from tidyacre.session import local_table
 from tidyacre.sources.catalog import PLACE_LINES, PLACES
 from tidyacre.sources.stored_table import StoredTable
-from tidyacre.sources.workspace import cached, output_folder, pin
+from tidyacre.sources.workspace import cached, output_folder
 from tidyacre.streaming.batches import append_batch, drain_into
 
 _CENTRES_SCHEMA = "cluster_id INT, n_points BIGINT, centre_latitude DOUBLE, centre_longitude DOUBLE"
@@ -83,13 +83,11 @@ def stream_place_clusters(
         if summary.exists():
             points = points.unionByName(summary.read())
         seeds = seed_centres(points, [k], Settings.restarts, Settings.seed)
-        cells = pin(seeds.summary)
-        (n_points,) = cells.agg(F.sum("weight")).first()
         found = sorted(centre for fit in seeds.centres.values() for centre in fit.tolist())
-        rows = ((number, n_points, *centre) for number, centre in enumerate(found))
+        rows = ((number, seeds.n_points, *centre) for number, centre in enumerate(found))
         # The summary commits last: until it has, a restart repeats the whole batch.
         centres.replace(local_table(spark, rows, _CENTRES_SCHEMA), batch_id)
-        summary.replace(cells, batch_id)
+        summary.replace(seeds.summary, batch_id)
 
     arriving = point_table(PLACES.stream(spark, source, files_per_batch), COORDINATES)
     drain_into(summary, arriving, update)

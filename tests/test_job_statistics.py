@@ -90,16 +90,18 @@ def test_model_comparison_scores_only_the_winner_on_test(run, expected):
     assert baseline.test_rmse.item() == approx(math.sqrt((miss**2).mean()))
 
 
-@pytest.mark.parametrize("column", ["age", "annual_income", "spending_score"])
-def test_customer_overview_of_numbers(run, expected, column):
-    row = run("customer_overview").rows.toPandas().set_index("column_name").loc[column]
-    names = ["n_filled", "mean_value", "std_value", "min_value", "q1", "median_value", "q3"]
-    described = expected("customer_acquire")[column].describe()
-    assert list(row[[*names, "max_value"]]) == approx(list(described))
-
-
-def test_customer_overview_of_text(run, expected):
-    row = run("customer_overview").rows.where("column_name = 'gender'").first()
-    summary = (row.n_filled, row.n_distinct, row.top_value, row.top_count)
-    assert summary == tuple(expected("customer_acquire").gender.describe())
-    assert (row.data_type, row.mean_value) == ("string", None)
+@pytest.mark.parametrize("subject", ["customer", "property"])
+def test_an_overview_describes_every_column(run, expected, subject):
+    table, rows = expected(f"{subject}_acquire"), run(f"{subject}_overview").rows.collect()
+    assert [row.column_name for row in sorted(rows, key=lambda r: r.column_no)] == list(table)
+    for row in rows:
+        values = table[row.column_name].dropna()
+        assert (row.n_filled, row.n_rows, row.n_columns) == (len(values), *table.shape)
+        numbers = (row.mean_value, row.std_value, row.min_value, row.q1, row.median_value, row.q3)
+        if row.data_type in ("bigint", "double"):
+            assert [*numbers, row.max_value] == approx(list(values.describe())[1:])
+        else:
+            counts = values.astype(str).value_counts().sort_index()
+            summary = (row.n_distinct, row.top_value, row.top_count)
+            assert summary == (len(counts), counts.idxmax(), counts.max())
+            assert set(numbers) == {None}

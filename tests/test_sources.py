@@ -5,13 +5,14 @@ from math import inf, nan
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests.awkward_tables import ODD_TEXTS
 from tests.support import assert_same_rows, plan_of, settings
 from tidyacre.operators.outliers import Fence
 from tidyacre.operators.scaling import MinMaxScaler
-from tidyacre.sources import workspace
+from tidyacre.sources import catalog, workspace
 from tidyacre.sources.cache import read_cache, read_through_cache
 from tidyacre.sources.catalog import CUSTOMERS, PLACES
 from tidyacre.sources.commits import load_fitted, save_fitted
@@ -107,6 +108,21 @@ def test_a_source_folder_may_hold_csv_files(spark, tmp_path):
     assert places.collect() == [("007, Upper", 1.0, 2.5, "French"), (None,) * 4]
 
 
+@pytest.mark.parametrize("rows_per_group", [10, 10**6])
+def test_only_a_table_in_too_few_pieces_is_dealt_out(
+    spark, small_source, tmp_path, monkeypatch, rows_per_group
+):
+    monkeypatch.setattr(catalog, "MIN_BYTES_PER_CORE", 0)
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 8)
+    rows = pq.read_table(f"{small_source}/places.parquet")
+    folder = tmp_path / "my tables"
+    folder.mkdir()
+    pq.write_table(rows, folder / "places.parquet", row_group_size=rows_per_group)
+    places = PLACES.read_for_heavy_work(spark, str(folder))
+    assert ("Exchange" in plan_of(places)) == (rows_per_group > rows.num_rows)
+    assert_same_rows(places, PLACES.read(spark, small_source).collect())
+
+
 def test_a_folder_with_other_files_is_never_overwritten(spark, tmp_path):
     (tmp_path / "part-0.parquet").write_text("keep me")
     with pytest.raises(FileExistsError):
@@ -183,6 +199,17 @@ def test_intermediate_tables_lie_in_the_shared_folder(spark):
     assert beyond.inputFiles() and beyond.count() == 4
 
 
+def test_a_fit_releases_its_own_cache_but_not_the_callers(spark):
+    with workspace.cached(spark.range(17)) as rows:
+        assert rows.storageLevel.useDisk
+    assert not rows.storageLevel.useDisk
+    own = spark.range(17).persist()
+    with workspace.cached(spark.range(17)):
+        pass
+    assert own.storageLevel.useDisk
+    own.unpersist()
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -37,7 +37,7 @@ def test_selection_agrees_with_mllib(table):
 
 def test_each_feature_is_correlated_on_its_own_rows(table):
     rows = [(1, 1, 7, 1, 1), (2, 2, 7, None, 1), (3, 2, 7, 9, 5), (4, 90, 7, 3, 8)]
-    rows.append((5, 0, 8, 0, nan))
+    rows += [(5, 0, 8, 0, nan), (6, nan, nan, nan, 2)]
     df = table("id INT, ties DOUBLE, same DOUBLE, gaps DOUBLE, y DOUBLE", rows)
     frame, wanted = df.toPandas(), [("same", 4, None, None)]
     for name in ("ties", "gaps"):

@@ -141,6 +141,7 @@ def test_the_life_of_one_home_in_the_stored_extract(spark, table, small_source,
     assert after_sale(1, date(2017, 3, 1)) == {1}
     assert after_sale(2, date(2017, 6, 1)) == {2}
     assert after_sale(3, date(2017, 6, 1)) == {2, 3}
+    assert after_sale(3, date(2017, 7, 1)) == {3}
     assert after_sale(4, date(2018, 2, 1)) == set()
     assert after_sale(5, date(2017, 9, 1)) == set()
 

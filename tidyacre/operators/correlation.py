@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidyacre.functions.columns import quote
+from tidyacre.functions.missing import nan_to_null
 from tidyacre.operators.joins import join_many_to_one
 from tidyacre.operators.ranking import centred_rank, running_totals
 from tidyacre.operators.relational import column_name, drop_null_rows
@@ -29,7 +30,7 @@ def correlations(df: DataFrame, features: Sequence[str], target: str, row_id: st
 
     `df` is read three times, so it should be a stored table rather than a join.
     """
-    rows = drop_null_rows(df.select(row_id, target, *features), [target])
+    rows = drop_null_rows(nan_to_null(df.select(row_id, target, *features)), [target])
     paired = {f"_beside_{f}": F.when(F.col(f).isNotNull(), F.col(target)) for f in features}
     per_feature = (
         F.struct(F.count(feature).alias("n_rows"), pearson(feature, beside).alias("pearson_r"))

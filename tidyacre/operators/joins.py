@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidyacre.operators.relational import dedupe_column_names
-from tidyacre.session import local_table
+from tidyacre.session import estimated_bytes, local_table
 
 MAX_LOOKUP_BYTES = 16 * 2**20
 
@@ -20,11 +20,6 @@ HOT_SHARE_OF_PARTITION = 1 / 4
 SLICE_SHARE_OF_PARTITION = 1 / 16
 
 
-def estimated_bytes(df: DataFrame) -> int:
-    """The optimizer's size estimate, which for files rests on their actual size."""
-    return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-
-
 def join_many_to_one(
     facts: DataFrame,
     dimensions: Sequence[DataFrame],

@@ -211,5 +211,5 @@ def acquire_drop_reasons(spark: SparkSession, source: str) -> DataFrame:
 def property_csv_export(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Export the whole roll as CSV to `<output>/roll_csv`, and return what reads back from it."""
     path = f"{output_folder(spark, output, 'property_csv_export')}/roll_csv"
-    write_csv(ROLL.read(spark, source), path)
+    write_csv(ROLL.read_for_heavy_work(spark, source), path)
     return read_written_csv(spark, path, ROLL.schema)

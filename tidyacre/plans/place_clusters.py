@@ -76,7 +76,8 @@ def place_geo_clusters(
     spark: SparkSession, source: str, output: str | None = None, k: int = 3
 ) -> DataFrame:
     """Go from the raw lines of the places CSV to clusters by latitude and longitude."""
-    places = materialise(good_records(classify_lines(PLACE_LINES.read(spark, source))))
+    lines = PLACE_LINES.read_for_heavy_work(spark, source)
+    places = materialise(good_records(classify_lines(lines)))
     folder = output_folder(spark, output, "place_geo_clusters")
     return cluster_places(places, LOCATION, k, folder).select(
         *places.columns, "cluster_id", "centre_latitude", "centre_longitude"

@@ -54,7 +54,7 @@ def broken_lines(classified: DataFrame) -> DataFrame:
 @job
 def place_csv_ingest(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Write good records to `<output>/places` and broken lines to `<output>/quarantine`."""
-    lines = classify_lines(PLACE_LINES.read(spark, source))
+    lines = classify_lines(PLACE_LINES.read_for_heavy_work(spark, source))
     tables = {"places": good_records(lines), "quarantine": broken_lines(lines)}
     stored = write_tables(tables, output_folder(spark, output, "place_csv_ingest"))
     accepted = stored["places"].select("line_no", F.lit(OK).alias("status"), *PLACES.columns)
@@ -65,7 +65,7 @@ def place_csv_ingest(spark: SparkSession, source: str, output: str | None = None
 def place_csv_type_inference(spark: SparkSession, source: str) -> DataFrame:
     """Infer each column's type from all its values, with and without the broken numbers."""
     fields = (
-        classify_lines(PLACE_LINES.read(spark, source))
+        classify_lines(PLACE_LINES.read_for_heavy_work(spark, source))
         .where(F.col("status").isin(OK, BAD_NUMBER))
         .select("status", F.posexplode(F.array(*PLACES.columns)).alias("column_no", "field"))
     )

@@ -11,7 +11,9 @@ from tidyacre.jobs import job
 from tidyacre.operators import frequencies, profile, sketches
 from tidyacre.operators.charts import histograms
 from tidyacre.operators.relational import union_all
+from tidyacre.plans.acquisition import load_extract
 from tidyacre.sources.catalog import CUSTOMERS, DOUBLE, PLACES, ROLL, SALES, STRING, Table
+from tidyacre.sources.workspace import materialise
 
 MEASURES = ROLL.columns_of(DOUBLE)
 CODES = ROLL.columns_of(STRING)
@@ -23,6 +25,12 @@ def _per_table(tables: Sequence[Table], describe: Callable[[Table], DataFrame])
     )
 
 
+@job
+def property_overview(spark: SparkSession, source: str, cache: str | None = None) -> DataFrame:
+    """Take a first look at the extract: shape, types, and a summary of every column."""
+    return profile.overview(materialise(load_extract(spark, source, cache)))
+
+
 @job
 def property_table_info(spark: SparkSession, source: str) -> DataFrame:
     """Report the roll's shape, and each column's type and number of values."""
@@ -66,7 +74,7 @@ def null_patterns(spark: SparkSession, source: str) -> DataFrame:
 @job
 def column_modes(spark: SparkSession, source: str) -> DataFrame:
     """Find the most frequent value of every measure in the roll."""
-    return frequencies.modes(ROLL.read(spark, source), MEASURES)
+    return frequencies.modes(ROLL.read_for_heavy_work(spark, source), MEASURES)
 
 
 @job
@@ -84,7 +92,8 @@ def numeric_histograms(spark: SparkSession, source: str, bins: int = 10) -> Data
 @job
 def approx_column_quantiles(spark: SparkSession, source: str) -> DataFrame:
     """Estimate five percentiles of every measure in the roll, in a single pass."""
-    return sketches.estimate_percentiles(ROLL.read(spark, source), MEASURES, (1, 25, 50, 75, 99))
+    roll = ROLL.read_for_heavy_work(spark, source)
+    return sketches.estimate_percentiles(roll, MEASURES, (1, 25, 50, 75, 99))
 
 
 @job

@@ -64,9 +64,8 @@ def sparse_pruning(
 ) -> DataFrame:
     """Write the roll without its sparse rows and columns, and report each column's decision."""
     folder = output_folder(spark, output, "sparse_pruning")
-    roll = ROLL.read(spark, source)
-    pruning = fit_pruning(roll, row_share, column_share)
-    _write_pruned(pruning.transform(roll), f"{folder}/pruned")
+    pruning = fit_pruning(ROLL.read(spark, source), row_share, column_share)
+    _write_pruned(pruning.transform(ROLL.read_for_heavy_work(spark, source)), f"{folder}/pruned")
     return pruning.report(spark)
 
 
@@ -78,7 +77,8 @@ def complete_rows_after_pruning(
     folder = output_folder(spark, output, "complete_rows_after_pruning")
     roll = ROLL.read(spark, source)
     pruning = fit_pruning(roll)
-    _write_pruned(drop_null_rows(pruning.transform(roll)), f"{folder}/complete")
+    pruned = pruning.transform(ROLL.read_for_heavy_work(spark, source))
+    _write_pruned(drop_null_rows(pruned), f"{folder}/complete")
     outcome = (
         F.when(F.col("n_filled") < pruning.row_required, "sparse")
         .when(filled_count(pruning.kept) < len(pruning.kept), "incomplete")
@@ -104,7 +104,8 @@ def approx_outlier_filter(
     folder = output_folder(spark, output, "approx_outlier_filter")
     roll = ROLL.read(spark, source)
     fences = fit_fences(roll, TRIMMED, reach, exact=False)
-    write_table(within_fences(roll, fences), f"{folder}/survivors")
+    survivors = within_fences(ROLL.read_for_heavy_work(spark, source), fences)
+    write_table(survivors, f"{folder}/survivors")
     return fence_report(roll, fences)
 
 
@@ -157,9 +158,13 @@ def land_use_dummies(spark: SparkSession, source: str, output: str | None = None
     The stored columns depend on the data, so the result shows them as one string of digits.
     """
     use = "propertylandusedesc"
-    described = with_descriptions(ROLL.read(spark, source), source, [LAND_USE], "parcelid")
-    parcels = select_columns(described, [*ROLL.columns, use])
-    dummies = fit_dummies(parcels, use)
+
+    def with_use(roll: DataFrame) -> DataFrame:
+        described = with_descriptions(roll, source, [LAND_USE], "parcelid")
+        return select_columns(described, [*ROLL.columns, use])
+
+    dummies = fit_dummies(with_use(ROLL.read(spark, source)), use)
+    parcels = with_use(ROLL.read_for_heavy_work(spark, source))
     folder = output_folder(spark, output, "land_use_dummies")
     hot_column = F.when(F.col(use).isin(dummies.values), F.concat(F.lit(f"{use}_"), use))
     return write_table(dummies.transform(parcels), f"{folder}/encoded").select(

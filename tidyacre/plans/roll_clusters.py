@@ -19,17 +19,13 @@ HOME_TYPE = ("yearbuilt", "bedroomcnt", "bathroomcnt")
 REGIONS = ("fips", "regionidcity", "regionidzip")
 
 
-def _locations(spark: SparkSession, source: str, *regions: str) -> DataFrame:
+def _locations(roll: DataFrame, *regions: str) -> DataFrame:
     """The parcels that have both coordinates, as points in degrees."""
-    return (
-        ROLL.read(spark, source)
-        .where(all_finite(["longitude", "latitude"]))
-        .select(
-            "parcelid",
-            *regions,
-            (F.col("longitude") / STORED_SCALE).alias("x"),
-            (F.col("latitude") / STORED_SCALE).alias("y"),
-        )
+    return roll.where(all_finite(["longitude", "latitude"])).select(
+        "parcelid",
+        *regions,
+        (F.col("longitude") / STORED_SCALE).alias("x"),
+        (F.col("latitude") / STORED_SCALE).alias("y"),
     )
 
 
@@ -47,7 +43,7 @@ def county_home_clusters(spark: SparkSession, source: str, k: int = 3) -> DataFr
 @job
 def city_territory_clusters(spark: SparkSession, source: str, iterations: int = 10) -> DataFrame:
     """Refine the cities into compact territories, by k-means from each city's mean location."""
-    points = _locations(spark, source, "regionidcity")
+    points = _locations(ROLL.read_for_heavy_work(spark, source), "regionidcity")
     return territories.refine_groups(points, "regionidcity", "parcelid", iterations).select(
         F.col("centre").alias("start_city"),
         "n_members",
@@ -60,7 +56,7 @@ def city_territory_clusters(spark: SparkSession, source: str, iterations: int =
 @job
 def nearest_zip_centre(spark: SparkSession, source: str) -> DataFrame:
     """Label every parcel with the zip area whose mean location is nearest, and compare."""
-    points = _locations(spark, source, "regionidzip")
+    points = _locations(ROLL.read_for_heavy_work(spark, source), "regionidzip")
     centres = territories.group_centres(points, "regionidzip")
     return territories.attach_nearest(points, centres, "parcelid").select(
         "parcelid",
@@ -73,7 +69,7 @@ def nearest_zip_centre(spark: SparkSession, source: str) -> DataFrame:
 @job
 def grouping_inertia(spark: SparkSession, source: str) -> DataFrame:
     """Measure how compact counties, cities and zip areas are, as a yardstick for clusters."""
-    inertia = territories.grouping_inertia(_locations(spark, source, *REGIONS), REGIONS)
+    inertia = territories.grouping_inertia(_locations(ROLL.read(spark, source), *REGIONS), REGIONS)
     return inertia.withColumnRenamed("n_points", "n_parcels")
 
 

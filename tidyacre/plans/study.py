@@ -69,10 +69,10 @@ def county_elbow(train: DataFrame, sweep: Mapping[int, Clustering]) -> DataFrame
     return counts.select("*", F.inline(F.array(*curve))).select("k", *counts.columns, "wcss")
 
 
-def labelled_train(train: DataFrame, clustering: Clustering) -> DataFrame:
+def labelled_train(prepared: DataFrame, clustering: Clustering) -> DataFrame:
     """The scaled train homes with their `cluster_id`."""
-    scaler = fit_on_train(train.withColumn("split", F.lit(TRAIN)), SCALED)
-    return clustering.assign(scaler.transform(train)).drop("squared_distance")
+    scaled = fit_on_train(prepared, SCALED).transform(only(prepared, TRAIN))
+    return clustering.assign(scaled).drop("squared_distance")
 
 
 def county_summary(prepared: DataFrame) -> DataFrame:
@@ -114,7 +114,7 @@ def property_county_clusters(
     prepared = prepare_for_exploration(load_extract(spark, source, cache))
     train = only(prepared, TRAIN)
     clustering = fit_kmeans(train, COUNTY_POINT, COUNTY_CLUSTERS)
-    write_table(labelled_train(train, clustering), f"{folder}/labelled_train")
+    write_table(labelled_train(prepared, clustering), f"{folder}/labelled_train")
     return clustering.assign(pad_columns(prepared, PREPARED_TYPES)).select(
         "row_key",
         "split",
@@ -160,7 +160,8 @@ def property_exploration_report(
 
     def write_clusters() -> None:
         sweep = fit_kmeans_sweep(train, COUNTY_POINT, ELBOW_KS)
-        elbow, labelled = county_elbow(train, sweep), labelled_train(train, sweep[COUNTY_CLUSTERS])
+        elbow = county_elbow(train, sweep)
+        labelled = labelled_train(prepared, sweep[COUNTY_CLUSTERS])
         write_tables({"county_elbow": elbow, "labelled_train": labelled}, folder)
 
     _, summary, *_ = concurrently(spark, write_clusters, *(partial(write, name) for name in tables))

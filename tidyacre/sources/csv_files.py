@@ -98,9 +98,9 @@ def infer_types(text: DataFrame) -> dict[str, str]:
     """The narrowest type that fits every value of each text column; `string` if it has none."""
     verdicts = []
     for name in map(quote, text.columns):
-        cases = (f"WHEN count_if({test.format(name)}) = count({name}) THEN '{dtype}'"
-                 for dtype, test in _TYPE_TESTS.items())
-        verdicts.append(
-            f"CASE WHEN count({name}) = 0 THEN 'string' {' '.join(cases)} ELSE 'string' END"
+        cases = " ".join(
+            f"WHEN count_if({test.format(name)}) THEN '{dtype}'"
+            for dtype, test in _TYPE_TESTS.items()
         )
+        verdicts.append(f"CASE count({name}) WHEN 0 THEN 'string' {cases} ELSE 'string' END")
     return dict(zip(text.columns, text.selectExpr(*verdicts).first()))

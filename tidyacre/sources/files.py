@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 import uuid
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -12,7 +13,8 @@ class Files:
     """The few Hadoop file system calls that the DataFrame API does not offer."""
 
     def __init__(self, spark: SparkSession) -> None:
-        self._hadoop_path = getattr(spark.sparkContext._jvm, "org.apache.hadoop.fs.Path")
+        self._jvm = spark.sparkContext._jvm
+        self._hadoop_path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
         self._configuration = spark._jsparkSession.sessionState().newHadoopConf()
 
     def _open(self, path: str):
@@ -39,21 +41,23 @@ class Files:
 
     def read_text(self, path: str) -> str:
         system, location = self._open(path)
-        stream = system.open(location)
-        try:
+        with closing(system.open(location)) as stream:
             return bytes(stream.readAllBytes()).decode()
-        finally:
-            stream.close()
+
+    def row_groups(self, path: str) -> int:
+        """The number of a Parquet file's row groups, each of which only one task can read."""
+        _, location = self._open(path)
+        parquet = self._jvm.org.apache.parquet.hadoop
+        file = parquet.util.HadoopInputFile.fromPath(location, self._configuration)
+        with closing(parquet.ParquetFileReader.open(file)) as reader:
+            return reader.getRowGroups().size()
 
     def publish_text(self, path: str, text: str) -> None:
         """Create a new file that appears whole or not at all."""
         system, location = self._open(path)
         draft = self._hadoop_path(f"{path}.draft-{uuid.uuid4().hex}")
-        stream = system.create(draft, False)
-        try:
+        with closing(system.create(draft, False)) as stream:
             stream.write(text.encode())
-        finally:
-            stream.close()
         if system.exists(location) or not system.rename(draft, location):
             raise FileExistsError(f"another writer has published {path}")
 

@@ -57,8 +57,9 @@ class StoredTable:
             *(f"{self.path}/{folder}" for folder in entry["changes"])
         )
         untouched = base.join(changes.select(*entry["key"]), entry["key"], "left_anti")
-        # A key has at most one row in each change set, so no window is longer than their number.
-        newest_first = Window.partitionBy(*entry["key"]).orderBy(F.desc("_change_no"))
+        # A key has at most two rows in each change set, so every window is short.
+        by_key = Window.partitionBy(*entry["key"])
+        newest_first = by_key.orderBy(F.desc("_change_no"), F.desc("_live"))
         newest = changes.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1")
         return untouched.select(*schema.names).union(newest.where("_live").select(*schema.names))
 
@@ -73,7 +74,7 @@ class StoredTable:
     ) -> None:
         """Insert or replace `upserts` and remove the keys of `deletes`, in one step.
 
-        A key may occur only once in the two together.
+        Keys must be unique in each of the two. Where a key is in both, the upsert counts.
         """
         if not self._key:
             raise ValueError("only a table with a key can be merged into")

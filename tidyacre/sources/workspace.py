@@ -8,6 +8,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from tidyacre.sources.files import Files
@@ -62,7 +63,7 @@ def pin(df: DataFrame, max_rows: int = MAX_PINNED_ROWS) -> DataFrame:
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
     """Keep a narrow DataFrame on the executors while an iterative fit passes over it."""
-    already_cached = df.is_cached
+    already_cached = df.storageLevel != StorageLevel.NONE
     try:
         yield df if already_cached else df.persist()
     finally:

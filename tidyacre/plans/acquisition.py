@@ -137,21 +137,31 @@ def property_acquire_model(
 
 @job
 def latest_sale_per_parcel(spark: SparkSession, source: str) -> DataFrame:
-    """Keep every parcel's latest sales, and say how many tie on that day."""
+    """Keep every parcel's latest sales, and say how many tie on that day.
+
+    There is no cutoff, and the parcel need not be in the roll. Sales without a parcel or a date go.
+    """
     latest = latest_with_counts(SALES.read(spark, source), "parcelid", "transactiondate", "row_key")
     return latest.select(*SALES.columns, F.col("n_latest").alias("n_tied"))
 
 
 @job
 def property_lookup_descriptions(spark: SparkSession, source: str) -> DataFrame:
-    """Describe the seven coded attributes of every parcel, sold or not."""
+    """Describe the seven coded attributes of every parcel, sold or not.
+
+    One row per parcel. A description is null where the code is null or unknown.
+    """
     described = with_descriptions(ROLL.read(spark, source), source, LOOKUPS, "parcelid")
     return described.select("parcelid", *DESCRIPTIONS)
 
 
 @job
 def lookup_coverage(spark: SparkSession, source: str) -> DataFrame:
-    """Check the roll's codes against each lookup: missing, matched, unknown and unused."""
+    """Check the roll's codes against each lookup: missing, matched, unknown and unused.
+
+    One row per lookup. Run it before relying on descriptions: an unknown land use silently removes
+    a home from the extract.
+    """
     codes = F.posexplode(F.array(*(lookup.key for lookup in LOOKUPS))).alias("column_no", "code")
     in_roll = ROLL.read(spark, source).select(codes, F.lit(False).alias("is_key"))
     in_lookups = (

@@ -93,7 +93,10 @@ def customer_overview(spark: SparkSession, source: str, cache: str | None = None
 
 @job
 def customer_gender_encodings(spark: SparkSession, source: str) -> DataFrame:
-    """Encode gender as a flag that is never null, and as a code that is null for other values."""
+    """Encode gender as a flag that is never null, and as a code that is null for other values.
+
+    Texts are compared exactly, so `female` is not `Female`.
+    """
     return CUSTOMERS.read(spark, source).select(
         "customer_id",
         "gender",
@@ -106,7 +109,11 @@ def customer_gender_encodings(spark: SparkSession, source: str) -> DataFrame:
 def customer_exploration(
     spark: SparkSession, source: str, output: str | None = None, cache: str | None = None
 ) -> DataFrame:
-    """Return only the train customers, as they are, so that exploring never sees the others."""
+    """Return only the train customers, as they are, so that exploring never sees the others.
+
+    They are the same customers that `customer_modeling` puts in train. The shapes of all three
+    splits go to `<output>/split_shapes`.
+    """
     customers = split_exact(load_customers(spark, source, cache), "customer_id")
     report_split_shapes(customers, output_folder(spark, output, "customer_exploration"))
     return only(customers, TRAIN)
@@ -163,7 +170,10 @@ def customer_segments(
 
 @job
 def customer_segment_profiles(spark: SparkSession, source: str, k: int = SEGMENTS) -> DataFrame:
-    """Describe each segment in real units: its size, mean measures and share of women."""
+    """Describe each segment in real units: its size, mean measures and share of women.
+
+    The share is among the customers whose gender is exactly `Female` or `Male`.
+    """
     customers = CUSTOMERS.read(spark, source)
     model = Segmentation.fit(customers, k)
     labelled = model.transform(customers).withColumn("share_female", recode("gender", GENDER_CODES))
@@ -178,7 +188,10 @@ def customer_segment_profiles(spark: SparkSession, source: str, k: int = SEGMENT
 
 @job
 def customer_segment_elbow(spark: SparkSession, source: str) -> DataFrame:
-    """Draw the elbow curve for choosing the number of segments, with each k's centres."""
+    """Draw the elbow curve for choosing the number of segments, with each k's centres.
+
+    One row per k from 1 to 6 and cluster. Choose the k after which `wcss` stops falling steeply.
+    """
     customers = drop_null_rows(CUSTOMERS.read(spark, source), MEASURES)
     scaled = fit_scaler(customers, MEASURES).transform(customers)
     return cluster_table(spark, fit_kmeans_sweep(scaled, MEASURES, ELBOW_KS), "k INT", CENTRES)

@@ -62,7 +62,11 @@ def _means() -> list[Column]:
 
 @job
 def county_mean_error(spark: SparkSession, source: str) -> DataFrame:
-    """Count the sales, and average the error and its magnitude, by county."""
+    """Count the sales, and average the error and its magnitude, by county.
+
+    The mean shows a county's bias and the magnitude its accuracy. `n_errors` counts the sales that
+    have an error.
+    """
     parcels = error_summaries_with(spark, source, drop_null_rows(_parcels(spark, source, county())))
     return summaries.pool(parcels, ["county"]).select(
         "county", F.col("n_rows").alias("n_sales"), F.col("n_values").alias("n_errors"), *_means()
@@ -71,7 +75,10 @@ def county_mean_error(spark: SparkSession, source: str) -> DataFrame:
 
 @job
 def decade_error_profile(spark: SparkSession, source: str) -> DataFrame:
-    """Show how the error varies with the decade a home was built in, by county."""
+    """Show how the error varies with the decade a home was built in, by county.
+
+    One row per county and decade that has a sale with an error. Years outside `DECADES` go.
+    """
     decade = DECADES.label("yearbuilt").cast("bigint").alias("year_built_binned")
     homes = drop_null_rows(_parcels(spark, source, county(), decade))
     parcels = error_summaries_with(spark, source, homes).where("n_values > 0")
@@ -88,7 +95,11 @@ def decade_error_profile(spark: SparkSession, source: str) -> DataFrame:
 
 @job
 def feature_bin_error_profile(spark: SparkSession, source: str) -> DataFrame:
-    """Show how the error varies across the bins of age, lot, floor area and value per foot."""
+    """Show how the error varies across the bins of age, lot, floor area and value per foot.
+
+    One row per binned feature and bin. A home outside one feature's bins still counts in the
+    others.
+    """
     homes = with_features(ROLL.read(spark, source)).select("parcelid", *BINNED_FEATURES)
     in_bins = (
         error_summaries_with(spark, source, homes)
@@ -110,7 +121,11 @@ def feature_bin_error_profile(spark: SparkSession, source: str) -> DataFrame:
 
 @job
 def zip_error_ttest(spark: SparkSession, source: str, alpha: float = 0.05) -> DataFrame:
-    """Find the zip areas whose mean error is significantly above or below the overall mean."""
+    """Find the zip areas whose mean error is significantly above or below the overall mean.
+
+    One two-sided t-test per zip area, without correction for their number. The `verdict` is
+    `higher`, `lower` or `unclear`.
+    """
     parcels = error_summaries_with(spark, source, _parcels(spark, source, "regionidzip"))
     tests = summaries.t_test_against_overall(parcels, "regionidzip", alpha)
     return tests.withColumnsRenamed({"n_values": "n_sales", "mean_value": "mean_error"})
@@ -118,14 +133,21 @@ def zip_error_ttest(spark: SparkSession, source: str, alpha: float = 0.05) -> Da
 
 @job
 def county_error_anova(spark: SparkSession, source: str) -> DataFrame:
-    """Test whether the mean error differs between the three counties."""
+    """Test whether the mean error differs between the three counties.
+
+    A single row with the sums of squares, the F statistic and its p-value.
+    """
     parcels = error_summaries_with(spark, source, _parcels(spark, source, county()))
     return summaries.one_way_anova(parcels, "county").withColumnRenamed("n_values", "n_sales")
 
 
 @job
 def error_correlations(spark: SparkSession, source: str) -> DataFrame:
-    """Measure the linear and the rank correlation between the error and six home features."""
+    """Measure the linear and the rank correlation between the error and six home features.
+
+    One row per feature, over the sales that have it and an error. The rank correlation is exact,
+    and unlike the linear one it is not swayed by the long tails.
+    """
     sales = _errors_with(spark, source, _parcels(spark, source, *HOME_FEATURES))
     stored = materialise(sales.select("row_key", "logerror", *HOME_FEATURES))
     found = correlations(stored, HOME_FEATURES, "logerror", "row_key")
@@ -134,7 +156,11 @@ def error_correlations(spark: SparkSession, source: str) -> DataFrame:
 
 @job
 def feature_scores_by_county(spark: SparkSession, source: str, best: int = 3) -> DataFrame:
-    """Rank six home features against the error, over all sales and within each county."""
+    """Rank six home features against the error, over all sales and within each county.
+
+    One row per segment (`all` or a county) and feature, to show whether the same features matter
+    everywhere.
+    """
     sales = sales_with(spark, source, _parcels(spark, source, county(), *HOME_FEATURES))
     segments = sales.withColumn("segment", F.explode(F.array(F.lit("all"), "county")))
     segments = segments.where(F.col("segment").isNotNull())
@@ -145,7 +171,11 @@ def feature_scores_by_county(spark: SparkSession, source: str, best: int = 3) ->
 
 @job
 def error_box_stats(spark: SparkSession, source: str) -> DataFrame:
-    """Make box plot data for the error by bedrooms, by bathrooms and by county code."""
+    """Make box plot data for the error by bedrooms, by bathrooms and by county code.
+
+    One row per grouping column and value, with exact quartiles, whiskers and the number of
+    outliers.
+    """
     sales = _errors_with(spark, source, _parcels(spark, source, *BOX_GROUPINGS))
     stored = materialise(sales.select("logerror", *BOX_GROUPINGS))
     boxes = box_stats_by_each(stored, BOX_GROUPINGS, "logerror")
@@ -154,7 +184,11 @@ def error_box_stats(spark: SparkSession, source: str) -> DataFrame:
 
 @job
 def error_box_outliers(spark: SparkSession, source: str) -> DataFrame:
-    """List the sales whose error lies beyond the whiskers of their county's box plot."""
+    """List the sales whose error lies beyond the whiskers of their county's box plot.
+
+    These are the estimates most worth a second look. Each comes with the `side` and the `fence`
+    that it passed.
+    """
     sales = _errors_with(spark, source, drop_null_rows(_parcels(spark, source, county())))
     stored = materialise(sales.select("row_key", "parcelid", "county", "logerror"))
     return box_outliers(stored, ["county"], "logerror", "row_key")
@@ -162,7 +196,10 @@ def error_box_outliers(spark: SparkSession, source: str) -> DataFrame:
 
 @job
 def approx_zip_error_quartiles(spark: SparkSession, source: str) -> DataFrame:
-    """Estimate the error's quartiles in every zip area, in a single pass."""
+    """Estimate the error's quartiles in every zip area, in a single pass.
+
+    One row per zip area. Counts and extremes are exact; a quartile is off by under 0.1% in rank.
+    """
     sales = sales_with(spark, source, _parcels(spark, source, "regionidzip"))
     return estimate_group_quartiles(sales, ["regionidzip"], "logerror").withColumnsRenamed(
         {"n_values": "n_sales", "min_value": "min_error", "max_value": "max_error"}
@@ -171,7 +208,10 @@ def approx_zip_error_quartiles(spark: SparkSession, source: str) -> DataFrame:
 
 @job
 def error_location_grid(spark: SparkSession, source: str) -> DataFrame:
-    """Map the size of the error by county, in cells of a hundredth of a degree."""
+    """Map the size of the error by county, in cells of a hundredth of a degree.
+
+    One row per county and occupied cell, so the map stays small however many sales there are.
+    """
     homes = drop_null_rows(_parcels(spark, source, county(), "longitude", "latitude"))
     parcels = error_summaries_with(spark, source, homes).where("n_values > 0")
     measures = {
@@ -184,7 +224,11 @@ def error_location_grid(spark: SparkSession, source: str) -> DataFrame:
 
 @job
 def error_scatter_grids(spark: SparkSession, source: str) -> DataFrame:
-    """Make scatter plot data for the error against rooms, year, value and area, by county."""
+    """Make scatter plot data for the error against rooms, year, value and area, by county.
+
+    One row per plot (`feature`), county and occupied cell. Homes outside the three counties are
+    shown as `other`.
+    """
     colour = F.coalesce(county(), F.lit("other")).alias("county")
     homes = _parcels(spark, source, colour, *(axis.column for axis in FEATURE_AXES))
     # Multiplying by a whole number avoids dividing by 0.02, which no double holds exactly.

@@ -83,7 +83,10 @@ def prepare_for_exploration(extract: DataFrame) -> DataFrame:
 def property_explore_columns(
     spark: SparkSession, source: str, cache: str | None = None
 ) -> DataFrame:
-    """Give the extract readable names and values, county dummies, decades and a post-war flag."""
+    """Give the extract readable names and values, county dummies, decades and a post-war flag.
+
+    This is the exploration's view of every acquired sale, before any row or column is dropped.
+    """
     return with_exploration_columns(load_extract(spark, source, cache))
 
 
@@ -91,7 +94,11 @@ def property_explore_columns(
 def property_prep_explore(
     spark: SparkSession, source: str, output: str | None = None, cache: str | None = None
 ) -> DataFrame:
-    """Go from the source or the cache to the three exploration splits in `<output>/splits`."""
+    """Go from the source or the cache to the three exploration splits in `<output>/splits`.
+
+    Homes with huge lots or outlying measures go, then sparse rows and columns. Nothing is imputed,
+    so nulls remain. In the result, a column that pruning dropped is null.
+    """
     prepared = prepare_for_exploration(load_extract(spark, source, cache))
     stored = write_splits(prepared, output_folder(spark, output, "property_prep_explore"))
     return conform(stored, PREPARED_TYPES)
@@ -101,7 +108,10 @@ def property_prep_explore(
 def property_explore_scaled(
     spark: SparkSession, source: str, output: str | None = None, cache: str | None = None
 ) -> DataFrame:
-    """Write the exploration splits with eight features min-max scaled on train."""
+    """Write the exploration splits with eight features min-max scaled on train.
+
+    The ranges are saved at `<output>/scaler`. The result shows each feature in both forms.
+    """
     prepared = prepare_for_exploration(load_extract(spark, source, cache))
     folder = output_folder(spark, output, "property_explore_scaled")
     return write_scaled_splits(prepared, SCALED, folder)[0]
@@ -111,7 +121,11 @@ def property_explore_scaled(
 def property_county_tables(
     spark: SparkSession, source: str, output: str | None = None, cache: str | None = None
 ) -> DataFrame:
-    """Cut the three exploration splits by county into nine tables."""
+    """Cut the three exploration splits by county into nine tables.
+
+    They go to `<output>/county_tables`. Rows are split first and cut afterwards, so the shares
+    within one county are not exact.
+    """
     prepared = prepare_for_exploration(load_extract(spark, source, cache))
     stored = write_county_tables(prepared, output_folder(spark, output, "property_county_tables"))
     return pad_columns(stored, PREPARED_TYPES).select(
@@ -123,7 +137,10 @@ def property_county_tables(
 def property_county_tables_scaled(
     spark: SparkSession, source: str, output: str | None = None, cache: str | None = None
 ) -> DataFrame:
-    """Write the nine county tables, scaled by one scaler that is fitted on all of train."""
+    """Write the nine county tables, scaled by one scaler that is fitted on all of train.
+
+    Nothing is fitted per county, so scaled values can be compared between counties.
+    """
     prepared = prepare_for_exploration(load_extract(spark, source, cache))
     folder = output_folder(spark, output, "property_county_tables_scaled")
     return write_scaled_county_tables(prepared, SCALED, folder)[0]

@@ -83,5 +83,9 @@ def with_features(homes: DataFrame) -> DataFrame:
 
 @job
 def property_features(spark: SparkSession, source: str) -> DataFrame:
-    """Derive the twelve modelling features and three county indicators for every parcel."""
+    """Derive the twelve modelling features and three county indicators for every parcel.
+
+    Nulls propagate, except into indicators. A ratio with a zero divisor is infinite and falls in no
+    bin.
+    """
     return select_columns(with_features(ROLL.read(spark, source)), ["parcelid", *FEATURE_TYPES])

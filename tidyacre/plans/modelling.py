@@ -168,7 +168,11 @@ def scalable_homes(spark: SparkSession, source: str, cache: str | None, folder:
 
 @job
 def property_model_trimmed(spark: SparkSession, source: str, cache: str | None = None) -> DataFrame:
-    """Clean the modelling extract of sparse rows and columns, outliers and multi-unit homes."""
+    """Clean the modelling extract of sparse rows and columns, outliers and multi-unit homes.
+
+    Missing unit counts and years take their most frequent value. The job fails, naming the column,
+    if pruning drops one that it needs.
+    """
     homes = trim_homes(property_acquire_model(spark, source, cache))
     return conform(fill_with_mode(homes, ["yearbuilt"]), TRIMMED_TYPES)
 
@@ -177,7 +181,11 @@ def property_model_trimmed(spark: SparkSession, source: str, cache: str | None =
 def property_prep_model(
     spark: SparkSession, source: str, output: str | None = None, cache: str | None = None
 ) -> DataFrame:
-    """Go from the source or the cache to the null-free `<output>/unsplit` and `<output>/splits`."""
+    """Go from the source or the cache to the null-free `<output>/unsplit` and `<output>/splits`.
+
+    Homes are trimmed as in `property_model_trimmed`, then renamed, filled where possible, and
+    dropped if still incomplete.
+    """
     folder = output_folder(spark, output, "property_prep_model")
     homes = complete_homes(trim_homes(property_acquire_model(spark, source, cache)))
     unsplit = write_table(homes, f"{folder}/unsplit")
@@ -188,7 +196,11 @@ def property_prep_model(
 def property_model_scaled(
     spark: SparkSession, source: str, output: str | None = None, cache: str | None = None
 ) -> DataFrame:
-    """Write the modelling splits with seventeen features min-max scaled on train."""
+    """Write the modelling splits with seventeen features min-max scaled on train.
+
+    Homes with an infinite feature go to `<output>/quarantine` instead, and the ranges are saved at
+    `<output>/scaler`. The result shows each feature in both forms.
+    """
     folder = output_folder(spark, output, "property_model_scaled")
     return write_scaled_splits(scalable_homes(spark, source, cache, folder), SCALED, folder)[0]
 

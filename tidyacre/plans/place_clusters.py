@@ -75,7 +75,10 @@ def cluster_places(places: DataFrame, positions: slice, k: int, folder: str) ->
 def place_geo_clusters(
     spark: SparkSession, source: str, output: str | None = None, k: int = 3
 ) -> DataFrame:
-    """Go from the raw lines of the places CSV to clusters by latitude and longitude."""
+    """Go from the raw lines of the places CSV to clusters by latitude and longitude.
+
+    One row per good record. A place that lacks a coordinate stays, without a cluster.
+    """
     lines = PLACE_LINES.read_for_heavy_work(spark, source)
     places = materialise(good_records(classify_lines(lines)))
     folder = output_folder(spark, output, "place_geo_clusters")
@@ -88,7 +91,10 @@ def place_geo_clusters(
 def place_language_clusters(
     spark: SparkSession, source: str, output: str | None = None, k: int = 3
 ) -> DataFrame:
-    """Cluster places on their coded language alone."""
+    """Cluster places on their coded language alone.
+
+    With the default k, each language is a cluster of its own. Other languages get none.
+    """
     folder = output_folder(spark, output, "place_language_clusters")
     labelled = cluster_places(PLACES.read(spark, source), LANGUAGE, k, folder)
     return labelled.select(*PLACES.columns, "language_code", "cluster_id")
@@ -98,7 +104,10 @@ def place_language_clusters(
 def place_mixed_clusters(
     spark: SparkSession, source: str, output: str | None = None, k: int = 2
 ) -> DataFrame:
-    """Cluster places on coordinates and coded language together."""
+    """Cluster places on coordinates and coded language together.
+
+    One row per place. `squared_distance` adds up to the inertia, which is also logged and saved.
+    """
     folder = output_folder(spark, output, "place_mixed_clusters")
     return cluster_places(PLACES.read(spark, source), LOCATION_AND_LANGUAGE, k, folder).select(
         *PLACES.columns, "language_code", "cluster_id", *CENTRE_NAMES.values(), "squared_distance"
@@ -107,7 +116,10 @@ def place_mixed_clusters(
 
 @job
 def place_elbow(spark: SparkSession, source: str) -> DataFrame:
-    """Draw the elbow curve for coordinates and language together, with each k's centres."""
+    """Draw the elbow curve for coordinates and language together, with each k's centres.
+
+    One row per k from 1 to 6 and cluster. Choose the k after which `wcss` stops falling steeply.
+    """
     coded = with_language_code(PLACES.read(spark, source))
     sweep = fit_kmeans_sweep(coded, columns_at(coded, LOCATION_AND_LANGUAGE), ELBOW_KS, IN_DEGREES)
     return cluster_table(spark, sweep, "k INT", list(CENTRE_NAMES.values()))
@@ -115,7 +127,11 @@ def place_elbow(spark: SparkSession, source: str) -> DataFrame:
 
 @job
 def place_warm_start_clusters(spark: SparkSession, source: str) -> DataFrame:
-    """Run k-means from each language's mean location, so that a cluster keeps its number."""
+    """Run k-means from each language's mean location, so that a cluster keeps its number.
+
+    One row per cluster, numbered by the code of the language that it started from. Places of any
+    language take part.
+    """
     places = with_language_code(PLACES.read(spark, source)).where(all_finite(COORDINATES))
     starts = sorted(group_mean(places, "language_code", COORDINATES).collect())
     fit = fit_kmeans_from(places, COORDINATES, [location for _, *location in starts])
@@ -132,7 +148,10 @@ def place_warm_start_clusters(spark: SparkSession, source: str) -> DataFrame:
 
 @job
 def place_world_grid(spark: SparkSession, source: str) -> DataFrame:
-    """Count the places, and those of each language, in five-degree cells of the world map."""
+    """Count the places, and those of each language, in five-degree cells of the world map.
+
+    One row per occupied cell. Places whose coordinates are missing or off the map are left out.
+    """
     speakers = {
         f"n_{language.lower()}": F.count_if(F.col("main_language") == language)
         for language in LANGUAGE_CODES

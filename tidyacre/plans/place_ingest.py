@@ -53,7 +53,11 @@ def broken_lines(classified: DataFrame) -> DataFrame:
 
 @job
 def place_csv_ingest(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
-    """Write good records to `<output>/places` and broken lines to `<output>/quarantine`."""
+    """Write good records to `<output>/places` and broken lines to `<output>/quarantine`.
+
+    A line is `bad_shape` unless it has four well-formed fields, and `bad_number` if a coordinate is
+    not a plain decimal. Returns every line but headers and blanks, with its status.
+    """
     lines = classify_lines(PLACE_LINES.read_for_heavy_work(spark, source))
     tables = {"places": good_records(lines), "quarantine": broken_lines(lines)}
     stored = write_tables(tables, output_folder(spark, output, "place_csv_ingest"))
@@ -63,7 +67,11 @@ def place_csv_ingest(spark: SparkSession, source: str, output: str | None = None
 
 @job
 def place_csv_type_inference(spark: SparkSession, source: str) -> DataFrame:
-    """Infer each column's type from all its values, with and without the broken numbers."""
+    """Infer each column's type from all its values, with and without the broken numbers.
+
+    One row per column for the `accepted` lines and for all `well_shaped` ones. It shows how a
+    single bad value would turn a coordinate into text.
+    """
     fields = (
         classify_lines(PLACE_LINES.read_for_heavy_work(spark, source))
         .where(F.col("status").isin(OK, BAD_NUMBER))

@@ -39,13 +39,19 @@ def property_table_info(spark: SparkSession, source: str) -> DataFrame:
 
 @job
 def property_describe_numeric(spark: SparkSession, source: str) -> DataFrame:
-    """Summarise every numeric column of the roll, with exact quartiles."""
+    """Summarise every numeric column of the roll, with exact quartiles.
+
+    One row per column, ids and codes included. The standard deviation is that of a sample.
+    """
     return profile.describe_numeric(ROLL.read(spark, source))
 
 
 @job
 def describe_text_columns(spark: SparkSession, source: str) -> DataFrame:
-    """Summarise the text columns of the roll, the customers and the places."""
+    """Summarise the text columns of the roll, the customers and the places.
+
+    One row per column: its number of values, of different values, and the most frequent one.
+    """
 
     def describe(table: Table) -> DataFrame:
         return frequencies.describe_text(table.read(spark, source), table.columns_of(STRING))
@@ -55,50 +61,75 @@ def describe_text_columns(spark: SparkSession, source: str) -> DataFrame:
 
 @job
 def nulls_by_column(spark: SparkSession, source: str) -> DataFrame:
-    """Count the missing values in each column of the roll."""
+    """Count the missing values in each column of the roll.
+
+    Null and NaN are missing; zero, empty text and texts such as `NA` are not.
+    """
     return profile.nulls_by_column(ROLL.read(spark, source))
 
 
 @job
 def nulls_by_row(spark: SparkSession, source: str) -> DataFrame:
-    """Show how many parcels lack how many values."""
+    """Show how many parcels lack how many values.
+
+    One row per number of missing values, ascending. Use it to choose the row threshold for pruning.
+    """
     return profile.nulls_by_row(ROLL.read(spark, source))
 
 
 @job
 def null_patterns(spark: SparkSession, source: str) -> DataFrame:
-    """Count each combination of missing columns, to see which fields go missing together."""
+    """Count each combination of missing columns, to see which fields go missing together.
+
+    A pattern has one digit per column in table order, `1` where the value is missing.
+    """
     return profile.null_patterns(ROLL.read(spark, source))
 
 
 @job
 def column_modes(spark: SparkSession, source: str) -> DataFrame:
-    """Find the most frequent value of every measure in the roll."""
+    """Find the most frequent value of every measure in the roll.
+
+    These are the values that imputation would use. `n_tied` shows where the choice is a toss-up.
+    """
     return frequencies.modes(ROLL.read_for_heavy_work(spark, source), MEASURES)
 
 
 @job
 def text_value_counts(spark: SparkSession, source: str) -> DataFrame:
-    """Count and rank every zoning code and every county land-use code."""
+    """Count and rank every zoning code and every county land-use code.
+
+    One row per value, however rare. This is the histogram of a text column.
+    """
     return frequencies.value_counts(ROLL.read(spark, source), CODES)
 
 
 @job
 def numeric_histograms(spark: SparkSession, source: str, bins: int = 10) -> DataFrame:
-    """Make a histogram of every measure in the roll."""
+    """Make a histogram of every measure in the roll.
+
+    One row per column and bin, empty bins included, with equal widths between the column's
+    extremes.
+    """
     return histograms(ROLL.read(spark, source), MEASURES, bins)
 
 
 @job
 def approx_column_quantiles(spark: SparkSession, source: str) -> DataFrame:
-    """Estimate five percentiles of every measure in the roll, in a single pass."""
+    """Estimate five percentiles of every measure in the roll, in a single pass.
+
+    One row per column and percentile. An estimate is off by under 0.1% in rank.
+    """
     roll = ROLL.read_for_heavy_work(spark, source)
     return sketches.estimate_percentiles(roll, MEASURES, (1, 25, 50, 75, 99))
 
 
 @job
 def approx_distinct_counts(spark: SparkSession, source: str) -> DataFrame:
-    """Estimate each column's distinct values, to tell ids, measures and categories apart."""
+    """Estimate each column's distinct values, to tell ids, measures and categories apart.
+
+    One row per column of the roll and of the sales. The standard error is under 1%.
+    """
     return _per_table(
         (ROLL, SALES), lambda table: sketches.estimate_distinct_counts(table.read(spark, source))
     )
@@ -106,7 +137,11 @@ def approx_distinct_counts(spark: SparkSession, source: str) -> DataFrame:
 
 @job
 def approx_frequent_values(spark: SparkSession, source: str, share: float = 0.01) -> DataFrame:
-    """Find the dominant parcels among the sales and the dominant codes in the roll."""
+    """Find the dominant parcels among the sales and the dominant codes in the roll.
+
+    Every value with at least `share` of its column is reported, and none with under half of that.
+    They are the keys that would skew a join.
+    """
     return union_all(
         sketches.estimate_frequent_values(table.read(spark, source), columns, share)
         for table, columns in ((SALES, ["parcelid"]), (ROLL, CODES))

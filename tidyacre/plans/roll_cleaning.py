@@ -62,7 +62,11 @@ def sparse_pruning(
     row_share: float = 0.5,
     column_share: float = 0.5,
 ) -> DataFrame:
-    """Write the roll without its sparse rows and columns, and report each column's decision."""
+    """Write the roll without its sparse rows and columns, and report each column's decision.
+
+    The table goes to `<output>/pruned`. Rows are dropped first; a column then needs as many values
+    in the kept rows as `column_share` of all rows.
+    """
     folder = output_folder(spark, output, "sparse_pruning")
     pruning = fit_pruning(ROLL.read(spark, source), row_share, column_share)
     _write_pruned(pruning.transform(ROLL.read_for_heavy_work(spark, source)), f"{folder}/pruned")
@@ -73,7 +77,11 @@ def sparse_pruning(
 def complete_rows_after_pruning(
     spark: SparkSession, source: str, output: str | None = None
 ) -> DataFrame:
-    """Write the parcels that are null-free after pruning, and give every parcel's outcome."""
+    """Write the parcels that are null-free after pruning, and give every parcel's outcome.
+
+    Without pruning, hardly a parcel would be complete. The table goes to `<output>/complete`, and
+    the outcome is `sparse`, `incomplete` or `complete`.
+    """
     folder = output_folder(spark, output, "complete_rows_after_pruning")
     roll = ROLL.read(spark, source)
     pruning = fit_pruning(roll)
@@ -92,7 +100,11 @@ def complete_rows_after_pruning(
 def roll_outlier_filter(
     spark: SparkSession, source: str, reach: float = DEFAULT_REACH
 ) -> DataFrame:
-    """Discard outliers from the whole roll, on six measures one after another."""
+    """Discard outliers from the whole roll, on six measures one after another.
+
+    Each measure's exact quartiles come from the parcels that passed the measures before it. Missing
+    values fail.
+    """
     return discard_outliers(ROLL.read(spark, source).select("parcelid", *TRIMMED), TRIMMED, reach)
 
 
@@ -111,7 +123,11 @@ def approx_outlier_filter(
 
 @job
 def roll_imputation(spark: SparkSession, source: str) -> DataFrame:
-    """Fill four columns with their most frequent value, and the building value with zero."""
+    """Fill four columns with their most frequent value, and the building value with zero.
+
+    One row per parcel. `n_imputed` counts its replaced values, so that guesses can be told from
+    facts.
+    """
     roll = ROLL.read(spark, source)
     fills = {**fit_modes(roll, FILLED_WITH_MODE), "structuretaxvaluedollarcnt": 0}
     fillable = [name for name, fill in fills.items() if fill is not None]
@@ -126,7 +142,11 @@ def _building_values(spark: SparkSession, source: str) -> DataFrame:
 
 @job
 def tax_value_terciles(spark: SparkSession, source: str) -> DataFrame:
-    """Put every parcel into a low, medium or high third by the value of its building."""
+    """Put every parcel into a low, medium or high third by the value of its building.
+
+    A missing value counts as 0, and equal values share a third. The job fails if two edges
+    coincide.
+    """
     values = _building_values(spark, source)
     thirds = fit_quantile_bins(values, "tax_value", VALUE_THIRDS)
     return values.withColumns(
@@ -139,7 +159,10 @@ def tax_value_terciles(spark: SparkSession, source: str) -> DataFrame:
 
 @job
 def approx_tax_value_terciles(spark: SparkSession, source: str) -> DataFrame:
-    """Put every parcel into a third by building value, with edges estimated in one pass."""
+    """Put every parcel into a third by building value, with edges estimated in one pass.
+
+    A missing value counts as 0, and equal values share a third. Every row carries the two edges.
+    """
     values = _building_values(spark, source)
     thirds = fit_quantile_bins(values, "tax_value", VALUE_THIRDS, exact=False)
     return values.withColumns(

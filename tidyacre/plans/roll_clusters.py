@@ -31,7 +31,10 @@ def _locations(roll: DataFrame, *regions: str) -> DataFrame:
 
 @job
 def county_home_clusters(spark: SparkSession, source: str, k: int = 3) -> DataFrame:
-    """Cluster each county's homes by year and rooms, on a scale that all counties share."""
+    """Cluster each county's homes by year and rooms, on a scale that all counties share.
+
+    One row per county and cluster, with its size and its centre in scaled units.
+    """
     homes = drop_null_rows(ROLL.read(spark, source).select(county(), *HOME_TYPE))
     scaled = fit_scaler(homes, HOME_TYPE).transform(homes)
     clusterings = fit_kmeans_by_group(scaled, "county", list(COUNTIES.values()), HOME_TYPE, k)
@@ -42,7 +45,11 @@ def county_home_clusters(spark: SparkSession, source: str, k: int = 3) -> DataFr
 
 @job
 def city_territory_clusters(spark: SparkSession, source: str, iterations: int = 10) -> DataFrame:
-    """Refine the cities into compact territories, by k-means from each city's mean location."""
+    """Refine the cities into compact territories, by k-means from each city's mean location.
+
+    One row per starting city. `n_from_city` beside `n_members` shows how much of a territory is
+    still that city.
+    """
     points = _locations(ROLL.read_for_heavy_work(spark, source), "regionidcity")
     return territories.refine_groups(points, "regionidcity", "parcelid", iterations).select(
         F.col("centre").alias("start_city"),
@@ -55,7 +62,10 @@ def city_territory_clusters(spark: SparkSession, source: str, iterations: int =
 
 @job
 def nearest_zip_centre(spark: SparkSession, source: str) -> DataFrame:
-    """Label every parcel with the zip area whose mean location is nearest, and compare."""
+    """Label every parcel with the zip area whose mean location is nearest, and compare.
+
+    It suggests a zip where one is missing, and `agrees` is false where the recorded one differs.
+    """
     points = _locations(ROLL.read_for_heavy_work(spark, source), "regionidzip")
     centres = territories.group_centres(points, "regionidzip")
     return territories.attach_nearest(points, centres, "parcelid").select(
@@ -68,12 +78,20 @@ def nearest_zip_centre(spark: SparkSession, source: str) -> DataFrame:
 
 @job
 def grouping_inertia(spark: SparkSession, source: str) -> DataFrame:
-    """Measure how compact counties, cities and zip areas are, as a yardstick for clusters."""
+    """Measure how compact counties, cities and zip areas are, as a yardstick for clusters.
+
+    One row per grouping. The smaller `wcss` is beside `total_ss`, the more of a parcel's location
+    its group explains.
+    """
     inertia = territories.grouping_inertia(_locations(ROLL.read(spark, source), *REGIONS), REGIONS)
     return inertia.withColumnRenamed("n_points", "n_parcels")
 
 
 @job
 def property_principal_components(spark: SparkSession, source: str, count: int = 3) -> DataFrame:
-    """Reduce six scaled home features to their main directions."""
+    """Reduce six scaled home features to their main directions.
+
+    One row per component and feature, with the loading and the variance that the component
+    explains.
+    """
     return principal_components(ROLL.read(spark, source), HOME_FEATURES, count)

@@ -27,7 +27,11 @@ def sales_preview(spark: SparkSession, source: str, count: int = 5) -> DataFrame
 
 @job
 def sale_error_quantiles(spark: SparkSession, source: str) -> DataFrame:
-    """Find the exact percentiles of the error and of its magnitude."""
+    """Find the exact percentiles of the error and of its magnitude.
+
+    One row per measure and percentile. Nearly every error is different, yet none is sorted or
+    shuffled.
+    """
     errors = SALES.read(spark, source).select("logerror", F.abs("logerror").alias("abs_logerror"))
     found = column_quantiles(errors, errors.columns, [p / 100 for p in ERROR_PERCENTILES])
     return local_table(
@@ -56,7 +60,10 @@ def logerror_bands(spark: SparkSession, source: str) -> DataFrame:
 
 @job
 def sale_outlier_fences(spark: SparkSession, source: str) -> DataFrame:
-    """Report the fences and losses of trimming all sales on six home measures, then the error."""
+    """Report the fences and losses of trimming all sales on six home measures, then the error.
+
+    One row per step, to show which measure costs the modelling preparation how many sales.
+    """
     homes = ROLL.read(spark, source).select("parcelid", *(c for c in TRIMMED if c in ROLL.columns))
     sales = materialise(sales_with(spark, source, homes).select(*TRIMMED))
     return fence_report(sales, fit_fences(sales, TRIMMED))
@@ -64,7 +71,11 @@ def sale_outlier_fences(spark: SparkSession, source: str) -> DataFrame:
 
 @job
 def sale_three_way_split(spark: SparkSession, source: str, seed: int = SEED) -> DataFrame:
-    """Split all sales 56/24/20 into train, validate and test, with exact sizes."""
+    """Split all sales 56/24/20 into train, validate and test, with exact sizes.
+
+    Sales are drawn one by one, not by parcel or date. The same keys and seed always give the same
+    split.
+    """
     return split_exact(SALES.read(spark, source).select("row_key", "parcelid"), "row_key", seed)
 
 

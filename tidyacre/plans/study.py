@@ -93,14 +93,21 @@ def county_summary(prepared: DataFrame) -> DataFrame:
 
 @job
 def property_best_features(spark: SparkSession, source: str, cache: str | None = None) -> DataFrame:
-    """Pick the three of six home features that best explain the error in train."""
+    """Pick the three of six home features that best explain the error in train.
+
+    One row per feature, with its univariate F score and whether it is `selected`.
+    """
     prepared = prepare_for_exploration(load_extract(spark, source, cache))
     return best_features(only(prepared, TRAIN))[0]
 
 
 @job
 def property_county_elbow(spark: SparkSession, source: str, cache: str | None = None) -> DataFrame:
-    """Draw the elbow curve for clustering the train homes by their county dummies."""
+    """Draw the elbow curve for clustering the train homes by their county dummies.
+
+    One row per k from 1 to 6. There are at most three distinct points, so the cost is 0 from k = 3
+    on.
+    """
     train = only(prepare_for_exploration(load_extract(spark, source, cache)), TRAIN)
     return county_elbow(train, fit_kmeans_sweep(train, COUNTY_POINT, ELBOW_KS))
 
@@ -109,7 +116,10 @@ def property_county_elbow(spark: SparkSession, source: str, cache: str | None =
 def property_county_clusters(
     spark: SparkSession, source: str, output: str | None = None, cache: str | None = None
 ) -> DataFrame:
-    """Divide the train homes in two by their county dummies; write `<output>/labelled_train`."""
+    """Divide the train homes in two by their county dummies; write `<output>/labelled_train`.
+
+    Returns every prepared home with its location, for a map. Only train homes have a cluster.
+    """
     folder = output_folder(spark, output, "property_county_clusters")
     prepared = prepare_for_exploration(load_extract(spark, source, cache))
     train = only(prepared, TRAIN)

@@ -19,7 +19,11 @@ from tidyacre.streaming.batches import drain, read_appended
 def stream_customer_profile(
     spark: SparkSession, source: str, output: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Keep the null counts, ranges and moments of the measures current in `<output>/profile`."""
+    """Keep the null counts, ranges and moments of the measures current in `<output>/profile`.
+
+    One row per measure. It shows when arriving customers leave the ranges that a scaler was fitted
+    on.
+    """
     folder = output_folder(spark, output, "stream_customer_profile")
     table = StoredTable(spark, f"{folder}/profile")
     profile = column_moments(CUSTOMERS.stream(spark, source, files_per_batch), MEASURES)

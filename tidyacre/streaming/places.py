@@ -28,7 +28,11 @@ _CENTRES_SCHEMA = "cluster_id INT, n_points BIGINT, centre_latitude DOUBLE, cent
 def stream_place_csv_ingest(
     spark: SparkSession, source: str, output: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Append lines to `<output>/places` or `<output>/quarantine`, and keep totals by status."""
+    """Append lines to `<output>/places` or `<output>/quarantine`, and keep totals by status.
+
+    Lines are judged as in `place_csv_ingest`. The totals also count the `skipped` headers and
+    blanks.
+    """
     folder = output_folder(spark, output, "stream_place_csv_ingest")
     totals = StoredTable(spark, f"{folder}/totals")
 

@@ -23,7 +23,10 @@ from tidyacre.streaming.batches import append_batch, drain, drain_into, read_app
 def stream_parcel_last_sale(
     spark: SparkSession, source: str, output: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Keep each parcel's latest sale date and its counts current in `<output>/last_sales`."""
+    """Keep each parcel's latest sale date and its counts current in `<output>/last_sales`.
+
+    One row per parcel. A late sale is counted, but never moves the date back.
+    """
     folder = output_folder(spark, output, "stream_parcel_last_sale")
     table = StoredTable(spark, f"{folder}/last_sales", key=["parcelid"])
 
@@ -46,7 +49,10 @@ def stream_parcel_last_sale(
 def stream_property_extract(
     spark: SparkSession, source: str, output: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Keep the whole property extract current in `<output>/extract`; return its main columns."""
+    """Keep the whole property extract current in `<output>/extract`; return its main columns.
+
+    Whatever the order of arrival, it ends up with the rows that `property_acquire` gives.
+    """
     folder = output_folder(spark, output, "stream_property_extract")
     extract = StoredExtract(spark, source, f"{folder}/extract")
     drain_into(extract.table, SALES.stream(spark, source, files_per_batch), extract.merge)
@@ -65,7 +71,10 @@ def stream_property_extract(
 def stream_county_monthly_error(
     spark: SparkSession, source: str, output: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Keep the error by county and month of sale current in `<output>/monthly_errors`."""
+    """Keep the error by county and month of sale current in `<output>/monthly_errors`.
+
+    A sale counts in its own month however late it arrives. A drifting estimate shows here first.
+    """
     folder = output_folder(spark, output, "stream_county_monthly_error")
     table, keys = StoredTable(spark, f"{folder}/monthly_errors"), ["county", "sale_month"]
     counties = drop_null_rows(ROLL.read(spark, source).select("parcelid", county()))

@@ -1,4 +1,5 @@
 from datetime import date, datetime
+from itertools import product
 from math import inf, nan
 
 import pytest
@@ -121,6 +122,17 @@ def test_fields_must_be_wholly_quoted_or_free_of_quotes(table):
     assert values(table("line STRING", lines), split_fields(F.col("line"), 2)) == [*lines.values()]
 
 
+def test_exactly_the_lines_that_a_writer_could_produce_are_accepted(table):
+    def texts(longest: int) -> list[str]:
+        return ["".join(t) for size in range(longest + 1) for t in product('a,"', repeat=size)]
+
+    spellings = {'"' + text.replace('"', '""') + '"': text for text in texts(5)}
+    spellings |= {"a" * size: "a" * size for size in range(8)}
+    writable = {f"{a},{b}": [spellings[a], spellings[b]] for a, b in product(spellings, repeat=2)}
+    found = values(table("line STRING", texts(8)), split_fields(F.col("line"), 2))
+    assert found == [writable.get(line) for line in texts(8)]
+
+
 def test_plain_numbers(table):
     good, bad = ["1", " -1.50 ", "+007"], ["1.", ".5", "1e3", "1,5", "", " ", "1\n", "١", "inf"]
     verdicts = values(table("text STRING", good + bad), is_plain_number(F.col("text")))

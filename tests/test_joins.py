@@ -41,6 +41,15 @@ def test_no_task_receives_a_hot_key_whole(spark, facts, dimension):
         assert max(rows for _, rows, _ in per_task.collect()) < ROWS / 4
 
 
+def test_a_spread_join_gives_the_same_rows_after_losing_its_shuffle(spark, facts, dimension):
+    with without_broadcasts(spark):
+        joined = joins.join_many_to_one(facts, [dimension], ["key"], "id")
+        before = joined.collect()
+        environment = spark.sparkContext._jsc.sc().env()
+        environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+        assert sorted(joined.collect()) == sorted(before)
+
+
 def test_only_frequent_keys_are_hot(facts):
     assert {row.key for row in joins.find_hot_keys(facts, ["key"]).collect()} == {7, None}
     assert joins.find_hot_keys(facts, ["id"]) is None

@@ -1,6 +1,7 @@
 import csv
 import uuid
 from datetime import date, datetime
+from itertools import product
 from math import inf, nan
 from pathlib import Path
 from types import SimpleNamespace
@@ -39,6 +40,8 @@ def test_the_cache_returns_every_value_and_type_unchanged(spark, table, tmp_path
     moment = datetime(2017, 3, 26, 2, 30, 0, 123456)
     rows = [(t, 2**63 - 1, 0.1 + 0.2, date(2017, 1, 2), moment, True, t) for t in ODD_TEXTS]
     rows += [(None,) * 7, ("x", -(2**63), -inf, None, None, False, None)]
+    for number, day in ((5e-324, date.min), (2e23, date(1582, 10, 10)), (1.7e308, date.max)):
+        rows.append(("edge", 0, number, day, None, None, None))
     df = table("a STRING, b BIGINT, c DOUBLE, d DATE, e TIMESTAMP_NTZ, f BOOLEAN, g STRING", rows)
     read_through_cache(spark, str(tmp_path), lambda: df)
     served = read_cache(spark, str(tmp_path))
@@ -46,6 +49,14 @@ def test_the_cache_returns_every_value_and_type_unchanged(spark, table, tmp_path
     assert sorted(map(tuple, served.collect()), key=str) == sorted(rows, key=str)
 
 
+def test_every_short_text_of_special_characters_survives_the_cache(spark, table, tmp_path):
+    characters = 'a ,"\\\n\r\t\0#\ufeff\u2028'
+    texts = ["".join(text) for size in range(5) for text in product(characters, repeat=size)]
+    rows = [(text, number, text) for number, text in enumerate(texts)]
+    df = table("first STRING, number INT, last STRING", rows)
+    assert_same_rows(read_through_cache(spark, str(tmp_path), lambda: df), rows)
+
+
 def test_a_single_column_keeps_its_missing_rows(spark, table, tmp_path):
     df = table("a STRING", ["x", None, "", " "])
     assert_same_rows(read_through_cache(spark, str(tmp_path), lambda: df), df.collect())

@@ -58,6 +58,11 @@ def test_a_far_outlier_does_not_hide_the_other_clusters(plane):
     assert_good_clustering(points, kmeans.fit_kmeans(plane(points), XY, 4).centres, 4, 5e-4)
 
 
+def test_points_too_close_for_any_grid_still_get_their_own_clusters(table):
+    fit = kmeans.fit_kmeans(table("x DOUBLE", [-180, 0.3, 0.1 + 0.2]), ["x"], 3)
+    assert fit.centres == [[-180], [0.3], [0.1 + 0.2]]
+
+
 def test_many_features(table):
     points = blobs(4, dimensions=20)
     df = table(", ".join(f"f{axis} DOUBLE" for axis in range(20)), map(tuple, points))

@@ -24,6 +24,8 @@ from tidyacre.operators.clustering.geometry import best_centres
 MAX_CELLS = 32_768
 # The grid is fine enough once the spread that its cells hide is this small a share of the cost.
 MAX_HIDDEN_SHARE = 0.01
+# Points that differ only in their last bits can share a cell in any grid, however fine.
+MAX_GRIDS = 8
 
 
 @dataclass(frozen=True)
@@ -53,14 +55,15 @@ def seed_centres(points: DataFrame, ks: Sequence[int], restarts: int, seed: int)
     # The margin keeps the greatest value inside the last cell.
     widths = (np.array(highs) - np.array(lows)) * (1 + 1e-9)
     budget = MAX_CELLS
-    while True:
+    for _ in range(MAX_GRIDS):
         widths = widths / _divisions(widths, budget)
         cells = _grid_cells(points, names, lows, widths)
         fits = _fit_cells(cells, names, ks, restarts, seed)
         budget = MAX_CELLS // max(fit.n_cells for fit in fits)
         if budget < 2 or all(fit.hidden <= MAX_HIDDEN_SHARE * fit.cost for fit in fits):
-            centres = {(fit.group_no, fit.k): np.array(fit.centres) for fit in fits}
-            return Seeds(centres, cells.drop("hidden"), n_points)
+            break
+    centres = {(fit.group_no, fit.k): np.array(fit.centres) for fit in fits}
+    return Seeds(centres, cells.drop("hidden"), n_points)
 
 
 def _divisions(widths: np.ndarray, budget: int) -> np.ndarray:

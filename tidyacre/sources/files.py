@@ -25,6 +25,11 @@ class Files:
         system, location = self._open(path)
         return system.exists(location)
 
+    def uri(self, path: str) -> str:
+        """The path with its file system spelled out, as libraries other than Spark need it."""
+        system, location = self._open(path)
+        return system.makeQualified(location).toUri().toASCIIString()
+
     def names(self, folder: str) -> list[str]:
         """The names directly inside a folder; none if it does not exist."""
         system, location = self._open(folder)

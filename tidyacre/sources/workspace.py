@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import logging
-import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -21,15 +20,14 @@ log = logging.getLogger(__name__)
 def shared_folder(spark: SparkSession) -> str:
     """The library's folder under `spark.checkpoint.dir`, which every executor can reach.
 
-    Only a single-machine session may leave that setting out; it then gets a temporary folder.
+    Only a single-machine session may leave that setting out; its warehouse folder then serves.
     """
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not root:
         if not context.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="tidyacre-"))
-        root = context.getCheckpointDir()
+        root = spark.conf.get("spark.sql.warehouse.dir")
     return f"{root.rstrip('/')}/tidyacre"
 
 

@@ -17,7 +17,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidyacre.functions.columns import as_column
@@ -80,7 +80,7 @@ def fit_quality_model(
     max_terms: int = 512,
     dimensions: int = 32,
     neighbours: int = 15,
-    sharpness: float = 32.0,
+    sharpness: float = 100.0,
     seed: int = 0,
 ) -> QualityModel:
     """Fit on the documents that `labels` marks 0 or 1; other labels and null ids are ignored.
@@ -94,9 +94,12 @@ def fit_quality_model(
     texts = fetch_texts(sample, docs, id_col, text_col).withColumn("text", valid_text("text"))
 
     spread = texts.select("text").mapInArrow(_count_terms, "term string, documents long")
-    common = spread.groupBy("term").agg(F.sum("documents").alias("documents"))
-    common = common.orderBy(F.desc("documents"), "term").limit(max_terms)
-    vocabulary = common.toArrow()["term"].combine_chunks()
+    # Words and shapes get half the places each, or the words of boilerplate would take them all.
+    by_spread = Window.partitionBy(F.col("term").startswith(" ")).orderBy(F.desc("total"), "term")
+    ranked = spread.groupBy("term").agg(F.sum("documents").alias("total"))
+    ranked = ranked.withColumn("place", F.row_number().over(by_spread))
+    vocabulary = ranked.where(F.col("place") <= max_terms // 2).toArrow()["term"]
+    vocabulary = vocabulary.combine_chunks().sort()
 
     weights = map_texts(partial(_weight_lists, vocabulary=vocabulary), "text", "array<float>")
     table = texts.select("id", "label", weights.alias("weights")).toArrow()

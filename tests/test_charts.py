@@ -2,7 +2,8 @@ from math import inf, nan
 
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, plan_of, without_broadcasts
+from tidyacre.operators import joins
 from tidyacre.operators.charts import Axis, box_outliers, box_stats, histograms, scatter_grid
 
 
@@ -34,6 +35,14 @@ def test_a_whisker_never_ends_inside_the_box(table):
     assert (box.q3, box.whisker_high, box.n_outliers) == (25, 25, 1)
 
 
+def test_a_repeated_value_is_dealt_out_when_the_boxes_are_too_many_to_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_LOOKUP_BYTES", 0)
+    with without_broadcasts(spark):
+        boxes = box_stats(spark.range(9000).selectExpr("id % 1 AS g", "id % 1 + 5D AS x"), ["g"], "x")
+        assert "_salt" in plan_of(boxes) and "SPARK_PARTITION_ID" in plan_of(boxes)
+        assert boxes.collect() == [(0, 9000, 5, 5, 5, 5, 5, 0)]
+
+
 def test_a_bounded_axis_holds_both_its_ends_and_nothing_else(table):
     rows = [(-10, -0.5, 1), (10, 0, 2), (9, 0.9, 4), (10.1, 0, 9), (nan, 0, 9), (0, inf, 9)]
     df = table("x DOUBLE, y DOUBLE, size INT", rows)

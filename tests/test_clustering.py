@@ -6,7 +6,13 @@ from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
 from pytest import approx
 
-from tests.support import assert_good_clustering, assert_same_rows, distance_matrix, plan_of
+from tests.support import (
+    assert_good_clustering,
+    assert_same_rows,
+    distance_matrix,
+    plan_of,
+    without_broadcasts,
+)
 from tidyacre.operators.clustering import kmeans, seeding, territories
 
 XY = ["x", "y"]
@@ -69,13 +75,27 @@ def test_many_features(table):
     assert_good_clustering(points, kmeans.fit_kmeans(df, df.columns, 4).centres, 4, 5e-4)
 
 
-def test_too_few_seeds_are_made_up_for(plane, monkeypatch):
-    monkeypatch.setattr(seeding, "MAX_CELLS", 2)
+def test_too_few_seeds_are_made_up_for(plane):
     points = np.array([(0, 0), (0, 1), (5, 0), (5, 1), (20, 0), (20, 1)])
-    sweep = kmeans.fit_kmeans_sweep(plane(points), XY, [2, 3])
+    sweep = kmeans.fit_kmeans_sweep(plane(points), XY, [2, 3], kmeans.Settings(max_cells=2))
     assert sweep[3].centres == [[0, 0.5], [5, 0.5], [20, 0.5]]
 
 
+def test_a_fit_that_has_not_settled_is_an_error(plane):
+    hurried = kmeans.Settings(max_iterations=1, max_cells=9, max_grids=1)
+    with pytest.raises(RuntimeError, match="not settled after 1 iterations"):
+        kmeans.fit_kmeans(plane(blobs(6)), XY, 4, hurried)
+
+
+def test_a_summary_of_a_summary_still_accounts_for_all_the_spread(plane):
+    points = blobs(5) + 1e7
+    summary = kmeans.point_table(plane(points), XY)
+    for max_cells in (100, 10):
+        seeds = seeding.seed_centres(summary, [1], kmeans.Settings(max_cells=max_cells))
+        assert seeds.cost + seeds.hidden == approx(points.var(axis=0).sum() * len(points))
+        summary = seeds.summary
+
+
 def test_a_warm_start_keeps_its_order_and_its_empty_clusters(plane):
     df = plane([(0, 0), (2, 0), (5, 0), (10, 0)])
     fit = kmeans.fit_kmeans_from(df, XY, [(10, 0), (99, 99), (0, 0)])
@@ -109,6 +129,17 @@ def test_the_nearest_centre_is_exact_by_either_route(table, max_shipped):
     assert_same_rows(labelled.select("id", "centre"), wanted)
 
 
+def test_a_crowded_grid_cell_is_dealt_out(spark, table, monkeypatch):
+    materialise, plans = territories.materialise, []
+    monkeypatch.setattr(territories, "materialise", lambda df: plans.append(plan_of(df)) or materialise(df))
+    points = spark.range(5000).selectExpr("id", "id / 1e4 AS x", "0D AS y")
+    centres = table("centre INT, centre_x DOUBLE, centre_y DOUBLE", [(0, 0, 0), (1, 100, 100)])
+    with without_broadcasts(spark):
+        labelled = territories.attach_nearest(points, centres, "id", max_shipped=1)
+    assert labelled.where("centre = 0").count() == 5000
+    assert "_salt" in plans[-1]
+
+
 def test_points_without_any_group_have_no_territories(table):
     points = table("id INT, city INT, x DOUBLE, y DOUBLE", [(1, None, 0, 0)])
     centres = territories.group_centres(points, "city")

@@ -11,7 +11,7 @@ from tidyacre.operators.scaling import MinMaxScaler
 from tidyacre.operators.splitting import SPLITS, split_sizes
 from tidyacre.plans import acquisition, customers, exploration, modelling, roll_cleaning, study
 from tidyacre.sources.cache import read_through_cache
-from tidyacre.sources.catalog import ROLL
+from tidyacre.sources.catalog import LAND_USE, ROLL
 from tidyacre.sources.commits import load_fitted
 
 
@@ -118,6 +118,22 @@ def test_land_use_dummies_are_stored_as_columns(spark, run):
     assert dict(stored.filter(like="propertylandusedesc_").sum()) == dict(counts)
 
 
+def test_uses_that_differ_only_in_case_keep_their_own_dummies(spark, table, tmp_path):
+    uses = list(enumerate(["Bungalow", "Condominium", "condominium"]))
+    table(LAND_USE.schema, uses).write.parquet(f"{tmp_path}/{LAND_USE.name}.parquet")
+    parcels = [(key, key, *[None] * 32, key) for key, _ in uses]
+    table(ROLL.schema, parcels).write.parquet(f"{tmp_path}/{ROLL.name}.parquet")
+    result = roll_cleaning.land_use_dummies(spark, str(tmp_path), f"{tmp_path}/output")
+    stored = {row.parcelid: row for row in spark.read.parquet(f"{tmp_path}/output/encoded").collect()}
+    names = dict(spark.read.parquet(f"{tmp_path}/output/dummy_names").collect())
+    assert len({name.lower() for name in names.values()}) == 2
+    for row in result.where("parcelid > 0").collect():
+        assert row.hot_column == names[row.propertylandusedesc]
+        assert stored[row.parcelid][row.hot_column] == 1
+    with pytest.raises(ValueError, match="more than 2 values"):
+        roll_cleaning.land_use_dummies(spark, str(tmp_path), max_categories=2)
+
+
 def test_saved_ranges_apply_again_without_refitting(spark, source, run):
     job = run("roll_minmax_scaling")
     scaler = load_fitted(spark, f"{job.output}/scaler", MinMaxScaler)

@@ -8,8 +8,9 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from pytest import approx
 
-from tests.support import assert_same_rows, settings
+from tests.support import assert_close_in_rank, assert_same_rows, plan_of, settings
 from tidyacre.operators import order_statistics as selection
+from tidyacre.operators import sketches
 from tidyacre.operators.quantiles import (
     QUARTILES,
     column_quantiles,
@@ -70,6 +71,34 @@ def test_whole_numbers_keep_all_their_bits(table, few_cells):
     assert found[()].at == {111: sorted(values)[111], 444: sorted(values)[444]}
 
 
+def test_more_ranks_than_one_pass_can_narrow(table, few_cells, monkeypatch):
+    monkeypatch.setattr(selection, "MAX_CELLS", 100)
+    values, probabilities = SHAPES["narrow"], np.arange(1, 12) / 12
+    found = quantiles(table("x DOUBLE", values.tolist()), "x", probabilities)
+    assert found.values == approx(np.quantile(values, probabilities), rel=1e-15, abs=0)
+
+
+def test_little_of_a_narrow_column_is_cached(spark, monkeypatch):
+    monkeypatch.setattr(selection, "MAX_LISTED_VALUES", 20)
+    cached, counts = selection.cached, []
+    monkeypatch.setattr(selection, "cached", lambda df: counts.append(df.count()) or cached(df))
+    ids = spark.range(10**12, 10**12 + 40_001)
+    assert quantiles(ids, "id", [0.25, 0.75]).values == [10**12 + 10_000, 10**12 + 30_000]
+    assert 0 < sum(counts) < 0.05 * 40_001
+
+
+def test_estimates_hold_when_partitions_outnumber_the_merging_tasks(spark, monkeypatch):
+    monkeypatch.setattr(sketches, "MERGE_LANES", 3)
+    rows = spark.range(200_000, numPartitions=10).selectExpr("id", "if(id % 9 = 0, -1, id) AS code")
+    for probability, estimate in zip((0.01, 0.5), quantiles(rows, "id", (0.01, 0.5), False).values):
+        assert_close_in_rank(estimate, np.arange(200_000), probability)
+    distinct = sketches.estimate_distinct_counts(rows)
+    assert [row.distinct_estimate for row in distinct.collect()] == approx([200_000, 177_778], 0.02)
+    (frequent,) = sketches.estimate_frequent_values(rows, ["code"], 0.01).collect()
+    assert frequent == ("code", "-1", 200_000, approx(22_223, abs=200))
+    assert "Coalesce" not in plan_of(distinct)
+
+
 def test_columns_are_independent(table):
     df = table("a BIGINT, b DOUBLE, c DOUBLE", [(1, 10, None), (2, None, nan), (6, 20, None)])
     found = column_quantiles(df, ["a", "b", "c"], [0.5])

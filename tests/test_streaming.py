@@ -114,6 +114,12 @@ def test_centres_recover_from_an_unlucky_order_and_a_stop(
     assert distance_matrix(points, found[:, 2:]).min(axis=1).sum() <= 1.05 * best_of_ten(points, 3)
 
 
+def test_centres_from_too_coarse_a_grid_are_not_published(spark, small_source, tmp_path):
+    with pytest.raises(StreamingQueryException, match="raise max_cells"):
+        places.stream_place_clusters(spark, small_source, str(tmp_path), max_cells=8)
+    assert places.stream_place_clusters(spark, small_source, str(tmp_path)).count() == 3
+
+
 def test_a_stream_without_files_gives_an_empty_result(spark, inbox):
     for table in (SALES, CUSTOMERS):
         (inbox / f"{table.name}.parquet").mkdir()

@@ -25,6 +25,8 @@ OPTION_HELP = {
     "files_per_batch": "most files in one micro-batch",
     "iterations": "number of k-means iterations",
     "k": "number of clusters",
+    "max_categories": "most values that may get a dummy column",
+    "max_cells": "most cells in the grid that summarises the points",
     "output": "folder for this job's tables; otherwise a new one under spark.checkpoint.dir",
     "reach": "distance of the fences from the quartiles, in interquartile ranges",
     "refresh": "read the source and rewrite the cache",

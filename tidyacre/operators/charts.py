@@ -77,8 +77,10 @@ def box_stats(df: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
     """
     value = F.col(column)
     inside = value.between(F.col("lower_fence"), F.col("upper_fence"))
+    # The rows have no key, so those that repeat a value are told apart by their partition.
+    rows = df.select(*keys, column, F.struct(column, F.spark_partition_id()).alias("_origin"))
     return (
-        _with_box(df.select(*keys, column), keys, column, spread_by=column)
+        _with_box(rows, keys, column, spread_by="_origin")
         .groupBy(*keys, "n_values", *QUARTILES)
         .agg(
             F.least(F.min(F.when(inside, value)), "q1").alias("whisker_low"),

@@ -10,7 +10,6 @@ Features are never scaled implicitly. Rows in which one is missing or infinite t
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from itertools import pairwise
@@ -25,28 +24,16 @@ from tidyacre.functions.columns import double_sql, quote
 from tidyacre.functions.encoding import recode
 from tidyacre.functions.missing import all_finite
 from tidyacre.operators.clustering.geometry import cluster_sums, nearest
-from tidyacre.operators.clustering.seeding import coordinate_names, seed_centres
+from tidyacre.operators.clustering.seeding import Settings, coordinate_names, seed_centres
 from tidyacre.session import local_table
 from tidyacre.sources.workspace import cached
 
 ELBOW_KS = range(1, 7)
 
-log = logging.getLogger(__name__)
-
 # A fit is identified by its group number and its k.
 FitId = tuple[int, int]
 
 
-@dataclass(frozen=True)
-class Settings:
-    """A fit ends once no centre is more than `tolerance`, in feature units, from its rows' mean."""
-
-    tolerance: float = 5e-4
-    restarts: int = 20
-    max_iterations: int = 300
-    seed: int = 123
-
-
 @dataclass(frozen=True)
 class Clustering:
     """Centres in the order of their `cluster_id`, with each cluster's size and cost in the fit."""
@@ -192,7 +179,7 @@ def _fit_all(points: DataFrame, ks: Sequence[int], settings: Settings) -> dict[F
     if min(ks) < 1:
         raise ValueError(f"the number of clusters must be at least 1: {list(ks)}")
     with cached(points):
-        seeds = seed_centres(points, ks, settings.restarts, settings.seed)
+        seeds = seed_centres(points, ks, settings)
         fits = _converge(points, seeds.centres, settings)
         for smaller, (group_no, k) in pairwise([None, *sorted(fits)]):
             fit = fits[group_no, k]
@@ -234,7 +221,10 @@ def _converge(
             or np.linalg.norm(fit.means - fit.centres, axis=1).max() > settings.tolerance
         }
     if unsettled:
-        log.warning("k-means has not settled after %d iterations", settings.max_iterations)
+        raise RuntimeError(
+            f"k-means has not settled after {settings.max_iterations} iterations; "
+            "allow more of them or a greater tolerance"
+        )
     return fits
 
 

@@ -5,7 +5,8 @@ over the table. So Spark first counts every point into a grid with a fixed budge
 the restarts run in tasks on the cells' weighted means. The winner is close enough to the optimum
 that a few passes over the rows themselves finish the fit.
 
-A *point table* has the columns `group_no`, `weight` and the coordinates `x0`, `x1`, ...
+A *point table* has the columns `group_no`, `weight` and the coordinates `x0`, `x1`, ... Where a row
+stands for several points, `hidden` is their sum of squared distances from it.
 """
 
 from __future__ import annotations
@@ -21,49 +22,73 @@ from pyspark.sql import functions as F
 from tidyacre.functions.columns import double_sql
 from tidyacre.operators.clustering.geometry import best_centres
 
-MAX_CELLS = 32_768
 # The grid is fine enough once the spread that its cells hide is this small a share of the cost.
 MAX_HIDDEN_SHARE = 0.01
-# Points that differ only in their last bits can share a cell in any grid, however fine.
-MAX_GRIDS = 8
+
+
+@dataclass(frozen=True)
+class Settings:
+    """How k-means is fitted.
+
+    A fit ends once no centre is more than `tolerance`, in feature units, from its rows' mean, and
+    fails if `max_iterations` do not get it there. The `restarts` run on a grid of at most
+    `max_cells` occupied cells per group. It is refined up to `max_grids` times, because points that
+    differ only in their last bits can share a cell in any grid.
+    """
+
+    tolerance: float = 5e-4
+    restarts: int = 20
+    max_iterations: int = 300
+    seed: int = 123
+    max_cells: int = 32_768
+    max_grids: int = 8
 
 
 @dataclass(frozen=True)
 class Seeds:
-    """Centres per (group number, k), and the summary, itself a point table, that they came from."""
+    """Centres per (group number, k), and the summary, itself a point table, that they came from.
+
+    Over all fits, `cost` is what the centres cost on the summary, and `hidden` the most that they
+    cost beyond that on the points.
+    """
 
     centres: dict[tuple[int, int], np.ndarray]
     summary: DataFrame
     n_points: int = 0
+    cost: float = 0.0
+    hidden: float = 0.0
 
 
 def coordinate_names(points: DataFrame) -> list[str]:
     return [name for name in points.columns if name.startswith("x")]
 
 
-def seed_centres(points: DataFrame, ks: Sequence[int], restarts: int, seed: int) -> Seeds:
+def seed_centres(points: DataFrame, ks: Sequence[int], settings: Settings) -> Seeds:
     """The best centres found for each group and each k; fewer than k where points are too few.
 
     A far outlier stretches the grid until most points share a few cells. That leaves the budget
     unspent, so the cells are divided further until they show enough detail.
     """
     names = coordinate_names(points)
+    if "hidden" not in points.columns:
+        points = points.withColumn("hidden", F.lit(0.0))
     extremes = (F.array(*map(extreme, names)) for extreme in (F.min, F.max))
     n_points, lows, highs = points.agg(F.sum("weight"), *extremes).first()
     if n_points is None:
         return Seeds({}, points)
     # The margin keeps the greatest value inside the last cell.
     widths = (np.array(highs) - np.array(lows)) * (1 + 1e-9)
-    budget = MAX_CELLS
-    for _ in range(MAX_GRIDS):
+    budget = settings.max_cells
+    for _ in range(settings.max_grids):
         widths = widths / _divisions(widths, budget)
         cells = _grid_cells(points, names, lows, widths)
-        fits = _fit_cells(cells, names, ks, restarts, seed)
-        budget = MAX_CELLS // max(fit.n_cells for fit in fits)
+        fits = _fit_cells(cells, names, ks, settings.restarts, settings.seed)
+        budget = settings.max_cells // max(fit.n_cells for fit in fits)
         if budget < 2 or all(fit.hidden <= MAX_HIDDEN_SHARE * fit.cost for fit in fits):
             break
     centres = {(fit.group_no, fit.k): np.array(fit.centres) for fit in fits}
-    return Seeds(centres, cells.drop("hidden"), n_points)
+    cost, hidden = sum(fit.cost for fit in fits), sum(fit.hidden for fit in fits)
+    return Seeds(centres, cells, n_points, cost, hidden)
 
 
 def _divisions(widths: np.ndarray, budget: int) -> np.ndarray:
@@ -81,24 +106,31 @@ def _divisions(widths: np.ndarray, budget: int) -> np.ndarray:
 def _grid_cells(
     points: DataFrame, names: Sequence[str], lows: Sequence[float], widths: np.ndarray
 ) -> DataFrame:
-    """Each occupied cell's weight and mean, and an estimate of the spread `hidden` in it."""
-    cell = [
-        F.expr(f"rint(({name} - {double_sql(low)}) / {double_sql(width)} - 0.5D) AS cell_{name}")
-        for name, low, width in zip(names, lows, widths)
+    """Each occupied cell's weight and mean, and the sum of squares `hidden` in it."""
+    corners = {
+        x: f"{double_sql(low)} + {double_sql(width)} * "
+        f"rint(({x} - {double_sql(low)}) / {double_sql(width)} - 0.5D)"
+        for x, low, width in zip(names, lows, widths)
         if width > 0
-    ]
+    }
     # Clamping makes the mean of equal points exactly that point.
     means = (
         F.expr(f"least(greatest(sum(weight * {x}) / sum(weight), min({x})), max({x})) AS {x}")
         for x in names
     )
-    diagonal = " + ".join(f"pow(max({x}) - min({x}), 2)" for x in names)
+    # Measured from the cell's corner, the squares stay precise however far out the cell lies.
+    squares = (
+        f"if(min({x}) = max({x}), 0, sum(weight * pow({x} - corner_{x}, 2))"
+        f" - pow(sum(weight * ({x} - corner_{x})), 2) / sum(weight))"
+        for x in corners
+    )
     return (
-        points.groupBy("group_no", *cell)
+        points.withColumns({f"corner_{x}": F.expr(corner) for x, corner in corners.items()})
+        .groupBy("group_no", *(f"corner_{x}" for x in corners))
         .agg(
             F.expr("sum(weight) AS weight"),
             *means,
-            F.expr(f"sum(weight) * ({diagonal}) / 12 AS hidden"),
+            F.expr(" + ".join(["zeroifnull(sum(hidden))", *squares])).alias("hidden"),
         )
         .select("group_no", "weight", *names, "hidden")
     )
@@ -107,7 +139,7 @@ def _grid_cells(
 def _fit_cells(
     cells: DataFrame, names: Sequence[str], ks: Sequence[int], restarts: int, seed: int
 ) -> list[Row]:
-    """Run the restarts, one task's worth per group and k, each on at most `MAX_CELLS` rows."""
+    """Run the restarts, one task's worth per group and k, each on one group's cells."""
 
     def fit(key, table):
         table = table.sort_by([(name, "ascending") for name in names])

@@ -115,7 +115,8 @@ def _search_grid(points: DataFrame, centres: DataFrame) -> DataFrame:
 
     A location sees the centres in its own and the eight adjoining cells. Every other centre is at
     least a cell's width away, so a match that is closer than that is final. The rest try again
-    with wider cells, which keeps the candidates few in dense and in empty areas alike.
+    with wider cells, which keeps the candidates few in dense and in empty areas alike. The
+    locations of a crowded cell are dealt out to several tasks.
     """
     pending = materialise(points.select("x", "y").distinct())
     everything = pending.union(centres.select("centre_x", "centre_y"))
@@ -131,8 +132,9 @@ def _search_grid(points: DataFrame, centres: DataFrame) -> DataFrame:
             pending = pending.withColumn(f"cell_{axis}", grid_cell(axis, width, origin))
         # The margin covers floating-point error in the cell numbers.
         final = F.when(distance < 0.99 * width * width, F.struct(distance, "centre"))
+        spread = pending.withColumn("location", F.struct("x", "y"))
         matched = materialise(
-            pending.join(reach, ["cell_x", "cell_y"], "left")
+            join_many_to_one(spread, [reach], ["cell_x", "cell_y"], "location", "left")
             .groupBy("x", "y")
             .agg(F.min(final)["centre"].alias("centre"))
         )

@@ -3,8 +3,8 @@
 Spark's exact `percentile` holds every distinct value of a group in one buffer. Here each pass is
 a plain hash aggregate that counts the values in a bounded number of cells. The counts show which
 cell holds a wanted rank, and the next pass divides only that cell, until it holds one distinct
-value. Counts and codes take one scan of the table and anything else two, whatever its size: any
-further pass reads only the cached rows of the few cells that are left.
+value. Counts and codes take one scan of the table, measures two, and values in a narrow range
+three, whatever the table's size: once few rows are left, they are cached for any further pass.
 """
 
 from __future__ import annotations
@@ -30,6 +30,8 @@ MAX_CELLS = 1_000_000
 # A bracket is divided into equal cells, or into its distinct values once it is small enough.
 CELLS_PER_BRACKET = 512
 MAX_LISTED_VALUES = 16_384
+# The brackets' rows are cached only once they are at most this share of all values.
+MAX_CACHED_SHARE = 0.04
 
 # The first pass knows nothing about the values, so it keeps their eight leading binary digits
 # (Veltkamp's splitting). That preserves their order and gives 128 cells per doubling. Narrowing to
@@ -83,14 +85,20 @@ def order_statistics(
         found[group] = Ranked(count)
         brackets += _locate(group, cells, 0, ranks_of(count))
 
+    few = MAX_CACHED_SHARE * sum(ranked.count for ranked in found.values())
+    per_pass = max(MAX_CELLS // (CELLS_PER_BRACKET + 1), 1)
     with ExitStack() as stack:
-        narrowed_once = False
+        kept = None
         while unresolved := _resolve(brackets, found):
-            if not narrowed_once and max(b.cell.size for b in unresolved) > MAX_LISTED_VALUES:
-                # More passes will follow, and they need only the few rows inside the brackets.
+            sizes = [bracket.cell.size for bracket in unresolved]
+            if kept is None and max(sizes) > MAX_LISTED_VALUES and sum(sizes) <= few:
                 inside = _inside(values, keys, unresolved).select(*keys, "value")
-                values = stack.enter_context(cached(inside))
-            brackets, narrowed_once = _narrow(values, keys, unresolved), True
+                values = kept = stack.enter_context(cached(inside))
+            brackets = [
+                narrower
+                for start in range(0, len(unresolved), per_pass)
+                for narrower in _narrow(values, keys, unresolved[start : start + per_pass])
+            ]
     return found
 
 
@@ -112,8 +120,6 @@ def _resolve(brackets: list[_Bracket], found: dict[tuple, Ranked]) -> list[_Brac
 def _narrow(values: DataFrame, keys: Sequence[str], brackets: list[_Bracket]) -> list[_Bracket]:
     """Divide each bracket into cells and return those that hold its ranks."""
     listed = min(MAX_LISTED_VALUES, MAX_CELLS // len(brackets))
-    if listed <= CELLS_PER_BRACKET:
-        raise TooManyGroups(f"cannot narrow {len(brackets)} ranges at once")
     equal_cells = f"floor((value - _low) / (_high - _low) * {CELLS_PER_BRACKET})"
     cell = f"if(_size <= {listed}, value, {equal_cells})"
     divided = dict(_count_cells(_inside(values, keys, brackets), ["_bracket"], cell, bounded=True))
@@ -153,7 +159,7 @@ def _count_cells(
         .drop("_cell")
     )
     table: pa.Table = (histogram if bounded else histogram.limit(MAX_CELLS + 1)).toArrow()
-    if table.num_rows > MAX_CELLS:
+    if not bounded and table.num_rows > MAX_CELLS:
         raise TooManyGroups(f"the groups occupy more than {MAX_CELLS} cells")
     groups = defaultdict(list)
     for row in zip(*(column.to_pylist() for column in table.columns)):

@@ -16,13 +16,9 @@ from tidyacre.functions.columns import quote
 from tidyacre.operators.order_statistics import Ranked, TooManyGroups, order_statistics
 from tidyacre.operators.ranking import running_totals
 from tidyacre.operators.relational import drop_null_rows, stack_columns
+from tidyacre.operators.sketches import estimate_quantiles
 from tidyacre.session import local_table
 
-# An estimated quantile is off by at most one in this many ranks.
-SKETCH_ACCURACY = 2_500
-# One task merges all the sketches of a group, so they are built in at most this many partitions.
-MAX_SKETCHES = 10_000
-
 QUARTILES = {"q1": 0.25, "median_value": 0.5, "q3": 0.75}
 
 
@@ -42,8 +38,7 @@ def quantiles(
     values = values.where("value IS NOT NULL AND NOT isnan(value)")
     if exact:
         return _interpolate(_select(values, [], shares).get(()), shares)
-    sketch = F.percentile_approx("value", [float(p) for p in shares], SKETCH_ACCURACY)
-    count, estimates = values.coalesce(MAX_SKETCHES).agg(F.count("value"), sketch).first()
+    count, estimates = estimate_quantiles(values, [], shares).select("n_values", "estimates").first()
     return Quantiles(count, estimates or [None] * len(shares))
 
 
@@ -82,6 +77,15 @@ def group_quantiles(
     return local_table(df.sparkSession, rows, schema)
 
 
+def estimate_group_quartiles(df: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
+    """Per group: the exact `n_values`, `min_value` and `max_value`, and estimated quartiles."""
+    values = drop_null_rows(df.selectExpr(*map(quote, keys), f"double({quote(column)}) AS value"))
+    quartiles = (F.col("estimates")[position].alias(name) for position, name in enumerate(QUARTILES))
+    return estimate_quantiles(values, keys, list(QUARTILES.values())).select(
+        *keys, "n_values", "min_value", *quartiles, "max_value"
+    )
+
+
 def fit_quantile_bins(
     df: DataFrame, column: str, labels: Sequence[Any], exact: bool = True
 ) -> Bins:

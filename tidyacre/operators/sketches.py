@@ -8,27 +8,52 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidyacre.functions.columns import quote
+from tidyacre.functions.columns import double_sql, quote
 from tidyacre.functions.missing import nan_to_null
-from tidyacre.operators.quantiles import MAX_SKETCHES, QUARTILES, SKETCH_ACCURACY
-from tidyacre.operators.relational import column_name, drop_null_rows, stack_columns
+from tidyacre.operators.relational import column_name, stack_columns
 
+# Every task's sketch goes to one of so many merging tasks, and only their results meet in one. A
+# million partitions thus leave no task more than a thousand sketches per group.
+MERGE_LANES = 1_024
+# A KLL sketch of this size misses a rank by over 0.0004 of the values in one case of a hundred,
+# and by over 0.001 practically never.
+QUANTILE_SKETCH_SIZE = 8_000
 # 2^15 registers give a standard error of 0.6%.
 DISTINCT_SKETCH_BITS = 15
 # Counters per value that could reach the wanted share; more of them mean closer counts.
 COUNTERS_PER_FREQUENT_VALUE = 40
 
 
+def estimate_quantiles(
+    values: DataFrame, keys: Sequence[str], probabilities: Sequence[float]
+) -> DataFrame:
+    """Per group: the exact `n_values`, `min_value` and `max_value`, and an array of `estimates`.
+
+    `values` has the keys and a DOUBLE column `value` without NaN. The sketch draws at random, so
+    estimates can differ between runs within their bound. They are null for a group of nulls.
+    """
+    sketched = _in_two_levels(
+        values,
+        keys,
+        min_value=("min(value)", "min({})"),
+        max_value=("max(value)", "max({})"),
+        sketch=(
+            f"kll_sketch_agg_double(value, {QUANTILE_SKETCH_SIZE})",
+            f"kll_merge_agg_double({{}}, {QUANTILE_SKETCH_SIZE})",
+        ),
+    )
+    wanted = f"array({', '.join(map(double_sql, probabilities))})"
+    estimates = F.expr(f"if(n_values > 0, kll_sketch_get_quantile_double(sketch, {wanted}), NULL)")
+    return sketched.withColumn("estimates", estimates).drop("sketch")
+
+
 def estimate_percentiles(
     df: DataFrame, columns: Sequence[str], percentiles: Sequence[int]
 ) -> DataFrame:
     """One `estimate` per column and percentile, with the exact number of values."""
-    sketch = F.percentile_approx("value", [p / 100 for p in percentiles], SKETCH_ACCURACY)
+    values = stack_columns(df, columns, "double", placeholders=True)
     return (
-        stack_columns(df, columns, "double", placeholders=True)
-        .coalesce(MAX_SKETCHES)
-        .groupBy("column_no")
-        .agg(F.count("value").alias("n_values"), sketch.alias("estimates"))
+        estimate_quantiles(values, ["column_no"], [p / 100 for p in percentiles])
         .select("*", F.posexplode(F.lit(list(percentiles))).alias("position", "percentile_no"))
         .select(
             column_name(columns),
@@ -39,35 +64,21 @@ def estimate_percentiles(
     )
 
 
-def estimate_group_quartiles(df: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
-    """Per group: the exact `n_values`, `min_value` and `max_value`, and estimated quartiles."""
-    sketch = F.percentile_approx(column, list(QUARTILES.values()), SKETCH_ACCURACY)
-    return (
-        drop_null_rows(df.select(*keys, column))
-        .coalesce(MAX_SKETCHES)
-        .groupBy(*keys)
-        .agg(
-            F.count("*").alias("n_values"),
-            F.min(column).alias("min_value"),
-            *(sketch[position].alias(name) for position, name in enumerate(QUARTILES)),
-            F.max(column).alias("max_value"),
-        )
-    )
-
-
 def estimate_distinct_counts(df: DataFrame) -> DataFrame:
     """Per column: the exact number of values and an estimate of the different ones."""
     hashes = nan_to_null(df).selectExpr(
         *(f"if({c} IS NULL, NULL, xxhash64({c})) AS {c}" for c in map(quote, df.columns))
     )
-    estimate = F.hll_sketch_estimate(F.hll_sketch_agg("value", DISTINCT_SKETCH_BITS))
-    return (
-        stack_columns(hashes, df.columns, "bigint", placeholders=True)
-        .coalesce(MAX_SKETCHES)
-        .groupBy("column_no")
-        .agg(F.count("value").alias("n_filled"), estimate.alias("distinct_estimate"))
-        .orderBy("column_no")
-        .select(column_name(df.columns), "n_filled", "distinct_estimate")
+    estimated = _in_two_levels(
+        stack_columns(hashes, df.columns, "bigint", placeholders=True),
+        ["column_no"],
+        distinct_estimate=(
+            f"hll_sketch_agg(value, {DISTINCT_SKETCH_BITS})",
+            "hll_sketch_estimate(hll_union_agg({}))",
+        ),
+    )
+    return estimated.orderBy("column_no").select(
+        column_name(df.columns), F.col("n_values").alias("n_filled"), "distinct_estimate"
     )
 
 
@@ -78,15 +89,29 @@ def estimate_frequent_values(df: DataFrame, columns: Sequence[str], share: float
     """
     most_reported = math.ceil(2 / share)
     counters = math.ceil(COUNTERS_PER_FREQUENT_VALUE / share)
+    estimated = _in_two_levels(
+        stack_columns(df, columns, "string"),
+        ["column_no"],
+        top=(
+            f"approx_top_k_accumulate(value, {counters})",
+            f"approx_top_k_estimate(approx_top_k_combine({{}}, {counters}), {most_reported})",
+        ),
+    )
     return (
-        stack_columns(df, columns, "string")
-        .coalesce(MAX_SKETCHES)
-        .groupBy("column_no")
-        .agg(
-            F.count("*").alias("n_filled"),
-            F.expr(f"approx_top_k(value, {most_reported}, {counters}) AS top"),
-        )
+        estimated.withColumnRenamed("n_values", "n_filled")
         .select("column_no", "n_filled", F.inline("top").alias("text_value", "count_estimate"))
         .where(F.col("count_estimate") >= 0.75 * share * F.col("n_filled"))
         .select(column_name(columns), "text_value", "n_filled", "count_estimate")
     )
+
+
+def _in_two_levels(values: DataFrame, keys: Sequence[str], **steps: tuple[str, str]) -> DataFrame:
+    """`n_values` and the named aggregates. Each is SQL for one lane and SQL that merges lanes."""
+    steps = {"n_values": ("count(value)", "zeroifnull(sum({}))"), **steps}
+    return (
+        values.withColumn("_lane", F.spark_partition_id() % MERGE_LANES)
+        .groupBy(*keys, "_lane")
+        .agg(*(F.expr(build).alias(name) for name, (build, _) in steps.items()))
+        .groupBy(*keys)
+        .agg(*(F.expr(merge.format(name)).alias(name) for name, (_, merge) in steps.items()))
+    )

@@ -18,9 +18,9 @@ from tidyacre.operators.charts import (
     scatter_grids,
 )
 from tidyacre.operators.correlation import correlations
+from tidyacre.operators.quantiles import estimate_group_quartiles
 from tidyacre.operators.relational import column_name, drop_null_rows
 from tidyacre.operators.selection import score_features
-from tidyacre.operators.sketches import estimate_group_quartiles
 from tidyacre.plans.features import BINNED_FEATURES, with_features
 from tidyacre.plans.homes import (
     DECADES,

@@ -79,7 +79,7 @@ def place_geo_clusters(
 
     One row per good record. A place that lacks a coordinate stays, without a cluster.
     """
-    lines = PLACE_LINES.read_for_heavy_work(spark, source)
+    lines = PLACE_LINES.read(spark, source)
     places = materialise(good_records(classify_lines(lines)))
     folder = output_folder(spark, output, "place_geo_clusters")
     return cluster_places(places, LOCATION, k, folder).select(

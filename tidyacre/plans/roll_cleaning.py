@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidyacre.functions.encoding import recode
 from tidyacre.functions.missing import filled_count
 from tidyacre.jobs import job
 from tidyacre.operators.cleaning import fill_missing, fit_modes, fit_pruning
-from tidyacre.operators.dummies import fit_dummies
+from tidyacre.operators.dummies import MAX_CATEGORIES, fit_dummies
 from tidyacre.operators.joins import attach_columns
 from tidyacre.operators.outliers import (
     DEFAULT_REACH,
@@ -68,8 +69,9 @@ def sparse_pruning(
     in the kept rows as `column_share` of all rows.
     """
     folder = output_folder(spark, output, "sparse_pruning")
-    pruning = fit_pruning(ROLL.read(spark, source), row_share, column_share)
-    _write_pruned(pruning.transform(ROLL.read_for_heavy_work(spark, source)), f"{folder}/pruned")
+    roll = ROLL.read(spark, source)
+    pruning = fit_pruning(roll, row_share, column_share)
+    _write_pruned(pruning.transform(roll), f"{folder}/pruned")
     return pruning.report(spark)
 
 
@@ -85,8 +87,7 @@ def complete_rows_after_pruning(
     folder = output_folder(spark, output, "complete_rows_after_pruning")
     roll = ROLL.read(spark, source)
     pruning = fit_pruning(roll)
-    pruned = pruning.transform(ROLL.read_for_heavy_work(spark, source))
-    _write_pruned(drop_null_rows(pruned), f"{folder}/complete")
+    _write_pruned(drop_null_rows(pruning.transform(roll)), f"{folder}/complete")
     outcome = (
         F.when(F.col("n_filled") < pruning.row_required, "sparse")
         .when(filled_count(pruning.kept) < len(pruning.kept), "incomplete")
@@ -116,8 +117,7 @@ def approx_outlier_filter(
     folder = output_folder(spark, output, "approx_outlier_filter")
     roll = ROLL.read(spark, source)
     fences = fit_fences(roll, TRIMMED, reach, exact=False)
-    survivors = within_fences(ROLL.read_for_heavy_work(spark, source), fences)
-    write_table(survivors, f"{folder}/survivors")
+    write_table(within_fences(roll, fences), f"{folder}/survivors")
     return fence_report(roll, fences)
 
 
@@ -175,21 +175,26 @@ def approx_tax_value_terciles(spark: SparkSession, source: str) -> DataFrame:
 
 
 @job
-def land_use_dummies(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+def land_use_dummies(
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    max_categories: int = MAX_CATEGORIES,
+) -> DataFrame:
     """One-hot encode the land use, without its first value, into `<output>/encoded`.
 
-    The stored columns depend on the data, so the result shows them as one string of digits.
+    The stored columns depend on the data, so the result shows them as one string of digits, and
+    `<output>/dummy_names` says which value each stands for. Spark ignores the case of names, so a
+    value that differs from an earlier one only in case gets a number after its name.
     """
-    use = "propertylandusedesc"
-
-    def with_use(roll: DataFrame) -> DataFrame:
-        described = with_descriptions(roll, source, [LAND_USE], "parcelid")
-        return select_columns(described, [*ROLL.columns, use])
-
-    dummies = fit_dummies(with_use(ROLL.read(spark, source)), use)
-    parcels = with_use(ROLL.read_for_heavy_work(spark, source))
-    folder = output_folder(spark, output, "land_use_dummies")
-    hot_column = F.when(F.col(use).isin(dummies.values), F.concat(F.lit(f"{use}_"), use))
+    use, folder = "propertylandusedesc", output_folder(spark, output, "land_use_dummies")
+    described = with_descriptions(ROLL.read(spark, source), source, [LAND_USE], "parcelid")
+    parcels = select_columns(described, [*ROLL.columns, use])
+    dummies = fit_dummies(parcels, use, max_categories=max_categories)
+    names = dict(zip(dummies.values, dummies.names))
+    name_table = local_table(spark, names.items(), "value STRING, column_name STRING")
+    write_table(name_table, f"{folder}/dummy_names")
+    hot_column = recode(use, names).cast("string")
     return write_table(dummies.transform(parcels), f"{folder}/encoded").select(
         "parcelid", use, hot_column.alias("hot_column"), dummies.digits().alias("indicators")
     )

@@ -50,7 +50,7 @@ def city_territory_clusters(spark: SparkSession, source: str, iterations: int =
     One row per starting city. `n_from_city` beside `n_members` shows how much of a territory is
     still that city.
     """
-    points = _locations(ROLL.read_for_heavy_work(spark, source), "regionidcity")
+    points = _locations(ROLL.read(spark, source), "regionidcity")
     return territories.refine_groups(points, "regionidcity", "parcelid", iterations).select(
         F.col("centre").alias("start_city"),
         "n_members",
@@ -66,7 +66,7 @@ def nearest_zip_centre(spark: SparkSession, source: str) -> DataFrame:
 
     It suggests a zip where one is missing, and `agrees` is false where the recorded one differs.
     """
-    points = _locations(ROLL.read_for_heavy_work(spark, source), "regionidzip")
+    points = _locations(ROLL.read(spark, source), "regionidzip")
     centres = territories.group_centres(points, "regionidzip")
     return territories.attach_nearest(points, centres, "parcelid").select(
         "parcelid",

@@ -7,7 +7,6 @@ a folder of them, or the JDBC URL of a database. Every read turns NaN into null.
 from __future__ import annotations
 
 from dataclasses import dataclass
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import (
@@ -21,7 +20,6 @@ from pyspark.sql.types import (
 )
 
 from tidyacre.functions.missing import nan_to_null
-from tidyacre.session import estimated_bytes
 from tidyacre.sources.csv_files import read_csv
 from tidyacre.sources.database import read_query
 from tidyacre.sources.files import Files
@@ -29,10 +27,6 @@ from tidyacre.sources.workspace import materialise
 
 BIGINT, DOUBLE, STRING, DATE = LongType(), DoubleType(), StringType(), DateType()
 
-# The tables that are worth dealing out: too large for one task, and cheap to inspect and shuffle.
-MIN_BYTES_PER_CORE, MAX_BYTES_PER_CORE = 256 * 2**10, 32 * 2**20
-MAX_INSPECTED_FILES = 16
-
 
 @dataclass(frozen=True)
 class Table:
@@ -72,20 +66,6 @@ class Table:
             return read_csv(spark, f"{path}.csv", self.schema, line_breaks_in_fields=self.has_notes)
         return nan_to_null(spark.read.schema(self.schema).parquet(f"{path}.parquet"))
 
-    def read_for_heavy_work(self, spark: SparkSession, source: str) -> DataFrame:
-        """Like `read`, but a table stored in too few pieces to occupy the cores is dealt out.
-
-        That pays where the work per row outweighs a shuffle. A large table is never shuffled.
-        """
-        rows, cores = self.read(spark, source), spark.sparkContext.defaultParallelism
-        if not MIN_BYTES_PER_CORE <= estimated_bytes(rows) / cores <= MAX_BYTES_PER_CORE:
-            return rows
-        files, paths = Files(spark), [unquote(uri) for uri in rows.inputFiles()]
-        if len(paths) > MAX_INSPECTED_FILES:
-            return rows
-        pieces = sum(files.row_groups(path) if path.endswith(".parquet") else 1 for path in paths)
-        return rows.repartition(cores) if 2 * pieces < cores else rows
-
     def stream(
         self, spark: SparkSession, source: str, files_per_batch: int | None = None
     ) -> DataFrame:

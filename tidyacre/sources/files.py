@@ -49,14 +49,6 @@ class Files:
         with closing(system.open(location)) as stream:
             return bytes(stream.readAllBytes()).decode()
 
-    def row_groups(self, path: str) -> int:
-        """The number of a Parquet file's row groups, each of which only one task can read."""
-        _, location = self._open(path)
-        parquet = self._jvm.org.apache.parquet.hadoop
-        file = parquet.util.HadoopInputFile.fromPath(location, self._configuration)
-        with closing(parquet.ParquetFileReader.open(file)) as reader:
-            return reader.getRowGroups().size()
-
     def publish_text(self, path: str, text: str) -> None:
         """Create a new file that appears whole or not at all."""
         system, location = self._open(path)

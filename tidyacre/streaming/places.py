@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidyacre.jobs import job
-from tidyacre.operators.clustering.kmeans import Settings, point_table
-from tidyacre.operators.clustering.seeding import seed_centres
+from tidyacre.operators.clustering.kmeans import point_table
+from tidyacre.operators.clustering.seeding import Seeds, Settings, seed_centres
 from tidyacre.plans.place_ingest import (
     COORDINATES,
     OK,
@@ -21,6 +21,8 @@ from tidyacre.sources.stored_table import StoredTable
 from tidyacre.sources.workspace import cached, output_folder
 from tidyacre.streaming.batches import append_batch, drain_into
 
+MAX_COST_RATIO = 1.25
+
 _CENTRES_SCHEMA = "cluster_id INT, n_points BIGINT, centre_latitude DOUBLE, centre_longitude DOUBLE"
 
 
@@ -72,21 +74,31 @@ def stream_place_clusters(
     output: str | None = None,
     files_per_batch: int | None = None,
     k: int = 3,
+    max_cells: int = Settings.max_cells,
 ) -> DataFrame:
     """Keep geographic cluster centres current in `<output>/centres`, reading no place twice.
 
     Merely nudging the centres would fail if the first files all came from one continent. So the
-    state is a bounded grid summary of every point seen. Each batch is folded into it, and the
-    centres are fitted to it afresh.
+    state is a grid summary of every point seen, in at most `max_cells` cells. Each batch is folded
+    into it, and the centres are fitted to it afresh. The job fails rather than publish centres that
+    the grid's coarseness could have made a quarter more costly than a fit on the points.
     """
     folder = output_folder(spark, output, "stream_place_clusters")
     summary = StoredTable(spark, f"{folder}/summary")
     centres = StoredTable(spark, f"{folder}/centres")
 
-    def update(points: DataFrame, batch_id: int) -> None:
+    def update(batch: DataFrame, batch_id: int) -> None:
         if summary.exists():
-            points = points.unionByName(summary.read())
-        seeds = seed_centres(points, [k], Settings.restarts, Settings.seed)
+            batch = batch.unionByName(summary.read(), allowMissingColumns=True)
+        with cached(batch) as points:
+            publish(seed_centres(points, [k], Settings(max_cells=max_cells)), batch_id)
+
+    def publish(seeds: Seeds, batch_id: int) -> None:
+        # Moving the points to their cells' means changes the root of any cost by at most the root
+        # of the hidden spread.
+        least_possible = max(seeds.cost**0.5 - abs(seeds.hidden) ** 0.5, 0) ** 2
+        if seeds.cost + seeds.hidden > MAX_COST_RATIO * least_possible:
+            raise RuntimeError(f"{max_cells} cells hide too much of the places; raise max_cells")
         found = sorted(centre for fit in seeds.centres.values() for centre in fit.tolist())
         rows = ((number, seeds.n_points, *centre) for number, centre in enumerate(found))
         # The summary commits last: until it has, a restart repeats the whole batch.

@@ -5,6 +5,7 @@ import os
 from dataclasses import dataclass
 from functools import cache
 from pathlib import Path
+from unittest import mock
 
 import pytest
 from pyspark.sql import DataFrame
@@ -13,16 +14,18 @@ from tests.awkward_tables import write_awkward_tables
 from tests.support import connect, without_broadcasts
 from tidyacre.jobs import all_jobs
 from tidyacre.session import build_session, local_table
+from tidyacre.sources.catalog import Table
 from tidyacre.sources.workspace import pin
 from tidyacre.statements import statement
 
 
 @dataclass(frozen=True)
 class Run:
-    """A finished job: the rows that it returned and the folder that it wrote to."""
+    """A finished job: the rows that it returned, its folder, and the source tables that it read."""
 
     rows: DataFrame
     output: str
+    tables_read: list[str]
 
 
 @pytest.fixture(scope="session")
@@ -77,7 +80,9 @@ def run(spark, source, tmp_path_factory):
         job, output = all_jobs()[name], str(tmp_path_factory.mktemp(name))
         offered = {"output": output, "files_per_batch": 1}
         options = {k: v for k, v in offered.items() if k in inspect.signature(job).parameters}
-        with without_broadcasts(spark):
-            return Run(pin(job(spark, source, **options)), output)
+        watched = mock.patch.object(Table, "read", autospec=True, side_effect=Table.read)
+        with without_broadcasts(spark), watched as read:
+            rows = pin(job(spark, source, **options))
+        return Run(rows, output, [call.args[0].name for call in read.call_args_list])
 
     return run_job

@@ -80,6 +80,17 @@ def test_timestamps(table, either_mode):
         values(table("text STRING", ["soon"]), parse_timestamp("text"))
 
 
+def test_dates_in_given_formats_ignore_the_time_zone(spark, table, either_mode):
+    # In this zone, the midnight of 15 October 2017 was skipped.
+    texts, formats = ["03/26/2017", "Oct 15, 2017", None], ["MM/dd/yyyy", "MMM d, yyyy"]
+    with settings(spark, {"spark.sql.session.timeZone": "America/Sao_Paulo"}):
+        parsed = values(table("text STRING", texts), parse_timestamp("text", formats))
+    assert parsed == [datetime(2017, 3, 26), datetime(2017, 10, 15), None]
+    for bad in ("26/03/2017", "03/26/2017 later", "3/6/17"):
+        with pytest.raises(Exception, match=bad):
+            values(table("text STRING", [bad]), parse_timestamp("text", formats))
+
+
 def test_missing_and_infinite_values(table):
     df = table("a DOUBLE, b FLOAT, c STRING", [(1, 2, ""), (nan, nan, "NaN"), (-inf, None, None)])
     assert nan_to_null(df).dtypes == df.dtypes

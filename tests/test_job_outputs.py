@@ -5,7 +5,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, plan_of
 from tidyacre.operators.relational import drop_null_rows
 from tidyacre.operators.scaling import MinMaxScaler
 from tidyacre.operators.splitting import SPLITS, split_sizes
@@ -174,6 +174,23 @@ def test_the_cached_extract_needs_no_source(spark, source, run, tmp_path):
         acquisition.property_acquire_model(spark, nowhere, cache, use_cache=False)
 
 
+def test_exploration_fills_the_cache_with_the_whole_extract(spark, source, run, tmp_path):
+    scores = study.property_best_features(spark, source, str(tmp_path))
+    assert_same_rows(scores, run("property_best_features").rows.collect())
+    cached = acquisition.property_acquire(spark, "unused", str(tmp_path))
+    assert cached.count() == run("property_acquire").rows.count()
+
+
+def test_exploration_pushes_the_lot_size_down_and_stores_only_what_it_needs(
+    spark, source, monkeypatch
+):
+    materialise, stored = exploration.materialise, []
+    monkeypatch.setattr(exploration, "materialise", lambda df: stored.append(df) or materialise(df))
+    exploration.explorable_homes(spark, source, None, ["county"])
+    assert "LessThan(lotsizesquarefeet,200000.0)" in plan_of(stored[0])
+    assert len(stored[0].columns) == 9
+
+
 def test_pruned_columns_come_back_null_with_their_usual_types(spark, run, tmp_path):
     gone = dict.fromkeys(["fips", "yearbuilt"], F.lit(None).cast("double"))
     cache = str(tmp_path / "cache")

@@ -10,3 +10,10 @@ from tidyacre.statements import statement, statement_names
 @pytest.mark.parametrize("name", [name for name in statement_names() if name in all_jobs()])
 def test_job_matches_its_statement(run, database, name):
     assert_matches_sql(run(name).rows, database, statement(name))
+
+
+@pytest.mark.parametrize("name", all_jobs())
+def test_job_reads_each_table_once(run, name):
+    """Each read of a database is a dump, and two dumps could differ."""
+    tables = run(name).tables_read
+    assert len(tables) == len(set(tables))

@@ -87,11 +87,19 @@ def test_the_acquisition_shuffles_the_roll_and_the_sales_once_each(spark, source
     with without_broadcasts(spark):
         plan = plan_of(load_extract(spark, source))
     assert plan.count("SortMergeJoin") == 2
-    # The other two exchanges make the last dates and bring them to the join.
-    assert plan.count("Exchange hashpartitioning") == 4
+    # The third exchange brings the stored last dates, less those after the cutoff, to the join.
+    assert plan.count("Exchange hashpartitioning") == 3
+    assert "LessThanOrEqual(max_transactiondate" in plan and "_salt" in plan
     assert "Window" not in plan and "Python" not in plan
 
 
+def test_the_latest_rows_need_no_sample_to_find_the_hot_keys(spark, facts, monkeypatch):
+    monkeypatch.setattr(type(facts), "sample", lambda *_, **__: pytest.fail("a third scan"))
+    with without_broadcasts(spark):
+        latest = latest_per_key(facts.withColumn("day", F.col("id") % 2), "key", "day", "id")
+        assert "_salt" in plan_of(latest) and latest.where("key = 7").count() == ROWS / 6 + 1
+
+
 def test_a_summary_reads_only_the_columns_it_needs(spark, source):
     plan = plan_of(county_mean_error(spark, source))
     assert "ReadSchema: struct<parcelid:bigint,fips:double>" in plan

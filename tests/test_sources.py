@@ -7,6 +7,7 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.awkward_tables import ODD_TEXTS
 from tests.support import assert_same_rows, plan_of, settings
@@ -14,7 +15,7 @@ from tidyacre.operators.outliers import Fence
 from tidyacre.operators.scaling import MinMaxScaler
 from tidyacre.sources import workspace
 from tidyacre.sources.cache import read_cache, read_through_cache
-from tidyacre.sources.catalog import CUSTOMERS, PLACES
+from tidyacre.sources.catalog import CUSTOMERS, PLACES, ROLL
 from tidyacre.sources.commits import load_fitted, save_fitted
 from tidyacre.sources.csv_files import read_csv, read_written_csv, write_csv
 from tidyacre.sources.database import read_query
@@ -118,6 +119,42 @@ def test_a_source_folder_may_hold_csv_files(spark, tmp_path):
     assert places.collect() == [("007, Upper", 1.0, 2.5, "French"), (None,) * 4]
 
 
+def test_the_usual_spellings_of_missing_do_not_turn_numbers_into_text(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("x,y\n1,nan\nn/a,2.5\n#N/A,None\n")
+    assert read_csv(spark, str(tmp_path)).collect() == [(1, None), (None, 2.5), (None, None)]
+
+
+def test_csv_columns_are_found_by_their_headings(spark, tmp_path):
+    # Made-up files of one place each.
+    folder = tmp_path / "places.csv"
+    folder.mkdir()
+    (folder / "a.csv").write_text("place_name,LONGITUDE,note,latitude,Language\nA,20,-,10,French\n")
+    assert PLACES.read(spark, str(tmp_path)).collect() == [("A", 10.0, 20.0, "French")]
+    (folder / "b.csv").write_text("place_name,latitude,note,longitude,Language\nB,10,-,20,French\n")
+    with pytest.raises(Exception, match="header does not conform"):
+        PLACES.read(spark, str(tmp_path)).collect()
+    with pytest.raises(KeyError, match="lacks columns: main_language"):
+        read_csv(spark, str(folder / "a.csv"), PLACES.schema)
+
+
+def test_an_exported_roll_keeps_codes_that_look_missing(spark, source, tmp_path):
+    roll = ROLL.read(spark, source).where("propertyzoningdesc IN ('NA', 'null', 'NaN', '007')")
+    write_csv(roll, f"{tmp_path}/{ROLL.name}.csv")
+    assert roll.count() >= 4
+    assert_same_rows(ROLL.read(spark, str(tmp_path)), roll.collect())
+
+
+def test_a_comparison_reaches_the_source_and_nan_fails_it(spark, source, embedded_database):
+    rich, columns = F.col("annual_income") > 90, ["customer_id", "annual_income"]
+    wanted = CUSTOMERS.read(spark, source).where(rich).select(*columns).collect()
+    from_files = CUSTOMERS.read(spark, source, columns, rich)
+    assert "GreaterThan(annual_income,90.0)" in plan_of(from_files)
+    assert_same_rows(from_files, wanted)
+    CUSTOMERS.read(spark, source).write.jdbc(embedded_database, CUSTOMERS.name)
+    from_database = CUSTOMERS.read(spark, embedded_database, columns, rich)
+    assert_same_rows(spark.read.parquet(*from_database.inputFiles()), wanted)
+
+
 def test_a_folder_with_other_files_is_never_overwritten(spark, tmp_path):
     (tmp_path / "part-0.parquet").write_text("keep me")
     with pytest.raises(FileExistsError):

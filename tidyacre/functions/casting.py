@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -10,11 +12,27 @@ from tidyacre.functions.columns import as_column
 
 def strict_cast(column: str, dtype: str) -> Column:
     """The column as another type. Fractions are truncated, and null stays null."""
-    value = as_column(column)
-    complaint = F.concat(F.lit(f"{column} is not a {dtype}: "), value.cast("string"))
-    return F.when(value.isNotNull(), F.coalesce(value.try_cast(dtype), F.raise_error(complaint)))
+    return _or_fail(column, as_column(column).try_cast(dtype), dtype)
+
 
+def parse_timestamp(column: str, formats: Sequence[str] = ()) -> Column:
+    """A date's midnight, or text, as a timestamp without a time zone.
 
-def parse_timestamp(column: str) -> Column:
-    """A date's midnight, or ISO text, as a timestamp without a time zone."""
-    return strict_cast(column, "timestamp_ntz")
+    Text is read by the first of `formats` that fits, which are Spark's datetime patterns such as
+    `MM/dd/yyyy`. Without any, it must be in ISO form.
+    """
+    if not formats:
+        return strict_cast(column, "timestamp_ntz")
+    # Unlike the parser of zoneless timestamps, this one can fail softly. Reading the text as UTC
+    # and counting from the epoch keeps the session's time zone out of it.
+    in_utc = F.concat(as_column(column), F.lit(" Z"))
+    instant = F.coalesce(*(F.try_to_timestamp(in_utc, F.lit(f"{form} X")) for form in formats))
+    since_epoch = F.unix_micros(instant) * F.expr("INTERVAL 1 MICROSECOND")
+    parsed = F.expr("TIMESTAMP_NTZ '1970-01-01'") + since_epoch
+    return _or_fail(column, parsed, f"date like {' or '.join(formats)}")
+
+
+def _or_fail(column: str, converted: Column, kind: str) -> Column:
+    value = as_column(column)
+    complaint = F.concat(F.lit(f"{column} is not a {kind}: "), value.cast("string"))
+    return F.when(value.isNotNull(), F.coalesce(converted, F.raise_error(complaint)))

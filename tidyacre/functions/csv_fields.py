@@ -11,8 +11,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The ways in which deliveries write a missing value.
-MISSING_TOKENS = ("", "NA", "N/A", "NaN", "NULL", "null")
+# The ways in which spreadsheets, databases and programming languages write a missing value.
+MISSING_TOKENS = (
+    *("", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND", "1.#QNAN"),
+    *("<NA>", "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null"),
+)
 
 # Possessive quantifiers keep matching linear, and off the stack, however long a field is.
 _FIELD = r'"(?:[^"]++|"")*+"|[^,"]*+'

@@ -61,12 +61,14 @@ def with_filled_count(df: DataFrame, ignore: Sequence[str] = ()) -> DataFrame:
     """Add each row's number of values, unless it is there already.
 
     Pruning does this by itself. Do it before storing a table that will be read many times, or else
-    the test for sparse rows makes every one of those passes read every column.
+    the test for sparse rows makes every one of those passes read every column. The count remembers
+    how many columns it covers, so those that are not needed can be dropped before pruning.
     """
     if FILLED_COUNT in df.columns:
         return df
     columns = [name for name in df.columns if name not in ignore]
-    return nan_to_null(df).withColumn(FILLED_COUNT, filled_count(columns))
+    count = filled_count(columns).alias(FILLED_COUNT, metadata={"columns": len(columns)})
+    return nan_to_null(df).select("*", count)
 
 
 def fit_pruning(
@@ -81,11 +83,11 @@ def fit_pruning(
     if not (0 <= row_share <= 1 and 0 <= column_share <= 1):
         raise ValueError(f"shares must lie between 0 and 1: {row_share}, {column_share}")
     columns = [name for name in df.columns if name not in (*ignore, FILLED_COUNT)]
-    row_required = round(len(columns) * row_share)
+    counted = with_filled_count(df, ignore)
+    row_required = round(counted.schema[FILLED_COUNT].metadata["columns"] * row_share)
     filled = ", ".join(f"count({quote(name)})" for name in columns)
     counts = dict(
-        with_filled_count(df, ignore)
-        .groupBy(F.col(FILLED_COUNT) >= row_required)
+        counted.groupBy(F.col(FILLED_COUNT) >= row_required)
         .agg(F.expr(f"array(count(*), {filled})"))
         .collect()
     )

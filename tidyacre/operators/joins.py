@@ -26,6 +26,7 @@ def join_many_to_one(
     keys: Sequence[str],
     spread_by: str,
     how: str = "inner",
+    key_counts: DataFrame | None = None,
 ) -> DataFrame:
     """Join `facts` to tables of any size that have at most one row per key.
 
@@ -33,13 +34,15 @@ def join_many_to_one(
     tells them apart, and the key's dimension row is copied to each. A retried task deals its rows
     the same way. All dimensions share the one shuffle of `facts`. Where Spark's own size check
     will broadcast the dimensions, `facts` does not move and none of this is needed.
+
+    Hot keys are found in a sample of `facts`, unless the caller already has their `key_counts`.
     """
     if how not in ("inner", "left"):
         raise ValueError(f"how must be 'inner' or 'left', not {how!r}")
     on = list(keys)
     threshold = facts.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     if any(estimated_bytes(dimension) > threshold for dimension in dimensions):
-        hot = find_hot_keys(facts, keys)
+        hot = find_hot_keys(facts, keys, key_counts)
         if hot is not None:
             salt = F.pmod(F.xxhash64(spread_by), "_slices").cast("int")
             every_salt = F.explode(F.sequence(F.lit(0), F.col("_slices") - 1))
@@ -54,14 +57,18 @@ def join_many_to_one(
     return facts.drop("_salt")
 
 
-def find_hot_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame | None:
+def find_hot_keys(
+    df: DataFrame, keys: Sequence[str], counts: DataFrame | None = None
+) -> DataFrame | None:
     """The keys too frequent for one task, each with its number of `_slices`; None if none is.
 
     Null is a key like any other. By the definition of "hot" there are at most four such keys per
-    shuffle partition, whatever the size of the table.
+    shuffle partition, whatever the size of the table. `counts` has the keys and then their counts.
     """
     partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    counts = df.select(*keys).sample(PROBE_SHARE, seed=0).groupBy(*keys).agg(F.expr("count(*) _n"))
+    if counts is None:
+        counts = df.select(*keys).sample(PROBE_SHARE, seed=0).groupBy(*keys).count()
+    counts = counts.toDF(*keys, "_n")
     partitions_filled = F.col("_n") * partitions / counts.agg(F.sum("_n")).scalar()
     hot = counts.where((F.col("_n") > 1) & (partitions_filled > HOT_SHARE_OF_PARTITION)).select(
         *keys, F.ceil(partitions_filled / SLICE_SHARE_OF_PARTITION).cast("int").alias("_slices")

@@ -6,6 +6,7 @@ which shrinks a hot key before the shuffle, and join the result back where rows
 
 from __future__ import annotations
 
+import datetime
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -13,24 +14,37 @@ from pyspark.sql import functions as F
 
 from tidyacre.operators.joins import join_many_to_one
 from tidyacre.operators.relational import drop_null_rows, group_max
+from tidyacre.sources.workspace import materialise
 
 
 def latest_per_key(
-    df: DataFrame, key: str, date: str, row_id: str, attach: Sequence[DataFrame] = ()
+    df: DataFrame,
+    key: str,
+    date: str,
+    row_id: str,
+    attach: Sequence[DataFrame] = (),
+    until: datetime.date | None = None,
 ) -> DataFrame:
     """Every row at its key's greatest date, ties included, with that date as `max_<date>`.
 
-    Rows without a key or a date go. The tables in `attach`, with one row per key, are inner-joined
-    in the same shuffle.
+    Rows without a key or a date go, and so do keys whose greatest date is after `until`. The tables
+    in `attach`, with one row per key, are inner-joined in the same shuffle. `df` is scanned twice:
+    the aggregate that finds the dates also finds the hot keys.
     """
     dated = drop_null_rows(df, [key, date])
-    return rows_at_latest_date(dated, [group_max(dated, key, date), *attach], key, date, row_id)
+    maxima = materialise(group_max(dated, key, date, count_as="n_rows"))
+    counts, maxima = maxima.select(key, "n_rows"), maxima.drop("n_rows")
+    if until is not None:
+        dated = dated.where(F.col(date) <= until)
+        maxima = maxima.where(F.col(f"max_{date}") <= until)
+    return rows_at_latest_date(dated, [maxima, *attach], key, date, row_id, counts)
 
 
 def latest_with_counts(df: DataFrame, key: str, date: str, row_id: str) -> DataFrame:
     """The rows of `latest_per_key`, each with the columns of its key's `summarise_latest`."""
     dated = drop_null_rows(df, [key, date])
-    return rows_at_latest_date(dated, [summarise_latest(dated, key, date)], key, date, row_id)
+    summary = materialise(summarise_latest(dated, key, date))
+    return rows_at_latest_date(dated, [summary], key, date, row_id, summary.select(key, "n_rows"))
 
 
 def summarise_latest(
@@ -58,9 +72,14 @@ def summarise_latest(
 
 
 def rows_at_latest_date(
-    dated: DataFrame, per_key: Sequence[DataFrame], key: str, date: str, row_id: str
+    dated: DataFrame,
+    per_key: Sequence[DataFrame],
+    key: str,
+    date: str,
+    row_id: str,
+    key_counts: DataFrame | None = None,
 ) -> DataFrame:
     """Inner-join tables with one row per key, and keep the rows at the `max_<date>` one gives."""
-    joined = join_many_to_one(dated, per_key, [key], row_id)
+    joined = join_many_to_one(dated, per_key, [key], row_id, key_counts=key_counts)
     # An equality would become a second join key, and each attached table a shuffle of its own.
     return joined.where(F.col(date) >= F.col(f"max_{date}"))

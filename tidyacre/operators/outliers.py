@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from tidyacre.functions.columns import double_sql, quote
 from tidyacre.operators.quantiles import quantiles
 from tidyacre.operators.relational import select_columns
-from tidyacre.sources.workspace import cached
 
 DEFAULT_REACH = 1.5
 
@@ -60,13 +59,13 @@ def fit_fences(
 ) -> list[Fence]:
     """One fence per column, each learned from the rows that passed the fences before it.
 
-    The order of the columns therefore matters. `df` is read once; the passes for the quartiles go
-    over a cached copy of just these columns.
+    The order of the columns therefore matters. Each pass reads only the columns fenced so far, so
+    store a `df` that is costly to compute first.
     """
     fences: list[Fence] = []
-    with cached(select_columns(df, dict.fromkeys(columns))) as measures:
-        for column in columns:
-            fences.append(fit_fence(within_fences(measures, fences), column, reach, exact))
+    measures = select_columns(df, dict.fromkeys(columns))
+    for column in columns:
+        fences.append(fit_fence(within_fences(measures, fences), column, reach, exact))
     return fences
 
 

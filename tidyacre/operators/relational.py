@@ -96,10 +96,11 @@ def drop_null_rows(df: DataFrame, columns: Sequence[str] | None = None) -> DataF
     return df.na.drop(subset=[quote(name) for name in (df.columns if columns is None else columns)])
 
 
-def group_max(df: DataFrame, key: str, column: str) -> DataFrame:
-    """The greatest value per non-null key, as `max_<column>`."""
-    keyed = nan_to_null(drop_null_rows(df, [key]), [column])
-    return keyed.groupBy(as_column(key)).agg(F.max(as_column(column)).alias(f"max_{column}"))
+def group_max(df: DataFrame, key: str, column: str, count_as: str | None = None) -> DataFrame:
+    """The greatest value per non-null key, as `max_<column>`, and on request the key's row count."""
+    keyed = nan_to_null(drop_null_rows(df, [key]), [column]).groupBy(as_column(key))
+    count = [F.count("*").alias(count_as)] if count_as else []
+    return keyed.agg(F.max(as_column(column)).alias(f"max_{column}"), *count)
 
 
 def group_mean(df: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidyacre.jobs import job
@@ -47,6 +48,7 @@ NOT_FOR_MODELLING = (
     "heatingorsystemdesc",
 )
 
+CODES = tuple(lookup.key for lookup in LOOKUPS)
 DESCRIPTIONS = tuple(lookup.columns[1] for lookup in LOOKUPS)
 EXTRACT_TYPES = {
     "row_key": "bigint",
@@ -83,10 +85,15 @@ def with_descriptions(
     return rows
 
 
-def residential_parcels(spark: SparkSession, source: str) -> DataFrame:
+def residential_parcels(spark: SparkSession, source: str, where: Column | None = None) -> DataFrame:
     """The roll's homes, with their land use described. The rest is gone before any shuffle."""
-    uses = LAND_USE.read(spark, source).where(F.col("propertylandusedesc").isin(*RESIDENTIAL_USES))
-    return lookup_join(ROLL.read(spark, source), uses, [LAND_USE.key], "parcelid", "inner")
+    uses = LAND_USE.read(spark, source).where(is_residential())
+    roll = ROLL.read(spark, source, where=where)
+    return lookup_join(roll, uses, [LAND_USE.key], "parcelid", "inner")
+
+
+def is_residential() -> Column:
+    return F.col("propertylandusedesc").isin(*RESIDENTIAL_USES)
 
 
 def as_extract(sold_homes: DataFrame, source: str) -> DataFrame:
@@ -95,10 +102,12 @@ def as_extract(sold_homes: DataFrame, source: str) -> DataFrame:
     return select_columns(described, EXTRACT_TYPES)
 
 
-def latest_home_sales(sales: DataFrame, source: str) -> DataFrame:
-    """The extract that these sales would give if there were no cutoff."""
-    homes = residential_parcels(sales.sparkSession, source)
-    latest = latest_per_key(sales, "parcelid", "transactiondate", "row_key", attach=[homes])
+def latest_home_sales(
+    sales: DataFrame, source: str, until: date | None = None, where: Column | None = None
+) -> DataFrame:
+    """The extract that these sales give with the cutoff `until`, for the homes that meet `where`."""
+    homes = residential_parcels(sales.sparkSession, source, where)
+    latest = latest_per_key(sales, "parcelid", "transactiondate", "row_key", [homes], until)
     return as_extract(latest, source)
 
 
@@ -107,11 +116,22 @@ def sold_by_cutoff(latest: DataFrame) -> DataFrame:
     return latest.where(F.col("transactiondate") <= CUTOFF)
 
 
-def load_extract(spark: SparkSession, source: str, cache: str | None = None) -> DataFrame:
-    """The extract from the cache if one is named and complete, otherwise from the source."""
-    if cache and (hit := read_cache(spark, cache)) is not None:
-        return hit
-    return sold_by_cutoff(latest_home_sales(SALES.read(spark, source), source))
+def build_extract(spark: SparkSession, source: str, where: Column | None = None) -> DataFrame:
+    """The extract from the source. `where` compares columns of the roll, and reaches its scan."""
+    return latest_home_sales(SALES.read(spark, source), source, CUTOFF, where)
+
+
+def load_extract(
+    spark: SparkSession, source: str, cache: str | None = None, where: Column | None = None
+) -> DataFrame:
+    """The extract's rows that meet `where`, through the cache if one is named.
+
+    An empty cache is first filled with the whole extract.
+    """
+    if not cache:
+        return build_extract(spark, source, where)
+    extract = property_acquire(spark, source, cache)
+    return extract if where is None else extract.where(where)
 
 
 @job
@@ -123,7 +143,7 @@ def property_acquire(
     Later runs with the same `cache` do not touch the source, unless `refresh` is set.
     """
     folder = output_folder(spark, cache, "property_acquire")
-    return read_through_cache(spark, folder, lambda: load_extract(spark, source), refresh)
+    return read_through_cache(spark, folder, lambda: build_extract(spark, source), refresh)
 
 
 @job
@@ -131,8 +151,8 @@ def property_acquire_model(
     spark: SparkSession, source: str, cache: str | None = None, use_cache: bool = True
 ) -> DataFrame:
     """Acquire the narrower extract that modelling starts from. This never writes the cache."""
-    extract = load_extract(spark, source, cache if use_cache else None)
-    return drop_columns(extract, NOT_FOR_MODELLING)
+    cached = read_cache(spark, cache) if cache and use_cache else None
+    return drop_columns(build_extract(spark, source) if cached is None else cached, NOT_FOR_MODELLING)
 
 
 @job
@@ -151,8 +171,8 @@ def property_lookup_descriptions(spark: SparkSession, source: str) -> DataFrame:
 
     One row per parcel. A description is null where the code is null or unknown.
     """
-    described = with_descriptions(ROLL.read(spark, source), source, LOOKUPS, "parcelid")
-    return described.select("parcelid", *DESCRIPTIONS)
+    roll = ROLL.read(spark, source, ["parcelid", *CODES])
+    return with_descriptions(roll, source, LOOKUPS, "parcelid").select("parcelid", *DESCRIPTIONS)
 
 
 @job
@@ -162,8 +182,8 @@ def lookup_coverage(spark: SparkSession, source: str) -> DataFrame:
     One row per lookup. Run it before relying on descriptions: an unknown land use silently removes
     a home from the extract.
     """
-    codes = F.posexplode(F.array(*(lookup.key for lookup in LOOKUPS))).alias("column_no", "code")
-    in_roll = ROLL.read(spark, source).select(codes, F.lit(False).alias("is_key"))
+    codes = F.posexplode(F.array(*CODES)).alias("column_no", "code")
+    in_roll = ROLL.read(spark, source, CODES).select(codes, F.lit(False).alias("is_key"))
     in_lookups = (
         lookup.read(spark, source).selectExpr(
             f"{position} AS column_no", f"{lookup.key} AS code", "true AS is_key"
@@ -195,8 +215,9 @@ def acquire_drop_reasons(spark: SparkSession, source: str) -> DataFrame:
     counts per parcel therefore settle everything, and the sales themselves are never joined.
     """
     parcels = summarise_latest(SALES.read(spark, source), "parcelid", "transactiondate")
-    roll = with_descriptions(ROLL.read(spark, source), source, [LAND_USE], "parcelid")
-    is_home = F.coalesce(F.col("propertylandusedesc").isin(*RESIDENTIAL_USES), F.lit(False))
+    roll = ROLL.read(spark, source, ["parcelid", LAND_USE.key])
+    roll = with_descriptions(roll, source, [LAND_USE], "parcelid")
+    is_home = F.coalesce(is_residential(), F.lit(False))
     fate_of_latest = (
         F.when(F.col("is_home").isNull(), "unknown_parcel")
         .when(F.col("max_transactiondate") > CUTOFF, "after_cutoff")

@@ -45,8 +45,12 @@ FEATURE_AXES = (
 MAP_AXES = (Axis("longitude", STORED_SCALE // 100), Axis("latitude", STORED_SCALE // 100))
 
 
-def _parcels(spark: SparkSession, source: str, *columns: Column | str) -> DataFrame:
-    return ROLL.read(spark, source).select("parcelid", *columns)
+def _parcels(spark: SparkSession, source: str, *columns: str) -> DataFrame:
+    return ROLL.read(spark, source, ["parcelid", *columns])
+
+
+def _parcels_by_county(spark: SparkSession, source: str, *columns: str) -> DataFrame:
+    return _parcels(spark, source, "fips", *columns).select("parcelid", county(), *columns)
 
 
 def _errors_with(spark: SparkSession, source: str, parcels: DataFrame) -> DataFrame:
@@ -67,7 +71,7 @@ def county_mean_error(spark: SparkSession, source: str) -> DataFrame:
     The mean shows a county's bias and the magnitude its accuracy. `n_errors` counts the sales that
     have an error.
     """
-    parcels = error_summaries_with(spark, source, drop_null_rows(_parcels(spark, source, county())))
+    parcels = error_summaries_with(spark, source, drop_null_rows(_parcels_by_county(spark, source)))
     return summaries.pool(parcels, ["county"]).select(
         "county", F.col("n_rows").alias("n_sales"), F.col("n_values").alias("n_errors"), *_means()
     )
@@ -80,7 +84,8 @@ def decade_error_profile(spark: SparkSession, source: str) -> DataFrame:
     One row per county and decade that has a sale with an error. Years outside `DECADES` go.
     """
     decade = DECADES.label("yearbuilt").cast("bigint").alias("year_built_binned")
-    homes = drop_null_rows(_parcels(spark, source, county(), decade))
+    parcels = _parcels_by_county(spark, source, "yearbuilt")
+    homes = drop_null_rows(parcels.select("parcelid", "county", decade))
     parcels = error_summaries_with(spark, source, homes).where("n_values > 0")
     mean_error, mean_abs_error = _means()
     return summaries.pool(parcels, ["county", "year_built_binned"]).select(
@@ -137,7 +142,7 @@ def county_error_anova(spark: SparkSession, source: str) -> DataFrame:
 
     A single row with the sums of squares, the F statistic and its p-value.
     """
-    parcels = error_summaries_with(spark, source, _parcels(spark, source, county()))
+    parcels = error_summaries_with(spark, source, _parcels_by_county(spark, source))
     return summaries.one_way_anova(parcels, "county").withColumnRenamed("n_values", "n_sales")
 
 
@@ -161,7 +166,7 @@ def feature_scores_by_county(spark: SparkSession, source: str, best: int = 3) ->
     One row per segment (`all` or a county) and feature, to show whether the same features matter
     everywhere.
     """
-    sales = sales_with(spark, source, _parcels(spark, source, county(), *HOME_FEATURES))
+    sales = sales_with(spark, source, _parcels_by_county(spark, source, *HOME_FEATURES))
     segments = sales.withColumn("segment", F.explode(F.array(F.lit("all"), "county")))
     segments = segments.where(F.col("segment").isNotNull())
     return score_features(segments, HOME_FEATURES, "logerror", best, by=["segment"]).select(
@@ -189,7 +194,7 @@ def error_box_outliers(spark: SparkSession, source: str) -> DataFrame:
     These are the estimates most worth a second look. Each comes with the `side` and the `fence`
     that it passed.
     """
-    sales = _errors_with(spark, source, drop_null_rows(_parcels(spark, source, county())))
+    sales = _errors_with(spark, source, drop_null_rows(_parcels_by_county(spark, source)))
     stored = materialise(sales.select("row_key", "parcelid", "county", "logerror"))
     return box_outliers(stored, ["county"], "logerror", "row_key")
 
@@ -212,7 +217,7 @@ def error_location_grid(spark: SparkSession, source: str) -> DataFrame:
 
     One row per county and occupied cell, so the map stays small however many sales there are.
     """
-    homes = drop_null_rows(_parcels(spark, source, county(), "longitude", "latitude"))
+    homes = drop_null_rows(_parcels_by_county(spark, source, "longitude", "latitude"))
     parcels = error_summaries_with(spark, source, homes).where("n_values > 0")
     measures = {
         "n_sales": F.sum("n_values"),
@@ -229,8 +234,8 @@ def error_scatter_grids(spark: SparkSession, source: str) -> DataFrame:
     One row per plot (`feature`), county and occupied cell. Homes outside the three counties are
     shown as `other`.
     """
-    colour = F.coalesce(county(), F.lit("other")).alias("county")
-    homes = _parcels(spark, source, colour, *(axis.column for axis in FEATURE_AXES))
+    parcels = _parcels_by_county(spark, source, *(axis.column for axis in FEATURE_AXES))
+    homes = parcels.na.fill({"county": "other"})
     # Multiplying by a whole number avoids dividing by 0.02, which no double holds exactly.
     sales = sales_with(spark, source, homes).withColumn(
         "error_steps", F.col("logerror") * ERROR_CELLS_PER_UNIT

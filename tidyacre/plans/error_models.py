@@ -38,7 +38,7 @@ def error_linear_regression(
 
     Both models learn from the sales up to the cutoff. The fit is saved at `<output>/model`.
     """
-    homes = ROLL.read(spark, source).select("parcelid", *HOME_FEATURES)
+    homes = ROLL.read(spark, source, ["parcelid", *HOME_FEATURES])
     sale_set = F.when(F.col("transactiondate") <= CUTOFF, "fit").otherwise("holdout")
     sales = drop_null_rows(sales_with(spark, source, homes))
     sales = materialise(sales.select(sale_set.alias("sale_set"), "logerror", *HOME_FEATURES))

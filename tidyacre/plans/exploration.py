@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidyacre.functions.encoding import indicators
 from tidyacre.jobs import job
-from tidyacre.operators.cleaning import fit_pruning, with_filled_count
+from tidyacre.operators.cleaning import FILLED_COUNT, fit_pruning, with_filled_count
 from tidyacre.operators.outliers import discard_outliers
 from tidyacre.operators.relational import conform, pad_columns, rename_columns, select_columns
 from tidyacre.operators.splitting import split_exact
@@ -69,16 +71,28 @@ def with_exploration_columns(extract: DataFrame) -> DataFrame:
     return select_columns(homes, [*renamed.columns, *ADDED_TYPES])
 
 
-def prepare_for_exploration(extract: DataFrame) -> DataFrame:
+def prepare_for_exploration(extract: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Trim outliers, prune sparse rows and columns, and split. Returns the kept columns.
 
     The extract is computed once and stored; every fit after that reads only the columns it needs.
+    Naming the `columns` that are wanted makes the stored table narrow, and changes no row.
     """
     homes = with_exploration_columns(extract).where(F.col("lot_size") < MAX_LOT_SIZE)
-    homes = discard_outliers(materialise(with_filled_count(homes, ["row_key"])), TRIMMED)
+    homes = with_filled_count(homes, ["row_key"])
+    if columns is not None:
+        homes = select_columns(homes, dict.fromkeys(["row_key", *TRIMMED, *columns, FILLED_COUNT]))
+    homes = discard_outliers(materialise(homes), TRIMMED)
     return split_exact(fit_pruning(homes, ignore=["row_key"]).transform(homes), "row_key")
 
 
+def explorable_homes(
+    spark: SparkSession, source: str, cache: str | None, columns: Sequence[str] | None = None
+) -> DataFrame:
+    """The prepared homes of a source, through the cache if one is named, which this fills."""
+    real_lot = F.col("lotsizesquarefeet") < MAX_LOT_SIZE
+    return prepare_for_exploration(load_extract(spark, source, cache, real_lot), columns)
+
+
 @job
 def property_explore_columns(
     spark: SparkSession, source: str, cache: str | None = None
@@ -99,7 +113,7 @@ def property_prep_explore(
     Homes with huge lots or outlying measures go, then sparse rows and columns. Nothing is imputed,
     so nulls remain. In the result, a column that pruning dropped is null.
     """
-    prepared = prepare_for_exploration(load_extract(spark, source, cache))
+    prepared = explorable_homes(spark, source, cache)
     stored = write_splits(prepared, output_folder(spark, output, "property_prep_explore"))
     return conform(stored, PREPARED_TYPES)
 
@@ -112,7 +126,7 @@ def property_explore_scaled(
 
     The ranges are saved at `<output>/scaler`. The result shows each feature in both forms.
     """
-    prepared = prepare_for_exploration(load_extract(spark, source, cache))
+    prepared = explorable_homes(spark, source, cache)
     folder = output_folder(spark, output, "property_explore_scaled")
     return write_scaled_splits(prepared, SCALED, folder)[0]
 
@@ -126,7 +140,7 @@ def property_county_tables(
     They go to `<output>/county_tables`. Rows are split first and cut afterwards, so the shares
     within one county are not exact.
     """
-    prepared = prepare_for_exploration(load_extract(spark, source, cache))
+    prepared = explorable_homes(spark, source, cache)
     stored = write_county_tables(prepared, output_folder(spark, output, "property_county_tables"))
     return pad_columns(stored, PREPARED_TYPES).select(
         "row_key", "table_name", "split", "county", "parcel_id", "log_error"
@@ -141,6 +155,6 @@ def property_county_tables_scaled(
 
     Nothing is fitted per county, so scaled values can be compared between counties.
     """
-    prepared = prepare_for_exploration(load_extract(spark, source, cache))
+    prepared = explorable_homes(spark, source, cache)
     folder = output_folder(spark, output, "property_county_tables_scaled")
     return write_scaled_county_tables(prepared, SCALED, folder)[0]

@@ -72,4 +72,5 @@ def error_summaries_with(spark: SparkSession, source: str, parcels: DataFrame) -
     Where only counts, means and variances are wanted, this replaces `sales_with`: both sides of
     the join then have one row per parcel.
     """
-    return summarise(SALES.read(spark, source), ["parcelid"], "logerror").join(parcels, "parcelid")
+    errors = SALES.read(spark, source, ["parcelid", "logerror"])
+    return summarise(errors, ["parcelid"], "logerror").join(parcels, "parcelid")

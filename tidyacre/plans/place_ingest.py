@@ -11,7 +11,7 @@ from tidyacre.operators.relational import column_name
 from tidyacre.session import local_table
 from tidyacre.sources.catalog import DOUBLE, PLACE_LINES, PLACES
 from tidyacre.sources.sinks import write_tables
-from tidyacre.sources.workspace import output_folder
+from tidyacre.sources.workspace import materialise, output_folder
 
 HEADER = "Name,Latitude,Longitude,Language"
 COORDINATES = PLACES.columns_of(DOUBLE)
@@ -25,7 +25,7 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     # into every later filter on a field or on the status.
     split_once = F.explode(F.array(split_fields(line, len(PLACES.columns))))
     fields = {
-        name: null_if_missing(F.get("fields", position))
+        name: null_if_missing(F.get("fields", position), PLACES.missing)
         for position, name in enumerate(PLACES.columns)
     }
     status = F.when(line.isNull() | line.isin("", HEADER), SKIPPED)
@@ -59,6 +59,8 @@ def place_csv_ingest(spark: SparkSession, source: str, output: str | None = None
     not a plain decimal. Returns every line but headers and blanks, with its status.
     """
     lines = classify_lines(PLACE_LINES.read(spark, source))
+    # Both tables come from one parse. Only a broken line still needs its text.
+    lines = materialise(lines.withColumn("raw_line", F.when(lines.status != OK, lines.raw_line)))
     tables = {"places": good_records(lines), "quarantine": broken_lines(lines)}
     stored = write_tables(tables, output_folder(spark, output, "place_csv_ingest"))
     accepted = stored["places"].select("line_no", F.lit(OK).alias("status"), *PLACES.columns)

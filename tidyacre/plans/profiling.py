@@ -54,7 +54,8 @@ def describe_text_columns(spark: SparkSession, source: str) -> DataFrame:
     """
 
     def describe(table: Table) -> DataFrame:
-        return frequencies.describe_text(table.read(spark, source), table.columns_of(STRING))
+        texts = table.columns_of(STRING)
+        return frequencies.describe_text(table.read(spark, source, texts), texts)
 
     return _per_table((ROLL, CUSTOMERS, PLACES), describe)
 
@@ -92,7 +93,7 @@ def column_modes(spark: SparkSession, source: str) -> DataFrame:
 
     These are the values that imputation would use. `n_tied` shows where the choice is a toss-up.
     """
-    return frequencies.modes(ROLL.read(spark, source), MEASURES)
+    return frequencies.modes(ROLL.read(spark, source, MEASURES), MEASURES)
 
 
 @job
@@ -101,7 +102,7 @@ def text_value_counts(spark: SparkSession, source: str) -> DataFrame:
 
     One row per value, however rare. This is the histogram of a text column.
     """
-    return frequencies.value_counts(ROLL.read(spark, source), CODES)
+    return frequencies.value_counts(ROLL.read(spark, source, CODES), CODES)
 
 
 @job
@@ -111,7 +112,7 @@ def numeric_histograms(spark: SparkSession, source: str, bins: int = 10) -> Data
     One row per column and bin, empty bins included, with equal widths between the column's
     extremes.
     """
-    return histograms(ROLL.read(spark, source), MEASURES, bins)
+    return histograms(ROLL.read(spark, source, MEASURES), MEASURES, bins)
 
 
 @job
@@ -120,7 +121,7 @@ def approx_column_quantiles(spark: SparkSession, source: str) -> DataFrame:
 
     One row per column and percentile. An estimate is off by under 0.1% in rank.
     """
-    roll = ROLL.read(spark, source)
+    roll = ROLL.read(spark, source, MEASURES)
     return sketches.estimate_percentiles(roll, MEASURES, (1, 25, 50, 75, 99))
 
 
@@ -143,6 +144,6 @@ def approx_frequent_values(spark: SparkSession, source: str, share: float = 0.01
     They are the keys that would skew a join.
     """
     return union_all(
-        sketches.estimate_frequent_values(table.read(spark, source), columns, share)
+        sketches.estimate_frequent_values(table.read(spark, source, columns), columns, share)
         for table, columns in ((SALES, ["parcelid"]), (ROLL, CODES))
     )

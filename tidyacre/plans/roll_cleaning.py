@@ -38,6 +38,7 @@ TRIMMED = (
     "taxamount",
     "lotsizesquarefeet",
 )
+BUILDING_VALUE = "structuretaxvaluedollarcnt"
 FILLED_WITH_MODE = ("unitcnt", "yearbuilt", "regionidzip", "regionidcounty")
 SCALED = (
     "bedroomcnt",
@@ -106,7 +107,7 @@ def roll_outlier_filter(
     Each measure's exact quartiles come from the parcels that passed the measures before it. Missing
     values fail.
     """
-    return discard_outliers(ROLL.read(spark, source).select("parcelid", *TRIMMED), TRIMMED, reach)
+    return discard_outliers(ROLL.read(spark, source, ["parcelid", *TRIMMED]), TRIMMED, reach)
 
 
 @job
@@ -128,16 +129,16 @@ def roll_imputation(spark: SparkSession, source: str) -> DataFrame:
     One row per parcel. `n_imputed` counts its replaced values, so that guesses can be told from
     facts.
     """
-    roll = ROLL.read(spark, source)
-    fills = {**fit_modes(roll, FILLED_WITH_MODE), "structuretaxvaluedollarcnt": 0}
+    roll = ROLL.read(spark, source, ["parcelid", *FILLED_WITH_MODE, BUILDING_VALUE])
+    fills = {**fit_modes(roll, FILLED_WITH_MODE), BUILDING_VALUE: 0}
     fillable = [name for name, fill in fills.items() if fill is not None]
     n_imputed = (len(fillable) - filled_count(fillable)).alias("n_imputed")
     return fill_missing(roll.select("parcelid", *fills, n_imputed), fills)
 
 
 def _building_values(spark: SparkSession, source: str) -> DataFrame:
-    value = F.col("structuretaxvaluedollarcnt").alias("tax_value")
-    return fill_missing(ROLL.read(spark, source).select("parcelid", value), {"tax_value": 0})
+    values = ROLL.read(spark, source, ["parcelid", BUILDING_VALUE])
+    return fill_missing(values.toDF("parcelid", "tax_value"), {"tax_value": 0})
 
 
 @job
@@ -206,9 +207,10 @@ def roll_minmax_scaling(spark: SparkSession, source: str, output: str | None = N
 
     The ranges are saved at `<output>/scaler`, from where `load_fitted` brings them back.
     """
-    sales = SALES.read(spark, source).where(F.col("transactiondate") <= CUTOFF)
+    by_cutoff = F.col("transactiondate") <= CUTOFF
+    sales = SALES.read(spark, source, ["parcelid", "transactiondate"], by_cutoff)
     sold = sales.select("parcelid").distinct().withColumn("in_fit", F.lit(True))
-    roll = ROLL.read(spark, source).select("parcelid", *SCALED)
+    roll = ROLL.read(spark, source, ["parcelid", *SCALED])
     parcels = materialise(attach_columns(roll, sold, "parcelid").na.fill({"in_fit": False}))
     scaler = fit_scaler(parcels.where("in_fit"), SCALED)
     save_fitted(spark, f"{output_folder(spark, output, 'roll_minmax_scaling')}/scaler", scaler)

@@ -19,8 +19,9 @@ HOME_TYPE = ("yearbuilt", "bedroomcnt", "bathroomcnt")
 REGIONS = ("fips", "regionidcity", "regionidzip")
 
 
-def _locations(roll: DataFrame, *regions: str) -> DataFrame:
+def _locations(spark: SparkSession, source: str, *regions: str) -> DataFrame:
     """The parcels that have both coordinates, as points in degrees."""
+    roll = ROLL.read(spark, source, ["parcelid", "longitude", "latitude", *regions])
     return roll.where(all_finite(["longitude", "latitude"])).select(
         "parcelid",
         *regions,
@@ -35,7 +36,8 @@ def county_home_clusters(spark: SparkSession, source: str, k: int = 3) -> DataFr
 
     One row per county and cluster, with its size and its centre in scaled units.
     """
-    homes = drop_null_rows(ROLL.read(spark, source).select(county(), *HOME_TYPE))
+    roll = ROLL.read(spark, source, ["fips", *HOME_TYPE])
+    homes = drop_null_rows(roll.select(county(), *HOME_TYPE))
     scaled = fit_scaler(homes, HOME_TYPE).transform(homes)
     clusterings = fit_kmeans_by_group(scaled, "county", list(COUNTIES.values()), HOME_TYPE, k)
     centres = [f"centre_{name}" for name in HOME_TYPE]
@@ -50,7 +52,7 @@ def city_territory_clusters(spark: SparkSession, source: str, iterations: int =
     One row per starting city. `n_from_city` beside `n_members` shows how much of a territory is
     still that city.
     """
-    points = _locations(ROLL.read(spark, source), "regionidcity")
+    points = _locations(spark, source, "regionidcity")
     return territories.refine_groups(points, "regionidcity", "parcelid", iterations).select(
         F.col("centre").alias("start_city"),
         "n_members",
@@ -66,7 +68,7 @@ def nearest_zip_centre(spark: SparkSession, source: str) -> DataFrame:
 
     It suggests a zip where one is missing, and `agrees` is false where the recorded one differs.
     """
-    points = _locations(ROLL.read(spark, source), "regionidzip")
+    points = _locations(spark, source, "regionidzip")
     centres = territories.group_centres(points, "regionidzip")
     return territories.attach_nearest(points, centres, "parcelid").select(
         "parcelid",
@@ -83,7 +85,7 @@ def grouping_inertia(spark: SparkSession, source: str) -> DataFrame:
     One row per grouping. The smaller `wcss` is beside `total_ss`, the more of a parcel's location
     its group explains.
     """
-    inertia = territories.grouping_inertia(_locations(ROLL.read(spark, source), *REGIONS), REGIONS)
+    inertia = territories.grouping_inertia(_locations(spark, source, *REGIONS), REGIONS)
     return inertia.withColumnRenamed("n_points", "n_parcels")
 
 
@@ -94,4 +96,4 @@ def property_principal_components(spark: SparkSession, source: str, count: int =
     One row per component and feature, with the loading and the variance that the component
     explains.
     """
-    return principal_components(ROLL.read(spark, source), HOME_FEATURES, count)
+    return principal_components(ROLL.read(spark, source, HOME_FEATURES), HOME_FEATURES, count)

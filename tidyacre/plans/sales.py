@@ -32,7 +32,7 @@ def sale_error_quantiles(spark: SparkSession, source: str) -> DataFrame:
     One row per measure and percentile. Nearly every error is different, yet none is sorted or
     shuffled.
     """
-    errors = SALES.read(spark, source).select("logerror", F.abs("logerror").alias("abs_logerror"))
+    errors = SALES.read(spark, source, ["logerror"]).withColumn("abs_logerror", F.abs("logerror"))
     found = column_quantiles(errors, errors.columns, [p / 100 for p in ERROR_PERCENTILES])
     return local_table(
         spark,
@@ -50,7 +50,7 @@ def logerror_bands(spark: SparkSession, source: str) -> DataFrame:
     """Count the sales in five bands of error; those in no band are counted under `none`."""
     band = F.coalesce(ERROR_BANDS.label("logerror"), F.lit("none")).alias("band")
     bands = pin(
-        SALES.read(spark, source)
+        SALES.read(spark, source, ["logerror"])
         .groupBy(band)
         .agg(F.count("*").alias("n_sales"), F.avg(F.abs("logerror")).alias("mean_abs_error"))
     )
@@ -64,7 +64,7 @@ def sale_outlier_fences(spark: SparkSession, source: str) -> DataFrame:
 
     One row per step, to show which measure costs the modelling preparation how many sales.
     """
-    homes = ROLL.read(spark, source).select("parcelid", *(c for c in TRIMMED if c in ROLL.columns))
+    homes = ROLL.read(spark, source, ["parcelid", *(c for c in TRIMMED if c in ROLL.columns)])
     sales = materialise(sales_with(spark, source, homes).select(*TRIMMED))
     return fence_report(sales, fit_fences(sales, TRIMMED))
 
@@ -76,10 +76,10 @@ def sale_three_way_split(spark: SparkSession, source: str, seed: int = SEED) ->
     Sales are drawn one by one, not by parcel or date. The same keys and seed always give the same
     split.
     """
-    return split_exact(SALES.read(spark, source).select("row_key", "parcelid"), "row_key", seed)
+    return split_exact(SALES.read(spark, source, ["row_key", "parcelid"]), "row_key", seed)
 
 
 @job
 def approx_stable_split(spark: SparkSession, source: str, seed: int = SEED) -> DataFrame:
     """Split all sales about 56/24/20, so that no sale changes its split when the table grows."""
-    return split_stable(SALES.read(spark, source).select("row_key"), "row_key", seed)
+    return split_stable(SALES.read(spark, source, ["row_key"]), "row_key", seed)

@@ -24,8 +24,7 @@ from tidyacre.operators.profile import nulls_by_column, numeric_columns
 from tidyacre.operators.relational import head, pad_columns
 from tidyacre.operators.selection import score_features, selected_features
 from tidyacre.operators.splitting import TRAIN, only, split_shapes
-from tidyacre.plans.acquisition import load_extract
-from tidyacre.plans.exploration import PREPARED_TYPES, SCALED, prepare_for_exploration
+from tidyacre.plans.exploration import PREPARED_TYPES, SCALED, explorable_homes
 from tidyacre.plans.splits import fit_on_train
 from tidyacre.session import concurrently
 from tidyacre.sources.sinks import write_table, write_tables
@@ -97,7 +96,7 @@ def property_best_features(spark: SparkSession, source: str, cache: str | None =
 
     One row per feature, with its univariate F score and whether it is `selected`.
     """
-    prepared = prepare_for_exploration(load_extract(spark, source, cache))
+    prepared = explorable_homes(spark, source, cache, [*CANDIDATE_FEATURES, "log_error"])
     return best_features(only(prepared, TRAIN))[0]
 
 
@@ -108,7 +107,7 @@ def property_county_elbow(spark: SparkSession, source: str, cache: str | None =
     One row per k from 1 to 6. There are at most three distinct points, so the cost is 0 from k = 3
     on.
     """
-    train = only(prepare_for_exploration(load_extract(spark, source, cache)), TRAIN)
+    train = only(explorable_homes(spark, source, cache, COUNTY_POINT), TRAIN)
     return county_elbow(train, fit_kmeans_sweep(train, COUNTY_POINT, ELBOW_KS))
 
 
@@ -121,7 +120,7 @@ def property_county_clusters(
     Returns every prepared home with its location, for a map. Only train homes have a cluster.
     """
     folder = output_folder(spark, output, "property_county_clusters")
-    prepared = prepare_for_exploration(load_extract(spark, source, cache))
+    prepared = explorable_homes(spark, source, cache)
     train = only(prepared, TRAIN)
     clustering = fit_kmeans(train, COUNTY_POINT, COUNTY_CLUSTERS)
     write_table(labelled_train(prepared, clustering), f"{folder}/labelled_train")
@@ -145,7 +144,7 @@ def property_exploration_report(
     Apart from the row counts, everything describes the train rows alone.
     """
     folder = output_folder(spark, output, "property_exploration_report")
-    prepared = prepare_for_exploration(load_extract(spark, source, cache))
+    prepared = explorable_homes(spark, source, cache)
     train = materialise(only(prepared, TRAIN))
     charted, numeric = pad_columns(train, PREPARED_TYPES), numeric_columns(train)
     error_size = {"n_rows": F.count("*"), "mean_abs_error": F.avg(F.abs("log_error"))}

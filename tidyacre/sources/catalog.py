@@ -6,9 +6,10 @@ a folder of them, or the JDBC URL of a database. Every read turns NaN into null.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Sequence
+from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import (
     DataType,
     DateType,
@@ -19,9 +20,11 @@ from pyspark.sql.types import (
     StructType,
 )
 
+from tidyacre.functions.csv_fields import MISSING_TOKENS
 from tidyacre.functions.missing import nan_to_null
+from tidyacre.operators.relational import select_columns
 from tidyacre.sources.csv_files import read_csv
-from tidyacre.sources.database import read_query
+from tidyacre.sources.database import scan_query
 from tidyacre.sources.files import Files
 from tidyacre.sources.workspace import materialise
 
@@ -32,14 +35,17 @@ BIGINT, DOUBLE, STRING, DATE = LongType(), DoubleType(), StringType(), DateType(
 class Table:
     """A named source table.
 
-    `key` is its unique, never-null column, if it has one. `has_notes` says that a text column may
-    hold line breaks.
+    `key` is its unique, never-null column, if it has one. The rest describes its CSV files:
+    `has_notes` says that a text may hold line breaks, `missing` lists the texts that stand for no
+    value, and `aliases` maps other headings to its columns.
     """
 
     name: str
     key: str | None
     types: dict[str, DataType]
     has_notes: bool = False
+    missing: Sequence[str] = ("",)
+    aliases: dict[str, str] = field(default_factory=dict)
 
     @property
     def columns(self) -> list[str]:
@@ -52,19 +58,35 @@ class Table:
     def columns_of(self, dtype: DataType) -> list[str]:
         return [name for name, own in self.types.items() if own == dtype]
 
-    def read(self, spark: SparkSession, source: str) -> DataFrame:
-        """The whole table.
+    def read(
+        self,
+        spark: SparkSession,
+        source: str,
+        columns: Sequence[str] | None = None,
+        where: Column | None = None,
+    ) -> DataFrame:
+        """The table, or some of its columns in the rows that meet a comparison on them.
+
+        Unlike a later filter on a DOUBLE column, `where` reaches the files or the database. It must
+        be a condition that a missing value fails.
 
-        A database is read once, by ranges of the key, into an intermediate table. Jobs that make
-        several passes then neither burden it again nor see it change between them.
+        A database is read by ranges of the key into an intermediate table, once per call. A job
+        that makes several passes then neither burdens it again nor sees it change between them.
         """
-        if source.startswith("jdbc:"):
-            query = f"SELECT * FROM {self.name}"
-            return materialise(read_query(spark, source, query, self.key, schema=self.schema))
-        path, files = f"{source}/{self.name}", Files(spark)
-        if not files.exists(f"{path}.parquet") and files.exists(f"{path}.csv"):
-            return read_csv(spark, f"{path}.csv", self.schema, line_breaks_in_fields=self.has_notes)
-        return nan_to_null(spark.read.schema(self.schema).parquet(f"{path}.parquet"))
+        path, files, in_database = f"{source}/{self.name}", Files(spark), source.startswith("jdbc:")
+        if in_database:
+            rows = scan_query(spark, source, f"SELECT * FROM {self.name}", self.key, schema=self.schema)
+        elif not files.exists(f"{path}.parquet") and files.exists(f"{path}.csv"):
+            rows = read_csv(
+                spark, f"{path}.csv", self.schema, self.missing, self.has_notes, self.aliases
+            )
+        else:
+            rows = spark.read.schema(self.schema).parquet(f"{path}.parquet")
+        if columns is not None:
+            rows = select_columns(rows, dict.fromkeys(columns))
+        # NaN may pass the first test, as the greatest number, but as null it fails the second.
+        rows = nan_to_null(rows) if where is None else nan_to_null(rows.where(where)).where(where)
+        return materialise(rows) if in_database else rows
 
     def stream(
         self, spark: SparkSession, source: str, files_per_batch: int | None = None
@@ -124,6 +146,7 @@ SALES = Table(
     "predictions_2017",
     key="row_key",
     types={"row_key": BIGINT, "parcelid": BIGINT, "logerror": DOUBLE, "transactiondate": DATE},
+    missing=MISSING_TOKENS,
 )
 
 
@@ -158,6 +181,8 @@ PLACES = Table(
     "places",
     key=None,
     types={"place_name": STRING, "latitude": DOUBLE, "longitude": DOUBLE, "main_language": STRING},
+    missing=("", "NA", "N/A", "NaN", "NULL", "null"),
+    aliases={"Name": "place_name", "Language": "main_language"},
 )
 
 PLACE_LINES = Table("place_lines", key="line_no", types={"line_no": BIGINT, "raw_line": STRING})

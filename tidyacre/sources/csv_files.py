@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 from tidyacre.functions.columns import as_column, quote
 from tidyacre.functions.csv_fields import MISSING_TOKENS, null_if_missing
 from tidyacre.functions.missing import nan_to_null
-from tidyacre.operators.relational import cast_columns
+from tidyacre.operators.relational import cast_columns, require_columns, select_columns
 from tidyacre.sources.sinks import replacing_writer
 
 # A file whose fields may hold line breaks cannot be split between tasks, so files stay small.
@@ -80,20 +80,32 @@ def read_csv(
     schema: StructType | None = None,
     missing: Sequence[str] = MISSING_TOKENS,
     line_breaks_in_fields: bool = False,
+    aliases: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Read CSV files with a header, taking any of several tokens as a missing value.
 
-    A schema applies by position. Without one, a further pass gives each column the narrowest type
-    that fits all its values. Allow `line_breaks_in_fields` only where needed: each file is then
-    read by a single task.
+    A schema's columns are found by their names in the header, in any order and case; `aliases`
+    maps other headings to them. A column that the header lacks is an error, and so is a file whose
+    header differs from the others. Without a schema, a further pass gives each column the narrowest
+    type that fits all its values. Allow `line_breaks_in_fields` only where needed: each file is
+    then read by a single task.
     """
-    reader = spark.read.options(**_DIALECT, multiLine=line_breaks_in_fields, mode="FAILFAST")
+    raw = spark.read.options(
+        **_DIALECT, multiLine=line_breaks_in_fields, mode="FAILFAST", enforceSchema=False
+    ).csv(path)
     if schema:
-        reader = reader.schema(", ".join(f"{quote(name)} STRING" for name in schema.names))
-    raw = reader.csv(path)
-    text = raw.select(*(null_if_missing(as_column(c), missing).alias(c) for c in raw.columns))
-    types = {f.name: f.dataType.simpleString() for f in schema} if schema else infer_types(text)
-    return nan_to_null(cast_columns(text, types))
+        known = {name: name for name in schema.names} | dict(aliases or {})
+        known = {heading.lower(): name for heading, name in known.items()}
+        raw = raw.toDF(*(known.get(heading.strip().lower(), heading) for heading in raw.columns))
+        require_columns(raw.columns, schema.names, f"the header of {path} lacks columns")
+        raw = select_columns(raw, schema.names)
+    types = {field.name: field.dataType.simpleString() for field in schema or ()}
+    # A token such as NA can be a real text, but never a real number or date.
+    tokens = {name: (*missing, *MISSING_TOKENS) for name in types if types[name] != "string"}
+    text = raw.select(
+        *(null_if_missing(as_column(c), tokens.get(c, missing)).alias(c) for c in raw.columns)
+    )
+    return nan_to_null(cast_columns(text, types or infer_types(text)))
 
 
 def infer_types(text: DataFrame) -> dict[str, str]:

@@ -31,6 +31,18 @@ def read_query(
     `spark.tidyacre.jdbc.password`; Spark masks the password in its logs and plans.
     `spark.tidyacre.jdbc.connections` says how many connections the database can bear.
     """
+    return nan_to_null(scan_query(spark, url, query, partition_by, connections, schema))
+
+
+def scan_query(
+    spark: SparkSession,
+    url: str,
+    query: str,
+    partition_by: str | None = None,
+    connections: int | None = None,
+    schema: StructType | None = None,
+) -> DataFrame:
+    """Like `read_query`, but with NaN left as it is, so that any filter can reach the database."""
     reader = _reader(spark, url, query)
     if partition_by:
         low, high = _extremes(spark, url, query, partition_by)
@@ -44,7 +56,13 @@ def read_query(
     rows = reader.load()
     if schema:
         rows = rows.select(*(as_column(f.name).cast(f.dataType).alias(f.name) for f in schema))
-    return nan_to_null(rows)
+    return rows
+
+
+def quote_for(spark: SparkSession, url: str, column: str) -> str:
+    """A column's name as the database at `url` quotes it."""
+    dialect = spark.sparkContext._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(url)
+    return dialect.quoteIdentifier(column)
 
 
 def _setting(spark: SparkSession, name: str) -> str | None:
@@ -59,7 +77,6 @@ def _reader(spark: SparkSession, url: str, query: str) -> DataFrameReader:
 
 
 def _extremes(spark: SparkSession, url: str, query: str, column: str) -> tuple:
-    dialect = spark.sparkContext._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(url)
-    name = dialect.quoteIdentifier(column)
+    name = quote_for(spark, url, column)
     bounds = f"SELECT MIN({name}) AS low_end, MAX({name}) AS high_end FROM ({query}) all_rows"
     return tuple(_reader(spark, url, bounds).load().first())

@@ -183,7 +183,7 @@ def test_ranges_lose_no_row_and_plans_show_no_password(spark, table, embedded_da
 
 
 def test_a_stored_table_takes_upserts_and_deletes_through_a_compaction(spark, table, tmp_path):
-    stored = StoredTable(spark, str(tmp_path), ["key"], max_change_sets=3)
+    stored = StoredTable(spark, str(tmp_path), ["key"], buckets=1, max_change_sets=3)
     steps = [
         ({1: "a", 2: "b"}, []),
         ({2: "c", 3: "d"}, [1]),
@@ -197,7 +197,7 @@ def test_a_stored_table_takes_upserts_and_deletes_through_a_compaction(spark, ta
         stored.merge(new_rows, table("key INT", deletes), batch_id)
         wanted = {key: v for key, v in (wanted | upserts).items() if key not in deletes}
         versions.append((stored.read(), wanted))
-        assert stored.has_batch(batch_id) and not stored.has_batch(batch_id + 1)
+        assert stored.last_batch() == batch_id
     for rows, content in versions:
         assert_same_rows(rows, content.items())
     unused = stored.unused_folders()
@@ -205,6 +205,18 @@ def test_a_stored_table_takes_upserts_and_deletes_through_a_compaction(spark, ta
     assert not any(folder in file for folder in unused for file in stored.read().inputFiles())
 
 
+def test_small_merges_read_and_rewrite_only_their_bucket(spark, table, tmp_path):
+    stored, seven = StoredTable(spark, str(tmp_path), ["id"]), spark.range(7, 8)
+    stored.replace(spark.range(1000).withColumn("v", F.lit(0)))
+    first_files = set(stored.read().inputFiles())
+    (own_file,) = stored.read(seven).inputFiles()
+    for version in range(1, 12):
+        stored.merge(seven.withColumn("v", F.lit(version)))
+    assert first_files - set(stored.read().inputFiles()) == {own_file}
+    assert stored.read(seven).collect() == [(7, 11)] and len(stored.read(seven).inputFiles()) == 2
+    assert stored.read().agg(F.count("*"), F.sum("v")).first() == (1000, 11)
+
+
 def test_a_failed_merge_leaves_the_old_rows(spark, tmp_path):
     stored = StoredTable(spark, str(tmp_path), ["id"])
     stored.replace(spark.range(200, 203))

@@ -1,5 +1,6 @@
 """Streams resume after a stop, and their results do not depend on how the rows arrived."""
 
+import shutil
 from datetime import date
 from pathlib import Path
 
@@ -23,6 +24,7 @@ from tidyacre.sources.catalog import CUSTOMERS, LOOKUPS, PLACE_LINES, PLACES, RO
 from tidyacre.sources.commits import CommitLog
 from tidyacre.statements import statement
 from tidyacre.streaming import customers, places, sales
+from tidyacre.streaming.batches import CheckpointMismatch
 
 
 @pytest.fixture
@@ -70,6 +72,47 @@ def test_a_stop_on_either_side_of_a_commit_loses_and_repeats_nothing(
     assert_matches_sql(job(spark, str(inbox), output), connect(str(inbox)), statement(name))
 
 
+@pytest.mark.parametrize("name", [name for name in all_jobs() if name.startswith("stream_")])
+def test_tables_without_their_checkpoint_are_refused(spark, source, run, tmp_path, name):
+    copy = tmp_path / "copy"
+    shutil.copytree(run(name).output, copy, ignore=shutil.ignore_patterns("*_checkpoint"))
+    with pytest.raises(CheckpointMismatch):
+        all_jobs()[name](spark, source, str(copy))
+
+
+def test_a_table_and_a_checkpoint_must_be_from_one_moment_of_one_run(
+    spark, small_source, inbox, tmp_path
+):
+    def drain(output: str):
+        return sales.stream_parcel_last_sale(spark, str(inbox), str(tmp_path / output))
+
+    rows = read(small_source, SALES)
+    write_table_files(inbox, SALES.name, rows.slice(100))
+    drain("now"), drain("another run")
+    shutil.copytree(tmp_path / "now", tmp_path / "earlier")
+    write_table_files(inbox, SALES.name, rows.slice(0, 100))
+    complete = drain("now").collect()
+    for table, checkpoint in [("earlier", "now"), ("now", "earlier"), ("another run", "earlier")]:
+        for origin, part in ((table, "last_sales"), (checkpoint, "last_sales_checkpoint")):
+            shutil.copytree(tmp_path / origin / part, tmp_path / f"{table} mixed" / part)
+        with pytest.raises(CheckpointMismatch):
+            drain(f"{table} mixed")
+    assert_same_rows(drain("earlier"), complete)
+
+
+def test_sales_of_a_parcel_that_joins_the_roll_later_are_counted(spark, small_source, inbox, tmp_path):
+    def deliver(table, row: dict) -> None:
+        rows = pa.Table.from_pylist([row], read(small_source, table).schema)
+        write_table_files(inbox, table.name, rows)
+
+    sale = {"parcelid": 1, "transactiondate": date(2017, 1, 1)}
+    deliver(SALES, {"row_key": 1, **sale})
+    assert sales.stream_county_monthly_error(spark, str(inbox), str(tmp_path)).isEmpty()
+    deliver(ROLL, {"parcelid": 1, "id": 1, "fips": 6037.0})
+    deliver(SALES, {"row_key": 2, **sale})
+    assert sales.stream_county_monthly_error(spark, str(inbox), str(tmp_path)).first().n_sales == 1
+
+
 def test_fences_never_move_and_a_repeated_batch_is_stored_once(
     spark, small_source, inbox, tmp_path, monkeypatch
 ):
@@ -152,6 +195,19 @@ def test_the_life_of_one_home_in_the_stored_extract(spark, table, small_source,
     assert after_sale(5, date(2017, 9, 1)) == set()
 
 
+def test_a_small_delivery_reads_only_its_own_bucket(spark, table, small_source, tmp_path):
+    extract = StoredExtract(spark, small_source, str(tmp_path))
+    extract.merge(SALES.read(spark, small_source))
+    home = table("parcelid BIGINT", [extract.read().first().parcelid])
+    (own_file,) = extract.table.read(home).inputFiles()
+    # Every other bucket is made unreadable on purpose.
+    for file in tmp_path.rglob("*.parquet"):
+        if not own_file.endswith(str(file)):
+            file.write_bytes(b"unreadable")
+    extract.merge(table(SALES.schema, [(-1, home.first().parcelid, 0.1, date(2018, 9, 1))]))
+    assert [row.row_key for row in extract.table.read(home).collect()] == [-1]
+
+
 def test_merging_the_same_delivery_again_changes_nothing(spark, source, run):
     output = run("property_extract_merge").output
     again = property_extract_merge(spark, source, output)

@@ -19,6 +19,7 @@ OPTION_HELP = {
     "alpha": "significance level",
     "best": "number of features to select",
     "bins": "number of bins",
+    "buckets": "number of parts of a new stored table; aim for about a gigabyte in each",
     "cache": "folder of the CSV cache",
     "column_share": "share of the rows in which a column needs a value",
     "count": "how many to return",

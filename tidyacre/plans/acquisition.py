@@ -85,30 +85,34 @@ def with_descriptions(
     return rows
 
 
-def residential_parcels(spark: SparkSession, source: str, where: Column | None = None) -> DataFrame:
-    """The roll's homes, with their land use described. The rest is gone before any shuffle."""
-    uses = LAND_USE.read(spark, source).where(is_residential())
-    roll = ROLL.read(spark, source, where=where)
-    return lookup_join(roll, uses, [LAND_USE.key], "parcelid", "inner")
-
-
 def is_residential() -> Column:
     return F.col("propertylandusedesc").isin(*RESIDENTIAL_USES)
 
 
-def as_extract(sold_homes: DataFrame, source: str) -> DataFrame:
-    """Complete latest sales that are joined to `residential_parcels`, after their shuffle."""
-    described = with_descriptions(sold_homes, source, BUILDING_LOOKUPS, "row_key")
-    return select_columns(described, EXTRACT_TYPES)
+class Homes:
+    """The roll's homes and the lookups, read once for any number of sets of sales.
 
+    `parcels` has the homes that meet `where`, with their land use described. The rest of the roll
+    is gone before any shuffle.
+    """
 
-def latest_home_sales(
-    sales: DataFrame, source: str, until: date | None = None, where: Column | None = None
-) -> DataFrame:
-    """The extract that these sales give with the cutoff `until`, for the homes that meet `where`."""
-    homes = residential_parcels(sales.sparkSession, source, where)
-    latest = latest_per_key(sales, "parcelid", "transactiondate", "row_key", [homes], until)
-    return as_extract(latest, source)
+    def __init__(self, spark: SparkSession, source: str, where: Column | None = None) -> None:
+        uses = LAND_USE.read(spark, source).where(is_residential())
+        roll = ROLL.read(spark, source, where=where)
+        self.parcels = lookup_join(roll, uses, [LAND_USE.key], "parcelid", "inner")
+        self._lookups = {lookup.key: lookup.read(spark, source) for lookup in BUILDING_LOOKUPS}
+
+    def with_latest_sales(self, sales: DataFrame, cutoff: date | None = None) -> DataFrame:
+        """The extract that these sales give."""
+        return self.as_extract(
+            latest_per_key(sales, "parcelid", "transactiondate", "row_key", [self.parcels], cutoff)
+        )
+
+    def as_extract(self, sold_homes: DataFrame) -> DataFrame:
+        """Complete latest sales that are joined to `parcels`, after their shuffle."""
+        for key, lookup in self._lookups.items():
+            sold_homes = lookup_join(sold_homes, lookup, [key], "row_key")
+        return select_columns(sold_homes, EXTRACT_TYPES)
 
 
 def sold_by_cutoff(latest: DataFrame) -> DataFrame:
@@ -118,7 +122,7 @@ def sold_by_cutoff(latest: DataFrame) -> DataFrame:
 
 def build_extract(spark: SparkSession, source: str, where: Column | None = None) -> DataFrame:
     """The extract from the source. `where` compares columns of the roll, and reaches its scan."""
-    return latest_home_sales(SALES.read(spark, source), source, CUTOFF, where)
+    return Homes(spark, source, where).with_latest_sales(SALES.read(spark, source), CUTOFF)
 
 
 def load_extract(

@@ -8,17 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidyacre.jobs import job
-from tidyacre.operators.joins import join_many_to_one
+from tidyacre.operators.joins import lookup_join
 from tidyacre.operators.latest import rows_at_latest_date
-from tidyacre.plans.acquisition import (
-    as_extract,
-    latest_home_sales,
-    residential_parcels,
-    sold_by_cutoff,
-)
+from tidyacre.operators.relational import drop_null_rows, group_max
+from tidyacre.plans.acquisition import Homes, sold_by_cutoff
 from tidyacre.sources.catalog import SALES
-from tidyacre.sources.stored_table import StoredTable
-from tidyacre.sources.workspace import materialise, output_folder
+from tidyacre.sources.stored_table import BUCKETS, StoredTable
+from tidyacre.sources.workspace import output_folder, pin
 
 
 class StoredExtract:
@@ -28,9 +24,9 @@ class StoredExtract:
     are what keeps an earlier sale that arrives late from bringing the home back.
     """
 
-    def __init__(self, spark: SparkSession, source: str, path: str) -> None:
-        self._source = source
-        self.table = StoredTable(spark, path, key=["row_key"])
+    def __init__(self, spark: SparkSession, source: str, path: str, buckets: int = BUCKETS) -> None:
+        self._homes = Homes(spark, source)
+        self.table = StoredTable(spark, path, ["parcelid", "row_key"], buckets)
 
     def read(self) -> DataFrame:
         return sold_by_cutoff(self.table.read())
@@ -38,30 +34,27 @@ class StoredExtract:
     def merge(self, delivery: DataFrame, batch_id: int | None = None) -> None:
         """Insert the delivered sales that are now the latest, and delete those they supersede.
 
-        Of the stored table only three narrow columns are read, and only changes are written.
+        Of the stored table, only three columns of the delivered parcels' buckets are read, only
+        those parcels' rows are shuffled, and only changes are written.
         """
         if not self.table.exists():
-            self.table.replace(latest_home_sales(delivery, self._source), batch_id)
+            self.table.replace(self._homes.with_latest_sales(delivery), batch_id)
             return
-        stored = self.table.read().select("row_key", "parcelid", "transactiondate")
-        last_dates = materialise(_last_dates_of_delivered_parcels(delivery, stored))
-        homes = residential_parcels(stored.sparkSession, self._source).join(last_dates, "parcelid")
+        sale = ["row_key", "parcelid", "transactiondate"]
+        stored = self.table.read(parcels_of(delivery)).select(*sale)
+        known = delivery.select(*sale).union(stored)
+        last_dates = pin(group_max(known, "parcelid", "transactiondate"))
+        homes = lookup_join(self._homes.parcels, last_dates, ["parcelid"], "parcelid", "inner")
         latest = rows_at_latest_date(delivery, [homes], "parcelid", "transactiondate", "row_key")
-        superseded = join_many_to_one(stored, [last_dates], ["parcelid"], "row_key").where(
+        superseded = lookup_join(stored, last_dates, ["parcelid"], "row_key", "inner").where(
             "transactiondate < max_transactiondate"
         )
-        self.table.merge(as_extract(latest, self._source), superseded, batch_id)
+        self.table.merge(self._homes.as_extract(latest), superseded, batch_id)
 
 
-def _last_dates_of_delivered_parcels(delivery: DataFrame, stored: DataFrame) -> DataFrame:
-    sales = delivery.select(*stored.columns, F.lit(True).alias("delivered"))
-    return (
-        sales.unionByName(stored, allowMissingColumns=True)
-        .groupBy("parcelid")
-        .agg(F.max("transactiondate").alias("max_transactiondate"), F.max("delivered").alias("new"))
-        .where("new")
-        .drop("new")
-    )
+def parcels_of(sales: DataFrame) -> DataFrame:
+    """The distinct parcels of a delivery, computed once so that their size is known."""
+    return pin(drop_null_rows(sales.select("parcelid")).distinct())
 
 
 def extract_changes(before: DataFrame, after: DataFrame) -> DataFrame:
@@ -76,14 +69,19 @@ def extract_changes(before: DataFrame, after: DataFrame) -> DataFrame:
 
 @job
 def property_extract_merge(
-    spark: SparkSession, source: str, output: str | None = None, since: date = date(2017, 10, 1)
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    since: date = date(2017, 10, 1),
+    buckets: int = BUCKETS,
 ) -> DataFrame:
     """Merge the sales from `since` onwards into `<output>/extract`, and report what changed.
 
     If nothing is stored there yet, the extract is first built from the sales before that day.
     """
     folder = output_folder(spark, output, "property_extract_merge")
-    extract, sales = StoredExtract(spark, source, f"{folder}/extract"), SALES.read(spark, source)
+    extract = StoredExtract(spark, source, f"{folder}/extract", buckets)
+    sales = SALES.read(spark, source)
     if not extract.table.exists():
         extract.merge(sales.where(F.col("transactiondate") < since))
     before = extract.read()

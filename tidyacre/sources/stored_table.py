@@ -2,24 +2,29 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tidyacre.operators.joins import lookup_join
+from tidyacre.session import local_table
 from tidyacre.sources.commits import CommitLog, unique_name
 from tidyacre.sources.files import Files
 
+BUCKETS = 16
 MAX_CHANGE_SETS = 10
 
 
 class StoredTable:
-    """A base table plus the change sets merged in since, published through a commit log.
+    """Base files plus the change sets merged in since, published through a commit log.
 
-    A merge writes only the rows that change, and readers apply those to the base. After
-    `max_change_sets` merges the base is rewritten. Files are never altered, so a DataFrame from
-    `read` keeps showing the version that it was made from.
+    A table with a key is divided into `buckets` by a hash of the key's first column; the number is
+    fixed when the table is made. A merge writes only the rows that change, a lookup reads only the
+    buckets of its keys, and a bucket is rewritten by itself once it has `max_change_sets`. Files are
+    never altered, so a DataFrame from `read` keeps showing the version that it was made from.
     """
 
     def __init__(
@@ -27,47 +32,37 @@ class StoredTable:
         spark: SparkSession,
         path: str,
         key: Sequence[str] = (),
+        buckets: int = BUCKETS,
         max_change_sets: int = MAX_CHANGE_SETS,
     ) -> None:
         self._spark = spark
         self.path = path
-        self._key = list(key)
+        self._layout = {"key": list(key), "buckets": buckets}
         self._max_change_sets = max_change_sets
         self._log = CommitLog(spark, path)
 
     def exists(self) -> bool:
         return self._log.latest() is not None
 
-    def has_batch(self, batch_id: int) -> bool:
-        """Whether this micro-batch is already in the table, as after a restart it may be."""
-        entry = self._log.latest()
-        return entry is not None and entry["batch_id"] is not None and entry["batch_id"] >= batch_id
+    def last_batch(self) -> int:
+        """The last micro-batch that is in the table; -1 if there is none."""
+        return self._entry().get("batch_id", -1)
 
-    def read(self) -> DataFrame:
-        """The current rows."""
+    def read(self, only: DataFrame | None = None) -> DataFrame:
+        """The current rows; with `only`, distinct values of the key's first column, just theirs."""
         entry = self._log.latest()
         if entry is None:
             raise FileNotFoundError(f"nothing has been stored at {self.path}")
-        schema = StructType.fromJson(entry["schema"])
-        base = self._spark.read.schema(schema).parquet(f"{self.path}/{entry['base']}")
-        if not entry["changes"]:
-            return base
-        tracked = StructType(list(schema)).add("_change_no", "integer").add("_live", "boolean")
-        changes = self._spark.read.schema(tracked).parquet(
-            *(f"{self.path}/{folder}" for folder in entry["changes"])
-        )
-        untouched = base.join(changes.select(*entry["key"]), entry["key"], "left_anti")
-        # A key has at most two rows in each change set, so every window is short.
-        by_key = Window.partitionBy(*entry["key"])
-        newest_first = by_key.orderBy(F.desc("_change_no"), F.desc("_live"))
-        newest = changes.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1")
-        return untouched.select(*schema.names).union(newest.where("_live").select(*schema.names))
+        if only is None:
+            return self._read_buckets(entry, entry["base"] | entry["changes"])
+        touched = only.select(_bucket(entry).cast("string")).distinct().collect()
+        return self._read_buckets(entry, [bucket for (bucket,) in touched], only)
 
     def replace(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Make `rows`, which may be derived from this table, its whole content."""
-        base = unique_name("base")
-        rows.write.parquet(f"{self.path}/{base}")
-        self._commit(batch_id, schema=rows.schema.jsonValue(), base=base, changes=[])
+        entry = self._entry()
+        base = self._write(rows, "base", entry)
+        self._commit(entry, batch_id, schema=rows.schema.jsonValue(), base=base, changes={})
 
     def merge(
         self, upserts: DataFrame, deletes: DataFrame | None = None, batch_id: int | None = None
@@ -76,23 +71,21 @@ class StoredTable:
 
         Keys must be unique in each of the two. Where a key is in both, the upsert counts.
         """
-        if not self._key:
+        entry = self._entry()
+        if not entry["key"]:
             raise ValueError("only a table with a key can be merged into")
-        entry = self._log.latest()
-        if entry is None:
+        if "base" not in entry:
             self.replace(upserts, batch_id)
             return
-        changes = upserts.withColumn("_live", F.lit(True))
+        rows, merges = upserts.withColumn("_live", F.lit(True)), entry.get("merges", 0) + 1
         if deletes is not None:
-            gone = deletes.select(*self._key, F.lit(False).alias("_live"))
-            changes = changes.unionByName(gone, allowMissingColumns=True)
-        folder = unique_name("changes")
-        folders = [*entry["changes"], folder]
-        numbered = changes.withColumn("_change_no", F.lit(len(folders)))
-        numbered.write.parquet(f"{self.path}/{folder}")
-        self._commit(batch_id, key=self._key, changes=folders)
-        if len(folders) >= self._max_change_sets:
-            self.replace(self.read())
+            gone = deletes.select(*entry["key"], F.lit(False).alias("_live"))
+            rows = rows.unionByName(gone, allowMissingColumns=True)
+        written = self._write(rows.withColumn("_change_no", F.lit(merges)), "changes", entry)
+        for bucket, folder in written.items():
+            entry["changes"].setdefault(bucket, []).append(folder)
+        self._commit(entry, batch_id, merges=merges)
+        self._compact()
 
     def unused_folders(self) -> list[str]:
         """Older versions and leftovers of failed writes, for a retention job to deal with.
@@ -100,13 +93,61 @@ class StoredTable:
         The table never deletes them, since it cannot know who is still reading. Ask between runs:
         a write in progress looks like a leftover.
         """
-        entry = self._log.latest()
-        in_use = {"_commits", entry["base"], *entry["changes"]} if entry else {"_commits"}
-        names = set(Files(self._spark).names(self.path)) - in_use
-        return [f"{self.path}/{name}" for name in sorted(names)]
-
-    def _commit(self, batch_id: int | None, **updates) -> None:
-        entry = {"batch_id": None, **(self._log.latest() or {}), **updates}
-        if batch_id is not None:
-            entry["batch_id"] = batch_id
-        self._log.append(entry)
+        entry = self._log.latest() or {"base": {}, "changes": {}}
+        in_use = sum(entry["changes"].values(), list(entry["base"].values()))
+        names = set(Files(self._spark).names(self.path)) - {name.split("/")[0] for name in in_use}
+        return [f"{self.path}/{name}" for name in sorted(names) if not name.startswith("_")]
+
+    def _compact(self) -> None:
+        entry = self._entry()
+        due = [b for b, folders in entry["changes"].items() if len(folders) >= self._max_change_sets]
+        if due:
+            rewritten = self._write(self._read_buckets(entry, due), "base", entry)
+            for bucket in due:
+                entry["base"].pop(bucket, None)
+                entry["changes"].pop(bucket)
+            self._commit(entry, None, base=entry["base"] | rewritten)
+
+    def _read_buckets(
+        self, entry: dict[str, Any], buckets: Iterable[str], only: DataFrame | None = None
+    ) -> DataFrame:
+        def load(folders: list[str], schema: StructType) -> DataFrame:
+            if not folders:
+                return local_table(self._spark, [], schema)
+            rows = self._spark.read.schema(schema).parquet(*(f"{self.path}/{f}" for f in folders))
+            return rows if only is None else lookup_join(rows, only, key[:1], key[-1], "inner")
+
+        key, schema = entry["key"], StructType.fromJson(entry["schema"])
+        base = load([entry["base"][b] for b in buckets if b in entry["base"]], schema)
+        change_sets = [folder for b in buckets for folder in entry["changes"].get(b, [])]
+        if not change_sets:
+            return base.select(*schema.names)
+        tracked = StructType(list(schema)).add("_change_no", "integer").add("_live", "boolean")
+        changes = load(change_sets, tracked)
+        untouched = base.join(changes.select(*key), key, "left_anti")
+        # A key has at most two rows in each change set, so every window is short.
+        newest_first = Window.partitionBy(*key).orderBy(F.desc("_change_no"), F.desc("_live"))
+        newest = changes.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1")
+        return untouched.select(*schema.names).union(newest.where("_live").select(*schema.names))
+
+    def _write(self, rows: DataFrame, kind: str, entry: dict[str, Any]) -> dict[str, str]:
+        """Write rows to a new folder, and return the subfolder of each bucket that has any."""
+        name = unique_name(kind)
+        if not entry["key"]:
+            rows.write.parquet(f"{self.path}/{name}")
+            return {"all": name}
+        # Rebalancing keeps a bucket's files few, yet divides a bucket that a hot key has swollen.
+        bucketed = rows.withColumn("_bucket", _bucket(entry)).hint("rebalance", "_bucket")
+        bucketed.write.partitionBy("_bucket").parquet(f"{self.path}/{name}")
+        parts = (part.split("=") for part in Files(self._spark).names(f"{self.path}/{name}"))
+        return {part[1]: f"{name}/_bucket={part[1]}" for part in parts if part[0] == "_bucket"}
+
+    def _entry(self) -> dict[str, Any]:
+        return self._log.latest() or dict(self._layout)
+
+    def _commit(self, entry: dict[str, Any], batch_id: int | None, **updates) -> None:
+        self._log.append(entry | updates | ({} if batch_id is None else {"batch_id": batch_id}))
+
+
+def _bucket(entry: dict[str, Any]) -> Column:
+    return F.pmod(F.xxhash64(entry["key"][0]), F.lit(entry["buckets"]))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+import uuid
 from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,11 +16,30 @@ from tidyacre.sources.files import Files
 from tidyacre.sources.sinks import write_tables
 from tidyacre.sources.stored_table import StoredTable
 
+_BATCH_NAME = re.compile(r"(?:batch=)?(\d+)(?:\.compact)?")
 
-def drain(writer: DataStreamWriter, table_path: str) -> None:
-    """Process everything that has arrived. The progress is kept beside the table being written."""
-    checkpointed = writer.option("checkpointLocation", f"{table_path}_checkpoint")
-    query = checkpointed.trigger(availableNow=True).start()
+
+class CheckpointMismatch(RuntimeError):
+    """A stream's tables are not those that its checkpoint describes."""
+
+
+def drain(spark: SparkSession, writer: DataStreamWriter, tables: Mapping[str, int]) -> None:
+    """Process everything that has arrived. `tables` has each written table's path and last batch.
+
+    The progress is kept beside the first table. Batch numbers mean something only under that one
+    checkpoint, so every table carries its id. A table from another run, or from an earlier or later
+    moment of this one, would silently lose or repeat rows, and is refused.
+    """
+    files, checkpoint = Files(spark), f"{next(iter(tables))}_checkpoint"
+    finished, begun = (last_batch(spark, f"{checkpoint}/{log}") for log in ("commits", "offsets"))
+    stream_id = _stream_id(files, checkpoint, uuid.uuid4().hex)
+    for path, last in tables.items():
+        if not finished <= last <= begun or _stream_id(files, path, stream_id) != stream_id:
+            raise CheckpointMismatch(
+                f"{path} does not belong to the checkpoint {checkpoint} as it now is; "
+                "restore both from the same moment, or start again with a new output folder"
+            )
+    query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     try:
         query.awaitTermination()
     finally:
@@ -26,7 +47,10 @@ def drain(writer: DataStreamWriter, table_path: str) -> None:
 
 
 def drain_into(
-    table: StoredTable, stream: DataFrame, apply: Callable[[DataFrame, int], None]
+    table: StoredTable,
+    stream: DataFrame,
+    apply: Callable[[DataFrame, int], None],
+    other_tables: Mapping[str, int] | None = None,
 ) -> None:
     """Call `apply` for each micro-batch, which must end by committing its id to `table`.
 
@@ -35,10 +59,11 @@ def drain_into(
     """
 
     def once(batch: DataFrame, batch_id: int) -> None:
-        if not table.has_batch(batch_id):
+        if batch_id > table.last_batch():
             apply(batch, batch_id)
 
-    drain(stream.writeStream.foreachBatch(once), table.path)
+    tables = {table.path: table.last_batch(), **(other_tables or {})}
+    drain(stream.sparkSession, stream.writeStream.foreachBatch(once), tables)
     if not table.exists():
         apply(local_table(stream.sparkSession, [], stream.schema), -1)
 
@@ -50,6 +75,17 @@ def append_batch(tables: Mapping[str, DataFrame], folder: str, batch_id: int) ->
 
 def read_appended(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """All the rows that a stream has appended to a table so far."""
-    if not Files(spark).exists(path):
-        return local_table(spark, [], schema)
     return select_columns(spark.read.schema(schema).parquet(path), schema.names)
+
+
+def last_batch(spark: SparkSession, folder: str) -> int:
+    """The highest batch in an appended table or in one of Spark's logs; -1 if there is none."""
+    matches = map(_BATCH_NAME.fullmatch, Files(spark).names(folder))
+    return max((int(match[1]) for match in matches if match), default=-1)
+
+
+def _stream_id(files: Files, folder: str, if_none: str) -> str:
+    path = f"{folder}/_stream_id"
+    if not files.exists(path):
+        files.publish_text(path, if_none)
+    return files.read_text(path)

@@ -12,7 +12,7 @@ from tidyacre.session import local_table
 from tidyacre.sources.catalog import CUSTOMERS
 from tidyacre.sources.stored_table import StoredTable
 from tidyacre.sources.workspace import output_folder
-from tidyacre.streaming.batches import drain, read_appended
+from tidyacre.streaming.batches import drain, last_batch, read_appended
 
 
 @job
@@ -28,7 +28,8 @@ def stream_customer_profile(
     table = StoredTable(spark, f"{folder}/profile")
     profile = column_moments(CUSTOMERS.stream(spark, source, files_per_batch), MEASURES)
     # Spark keeps the running moments as state. Storing a repeated batch again changes nothing.
-    drain(profile.writeStream.outputMode("complete").foreachBatch(table.replace), table.path)
+    writer = profile.writeStream.outputMode("complete").foreachBatch(table.replace)
+    drain(spark, writer, {table.path: table.last_batch()})
     if not table.exists():
         table.replace(column_moments(local_table(spark, [], CUSTOMERS.schema), MEASURES))
     return table.read()
@@ -54,5 +55,6 @@ def stream_customer_segment_scoring(
         "cluster_id",
     )
     path = f"{folder}/scored_customers"
-    drain(scored.writeStream.format("parquet").option("path", path), path)
+    writer = scored.writeStream.format("parquet").option("path", path)
+    drain(spark, writer, {path: last_batch(spark, f"{path}/_spark_metadata")})
     return read_appended(spark, path, scored.schema)

@@ -19,7 +19,7 @@ from tidyacre.session import local_table
 from tidyacre.sources.catalog import PLACE_LINES, PLACES
 from tidyacre.sources.stored_table import StoredTable
 from tidyacre.sources.workspace import cached, output_folder
-from tidyacre.streaming.batches import append_batch, drain_into
+from tidyacre.streaming.batches import append_batch, drain_into, last_batch
 
 MAX_COST_RATIO = 1.25
 
@@ -45,7 +45,8 @@ def stream_place_csv_ingest(
             earlier = totals.read() if totals.exists() else None
             totals.replace(_status_totals(lines, earlier), batch_id)
 
-    drain_into(totals, PLACE_LINES.stream(spark, source, files_per_batch), ingest)
+    appended = {p: last_batch(spark, p) for p in (f"{folder}/places", f"{folder}/quarantine")}
+    drain_into(totals, PLACE_LINES.stream(spark, source, files_per_batch), ingest, appended)
     return totals.read()
 
 
@@ -106,5 +107,5 @@ def stream_place_clusters(
         summary.replace(seeds.summary, batch_id)
 
     arriving = point_table(PLACES.stream(spark, source, files_per_batch), COORDINATES)
-    drain_into(summary, arriving, update)
+    drain_into(summary, arriving, update, {centres.path: centres.last_batch()})
     return centres.read()

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,28 +13,32 @@ from tidyacre.operators.latest import summarise_latest
 from tidyacre.operators.outliers import Fence, fit_fence
 from tidyacre.operators.relational import drop_null_rows, union_all
 from tidyacre.plans.homes import CUTOFF, county
-from tidyacre.plans.stored_extract import StoredExtract
+from tidyacre.plans.stored_extract import StoredExtract, parcels_of
+from tidyacre.session import estimated_bytes
 from tidyacre.sources.catalog import ROLL, SALES
 from tidyacre.sources.commits import load_fitted, save_fitted
-from tidyacre.sources.stored_table import StoredTable
+from tidyacre.sources.stored_table import BUCKETS, StoredTable
 from tidyacre.sources.workspace import output_folder
-from tidyacre.streaming.batches import append_batch, drain, drain_into, read_appended
+from tidyacre.streaming.batches import append_batch, drain, drain_into, last_batch, read_appended
 
 
 @job
 def stream_parcel_last_sale(
-    spark: SparkSession, source: str, output: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    files_per_batch: int | None = None,
+    buckets: int = BUCKETS,
 ) -> DataFrame:
     """Keep each parcel's latest sale date and its counts current in `<output>/last_sales`.
 
     One row per parcel. A late sale is counted, but never moves the date back.
     """
     folder = output_folder(spark, output, "stream_parcel_last_sale")
-    table = StoredTable(spark, f"{folder}/last_sales", key=["parcelid"])
+    table = StoredTable(spark, f"{folder}/last_sales", ["parcelid"], buckets)
 
     def upsert(sales: DataFrame, batch_id: int) -> None:
-        sold = sales.select("parcelid").distinct()
-        earlier = table.read().join(sold, "parcelid", "left_semi") if table.exists() else None
+        earlier = table.read(parcels_of(sales)) if table.exists() else None
         table.merge(summarise_latest(sales, "parcelid", "transactiondate", earlier), None, batch_id)
 
     arriving = SALES.stream(spark, source, files_per_batch).select("parcelid", "transactiondate")
@@ -47,14 +53,18 @@ def stream_parcel_last_sale(
 
 @job
 def stream_property_extract(
-    spark: SparkSession, source: str, output: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    files_per_batch: int | None = None,
+    buckets: int = BUCKETS,
 ) -> DataFrame:
     """Keep the whole property extract current in `<output>/extract`; return its main columns.
 
     Whatever the order of arrival, it ends up with the rows that `property_acquire` gives.
     """
     folder = output_folder(spark, output, "stream_property_extract")
-    extract = StoredExtract(spark, source, f"{folder}/extract")
+    extract = StoredExtract(spark, source, f"{folder}/extract", buckets)
     drain_into(extract.table, SALES.stream(spark, source, files_per_batch), extract.merge)
     return extract.read().select(
         "row_key",
@@ -69,7 +79,11 @@ def stream_property_extract(
 
 @job
 def stream_county_monthly_error(
-    spark: SparkSession, source: str, output: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    files_per_batch: int | None = None,
+    buckets: int = BUCKETS,
 ) -> DataFrame:
     """Keep the error by county and month of sale current in `<output>/monthly_errors`.
 
@@ -77,11 +91,11 @@ def stream_county_monthly_error(
     """
     folder = output_folder(spark, output, "stream_county_monthly_error")
     table, keys = StoredTable(spark, f"{folder}/monthly_errors"), ["county", "sale_month"]
-    counties = drop_null_rows(ROLL.read(spark, source).select("parcelid", county()))
+    counties = _county_lookup(spark, source, folder, buckets)
 
     def update(sales: DataFrame, batch_id: int) -> None:
         parts = summaries.summarise(sales, ["parcelid", "sale_month"], "logerror")
-        parts = parts.join(counties, "parcelid").drop("parcelid")
+        parts = parts.join(counties.read(parcels_of(sales)), "parcelid").drop("parcelid")
         if table.exists():
             parts = parts.unionByName(table.read().select(*parts.columns))
         table.replace(summaries.pool(parts, keys), batch_id)
@@ -98,6 +112,20 @@ def stream_county_monthly_error(
     )
 
 
+def _county_lookup(spark: SparkSession, source: str, folder: str, buckets: int) -> StoredTable:
+    """Each parcel's county, in buckets, so that a batch need not scan the roll.
+
+    It is named after the roll's files, and so is made anew when those change.
+    """
+    roll = ROLL.read(spark, source, ["parcelid", "fips"])
+    edition = hashlib.sha256(repr((sorted(roll.inputFiles()), estimated_bytes(roll))).encode())
+    path = f"{folder}/counties/{edition.hexdigest()[:16]}"
+    counties = StoredTable(spark, path, ["parcelid"], buckets)
+    if not counties.exists():
+        counties.replace(drop_null_rows(roll.select("parcelid", county())))
+    return counties
+
+
 @job
 def stream_outlier_routing(
     spark: SparkSession, source: str, output: str | None = None, files_per_batch: int | None = None
@@ -119,6 +147,7 @@ def stream_outlier_routing(
         append_batch(tables, folder, batch_id)
 
     routed = SALES.stream(spark, source, files_per_batch).withColumn("route", fence.verdict())
-    drain(routed.writeStream.foreachBatch(append), f"{folder}/clean")
-    stored = (read_appended(spark, f"{folder}/{t}", routed.schema) for t in ("clean", "quarantine"))
+    paths = (f"{folder}/clean", f"{folder}/quarantine")
+    drain(spark, routed.writeStream.foreachBatch(append), {p: last_batch(spark, p) for p in paths})
+    stored = (read_appended(spark, path, routed.schema) for path in paths)
     return union_all(stored).select("row_key", "logerror", "route")

@@ -5,6 +5,10 @@ decodes a payload only if its record is wanted and the `payload` column is read.
 gzip member per record. Beside each file goes an index of record boundaries, so that it can be split,
 and a manifest names the files of the tasks that succeeded, so that a retried task adds no record.
 
+Spark 4.1 remembers one set of pushed predicates per loaded Python source, and applies it to every
+later query on that DataFrame. So read through `read_warc`, whose result is safe to reuse, or else
+load anew for each query.
+
 Files are reached through `pyarrow.fs`: a mounted folder, HDFS, S3 or Google Cloud Storage.
 """
 
@@ -24,6 +28,7 @@ from typing import NamedTuple
 import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession, datasource
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -65,7 +70,8 @@ def read_warc(
     usual = {"partition_bytes": spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()}
     schema = ", ".join(f"{column} {COLUMN_TYPES[column]}" for column in columns)
     reader = spark.read.format(WarcSource.name()).schema(schema).options(**usual | options)
-    return reader.load(Files(spark).uri(path)).where(where)
+    # No filter passes below one that Spark takes for unpredictable, so only `where` is pushed down.
+    return reader.load(Files(spark).uri(path)).where(where).where(F.spark_partition_id() >= 0)
 
 
 def write_warc(records: DataFrame, path: str, **options: int) -> None:

@@ -57,19 +57,23 @@ def filter_of_repeats(df: DataFrame, key: Column, max_bytes: int = MAX_FILTER_BY
     """A filter of at most `max_bytes` that holds every key that `df` has more than once.
 
     Adding up the keys of a cell counts all its lanes at once, and tasks add before they shuffle. A
-    repeated key leaves two or more in each of its lanes. A cell with so many keys that a lane could
-    overflow counts as repeated throughout.
+    repeated key leaves two or more in each of its lanes. In a cell with so many keys that a lane
+    could overflow, every lane in use counts as repeated.
     """
     word_count = _power_of_two_within(df.count() // 2)
     digest = F.col("digest")
     counters = (
         df.select(F.xxhash64(key).alias("digest"))
         .groupBy(F.pmod(digest, F.lit(LANE_BITS * word_count)).alias("cell"))
-        .agg(F.count("*").alias("keys"), F.try_sum(_lanes(digest)).alias("counts"))
+        .agg(
+            F.count("*").alias("keys"),
+            F.try_sum(_lanes(digest)).alias("counts"),
+            F.bit_or(_lanes(digest)).alias("used"),
+        )
     )
     above_one = F.shiftright("counts", 1).bitwiseOR(F.shiftright("counts", 2))
     lanes = F.when(F.col("keys") < 2**LANE_BITS, above_one.bitwiseAND(EVERY_LANE))
-    repeated = counters.select("cell", lanes.otherwise(EVERY_LANE).alias("lanes"))
+    repeated = counters.select("cell", lanes.otherwise(F.col("used")).alias("lanes"))
     repeated = materialise(repeated.where(F.bit_count("lanes") >= PROBES))
     return _fold(repeated, min(word_count, max_bytes // 8))
 

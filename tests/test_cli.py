@@ -16,6 +16,7 @@ def test_options_take_the_types_of_the_parameters():
     assert parse(["sparse_pruning", "in", "--row-share", "0.7"]).row_share == 0.7
     assert parse(["property_acquire_model", "in", "--no-use-cache"]).use_cache is False
     assert parse(["customer_modeling", "in"]).scale is False
+    assert parse(["load_sale_deliveries", "in", "--missing", "-", "?"]).missing == ["-", "?"]
 
 
 def test_a_job_prints_and_stores_its_result(spark, small_source, tmp_path, capsys):

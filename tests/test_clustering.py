@@ -14,6 +14,7 @@ from tests.support import (
     without_broadcasts,
 )
 from tidyacre.operators.clustering import kmeans, seeding, territories
+from tidyacre.operators.clustering.silhouette import with_silhouette
 
 XY = ["x", "y"]
 
@@ -105,6 +106,26 @@ def test_a_warm_start_keeps_its_order_and_its_empty_clusters(plane):
     assert one_step.costs == approx([0, np.var([2, 5, 10]) * 3])
 
 
+def test_silhouettes_equal_those_from_all_pairs(run):
+    rows = run("customer_segment_silhouette").rows
+    assert_same_rows(rows.select(rows.columns[:5]), run("customer_segments").rows.select(rows.columns[:5]).collect())
+    customers = rows.toPandas()
+    points, labels = customers.iloc[:, 1:4].to_numpy(), customers.cluster_id.to_numpy()
+    for row, distances in zip(customers.itertuples(), distance_matrix(points, points)):
+        mates = labels == row.cluster_id
+        own = distances[mates].sum() / (mates.sum() - 1)
+        other, label = min((distances[labels == n].mean(), n) for n in set(labels[~mates]))
+        assert row[-4:] == approx((own, label, other, (other - own) / max(own, other)))
+
+
+def test_silhouettes_of_lone_points_one_cluster_and_no_rows(table):
+    rows = table("x DOUBLE, cluster_id INT", [(0, 0), (2, 0), (10, 1)])
+    wanted = [(0.0, 0, 4.0, 1, 100.0, 0.96), (2.0, 0, 4.0, 1, 64.0, 0.9375), (10.0, 1, 0.0, 0, 82.0, 0.0)]
+    assert_same_rows(with_silhouette(rows, ["x"]), wanted)
+    assert with_silhouette(rows.where("x = 10"), ["x"]).collect() == [(10, 1, 0, None, None, None)]
+    assert with_silhouette(rows.limit(0), ["x"]).isEmpty()
+
+
 def test_assigning_needs_neither_python_nor_a_shuffle(spark):
     plan = plan_of(kmeans.Clustering(["id"], [[0.0], [9.0]]).assign(spark.range(10)))
     assert "Python" not in plan and "Exchange" not in plan

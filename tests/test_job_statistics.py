@@ -78,18 +78,6 @@ def test_principal_components(run, expected):
         assert row[2:] == approx((loading, variance, variance / variances.sum()))
 
 
-def test_model_comparison_scores_only_the_winner_on_test(run, expected):
-    scores = run("error_model_comparison").rows.toPandas()
-    is_baseline = scores.model_name == "baseline"
-    models, baseline = scores[~is_baseline], scores[is_baseline]
-    assert set(models.model_name) == {"lasso", "tweedie", "polynomial"}
-    assert list(models[models.chosen].validate_rmse) == [models.validate_rmse.min()]
-    assert (models.test_rmse.notna() == models.chosen).all()
-    errors = expected("property_model_scaled").merge(expected("sales")).groupby("split").logerror
-    miss = errors.get_group("test") - errors.get_group("train").mean()
-    assert baseline.test_rmse.item() == approx(math.sqrt((miss**2).mean()))
-
-
 @pytest.mark.parametrize("subject", ["customer", "property"])
 def test_an_overview_describes_every_column(run, expected, subject):
     table, rows = expected(f"{subject}_acquire"), run(f"{subject}_overview").rows.collect()

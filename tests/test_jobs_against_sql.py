@@ -12,7 +12,11 @@ def test_job_matches_its_statement(run, database, name):
     assert_matches_sql(run(name).rows, database, statement(name))
 
 
-@pytest.mark.parametrize("name", all_jobs())
+# These read no source folder, or first train a model and then score a roll as a step of its own.
+NOT_ONE_READING = ("acquire_in_database", "load_sale_deliveries", "roll_error_scoring")
+
+
+@pytest.mark.parametrize("name", [name for name in all_jobs() if name not in NOT_ONE_READING])
 def test_job_reads_each_table_once(run, name):
     """Each read of a database is a dump, and two dumps could differ."""
     tables = run(name).tables_read

@@ -83,7 +83,7 @@ def test_little_of_a_narrow_column_is_cached(spark, monkeypatch):
     cached, counts = selection.cached, []
     monkeypatch.setattr(selection, "cached", lambda df: counts.append(df.count()) or cached(df))
     ids = spark.range(10**12, 10**12 + 40_001)
-    assert quantiles(ids, "id", [0.25, 0.75]).values == [10**12 + 10_000, 10**12 + 30_000]
+    assert quantiles(ids, "id", [0.3, 0.7]).values == [10**12 + 12_000, 10**12 + 28_000]
     assert 0 < sum(counts) < 0.05 * 40_001
 
 

@@ -1,5 +1,4 @@
 import csv
-import uuid
 from datetime import date, datetime
 from itertools import product
 from math import inf, nan
@@ -27,15 +26,6 @@ def failing_rows(spark):
     return spark.range(100, numPartitions=2).selectExpr("if(id < 99, id, raise_error('cut')) AS id")
 
 
-@pytest.fixture
-def embedded_database(spark) -> str:
-    """The URL of a new in-memory database inside the session's own process."""
-    spark.sparkContext._jvm.System.setProperty(
-        "derby.stream.error.method", "java.io.OutputStream.nullOutputStream"
-    )
-    return f"jdbc:derby:memory:{uuid.uuid4().hex};create=true"
-
-
 def test_the_cache_returns_every_value_and_type_unchanged(spark, table, tmp_path):
     moment = datetime(2017, 3, 26, 2, 30, 0, 123456)
     rows = [(t, 2**63 - 1, 0.1 + 0.2, date(2017, 1, 2), moment, True, t) for t in ODD_TEXTS]

@@ -6,7 +6,7 @@ import argparse
 import inspect
 import logging
 import typing
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -15,6 +15,8 @@ from tidyacre.jobs import all_jobs
 from tidyacre.session import build_session
 from tidyacre.sources.sinks import write_table
 
+Jobs = Mapping[str, Callable[..., DataFrame]]
+
 OPTION_HELP = {
     "alpha": "significance level",
     "best": "number of features to select",
@@ -23,12 +25,16 @@ OPTION_HELP = {
     "cache": "folder of the CSV cache",
     "column_share": "share of the rows in which a column needs a value",
     "count": "how many to return",
+    "date_formats": "datetime patterns to try, in order",
     "files_per_batch": "most files in one micro-batch",
     "iterations": "number of k-means iterations",
     "k": "number of clusters",
     "max_categories": "most values that may get a dummy column",
     "max_cells": "most cells in the grid that summarises the points",
+    "missing": "texts that stand for a missing value",
+    "model": "folder of a saved model, to use without refitting",
     "output": "folder for this job's tables; otherwise a new one under spark.checkpoint.dir",
+    "query": "SQL to run instead of the usual acquisition",
     "reach": "distance of the fences from the quartiles, in interquartile ranges",
     "refresh": "read the source and rewrite the cache",
     "row_share": "share of the columns in which a row needs a value",
@@ -40,12 +46,12 @@ OPTION_HELP = {
 }
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Jobs | None = None) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(
         prog="tidyacre", description="Acquire, profile, clean, split, scale and cluster tables."
     )
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
-    for name, function in all_jobs().items():
+    for name, function in (jobs or all_jobs()).items():
         description = inspect.getdoc(function)
         command = commands.add_parser(
             name, help=description.splitlines()[0], description=description
@@ -57,12 +63,14 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    options = vars(build_parser().parse_args(arguments))
+def main(arguments: Sequence[str] | None = None, jobs: Jobs | None = None) -> None:
+    """Run one of `jobs`, by default of all the table jobs."""
+    jobs = jobs or all_jobs()
+    options = vars(build_parser(jobs).parse_args(arguments))
     name, source, result, show = (options.pop(key) for key in ("job", "source", "result", "show"))
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     logging.getLogger("tidyacre").setLevel(logging.INFO)
-    rows = all_jobs()[name](build_session(), source, **options)
+    rows = jobs[name](build_session(), source, **options)
     if result:
         rows = write_table(rows, result)
     if show:
@@ -78,6 +86,8 @@ def _add_job_options(command: argparse.ArgumentParser, function: Callable[..., D
             parsing = {"action": argparse.BooleanOptionalAction}
         else:
             parsing = {"type": date.fromisoformat if kind is date else kind}
+        if typing.get_origin(hint) is Sequence:
+            parsing["nargs"] = "+"
         default = "" if parameter.default is None else f" (default: {parameter.default})"
         command.add_argument(
             "--" + parameter.name.replace("_", "-"),

@@ -1,9 +1,10 @@
-"""Least squares and principal components, both from one distributed covariance aggregate."""
+"""Least squares, the lasso and principal components, all from one distributed covariance aggregate."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from typing import Any
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -15,17 +16,47 @@ from tidyacre.session import local_table
 
 # Directions with less than this share of the greatest variance count as exact dependencies.
 _RANK_TOLERANCE = 1e-12
+_LASSO_SWEEPS = 1_000_000
 
 
 @dataclass(frozen=True)
 class Covariance:
     """The sample covariance matrix of some columns, with their means and ranges."""
 
+    count: int
     means: np.ndarray
     spans: np.ndarray
     matrix: np.ndarray
 
 
+@dataclass(frozen=True)
+class Moments:
+    """Sums over some rows, measured from `origin`. Those with one origin can be added."""
+
+    origin: np.ndarray
+    count: int
+    sums: np.ndarray
+    lows: np.ndarray
+    highs: np.ndarray
+    products: np.ndarray
+
+    def __add__(self, other: Moments) -> Moments:
+        return Moments(
+            self.origin,
+            self.count + other.count,
+            self.sums + other.sums,
+            np.minimum(self.lows, other.lows),
+            np.maximum(self.highs, other.highs),
+            self.products + other.products,
+        )
+
+    def covariance(self) -> Covariance:
+        spans = self.highs - self.lows
+        scatter = self.products.reshape(len(spans), -1) - np.outer(self.sums, self.sums) / self.count
+        matrix = scatter * np.outer(spans > 0, spans > 0) / max(self.count - 1, 1)
+        return Covariance(self.count, self.origin + self.sums / self.count, spans, matrix)
+
+
 @dataclass(frozen=True)
 class LinearModel:
     features: Sequence[str]
@@ -37,46 +68,93 @@ class LinearModel:
         terms = (f"{double_sql(c)} * {quote(f)}" for f, c in zip(self.features, self.coefficients))
         return F.expr(" + ".join([double_sql(self.intercept), *terms]))
 
+    def mean_squared_error(self, rows: Covariance) -> float:
+        """The error on rows of which the covariance of the features and the target is known."""
+        miss = np.append(self.coefficients, -1.0)
+        variance = miss @ rows.matrix @ miss * (rows.count - 1) / rows.count
+        return float(max(variance, 0.0) + (self.intercept + miss @ rows.means) ** 2)
 
-def fit_covariance(df: DataFrame, columns: Sequence[str]) -> Covariance | None:
-    """The covariance over the rows in which every column is finite; None if there is none.
+
+def fit_moments(df: DataFrame, columns: Sequence[str], group: Column) -> dict[Any, Moments]:
+    """The moments of each of a few groups, over the rows in which every column is finite.
 
     Values are measured from one of the rows. That keeps the sums precise where, as with stored
-    coordinates, the spread is tiny beside the mean, and makes a constant's variance exactly 0.
+    coordinates, the spread is tiny beside the mean.
     """
     rows = df.where(all_finite(columns))
     origin = rows.selectExpr(*(f"double({quote(name)})" for name in columns)).first()
     if origin is None:
-        return None
+        return {}
     places = range(len(columns))
-    count, sums, spans, products = (
-        rows.selectExpr(*(f"{quote(columns[i])} - {double_sql(origin[i])} AS x{i}" for i in places))
+    shifted = (F.expr(f"{quote(columns[i])} - {double_sql(origin[i])} AS x{i}") for i in places)
+    totals = (
+        rows.select(group.alias("group"), *shifted)
+        .groupBy("group")
         .agg(
             F.count("*"),
-            _array_of(f"sum(x{i})" for i in places),
-            _array_of(f"max(x{i}) - min(x{i})" for i in places),
+            *(_array_of(f"{total}(x{i})" for i in places) for total in ("sum", "min", "max")),
             _array_of(f"sum(x{min(i, j)} * x{max(i, j)})" for i in places for j in places),
         )
-        .first()
     )
-    scatter = np.reshape(products, (len(columns), -1)) - np.outer(sums, sums) / count
-    means = np.array(origin) + np.array(sums) / count
-    return Covariance(means, np.array(spans), scatter / max(count - 1, 1))
+    return {
+        key: Moments(np.array(origin), count, *map(np.array, arrays))
+        for key, count, *arrays in totals.collect()
+    }
+
+
+def fit_covariance(df: DataFrame, columns: Sequence[str]) -> Covariance | None:
+    """The covariance over the rows in which every column is finite; None if there is none."""
+    moments = fit_moments(df, columns, F.lit(0))
+    return moments[0].covariance() if moments else None
 
 
 def fit_least_squares(df: DataFrame, features: Sequence[str], target: str) -> LinearModel | None:
     """An unpenalised fit with an intercept. Constant or dependent features are no error."""
     covariance = fit_covariance(df, [*features, target])
-    if covariance is None:
-        return None
+    return solve_least_squares(covariance, features) if covariance else None
+
+
+def solve_least_squares(covariance: Covariance, features: Sequence[str]) -> LinearModel:
+    """The least-squares model, from the covariance of the features followed by the target."""
+    return _solve(
+        covariance, features, lambda gram, pull: np.linalg.lstsq(gram, pull, _RANK_TOLERANCE)[0]
+    )
+
+
+def solve_lasso(covariance: Covariance, features: Sequence[str], alpha: float) -> LinearModel:
+    """Minimise half the mean squared error plus `alpha` times the standardised coefficients' sizes.
+
+    MLlib's optimiser stops at a point that moves with the order of the rows. Coordinate descent on
+    the covariance runs to full precision, so that a refit gives the same predictions.
+    """
+    count = covariance.count
+    threshold = alpha * (count / max(count - 1, 1)) ** 0.5
+
+    def descend(gram: np.ndarray, pull: np.ndarray) -> np.ndarray:
+        weights = np.zeros(len(pull))
+        for _ in range(_LASSO_SWEEPS):
+            before = weights.copy()
+            for j in range(len(pull)):
+                alone = pull[j] - gram[j] @ weights + weights[j]
+                weights[j] = np.sign(alone) * max(abs(alone) - threshold, 0.0)
+            if np.abs(weights - before).max() <= 1e-13 * np.abs(pull).max():
+                return weights
+        raise RuntimeError(f"the lasso has not settled with alpha={alpha}; try a greater one")
+
+    return _solve(covariance, features, descend)
+
+
+def _solve(
+    covariance: Covariance,
+    features: Sequence[str],
+    solver: Callable[[np.ndarray, np.ndarray], np.ndarray],
+) -> LinearModel:
+    """Give the solver the standardised features' covariances with each other and with the target."""
     deviations = np.sqrt(np.diag(covariance.matrix)[:-1].clip(min=0))
     scale = np.where(deviations > 0, deviations, 1.0)
-    standardised, *_ = np.linalg.lstsq(
-        covariance.matrix[:-1, :-1] / np.outer(scale, scale),
-        covariance.matrix[:-1, -1] / scale,
-        rcond=_RANK_TOLERANCE,
-    )
-    coefficients, target_mean = standardised / scale, float(covariance.means[-1])
+    gram = covariance.matrix[:-1, :-1] / np.outer(scale, scale)
+    coefficients = solver(gram, covariance.matrix[:-1, -1] / scale) / scale
+    target_mean = float(covariance.means[-1])
     intercept = target_mean - float(coefficients @ covariance.means[:-1])
     return LinearModel(list(features), coefficients.tolist(), intercept, target_mean)
 

@@ -69,9 +69,13 @@ def fit_fences(
     return fences
 
 
+def passes_all(fences: Sequence[Fence]) -> Column:
+    return reduce(and_, (fence.passes() for fence in fences), F.lit(True))
+
+
 def within_fences(df: DataFrame, fences: Sequence[Fence]) -> DataFrame:
     """The rows that pass every fence."""
-    return df.where(reduce(and_, (fence.passes() for fence in fences), F.lit(True)))
+    return df.where(passes_all(fences))
 
 
 def discard_outliers(

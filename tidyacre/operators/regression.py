@@ -1,49 +1,81 @@
-"""Tuning MLlib regressions on a train / validate / test split."""
+"""Tuning regressions on a train / validate / test split.
+
+Every fit ends as plain coefficients, so the winner can be saved and applied as a column expression.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
 from itertools import compress
 
-from pyspark.ml import Estimator
 from pyspark.ml.feature import PolynomialExpansion, VectorAssembler
 from pyspark.ml.regression import GeneralizedLinearRegression, LinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidyacre.operators.splitting import TEST, TRAIN, VALIDATE, only
+from tidyacre.functions.columns import as_column, double_sql, quote
+from tidyacre.functions.missing import balanced_sum
+from tidyacre.operators.linear import fit_covariance, solve_lasso
+from tidyacre.operators.splitting import SPLITS, TEST, TRAIN, VALIDATE, only
 from tidyacre.session import concurrently, local_table
 from tidyacre.sources.workspace import cached
 
 BASELINE = "baseline"
 
-_RESULT_SCHEMA = (
-    "model_name STRING, setting STRING, chosen BOOLEAN, train_rmse DOUBLE, train_mae DOUBLE, "
-    "validate_rmse DOUBLE, validate_mae DOUBLE, test_rmse DOUBLE, test_mae DOUBLE"
+_SCORES_SCHEMA = (
+    "model_name STRING, alpha DOUBLE, chosen BOOLEAN, split STRING, n_rows BIGINT, "
+    "mae DOUBLE, mse DOUBLE"
 )
 
 
 @dataclass(frozen=True)
-class Candidate:
-    """An untrained model. Once fitted, it puts its estimate of the target in `estimate`."""
+class Regression:
+    """A fitted model. Each term is the product of the features that it lists."""
+
+    model_name: str
+    alpha: float | None
+    terms: Sequence[Sequence[str]]
+    coefficients: Sequence[float]
+    intercept: float
+
+    def predict(self) -> Column:
+        products = (
+            " * ".join([double_sql(coefficient), *map(quote, term)])
+            for term, coefficient in zip(self.terms, self.coefficients)
+        )
+        return F.expr(balanced_sum([double_sql(self.intercept), *products]))
 
-    family: str
-    setting: str
-    estimator: Estimator
+
+# An untrained model: a function of the train rows, whose target is `label`, and the features.
+Candidate = Callable[[DataFrame, Sequence[str]], Regression]
 
 
 def lasso(alpha: float) -> Candidate:
-    """Least squares with an L1 penalty."""
-    estimator = LinearRegression(regParam=alpha, elasticNetParam=1.0, predictionCol="estimate")
-    return Candidate("lasso", f"alpha={alpha}", estimator)
+    """Least squares with an L1 penalty on the coefficients of the standardised features."""
+
+    def fit(train: DataFrame, features: Sequence[str]) -> Regression:
+        model = solve_lasso(fit_covariance(train, [*features, "label"]), features, alpha)
+        return _as_regression("lasso", alpha, [[name] for name in features], model)
+
+    return fit
 
 
 def polynomial(alpha: float) -> Candidate:
     """Ridge regression on the features, their squares and their products."""
-    estimator = LinearRegression(featuresCol="quadratic", regParam=alpha, predictionCol="estimate")
-    return Candidate("polynomial", f"degree=2, alpha={alpha}", estimator)
+
+    def fit(train: DataFrame, features: Sequence[str]) -> Regression:
+        expansion = PolynomialExpansion(inputCol="features", outputCol="quadratic")
+        estimator = LinearRegression(featuresCol="quadratic", regParam=alpha)
+        model = estimator.fit(expansion.transform(_with_vectors(train, features)))
+        # MLlib expands (x, y) to (x, xx, y, xy, yy).
+        terms = []
+        for last, name in enumerate(features):
+            terms += [[name], *([other, name] for other in features[: last + 1])]
+        return _as_regression("polynomial", alpha, terms, model)
+
+    return fit
 
 
 def tweedie_of_ratio(power: float, alpha: float) -> Candidate:
@@ -52,61 +84,52 @@ def tweedie_of_ratio(power: float, alpha: float) -> Candidate:
     Such a target can be negative, which these distributions cannot. They model the ratio itself,
     through a log link, so the linear predictor is back in the target's units.
     """
-    estimator = GeneralizedLinearRegression(
-        family="tweedie",
-        variancePower=power,
-        linkPower=0.0,
-        regParam=alpha,
-        tol=1e-4,
-        labelCol="ratio",
-        linkPredictionCol="estimate",
-        predictionCol="",
-    )
-    return Candidate("tweedie", f"power={power}, alpha={alpha}", estimator)
+
+    def fit(train: DataFrame, features: Sequence[str]) -> Regression:
+        estimator = GeneralizedLinearRegression(
+            family="tweedie", variancePower=power, linkPower=0.0, regParam=alpha, tol=1e-4
+        )
+        model = estimator.fit(_with_vectors(train, features).withColumn("label", F.exp("label")))
+        return _as_regression(f"tweedie_{power:g}", alpha, [[name] for name in features], model)
+
+    return fit
 
 
 def compare_models(
     splits: DataFrame, features: Sequence[str], target: str, candidates: Sequence[Candidate]
-) -> DataFrame:
-    """Fit on train, choose the lowest RMSE on validate, and score only that model on test.
+) -> tuple[DataFrame, Regression | None]:
+    """Fit on train and choose the lowest mean squared error on validate; the first on a tie.
 
-    One row per candidate, and one for the yardstick of always predicting the train mean. The fits
-    run side by side, and one pass scores them all. Without train rows the result is empty.
+    Returns the scores and the winner. The scores have a row per split for each candidate and for the
+    yardstick of always predicting the train mean, but only the winner's is shown on test. The fits
+    run side by side, and one pass scores them all. Without train or validate rows, none is chosen.
     """
     spark = splits.sparkSession
-    rows = splits.select("split", *features, F.col(target).alias("label"))
-    varies = F.array(*(F.min(name) < F.max(name) for name in features))
+    rows = splits.select("split", *map(as_column, features), as_column(target).alias("label"))
+    varies = F.array(*(F.min(as_column(name)) < F.max(as_column(name)) for name in features))
     train_mean, varying = only(rows, TRAIN).agg(F.avg("label"), varies).first()
     if train_mean is None:
-        return local_table(spark, [], _RESULT_SCHEMA)
+        return local_table(spark, [], _SCORES_SCHEMA), None
     # A feature that is constant in train would only make the fits singular.
     useful = list(compress(features, varying)) or list(features)
-    vectors = VectorAssembler(inputCols=useful, outputCol="features").transform(rows)
-    with cached(vectors.selectExpr("split", "features", "label", "exp(label) AS ratio")) as kept:
-        inputs = PolynomialExpansion(inputCol="features", outputCol="quadratic").transform(kept)
-        train = only(inputs, TRAIN)
-        models = concurrently(spark, *(partial(c.estimator.fit, train) for c in candidates))
-        scored = inputs.withColumn(BASELINE, F.lit(train_mean))
-        names = [f"candidate_{number}" for number in range(len(candidates))]
-        for name, model in zip(names, models):
-            scored = model.transform(scored).withColumnRenamed("estimate", name)
-        errors = _errors(scored.where(F.col("split") != TEST), [BASELINE, *names])
-        winner = min(names, key=lambda name: errors[name, VALIDATE])
-        errors |= _errors(scored.where(F.col("split") == TEST), [BASELINE, winner])
-
-    labels = {BASELINE: (BASELINE, "train mean")}
-    labels |= {name: (c.family, c.setting) for name, c in zip(names, candidates)}
-    results = (
-        (
-            *label,
-            name == winner,
-            *errors[name, TRAIN],
-            *errors[name, VALIDATE],
-            *errors.get((name, TEST), (None, None)),
-        )
-        for name, label in labels.items()
+    with cached(only(rows, TRAIN)) as train:
+        fits = concurrently(spark, *(partial(fit, train, useful) for fit in candidates))
+
+    models = {f"candidate_{number}": model for number, model in enumerate(fits)}
+    scored = {BASELINE: Regression(BASELINE, None, [], [], train_mean), **models}
+    predicted = rows.withColumns({name: model.predict() for name, model in scored.items()})
+    errors = prediction_errors(predicted, list(scored), "label", ["split"]).collect()
+    errors = {(name, split): scores for name, split, *scores in errors}
+    validated = [name for name in models if (name, VALIDATE) in errors]
+    # Rounding keeps the last bits of a sum from deciding between equal models.
+    winner = min(validated, key=lambda name: float(f"{errors[name, VALIDATE][-1]:.10g}"), default=None)
+    scores = (
+        (model.model_name, model.alpha, name == winner, split, *errors[name, split])
+        for name, model in scored.items()
+        for split in SPLITS
+        if (name, split) in errors and (split != TEST or name in (BASELINE, winner))
     )
-    return local_table(spark, results, _RESULT_SCHEMA)
+    return local_table(spark, scores, _SCORES_SCHEMA), models.get(winner)
 
 
 def prediction_errors(
@@ -125,8 +148,9 @@ def prediction_errors(
     )
 
 
-def _errors(scored: DataFrame, names: Sequence[str]) -> dict[tuple[str, str], tuple[float, float]]:
-    return {
-        (row.model_name, row.split): (row.mse**0.5, row.mae)
-        for row in prediction_errors(scored, names, "label", ["split"]).collect()
-    }
+def _with_vectors(rows: DataFrame, features: Sequence[str]) -> DataFrame:
+    return VectorAssembler(inputCols=list(features), outputCol="features").transform(rows)
+
+
+def _as_regression(name: str, alpha: float, terms: list[list[str]], model) -> Regression:
+    return Regression(name, alpha, terms, list(map(float, model.coefficients)), model.intercept)

@@ -16,6 +16,7 @@ from tidyacre.operators.clustering.kmeans import (
     fit_kmeans,
     fit_kmeans_sweep,
 )
+from tidyacre.operators.clustering.silhouette import with_silhouette
 from tidyacre.operators.profile import overview
 from tidyacre.operators.relational import drop_columns, drop_null_rows, group_mean
 from tidyacre.operators.scaling import MinMaxScaler, fit_scaler
@@ -186,6 +187,20 @@ def customer_segment_profiles(spark: SparkSession, source: str, k: int = SEGMENT
     )
 
 
+@job
+def customer_segment_silhouette(spark: SparkSession, source: str, k: int = SEGMENTS) -> DataFrame:
+    """Measure how well each customer fits their segment, and which segment comes next.
+
+    Distances are mean squared ones on the scaled measures. A `silhouette` near 1 means that the
+    customer clearly belongs; many near 0 or below mean that the segments are not distinct.
+    """
+    customers = drop_null_rows(CUSTOMERS.read(spark, source, ["customer_id", *MEASURES]))
+    model = Segmentation.fit(customers, k)
+    scaled = model.scaler.scaled_names
+    labelled = model.transform(customers).select("customer_id", *scaled, "cluster_id")
+    return with_silhouette(labelled, scaled)
+
+
 @job
 def customer_segment_elbow(spark: SparkSession, source: str) -> DataFrame:
     """Draw the elbow curve for choosing the number of segments, with each k's centres.

@@ -7,15 +7,9 @@ from pyspark.sql import functions as F
 
 from tidyacre.jobs import job
 from tidyacre.operators.clustering.kmeans import fit_kmeans
+from tidyacre.operators.learning_curve import learning_curve
 from tidyacre.operators.linear import fit_least_squares
-from tidyacre.operators.regression import (
-    BASELINE,
-    compare_models,
-    lasso,
-    polynomial,
-    prediction_errors,
-    tweedie_of_ratio,
-)
+from tidyacre.operators.regression import BASELINE, prediction_errors
 from tidyacre.operators.relational import drop_null_rows
 from tidyacre.operators.splitting import TRAIN, only
 from tidyacre.plans.homes import CUTOFF, HOME_FEATURES, sales_with
@@ -30,6 +24,14 @@ from tidyacre.sources.workspace import materialise, output_folder
 PLACE_AND_AGE = ("latitude", "longitude", "year_built")
 
 
+def _complete_sales(spark: SparkSession, source: str) -> DataFrame:
+    """The sales with a date, an error and all home features, as `fit` or later `holdout` sales."""
+    homes = ROLL.read(spark, source, ["parcelid", *HOME_FEATURES])
+    sale_set = F.when(F.col("transactiondate") <= CUTOFF, "fit").otherwise("holdout")
+    sales = drop_null_rows(sales_with(spark, source, homes))
+    return sales.select("row_key", sale_set.alias("sale_set"), "logerror", *HOME_FEATURES)
+
+
 @job
 def error_linear_regression(
     spark: SparkSession, source: str, output: str | None = None
@@ -38,10 +40,7 @@ def error_linear_regression(
 
     Both models learn from the sales up to the cutoff. The fit is saved at `<output>/model`.
     """
-    homes = ROLL.read(spark, source, ["parcelid", *HOME_FEATURES])
-    sale_set = F.when(F.col("transactiondate") <= CUTOFF, "fit").otherwise("holdout")
-    sales = drop_null_rows(sales_with(spark, source, homes))
-    sales = materialise(sales.select(sale_set.alias("sale_set"), "logerror", *HOME_FEATURES))
+    sales = materialise(_complete_sales(spark, source).drop("row_key"))
     model = fit_least_squares(sales.where("sale_set = 'fit'"), HOME_FEATURES, "logerror")
     if model is None:
         schema = "model_name STRING, sale_set STRING, n_sales BIGINT, mae DOUBLE, mse DOUBLE"
@@ -54,25 +53,14 @@ def error_linear_regression(
 
 
 @job
-def error_model_comparison(
-    spark: SparkSession, source: str, output: str | None = None, cache: str | None = None
-) -> DataFrame:
-    """Tune lasso, Tweedie and polynomial models, choose on validate, and score the winner on test.
+def error_learning_curve(spark: SparkSession, source: str) -> DataFrame:
+    """Tell whether more sales would improve the linear model of the error.
 
-    The features are the seventeen scaled ones, none of which is derived from the error. The table
-    of scores is also written to `<output>/scores`.
+    One row for each of five folds of the sales up to the cutoff and five training sizes. More sales
+    help only while `fold_mse` is still falling towards `train_mse`.
     """
-    folder = output_folder(spark, output, "error_model_comparison")
-    homes = scalable_homes(spark, source, cache, folder)
-    scaler = fit_on_train(homes, SCALED)
-    candidates = [
-        *(lasso(alpha) for alpha in (0.0001, 0.001, 0.01)),
-        *(tweedie_of_ratio(power, alpha=0.001) for power in (1.0, 1.5, 2.0)),
-        *(polynomial(alpha) for alpha in (0.001, 0.1)),
-    ]
-    scores = compare_models(scaler.transform(homes), scaler.columns, "logerror", candidates)
-    write_table(scores, f"{folder}/scores")
-    return scores
+    past = _complete_sales(spark, source).where("sale_set = 'fit'").drop("sale_set")
+    return learning_curve(materialise(past), "row_key", HOME_FEATURES, "logerror")
 
 
 @job
@@ -88,7 +76,7 @@ def property_model_clusters(
     Writes `<output>/scaler`, `<output>/clustering` and `<output>/cluster_errors`.
     """
     folder = output_folder(spark, output, "property_model_clusters")
-    homes = scalable_homes(spark, source, cache, folder)
+    homes = scalable_homes(spark, source, cache, folder).homes
     scaler = fit_on_train(homes, PLACE_AND_AGE)
     scaled = scaler.attach(homes).select("row_key", "split", "logerror", *scaler.scaled_names)
     clustering = fit_kmeans(only(scaled, TRAIN), scaler.scaled_names, k)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from typing import Any, NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +18,7 @@ from tidyacre.operators.cleaning import (
     fit_pruning,
     with_filled_count,
 )
-from tidyacre.operators.outliers import discard_outliers
+from tidyacre.operators.outliers import Fence, fit_fences, within_fences
 from tidyacre.operators.quantiles import fit_quantile_bins
 from tidyacre.operators.relational import (
     cast_columns,
@@ -43,6 +45,7 @@ from tidyacre.sources.workspace import materialise, output_folder
 # Bands of the error, from far too low to far too high, and the thirds of building value.
 ERROR_BANDS = Bins.intervals([-5, -0.2, -0.05, 0.05, 0.2, 4])
 VALUE_THIRDS = ("Low", "Med", "High")
+NO_BUILDING = {"tax_value": 0}
 
 # The columns trimmed of outliers, in this order, and those that are scaled.
 TRIMMED = (
@@ -111,7 +114,18 @@ PREPARED_TYPES = {
 }
 
 
-def trim_homes(extract: DataFrame) -> DataFrame:
+class Prepared(NamedTuple):
+    """Homes at some step of the preparation, and what has been learned from them so far.
+
+    `fences` use the roll's column names, and `fills` the readable ones.
+    """
+
+    homes: DataFrame
+    fences: list[Fence]
+    fills: dict[str, Any]
+
+
+def trim_homes(extract: DataFrame) -> Prepared:
     """Add features, prune sparse rows and columns, discard outliers and keep single-unit homes.
 
     The extract is computed once and stored; every fit after that reads only the columns it needs.
@@ -119,19 +133,22 @@ def trim_homes(extract: DataFrame) -> DataFrame:
     homes = materialise(with_filled_count(with_features(extract), ["row_key"]))
     homes = fit_pruning(homes, ignore=["row_key"]).transform(homes)
     require_columns(homes.columns, _NEEDED_TO_TRIM, _PRUNED_AWAY)
-    homes = discard_outliers(homes, TRIMMED)
-    return fill_with_mode(homes, ["unitcnt"]).where(F.col("unitcnt") == 1)
+    fences = fit_fences(homes, TRIMMED)
+    homes = within_fences(homes, fences)
+    usual = fit_modes(homes, ["unitcnt"])
+    homes = fill_missing(homes, usual).where(F.col("unitcnt") == 1)
+    return Prepared(homes, fences, {"unit_count": usual["unitcnt"]})
 
 
-def complete_homes(trimmed: DataFrame) -> DataFrame:
+def complete_homes(trimmed: Prepared) -> Prepared:
     """Rename trimmed homes, fill what can be filled, add `ADDED_TYPES` and drop incomplete rows.
 
     Features are not derived again from filled values, so a home whose year or building value was
     filled still lacks a feature and goes in the end. It does count towards the thirds and modes.
     """
-    require_columns(trimmed.columns, _NEEDED_TO_COMPLETE, _PRUNED_AWAY)
-    renamed = rename_columns(trimmed, MODELLING_NAMES)
-    homes = fill_missing(renamed, {"tax_value": 0})
+    require_columns(trimmed.homes.columns, _NEEDED_TO_COMPLETE, _PRUNED_AWAY)
+    renamed = rename_columns(trimmed.homes, MODELLING_NAMES)
+    homes = fill_missing(renamed, NO_BUILDING)
     thirds, usual_values = concurrently(
         homes.sparkSession,
         lambda: fit_quantile_bins(homes, "tax_value", VALUE_THIRDS),
@@ -147,23 +164,25 @@ def complete_homes(trimmed: DataFrame) -> DataFrame:
         }
     )
     complete = drop_null_rows(select_columns(homes, [*renamed.columns, *ADDED_TYPES]))
-    return cast_columns(complete, WHOLE_CODES)
+    fills = trimmed.fills | NO_BUILDING | usual_values
+    return Prepared(cast_columns(complete, WHOLE_CODES), trimmed.fences, fills)
 
 
-def prepare_for_modelling(extract: DataFrame) -> DataFrame:
-    """Trimmed, complete and split homes, with all the columns that pruning kept."""
-    return split_exact(materialise(complete_homes(trim_homes(extract))), "row_key")
+def prepare_for_modelling(spark: SparkSession, source: str, cache: str | None) -> Prepared:
+    """The trimmed and complete homes of a source, with all the columns that pruning kept."""
+    return complete_homes(trim_homes(property_acquire_model(spark, source, cache)))
 
 
-def scalable_homes(spark: SparkSession, source: str, cache: str | None, folder: str) -> DataFrame:
-    """The prepared homes that can be scaled. The others are written to `<folder>/quarantine`.
+def scalable_homes(spark: SparkSession, source: str, cache: str | None, folder: str) -> Prepared:
+    """The prepared, split homes that can be scaled. The others go to `<folder>/quarantine`.
 
     A tax-exempt home, for one, has an infinite tax rate.
     """
-    prepared = prepare_for_modelling(property_acquire_model(spark, source, cache))
-    infinite = any_infinite([name for name in SCALED if name in prepared.columns])
-    write_table(prepared.where(infinite), f"{folder}/quarantine")
-    return prepared.where(~infinite)
+    prepared = prepare_for_modelling(spark, source, cache)
+    homes = split_exact(materialise(prepared.homes), "row_key")
+    infinite = any_infinite([name for name in SCALED if name in homes.columns])
+    write_table(homes.where(infinite), f"{folder}/quarantine")
+    return prepared._replace(homes=homes.where(~infinite))
 
 
 @job
@@ -173,7 +192,7 @@ def property_model_trimmed(spark: SparkSession, source: str, cache: str | None =
     Missing unit counts and years take their most frequent value. The job fails, naming the column,
     if pruning drops one that it needs.
     """
-    homes = trim_homes(property_acquire_model(spark, source, cache))
+    homes = trim_homes(property_acquire_model(spark, source, cache)).homes
     return conform(fill_with_mode(homes, ["yearbuilt"]), TRIMMED_TYPES)
 
 
@@ -187,7 +206,7 @@ def property_prep_model(
     dropped if still incomplete.
     """
     folder = output_folder(spark, output, "property_prep_model")
-    homes = complete_homes(trim_homes(property_acquire_model(spark, source, cache)))
+    homes = prepare_for_modelling(spark, source, cache).homes
     unsplit = write_table(homes, f"{folder}/unsplit")
     return conform(write_splits(split_exact(unsplit, "row_key"), folder), PREPARED_TYPES)
 
@@ -202,7 +221,8 @@ def property_model_scaled(
     `<output>/scaler`. The result shows each feature in both forms.
     """
     folder = output_folder(spark, output, "property_model_scaled")
-    return write_scaled_splits(scalable_homes(spark, source, cache, folder), SCALED, folder)[0]
+    homes = scalable_homes(spark, source, cache, folder).homes
+    return write_scaled_splits(homes, SCALED, folder)[0]
 
 
 @job
@@ -211,5 +231,5 @@ def property_model_county_tables(
 ) -> DataFrame:
     """Write the modelling splits as nine county tables, scaled by one scaler fitted on train."""
     folder = output_folder(spark, output, "property_model_county_tables")
-    homes = scalable_homes(spark, source, cache, folder)
+    homes = scalable_homes(spark, source, cache, folder).homes
     return write_scaled_county_tables(homes, SCALED, folder)[0]

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tidyacre.cli import main
 from tidyacre.llm.exact_dedup import drop_exact_copies
 from tidyacre.llm.mixing import mix_sources, repetition_rates
 from tidyacre.llm.queries import THRESHOLD, pack_for_training, read_table
@@ -64,3 +65,7 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
         result = stage(spark, docs, sf_dir)
         docs = write_table(result, f"{output}/{name}") if output else materialise(result)
     return docs
+
+
+if __name__ == "__main__":
+    main(jobs={"run": run})

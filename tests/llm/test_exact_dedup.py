@@ -41,7 +41,9 @@ def test_an_empty_table_stays_empty(table):
 @pytest.mark.parametrize("max_bytes", [8, 2**20], ids=["saturated", "roomy"])
 def test_the_filter_size_never_changes_the_result(spark, max_bytes):
     text = F.when(F.col("id") % 3 == 0, "hot").otherwise((F.col("id") % 2500).cast("string"))
-    docs = spark.range(3000, numPartitions=5).select(F.col("id").alias("doc_id"), text.alias("text"))
+    docs = spark.range(3000, numPartitions=5).select(
+        F.col("id").alias("doc_id"), text.alias("text")
+    )
     wanted = docs.groupBy("text").agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("n"))
     groups = group_exact_copies(docs, max_filter_bytes=max_bytes)
     joined = docs.join(wanted, "text").select("doc_id", "keep_id", "n")
@@ -52,7 +54,9 @@ def test_the_filter_size_never_changes_the_result(spark, max_bytes):
 
 def test_only_repeats_and_a_few_others_are_suspected(spark):
     # Key n below 40 occurs n + 1 times, which takes the counters through every overflow.
-    copies = F.array_repeat("id", F.when(F.col("id") < 40, F.col("id") + 1).otherwise(1).cast("int"))
+    copies = F.array_repeat(
+        "id", F.when(F.col("id") < 40, F.col("id") + 1).otherwise(1).cast("int")
+    )
     rows, key = spark.range(50_000).select(F.explode(copies).alias("key")), F.col("key")
     suspects, others = filter_of_repeats(rows, key).split(rows, key)
     assert others.where(key.between(1, 39)).isEmpty()

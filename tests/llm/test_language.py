@@ -21,7 +21,9 @@ def model(table):
 
 
 def identify(table, model, texts):
-    return [tuple(found) for (found,) in table("text string", texts).select(model.identify()).collect()]
+    return [
+        tuple(found) for (found,) in table("text string", texts).select(model.identify()).collect()
+    ]
 
 
 def test_ngrams_are_characters_not_bytes():
@@ -59,7 +61,9 @@ def test_texts_without_letters_are_undetermined(table, model):
 
 def test_scoring_is_a_projection_that_survives_broken_text(spark, model):
     # Deliberately invalid UTF-8 before a made-up word, in a table with clashing column names.
-    docs = spark.range(1).selectExpr("string(X'FF206B616B6F') AS text", "1 AS language", "2 AS score")
+    docs = spark.range(1).selectExpr(
+        "string(X'FF206B616B6F') AS text", "1 AS language", "2 AS score"
+    )
     found = docs.select(model.identify().alias("found")).select("found.*")
     assert found.first().language == "aa" and math.isfinite(found.first().score)
     assert "Exchange" not in plan_of(docs.select(model.identify(F.col("text"))))

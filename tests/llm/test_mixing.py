@@ -16,7 +16,9 @@ SCHEMA = "doc_id long, text string, source string"
 def corpus(spark):
     source = F.when(F.col("id") < 16_000, "web").when(F.col("id") < 19_900, "books")
     rows = spark.range(20_000, numPartitions=4)
-    return rows.select(F.col("id").alias("doc_id"), F.lit("text").alias("text"), source.alias("source"))
+    return rows.select(
+        F.col("id").alias("doc_id"), F.lit("text").alias("text"), source.alias("source")
+    )
 
 
 def plain_quantile(probability: float, mean: float) -> int:
@@ -30,7 +32,9 @@ def plain_quantile(probability: float, mean: float) -> int:
 def test_the_inverse_is_exact_for_small_and_large_means(table):
     probabilities = (1e-9, 0.01, 0.37, 0.5, 0.9, 0.999999)
     cases = [(p, mean) for p in probabilities for mean in (0.0, 1e-4, 0.3, 1.0, 7.5, 82.0, 5e4)]
-    found = table("p double, mean double", cases).select(poisson_quantile(F.col("p"), F.col("mean")))
+    found = table("p double, mean double", cases).select(
+        poisson_quantile(F.col("p"), F.col("mean"))
+    )
     assert [k for (k,) in found.collect()] == [plain_quantile(*case) for case in cases]
 
 

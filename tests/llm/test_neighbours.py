@@ -52,7 +52,8 @@ def test_clustered_vectors_need_only_a_narrow_window(table, caplog):
 
 def test_unstructured_vectors_of_any_length_with_many_copies(spark, table):
     random = np.random.default_rng(1)
-    matrix = (random.normal(size=(3000, 32)) * random.lognormal(0, 0.3, (3000, 1))).astype(np.float32)
+    lengths = random.lognormal(0, 0.3, (3000, 1))
+    matrix = (random.normal(size=(3000, 32)) * lengths).astype(np.float32)
     matrix[random.random(3000) < 1 / 3] = matrix[7]
     with without_broadcasts(spark):
         assert recall(search(table, matrix, sample_queries=50), matrix) >= 0.9
@@ -65,7 +66,9 @@ def test_a_window_over_everything_is_exact_across_ranges(table):
 
 def test_odd_vectors_ties_and_repeats(table):
     usable = [(0, [1, 0]), (0, [1, 0]), (3, [2, 5]), (2, [2, -5]), (4, [-1]), (4, [-1])]
-    odd = [(5, None), (6, [0, 0]), (7, [nan, 1]), (8, [1, inf]), (9, [1, None]), (10, []), (None, [9])]
+    odd = [
+        (5, None), (6, [0, 0]), (7, [nan, 1]), (8, [1, inf]), (9, [1, None]), (10, []), (None, [9])
+    ]
     vectors = table(f"{VECTORS}, score int, id int", [(*row, 0, 0) for row in usable + odd])
     found = nearest_neighbours(vectors, vectors.where("vec_id NOT IN (2, 3, 4)"))
     assert_same_rows(found, [(0, 1, 2, 2.0), (0, 2, 3, 2.0), (0, 3, 4, -1.0)])

@@ -21,7 +21,9 @@ from tidyacre.llm.packing import (
 
 WORD_TOKENIZER = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 BYTE_TOKENIZER = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-ODD_TEXTS = ["", " \n", "It's 'S ΟΔΟΣ İ", "e \u0301e\u0301\u00a0x\x1cy", "a<|endoftext|>b 😀\0", "1,5"]
+ODD_TEXTS = [
+    "", " \n", "It's 'S ΟΔΟΣ İ", "e \u0301e\u0301\u00a0x\x1cy", "a<|endoftext|>b 😀\0", "1,5"
+]
 
 
 @settings(max_examples=100, deadline=None, database=None)
@@ -69,7 +71,8 @@ def test_every_document_comes_back_from_the_sequences(table):
     restored, plain = defaultdict(list), Tokenizer.from_file(WORD_TOKENIZER)
     wanted = [plain.encode(text or "", add_special_tokens=False).ids + [1] for text in texts]
     for piece in list_pieces(sequences).orderBy("start").collect():
-        assert (piece.start, piece.doc_tokens) == (len(restored[piece.doc_id]), len(wanted[piece.doc_id]))
+        assert piece.start == len(restored[piece.doc_id])
+        assert piece.doc_tokens == len(wanted[piece.doc_id])
         restored[piece.doc_id] += np.frombuffer(piece.ids, "<u4").tolist()
     assert restored == dict(enumerate(wanted))
     assert_same_rows(pack_documents(docs.repartition(3), WORD_TOKENIZER, **options), rows)

@@ -86,7 +86,9 @@ def test_packed_pieces(spark, small_source):
 def test_page_archive(spark, tmp_path):
     pages = pd.DataFrame({"page_id": [4, 2, 9], "url": "u", "html": ["é", "é", None]})
     pages.to_parquet(tmp_path / "pages.parquet")
-    accent, empty = (base64.b32encode(hashlib.sha1(t.encode()).digest()).decode() for t in ("é", ""))
+    accent, empty = (
+        base64.b32encode(hashlib.sha1(t.encode()).digest()).decode() for t in ("é", "")
+    )
     assert sorted(queries.page_archive(spark, str(tmp_path)).collect()) == [
         (2, 2, accent, "response", None),
         (4, 2, accent, "revisit", 2),
@@ -111,7 +113,9 @@ def test_each_stage_of_the_pipeline_acts_on_what_the_last_one_kept(spark, tmp_pa
 
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
 def test_every_stage_takes_odd_and_empty_tables(spark, table, small_source, name, stage):
-    rows = [(None, None, None), (1, "", "a"), (2, prose(0, 100_000), "a"), *[(3, "twice", None)] * 2]
+    rows = [
+        (None, None, None), (1, "", "a"), (2, prose(0, 100_000), "a"), *[(3, "twice", None)] * 2
+    ]
     clashing = ("score", "key", "id", "digest", "copy", "shuffle_key", "rate", "ids", "length")
     schema = ", ".join(["doc_id long, text string, source string", *(f"{c} int" for c in clashing)])
     docs = table(schema, [(*row, *range(len(clashing))) for row in rows])

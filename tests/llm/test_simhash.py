@@ -34,13 +34,17 @@ def distance(a: int, b: int) -> int:
 
 
 def test_fingerprints_of_odd_texts(table):
-    texts = [None, "", " \t\n", "One", "one TWO", "a a a a b", "É é\u00a0x\x1cy\x85 z\vq\fr", "\0 a"]
+    texts = [
+        None, "", " \t\n", "One", "one TWO", "a a a a b", "É é\u00a0x\x1cy\x85 z\vq\fr", "\0 a"
+    ]
     texts.append(prose(0, 40_000))
     found = table("text string", texts).select(simhash("text")).collect()
     assert [value % 2**64 for (value,) in found] == list(map(plain_simhash, texts))
 
 
-@pytest.mark.parametrize(("max_distance", "max_bucket"), [(0, 64), (1, 2), (2, 999), (2, 3), (3, 4)])
+@pytest.mark.parametrize(
+    ("max_distance", "max_bucket"), [(0, 64), (1, 2), (2, 999), (2, 3), (3, 4)]
+)
 def test_links_connect_what_all_pairs_would(table, max_distance, max_bucket):
     draw, values = random.Random(1), set()
     for _ in range(40):

@@ -21,7 +21,9 @@ def example(number: int) -> tuple[str, bool]:
 
 
 def flagged(table, model, texts) -> list[bool]:
-    return [score >= 0.5 for (score,) in table("text string", texts).select(model.score()).collect()]
+    return [
+        score >= 0.5 for (score,) in table("text string", texts).select(model.score()).collect()
+    ]
 
 
 @pytest.fixture(scope="module")
@@ -63,7 +65,9 @@ def test_a_saved_model_is_the_same_model(spark, model, tmp_path):
     assert load_fitted(spark, str(tmp_path), ToxicityModel) == model
 
 
-@pytest.mark.parametrize("labels", [[], [(1, 0), (2, None)], [(1, 1)]], ids=["none", "clean", "one"])
+@pytest.mark.parametrize(
+    "labels", [[], [(1, 0), (2, None)], [(1, 1)]], ids=["none", "clean", "one"]
+)
 def test_too_few_examples_flag_nothing(table, labels):
     docs = table(DOCUMENTS, [(1, "blorf"), (2, None)] if labels else [])
     model = fit_from_labels(docs, table("doc_id long, toxic int", labels))

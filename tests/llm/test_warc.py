@@ -114,7 +114,9 @@ def test_pushed_predicates_agree_with_spark(spark, archive, condition):
 
 def test_one_table_serves_several_filters(spark, archive):
     records = read_warc(spark, str(archive), ["record_type"])
-    responses, revisits = (records.where(F.col("record_type") == t) for t in ("response", "revisit"))
+    responses, revisits = (
+        records.where(F.col("record_type") == t) for t in ("response", "revisit")
+    )
     assert (revisits.count(), records.count()) == (100, 300)
     assert responses.union(revisits).count() == 300
 
@@ -127,7 +129,9 @@ def test_files_of_other_tools_in_any_compression(spark, tmp_path):
     found = read_warc(spark, str(tmp_path), partition_bytes=50).select(
         "record_type", F.col("headers")["x-note"], "http_status", "http_content_type", "payload"
     )
-    wanted = [("warcinfo", "a b", None, None, b"info"), ("response", None, 404, "text/plain", INNER)]
+    wanted = [
+        ("warcinfo", "a b", None, None, b"info"), ("response", None, 404, "text/plain", INNER)
+    ]
     assert_same_rows(found, wanted * 3)
     assert read_warc(spark, str(tmp_path), ["http_status"], where="http_status = 404").count() == 3
 

@@ -2,8 +2,8 @@
 
 In each step every node merges into the first of itself and its neighbours, in an order given by a
 hash, and the links are rewritten between the merged nodes. The last node of a component always
-vanishes, so the steps end; because the order is unrelated to the links, even a long chain takes few.
-Every step is stored in the shared folder, so a lost executor costs one step at most.
+vanishes, so the steps end; because the order is unrelated to the links, even a long chain takes
+few. Every step is stored in the shared folder, so a lost executor costs one step at most.
 """
 
 from __future__ import annotations

@@ -1,8 +1,8 @@
 """Mixing sources to target weights by Poisson replication, with DataFrame functions only.
 
 A source's repetition rate is the size that it should have in the mixture over the size that it has.
-Each of its documents is repeated a Poisson number of times with that mean, so the weights are met in
-expectation, and no source is ever sorted or gathered. Every draw is a hash of the document, so a
+Each of its documents is repeated a Poisson number of times with that mean, so the weights are met
+in expectation, and no source is ever sorted or gathered. Every draw is a hash of the document, so a
 retried task and a rerun give the same mixture.
 
 A document's size is its number of characters plus one for its end; null text counts as empty. A

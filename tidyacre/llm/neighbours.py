@@ -1,13 +1,14 @@
 """Approximate nearest neighbours by inner product, along shifted Hilbert curves.
 
-All vectors are ranked along several curves, and each curve is cut into ranges of equal size. A query
-goes to the ranges that its window of neighbouring ranks touches. The best of all its windows are
-merged and ranked by their exact inner product.
+All vectors are ranked along several curves, and each curve is cut into ranges of equal size. A
+query goes to the ranges that its window of neighbouring ranks touches. The best of all its windows
+are merged and ranked by their exact inner product.
 
 How wide a window has to be depends on the data, so it is measured: a bounded sample of the queries
 is answered exactly, and the window is the narrowest that finds the wanted share of their true
-neighbours. It stays narrow where the vectors cluster or have few real dimensions. On vectors without
-any structure it takes in a fixed share of the table, and the search costs as much as brute force.
+neighbours. It stays narrow where the vectors cluster or have few real dimensions. On vectors
+without any structure it takes in a fixed share of the table, and the search costs as much as brute
+force.
 """
 
 from __future__ import annotations
@@ -53,10 +54,11 @@ def nearest_neighbours(
 ) -> DataFrame:
     """Each query's `k` best matches found: `query_id`, `rank` from 1, `vec_id` and `score`.
 
-    `score` is the inner product in double precision, and ties go to the smaller id. A query does not
-    match its own id. Rows take no part if their integer id is null, or their vector is null, zero, or
-    has a null or non-finite component. Short vectors are padded with zeros. Rows that repeat both id
-    and vector count once, other columns are ignored, and an empty table gives an empty result.
+    `score` is the inner product in double precision, and ties go to the smaller id. A query does
+    not match its own id. Rows take no part if their integer id is null, or their vector is null,
+    zero, or has a null or non-finite component. Short vectors are padded with zeros. Rows that
+    repeat both id and vector count once, other columns are ignored, and an empty table gives an
+    empty result.
 
     A query looks at `window` ranks or more to either side; by default, enough to reach `recall`. A
     task holds one range of `range_components` numbers. Only `sample_vectors` vectors, to draw the
@@ -68,18 +70,17 @@ def nearest_neighbours(
     wanted = k + 1
     asking = _usable(queries, id_col, vector_col).withColumn("query", _key("vector"))
     points = materialise(_points(_usable(vectors, id_col, vector_col), asking, wanted))
+    length = "sqrt(aggregate(vector, 0D, (sum, x) -> sum + pow(x, 2)))"
     indexed, asked, width, longest = points.selectExpr(
-        "count(id)",
-        "count_if(id IS NULL)",
-        "max(size(vector))",
-        "sqrt(max(aggregate(vector, 0D, (sum, x) -> sum + pow(x, 2))) FILTER (WHERE id IS NOT NULL))",
+        "count(id)", "count_if(id IS NULL)", "max(size(vector))", f"max(nvl2(id, {length}, 0))"
     ).first()
     if not indexed or not asked:
         columns = ("id AS query_id", "0 AS rank", "id AS vec_id", "0D AS score")
         return points.limit(0).selectExpr(*columns)
 
     sample = bounded_sample(points.where("id IS NOT NULL"), sample_vectors, seed).toArrow()
-    ranks = _ranks(points, Curves.fit(_matrix(sample["vector"], width), longest, curves, seed), width)
+    drawn = Curves.fit(_matrix(sample["vector"], width), longest, curves, seed)
+    ranks = _ranks(points, drawn, width)
     if window is None:
         probes = bounded_sample(points.where("id IS NULL"), sample_queries, seed).toArrow()
         window = _measure_window(_exact_matches(points, probes, width, wanted), ranks, recall)
@@ -97,7 +98,7 @@ def nearest_neighbours(
 
 
 def _usable(df: DataFrame, id_col: str, vector_col: str) -> DataFrame:
-    rows = df.select(as_column(id_col).cast("long").alias("id"), as_column(vector_col).alias("vector"))
+    rows = df.select(as_column(id_col).cast("long"), as_column(vector_col)).toDF("id", "vector")
     # NaN is greater than infinity to Spark, and a null component makes the test null.
     finite = F.forall("vector", lambda x: F.abs(x) < float("inf"))
     return rows.where(F.col("id").isNotNull() & finite & F.exists("vector", lambda x: x != 0))
@@ -188,7 +189,12 @@ def _best(matches: DataFrame, wanted: int) -> DataFrame:
 
 
 def _match(
-    probes: pa.Table, block: pa.Table, starts: np.ndarray, stops: np.ndarray, width: int, wanted: int
+    probes: pa.Table,
+    block: pa.Table,
+    starts: np.ndarray,
+    stops: np.ndarray,
+    width: int,
+    wanted: int,
 ) -> pa.Table:
     """The best matches of each probe among the rows of `block` from its start to its stop.
 

@@ -80,9 +80,8 @@ def pack_documents(
         return _pack_group(group, key[0].as_py(), capacity, pad_id, shuffled_type)
 
     grouped = pieces.withColumn("group", F.pmod("draw", F.lit(groups))).groupBy("group")
-    return grouped.applyInArrow(
-        pack, f"sequence_id long, length long, ids binary, pieces array<struct<{piece}, offset long>>"
-    )
+    placed = f"array<struct<{piece}, offset long>>"
+    return grouped.applyInArrow(pack, f"sequence_id long, length long, ids binary, pieces {placed}")
 
 
 def list_pieces(sequences: DataFrame) -> DataFrame:

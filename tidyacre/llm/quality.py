@@ -1,10 +1,10 @@
 """A quality classifier: nearest-neighbour voting in a latent semantic space.
 
 A text's terms are its words, the shapes of its words and marks of repetition, so that shouting,
-symbol noise, menus and stuffing look alike in any language. A truncated singular value decomposition
-of the labelled examples maps term frequencies to short vectors. The examples' vectors are broadcast,
-every document is compared with all of them in blocks, and the nearest vote by their similarity.
-Scoring shuffles nothing.
+symbol noise, menus and stuffing look alike in any language. A truncated singular value
+decomposition of the labelled examples maps term frequencies to short vectors. The examples' vectors
+are broadcast, every document is compared with all of them in blocks, and the nearest vote by their
+similarity. Scoring shuffles nothing.
 """
 
 from __future__ import annotations

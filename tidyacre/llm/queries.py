@@ -1,8 +1,9 @@
 """Each corpus operator applied to a whole table of a source folder, with production settings.
 
-A source folder has these Parquet tables: `documents` (doc_id, text, lang, source, n_chars), `labels`
-(doc_id, quality, toxic), `pages` (page_id, url, html) and `embeddings` (vec_id, embedding).
-The classifiers' reports hold out a fold of the documents, so their accuracy can be read off them.
+A source folder has these Parquet tables: `documents` (doc_id, text, lang, source, n_chars),
+`labels` (doc_id, quality, toxic), `pages` (page_id, url, html) and `embeddings` (vec_id,
+embedding). The classifiers' reports hold out a fold of the documents, so their accuracy can be read
+off them.
 """
 
 from __future__ import annotations

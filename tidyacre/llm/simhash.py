@@ -5,7 +5,8 @@ are linked where they differ in few bits, and linked ones form groups. The searc
 groups are those that comparing all pairs would give.
 
 A null or blank text has fingerprint zero, which links like any other. An empty table gives an empty
-result. See Norouzi, Punjani and Fleet, "Fast Search in Hamming Space with Multi-Index Hashing", 2012.
+result. See Norouzi, Punjani and Fleet, "Fast Search in Hamming Space with Multi-Index Hashing",
+2012.
 """
 
 from __future__ import annotations
@@ -69,11 +70,11 @@ def drop_near_copies(
 ) -> DataFrame:
     """One row per group of near copies, with all its columns unchanged, whatever their names.
 
-    The row with the smallest id stays; a null id only if there is no other. Of rows that repeat both
-    id and text, one stays. A Bloom filter lets documents without a copy pass unshuffled.
+    The row with the smallest id stays; a null id only if there is no other. Of rows that repeat
+    both id and text, one stays. A Bloom filter lets documents without a copy pass unshuffled.
     """
     doc_id, text = as_column(id_col), text_or_empty(text_col)
-    key = F.struct(doc_id.isNull().alias("last"), doc_id.alias("id"), F.xxhash64(text).alias("hash"))
+    key = F.struct(doc_id.isNull(), doc_id.alias("id"), F.xxhash64(text))
     keyed = docs.select(key.alias("key"), text.alias("text"))
     contested = materialise(
         group_near_copies(keyed, "key", "text", shingle_words, max_distance)
@@ -105,7 +106,9 @@ def simhash(text: Column | str, shingle_words: int = 3) -> Column:
     return fingerprints(text_or_empty(text).cast("binary"))
 
 
-def link_fingerprints(fingerprints: DataFrame, max_distance: int, max_bucket: int = 64) -> DataFrame:
+def link_fingerprints(
+    fingerprints: DataFrame, max_distance: int, max_bucket: int = 64
+) -> DataFrame:
     """Links (`a`, `b`) that connect all distinct fingerprints within `max_distance` bits.
 
     Close fingerprints are closer still in one of the segments. So each fingerprint looks up a small

@@ -73,4 +73,5 @@ def _drops_white_space(tokenizer: Tokenizer) -> bool:
         return False
     probe = " a b  c\td\ne\vf\fg\rh . , 1 2 "
     normalised = tokenizer.normalizer.normalize_str(probe) if tokenizer.normalizer else probe
-    return [part for part, _ in tokenizer.pre_tokenizer.pre_tokenize_str(normalised)] == probe.split()
+    parts = tokenizer.pre_tokenizer.pre_tokenize_str(normalised)
+    return [part for part, _ in parts] == probe.split()

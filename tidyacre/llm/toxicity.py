@@ -1,13 +1,13 @@
 """A toxicity classifier learned from confirmed toxic texts and unlabelled ones.
 
 Moderation yields toxic examples but few clean ones. Non-negative positive-unlabelled learning needs
-none: it estimates the loss on clean texts as the loss on all texts less the share due to toxic ones,
-and keeps that estimate from falling below zero. See Kiryo, Niu, du Plessis and Sugiyama,
+none: it estimates the loss on clean texts as the loss on all texts less the share due to toxic
+ones, and keeps that estimate from falling below zero. See Kiryo, Niu, du Plessis and Sugiyama,
 "Positive-Unlabeled Learning with Non-Negative Risk Estimator", 2017.
 
 The classifier is linear in the presence of cues, which are words and beginnings of words found by
-Spark in the examples. Its weights are not negative, so no amount of harmless text dilutes an insult.
-Scoring is one pass over each whole text and shuffles nothing.
+Spark in the examples. Its weights are not negative, so no amount of harmless text dilutes an
+insult. Scoring is one pass over each whole text and shuffles nothing.
 """
 
 from __future__ import annotations
@@ -117,8 +117,8 @@ def minimise_risk(
     """The cues' weights, given that example `row[i]` has `cue[i]` and which examples are `toxic`.
 
     With the sigmoid loss, the risk is `prior * mean(1 - score)` over the toxic examples, plus the
-    risk on clean texts: `mean(score)` over the unlabelled less `prior * mean(score)` over the toxic.
-    The second part counts only while it is positive, because it can fall below zero only by
+    risk on clean texts: `mean(score)` over the unlabelled less `prior * mean(score)` over the
+    toxic. The second part counts only while it is positive, because it can fall below zero only by
     memorising the toxic examples. The steps are Adam's.
     """
     toxic_share, unlabelled_share = prior * toxic / toxic.sum(), ~toxic / (~toxic).sum()

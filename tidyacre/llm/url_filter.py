@@ -1,9 +1,9 @@
 """URL filtering by rules and gradient-boosted trees, with DataFrame functions only.
 
-A short list of rules has the last word. Every other URL is judged by trees over its lexical features:
-lengths, depth, digit ratios, entropies, parameter counts and the statistics of its suffixes. MLlib
-grows the trees from labelled URLs. They are kept as plain data and walked in a column expression,
-so judging is a projection: no shuffle and no Python.
+A short list of rules has the last word. Every other URL is judged by trees over its lexical
+features: lengths, depth, digit ratios, entropies, parameter counts and the statistics of its
+suffixes. MLlib grows the trees from labelled URLs. They are kept as plain data and walked in a
+column expression, so judging is a projection: no shuffle and no Python.
 
 A URL that is null or has no `://` has an empty host and path, and is judged like any other.
 """
@@ -85,8 +85,8 @@ def fit_url_model(
 ) -> UrlModel:
     """Fit on URLs whose label is true if they should be blocked; null labels are ignored.
 
-    The suffix statistics cover all labelled rows, and suffixes beyond the `max_suffixes` most common
-    count as unseen. The trees are grown on at most `max_examples` rows.
+    The suffix statistics cover all labelled rows, and suffixes beyond the `max_suffixes` most
+    common count as unseen. The trees are grown on at most `max_examples` rows.
     """
     rows = labelled.select(
         text_or_empty(url_col).alias("url"),
@@ -107,7 +107,8 @@ def fit_url_model(
     suffixes = {suffix: statistics for suffix, *statistics in common.collect()}
 
     sample = bounded_sample(rows, max_examples, seed)
-    examples = materialise(sample.select("label", _features("url", suffixes, block_rate).alias("x")))
+    features = _features("url", suffixes, block_rate)
+    examples = materialise(sample.select("label", features.alias("x")))
     booster = GBTClassifier(
         maxIter=trees, maxDepth=depth, stepSize=0.3, minInstancesPerNode=3, seed=seed
     ).fit(examples.withColumn("features", array_to_vector("x")))

@@ -2,8 +2,9 @@
 
 Reading plans byte ranges over the files, tests pushed-down predicates on each record's headers, and
 decodes a payload only if its record is wanted and the `payload` column is read. Writing makes one
-gzip member per record. Beside each file goes an index of record boundaries, so that it can be split,
-and a manifest names the files of the tasks that succeeded, so that a retried task adds no record.
+gzip member per record. Beside each file goes an index of record boundaries, so that it can be
+split, and a manifest names the files of the tasks that succeeded, so that a retried task adds no
+record.
 
 Spark 4.1 remembers one set of pushed predicates per loaded Python source, and applies it to every
 later query on that DataFrame. So read through `read_warc`, whose result is safe to reuse, or else
@@ -62,9 +63,10 @@ def read_warc(
 ) -> DataFrame:
     """The records of an archive file or folder that meet `where`, a condition on `columns`.
 
-    Leave `payload` out of `columns` to read headers only. A damaged file fails the read, which names
-    it; a folder without archives is an empty table. `partition_bytes` is a task's share of the files,
-    by default `spark.sql.files.maxPartitionBytes`. A file without an index is read by one task.
+    Leave `payload` out of `columns` to read headers only. A damaged file fails the read, which
+    names it; a folder without archives is an empty table. `partition_bytes` is a task's share of
+    the files, by default `spark.sql.files.maxPartitionBytes`. A file without an index is read by
+    one task.
     """
     _register(spark)
     usual = {"partition_bytes": spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()}
@@ -77,8 +79,8 @@ def read_warc(
 def write_warc(records: DataFrame, path: str, **options: int) -> None:
     """Write rows with some of the reader's columns as a new archive folder. Nothing is overwritten.
 
-    The options are `file_bytes`, after which a task starts another file, `split_bytes`, the distance
-    between the indexed record boundaries, and gzip's `level`.
+    The options are `file_bytes`, after which a task starts another file, `split_bytes`, the
+    distance between the indexed record boundaries, and gzip's `level`.
     """
     spark = records.sparkSession
     _register(spark)
@@ -108,7 +110,7 @@ class WarcSource(datasource.DataSource):
 
 
 class FileRange(NamedTuple):
-    """The records of a file from the first indexed boundary at or after `start` to that at `end`."""
+    """Some bytes of a file. Its reader moves both ends forward to an indexed record boundary."""
 
     path: str
     start: int

@@ -38,7 +38,9 @@ def test_a_whisker_never_ends_inside_the_box(table):
 def test_a_repeated_value_is_dealt_out_when_the_boxes_are_too_many_to_broadcast(spark, monkeypatch):
     monkeypatch.setattr(joins, "MAX_LOOKUP_BYTES", 0)
     with without_broadcasts(spark):
-        boxes = box_stats(spark.range(9000).selectExpr("id % 1 AS g", "id % 1 + 5D AS x"), ["g"], "x")
+        boxes = box_stats(
+            spark.range(9000).selectExpr("id % 1 AS g", "id % 1 + 5D AS x"), ["g"], "x"
+        )
         assert "_salt" in plan_of(boxes) and "SPARK_PARTITION_ID" in plan_of(boxes)
         assert boxes.collect() == [(0, 9000, 5, 5, 5, 5, 5, 0)]
 

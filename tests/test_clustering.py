@@ -120,7 +120,9 @@ def test_silhouettes_equal_those_from_all_pairs(run):
 
 def test_silhouettes_of_lone_points_one_cluster_and_no_rows(table):
     rows = table("x DOUBLE, cluster_id INT", [(0, 0), (2, 0), (10, 1)])
-    wanted = [(0.0, 0, 4.0, 1, 100.0, 0.96), (2.0, 0, 4.0, 1, 64.0, 0.9375), (10.0, 1, 0.0, 0, 82.0, 0.0)]
+    wanted = [
+        (0.0, 0, 4.0, 1, 100.0, 0.96), (2.0, 0, 4.0, 1, 64.0, 0.9375), (10.0, 1, 0.0, 0, 82.0, 0.0)
+    ]
     assert_same_rows(with_silhouette(rows, ["x"]), wanted)
     assert with_silhouette(rows.where("x = 10"), ["x"]).collect() == [(10, 1, 0, None, None, None)]
     assert with_silhouette(rows.limit(0), ["x"]).isEmpty()
@@ -152,7 +154,9 @@ def test_the_nearest_centre_is_exact_by_either_route(table, max_shipped):
 
 def test_a_crowded_grid_cell_is_dealt_out(spark, table, monkeypatch):
     materialise, plans = territories.materialise, []
-    monkeypatch.setattr(territories, "materialise", lambda df: plans.append(plan_of(df)) or materialise(df))
+    monkeypatch.setattr(
+        territories, "materialise", lambda df: plans.append(plan_of(df)) or materialise(df)
+    )
     points = spark.range(5000).selectExpr("id", "id / 1e4 AS x", "0D AS y")
     centres = table("centre INT, centre_x DOUBLE, centre_y DOUBLE", [(0, 0, 0), (1, 100, 100)])
     with without_broadcasts(spark):

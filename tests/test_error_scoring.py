@@ -31,7 +31,9 @@ def test_the_lasso_agrees_with_mllib(train):
     theirs = LinearRegression(regParam=0.02, elasticNetParam=1.0, tol=1e-12).fit(vectors)
     ours = regression.lasso(0.02)(train, FEATURES)
     assert ours.coefficients[2] == 0
-    assert [*ours.coefficients, ours.intercept] == approx([*theirs.coefficients, theirs.intercept], abs=1e-6)
+    assert [*ours.coefficients, ours.intercept] == approx(
+        [*theirs.coefficients, theirs.intercept], abs=1e-6
+    )
 
 
 @pytest.mark.parametrize("power", [1.0, 1.5, 2.0])
@@ -55,7 +57,9 @@ def test_only_the_winner_is_scored_on_test(run, expected):
     assert list(models[models.split == "test"].chosen) == [True]
     errors = expected("property_model_scaled").merge(expected("sales")).groupby("split").logerror
     miss = errors.get_group("test") - errors.get_group("train").mean()
-    assert scores.query("model_name == 'baseline' and split == 'test'").mse.item() == approx((miss**2).mean())
+    assert scores.query("model_name == 'baseline' and split == 'test'").mse.item() == approx(
+        (miss**2).mean()
+    )
 
 
 def test_the_reloaded_winner_repeats_its_scores(spark, source, run, tmp_path, monkeypatch):
@@ -69,7 +73,9 @@ def test_the_reloaded_winner_repeats_its_scores(spark, source, run, tmp_path, mo
     for score in comparison.rows.where("chosen").collect():
         rows = by_split.get_group(score.split)
         assert set(zip(rows.model_name, rows.alpha)) == {(score.model_name, score.alpha)}
-        assert (len(rows), rows.residual.abs().mean(), (rows.residual**2).mean()) == approx(score[4:])
+        assert (len(rows), rows.residual.abs().mean(), (rows.residual**2).mean()) == approx(
+            score[4:]
+        )
         assert list(set(rows.split_r2)) == [approx(1 - score.mse / rows.logerror.var(ddof=0))]
     for chart in ("residual_by_prediction", "prediction_by_error", "residual_histograms"):
         cells = pd.read_parquet(tmp_path / chart)
@@ -83,8 +89,9 @@ def test_every_parcel_gets_the_first_status_that_applies(spark, run, expected):
     needed = [*HOME_FEATURES, "lotsizesquarefeet", "assessmentyear", "roomcnt", "tax_rate"]
     needed += ["land_dollar_per_sqft", "rawcensustractandblock", "age_bin"]
     typical = [roll[f.column].between(f.lower, f.upper, "neither") for f in model.fences]
+    is_home = roll.propertylandusedesc.isin(RESIDENTIAL_USES)
     reasons = {
-        "out_of_scope": ~roll.propertylandusedesc.isin(RESIDENTIAL_USES) | (roll.unitcnt.fillna(1) != 1),
+        "out_of_scope": ~is_home | (roll.unitcnt.fillna(1) != 1),
         "incomplete": ~np.isfinite(roll[needed]).all(axis=1),
         "outlier": ~np.all(typical, axis=0),
     }
@@ -123,7 +130,9 @@ def test_the_learning_curve_equals_twenty_five_separate_fits(run, expected):
         for step_no, share in enumerate((100, 325, 550, 775, 1000), 1):
             used = np.setdiff1d(ranks, fold)[: (len(ranks) - len(folds[0])) * share // 1000]
             miss = (inputs @ np.linalg.lstsq(inputs[used], errors[used])[0] - errors) ** 2
-            wanted.append((fold_no, step_no, len(used), len(fold), miss[used].mean(), miss[fold].mean()))
+            wanted.append(
+                (fold_no, step_no, len(used), len(fold), miss[used].mean(), miss[fold].mean())
+            )
     assert_same_rows(run("error_learning_curve").rows, wanted)
 
 

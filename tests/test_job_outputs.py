@@ -124,7 +124,9 @@ def test_uses_that_differ_only_in_case_keep_their_own_dummies(spark, table, tmp_
     parcels = [(key, key, *[None] * 32, key) for key, _ in uses]
     table(ROLL.schema, parcels).write.parquet(f"{tmp_path}/{ROLL.name}.parquet")
     result = roll_cleaning.land_use_dummies(spark, str(tmp_path), f"{tmp_path}/output")
-    stored = {row.parcelid: row for row in spark.read.parquet(f"{tmp_path}/output/encoded").collect()}
+    stored = {
+        row.parcelid: row for row in spark.read.parquet(f"{tmp_path}/output/encoded").collect()
+    }
     names = dict(spark.read.parquet(f"{tmp_path}/output/dummy_names").collect())
     assert len({name.lower() for name in names.values()}) == 2
     for row in result.where("parcelid > 0").collect():

@@ -88,10 +88,13 @@ def test_the_comparison_finds_a_curved_relation_on_held_out_rows(spark):
     rmse = {(row.model_name, row.split): row.mse**0.5 for row in scores.collect()}
     assert winner.model_name == "polynomial"
     assert rmse["polynomial", "test"] < 0.02 < rmse["baseline", "test"]
-    assert max(rmse["lasso", "validate"], rmse["tweedie_1.5", "validate"]) < rmse["baseline", "validate"]
+    for linear in ("lasso", "tweedie_1.5"):
+        assert rmse[linear, "validate"] < rmse["baseline", "validate"]
 
 
 def test_without_validate_rows_no_model_is_chosen(table):
-    splits = table("split STRING, x DOUBLE, y DOUBLE", [("train", 1, 2), ("train", 2, 3), ("test", 1, 1)])
+    splits = table(
+        "split STRING, x DOUBLE, y DOUBLE", [("train", 1, 2), ("train", 2, 3), ("test", 1, 1)]
+    )
     scores, winner = regression.compare_models(splits, ["x"], "y", [regression.lasso(0.1)])
     assert winner is None and not any(row.chosen for row in scores.collect())

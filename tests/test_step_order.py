@@ -12,7 +12,7 @@ MEASURES = (*TRIMMED, "structuretaxvaluedollarcnt")
 
 
 def home(key: int, **changes) -> dict:
-    """A complete home whose measures are all 2, 3 or 4 by turns: quartiles 2 and 4, fences -1 and 7."""
+    """A home whose measures are all 2, 3 or 4 by turns: quartiles 2 and 4, fences -1 and 7."""
     values = {name: USUAL[dtype] for name, dtype in EXTRACT_TYPES.items()}
     values |= dict.fromkeys(SELDOM_RECORDED) | dict.fromkeys(MEASURES, 2.0 + key % 3)
     return values | {"row_key": key, "fips": 6037.0, "yearbuilt": 1990.0} | changes
@@ -55,7 +55,8 @@ def test_modelling_prunes_before_it_trims(table):
 def test_exploration_drops_huge_lots_before_it_learns_the_fences(table):
     # Had they counted, the flats would have moved the fence as the stubs do.
     flats = [home(key, bedroomcnt=8.0, lotsizesquarefeet=200_000.0) for key in range(30, 36)]
-    assert keys(prepare_for_exploration(extract_of(table, WITH_STUBS[:13] + flats))) == set(range(12))
+    extract = extract_of(table, WITH_STUBS[:13] + flats)
+    assert keys(prepare_for_exploration(extract)) == set(range(12))
 
 
 def test_modelling_derives_features_before_it_fills(table):

@@ -100,7 +100,9 @@ def test_a_table_and_a_checkpoint_must_be_from_one_moment_of_one_run(
     assert_same_rows(drain("earlier"), complete)
 
 
-def test_sales_of_a_parcel_that_joins_the_roll_later_are_counted(spark, small_source, inbox, tmp_path):
+def test_sales_of_a_parcel_that_joins_the_roll_later_are_counted(
+    spark, small_source, inbox, tmp_path
+):
     def deliver(table, row: dict) -> None:
         rows = pa.Table.from_pylist([row], read(small_source, table).schema)
         write_table_files(inbox, table.name, rows)

@@ -32,7 +32,9 @@ def test_train_histograms(run):
 
 
 def test_cluster_map(run):
-    scaled = run("property_explore_scaled").rows.select("row_key", "longitude_scaled", "latitude_scaled")
+    scaled = run("property_explore_scaled").rows.select(
+        "row_key", "longitude_scaled", "latitude_scaled"
+    )
     homes = run("property_county_clusters").rows.toPandas().merge(scaled.toPandas())
     homes = homes.dropna(subset=["longitude", "latitude"])
     cells = [np.floor(homes[name] * 100).astype(int) for name in ("longitude", "latitude")]

@@ -32,15 +32,16 @@ def with_silhouette(labelled: DataFrame, features: Sequence[str]) -> DataFrame:
         f"CAST(array({', '.join(entries)}) AS ARRAY<STRUCT<distance DOUBLE, id INT, size BIGINT>>)"
     )
     own = F.get(F.filter("_clusters", lambda cluster: cluster.id == F.col("cluster_id")), 0)
-    neighbour = F.array_min(F.filter("_clusters", lambda cluster: cluster.id != F.col("cluster_id")))
+    neighbour = F.array_min(F.filter("_clusters", lambda other: other.id != F.col("cluster_id")))
     within, between = F.col("own_distance"), F.col("neighbour_distance")
     contrast = F.when(own["size"] > 1, F.try_divide(between - within, F.greatest(within, between)))
+    # The mean over the cluster includes the row's distance of zero to itself.
+    to_others = F.try_divide(own.distance * own["size"], own["size"] - 1)
     return (
         labelled.withColumn("_clusters", every)
         .withColumns(
             {
-                # The mean over the cluster includes the row's distance of zero to itself.
-                "own_distance": F.zeroifnull(F.try_divide(own.distance * own["size"], own["size"] - 1)),
+                "own_distance": F.zeroifnull(to_others),
                 "neighbour_cluster_id": neighbour.id,
                 "neighbour_distance": neighbour.distance,
             }

@@ -24,7 +24,9 @@ from tidyacre.session import local_table
 
 TRAINING_SHARES = tuple(Fraction(thousandths, 1000) for thousandths in (100, 325, 550, 775, 1000))
 
-_SCHEMA = "fold_no INT, step_no INT, n_train BIGINT, n_fold BIGINT, train_mse DOUBLE, fold_mse DOUBLE"
+_SCHEMA = (
+    "fold_no INT, step_no INT, n_train BIGINT, n_fold BIGINT, train_mse DOUBLE, fold_mse DOUBLE"
+)
 
 
 def learning_curve(

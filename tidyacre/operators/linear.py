@@ -1,4 +1,4 @@
-"""Least squares, the lasso and principal components, all from one distributed covariance aggregate."""
+"""Least squares, the lasso and principal components, all from one covariance aggregate."""
 
 from __future__ import annotations
 
@@ -52,7 +52,8 @@ class Moments:
 
     def covariance(self) -> Covariance:
         spans = self.highs - self.lows
-        scatter = self.products.reshape(len(spans), -1) - np.outer(self.sums, self.sums) / self.count
+        products = self.products.reshape(len(spans), -1)
+        scatter = products - np.outer(self.sums, self.sums) / self.count
         matrix = scatter * np.outer(spans > 0, spans > 0) / max(self.count - 1, 1)
         return Covariance(self.count, self.origin + self.sums / self.count, spans, matrix)
 
@@ -149,7 +150,7 @@ def _solve(
     features: Sequence[str],
     solver: Callable[[np.ndarray, np.ndarray], np.ndarray],
 ) -> LinearModel:
-    """Give the solver the standardised features' covariances with each other and with the target."""
+    """Give the solver the standardised features' covariances with each other and the target."""
     deviations = np.sqrt(np.diag(covariance.matrix)[:-1].clip(min=0))
     scale = np.where(deviations > 0, deviations, 1.0)
     gram = covariance.matrix[:-1, :-1] / np.outer(scale, scale)

@@ -38,8 +38,8 @@ def quantiles(
     values = values.where("value IS NOT NULL AND NOT isnan(value)")
     if exact:
         return _interpolate(_select(values, [], shares).get(()), shares)
-    count, estimates = estimate_quantiles(values, [], shares).select("n_values", "estimates").first()
-    return Quantiles(count, estimates or [None] * len(shares))
+    found = estimate_quantiles(values, [], shares).first()
+    return Quantiles(found.n_values, found.estimates or [None] * len(shares))
 
 
 def column_quantiles(
@@ -80,7 +80,7 @@ def group_quantiles(
 def estimate_group_quartiles(df: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
     """Per group: the exact `n_values`, `min_value` and `max_value`, and estimated quartiles."""
     values = drop_null_rows(df.selectExpr(*map(quote, keys), f"double({quote(column)}) AS value"))
-    quartiles = (F.col("estimates")[position].alias(name) for position, name in enumerate(QUARTILES))
+    quartiles = (F.col("estimates")[place].alias(name) for place, name in enumerate(QUARTILES))
     return estimate_quantiles(values, keys, list(QUARTILES.values())).select(
         *keys, "n_values", "min_value", *quartiles, "max_value"
     )

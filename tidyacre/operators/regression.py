@@ -100,9 +100,10 @@ def compare_models(
 ) -> tuple[DataFrame, Regression | None]:
     """Fit on train and choose the lowest mean squared error on validate; the first on a tie.
 
-    Returns the scores and the winner. The scores have a row per split for each candidate and for the
-    yardstick of always predicting the train mean, but only the winner's is shown on test. The fits
-    run side by side, and one pass scores them all. Without train or validate rows, none is chosen.
+    Returns the scores and the winner. The scores have a row per split for each candidate and for
+    the yardstick of always predicting the train mean, but only the winner's is shown on test. The
+    fits run side by side, and one pass scores them all. Without train or validate rows, none is
+    chosen.
     """
     spark = splits.sparkSession
     rows = splits.select("split", *map(as_column, features), as_column(target).alias("label"))
@@ -120,9 +121,9 @@ def compare_models(
     predicted = rows.withColumns({name: model.predict() for name, model in scored.items()})
     errors = prediction_errors(predicted, list(scored), "label", ["split"]).collect()
     errors = {(name, split): scores for name, split, *scores in errors}
-    validated = [name for name in models if (name, VALIDATE) in errors]
+    mse = {name: errors[name, VALIDATE][-1] for name in models if (name, VALIDATE) in errors}
     # Rounding keeps the last bits of a sum from deciding between equal models.
-    winner = min(validated, key=lambda name: float(f"{errors[name, VALIDATE][-1]:.10g}"), default=None)
+    winner = min(mse, key=lambda name: float(f"{mse[name]:.10g}"), default=None)
     scores = (
         (model.model_name, model.alpha, name == winner, split, *errors[name, split])
         for name, model in scored.items()

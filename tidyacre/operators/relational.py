@@ -97,7 +97,7 @@ def drop_null_rows(df: DataFrame, columns: Sequence[str] | None = None) -> DataF
 
 
 def group_max(df: DataFrame, key: str, column: str, count_as: str | None = None) -> DataFrame:
-    """The greatest value per non-null key, as `max_<column>`, and on request the key's row count."""
+    """The greatest value per non-null key, as `max_<column>`, and on request its row count."""
     keyed = nan_to_null(drop_null_rows(df, [key]), [column]).groupBy(as_column(key))
     count = [F.count("*").alias(count_as)] if count_as else []
     return keyed.agg(F.max(as_column(column)).alias(f"max_{column}"), *count)

@@ -156,7 +156,8 @@ def property_acquire_model(
 ) -> DataFrame:
     """Acquire the narrower extract that modelling starts from. This never writes the cache."""
     cached = read_cache(spark, cache) if cache and use_cache else None
-    return drop_columns(build_extract(spark, source) if cached is None else cached, NOT_FOR_MODELLING)
+    extract = build_extract(spark, source) if cached is None else cached
+    return drop_columns(extract, NOT_FOR_MODELLING)
 
 
 @job

@@ -13,7 +13,7 @@ from tidyacre.operators.regression import BASELINE, prediction_errors
 from tidyacre.operators.relational import drop_null_rows
 from tidyacre.operators.splitting import TRAIN, only
 from tidyacre.plans.homes import CUTOFF, HOME_FEATURES, sales_with
-from tidyacre.plans.modelling import SCALED, scalable_homes
+from tidyacre.plans.modelling import scalable_homes
 from tidyacre.plans.splits import fit_on_train
 from tidyacre.session import local_table
 from tidyacre.sources.catalog import ROLL

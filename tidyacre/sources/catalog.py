@@ -75,7 +75,8 @@ class Table:
         """
         path, files, in_database = f"{source}/{self.name}", Files(spark), source.startswith("jdbc:")
         if in_database:
-            rows = scan_query(spark, source, f"SELECT * FROM {self.name}", self.key, schema=self.schema)
+            query = f"SELECT * FROM {self.name}"
+            rows = scan_query(spark, source, query, self.key, schema=self.schema)
         elif not files.exists(f"{path}.parquet") and files.exists(f"{path}.csv"):
             rows = read_csv(
                 spark, f"{path}.csv", self.schema, self.missing, self.has_notes, self.aliases

@@ -23,8 +23,8 @@ class StoredTable:
 
     A table with a key is divided into `buckets` by a hash of the key's first column; the number is
     fixed when the table is made. A merge writes only the rows that change, a lookup reads only the
-    buckets of its keys, and a bucket is rewritten by itself once it has `max_change_sets`. Files are
-    never altered, so a DataFrame from `read` keeps showing the version that it was made from.
+    buckets of its keys, and a bucket is rewritten by itself once it has `max_change_sets`. Files
+    are never altered, so a DataFrame from `read` keeps showing the version that it was made from.
     """
 
     def __init__(
@@ -100,7 +100,7 @@ class StoredTable:
 
     def _compact(self) -> None:
         entry = self._entry()
-        due = [b for b, folders in entry["changes"].items() if len(folders) >= self._max_change_sets]
+        due = [b for b, sets in entry["changes"].items() if len(sets) >= self._max_change_sets]
         if due:
             rewritten = self._write(self._read_buckets(entry, due), "base", entry)
             for bucket in due:

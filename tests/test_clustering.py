@@ -108,7 +108,8 @@ def test_a_warm_start_keeps_its_order_and_its_empty_clusters(plane):
 
 def test_silhouettes_equal_those_from_all_pairs(run):
     rows = run("customer_segment_silhouette").rows
-    assert_same_rows(rows.select(rows.columns[:5]), run("customer_segments").rows.select(rows.columns[:5]).collect())
+    segments = run("customer_segments").rows.select(rows.columns[:5])
+    assert_same_rows(rows.select(segments.columns), segments.collect())
     customers = rows.toPandas()
     points, labels = customers.iloc[:, 1:4].to_numpy(), customers.cluster_id.to_numpy()
     for row, distances in zip(customers.itertuples(), distance_matrix(points, points)):

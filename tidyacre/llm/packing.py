@@ -79,7 +79,9 @@ def pack_documents(
     def pack(key: tuple, group: pa.Table) -> pa.Table:
         return _pack_group(group, key[0].as_py(), capacity, pad_id, shuffled_type)
 
-    grouped = pieces.withColumn("group", F.pmod("draw", F.lit(groups))).groupBy("group")
+    # Each group gets a task of its own; hashing the numbers would put several in some tasks.
+    dealt = pieces.withColumn("group", F.pmod("draw", F.lit(groups)).cast("int"))
+    grouped = dealt.repartitionById(groups, "group").groupBy("group")
     placed = f"array<struct<{piece}, offset long>>"
     return grouped.applyInArrow(pack, f"sequence_id long, length long, ids binary, pieces {placed}")
 

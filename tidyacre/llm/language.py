@@ -6,7 +6,7 @@ total over all its words. See Jauhiainen, Lindén and Jauhiainen, "HeLI, a Word-
 for Language Identification", 2016.
 
 Words are lower-cased runs of letters. They are counted over all labelled documents on the cluster,
-and only the most frequent entries come to the driver. Scoring shuffles nothing.
+and only the most frequent entries are collected. Scoring shuffles nothing.
 """
 
 from __future__ import annotations

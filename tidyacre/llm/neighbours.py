@@ -62,7 +62,7 @@ def nearest_neighbours(
 
     A query looks at `window` ranks or more to either side; by default, enough to reach `recall`. A
     task holds one range of `range_components` numbers. Only `sample_vectors` vectors, to draw the
-    curves, and `sample_queries` queries, to measure the window, come to the driver.
+    curves, and `sample_queries` queries, to measure the window, are collected.
     """
     if k < 1 or curves < 1 or not 0 < recall <= 1:
         raise ValueError("k and curves must be positive, and recall within (0, 1]")
@@ -202,7 +202,7 @@ def _match(
     """
     left, right = _matrix(probes["vector"], width), _matrix(block["vector"], width)
     ids = block["id"].to_numpy()
-    # A matrix product rounds differently in different places, so it only draws up a short list.
+    # A matrix product differs in its last bits from place to place, so it only makes a short list.
     rounding = 1e-12 * np.linalg.norm(left, axis=1) * np.linalg.norm(right, axis=1).max(initial=0)
     found = [(np.zeros(0, int), np.zeros(0, int), np.zeros(0))]
     for first in range(0, len(left), QUERIES_PER_PRODUCT):

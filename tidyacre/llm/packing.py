@@ -49,7 +49,7 @@ def pack_documents(
 
     Every row is packed, also one with a null or repeated id, and other columns are ignored. With
     unique ids the result does not depend on the partitioning. An empty table gives an empty result.
-    Only the driver needs `tokenizer_file`.
+    The executors do not need `tokenizer_file`.
     """
     if capacity < 1 or pieces_per_group < 1:
         raise ValueError("capacity and pieces_per_group must be positive")
@@ -134,27 +134,32 @@ def _cut_documents(
         starts = (np.arange(len(row)) - np.searchsorted(row, row)) * capacity
         lengths = np.minimum(sizes[row] - starts, capacity)
         parts = [part.tobytes() for part in np.split(ids, np.cumsum(lengths)[:-1])]
+        doc_ids, copies = block["doc_id"].take(row), np.zeros_like(row)
+        if ids_repeat:
+            contents = zip(doc_ids.to_pylist(), starts, sizes[row], map(zlib.crc32, parts))
+            copies = _number_copies(contents, seen)
         yield pa.record_batch(
             {
-                "doc_id": block["doc_id"].take(row),
+                "doc_id": doc_ids,
                 "start": starts,
                 "length": lengths,
                 "doc_tokens": sizes[row],
-                "copy": _number_copies(parts, seen) if ids_repeat else np.zeros_like(row),
+                "copy": copies,
                 "ids": parts,
             }
         )
 
 
-def _number_copies(parts: list[bytes], seen: Counter) -> list[int]:
+def _number_copies(pieces: Iterator[tuple], seen: Counter) -> list[int]:
     """Numbers that tell equal pieces apart, so that a repeated row does not fill one group.
 
-    Equal pieces are counted within their partition, whose number is included.
+    Equal pieces are counted within their partition, whose number is included. A retried task gives
+    out the same numbers, in whatever order its rows arrive.
     """
     numbers, partition = [], TaskContext.get().partitionId()
-    for checksum in map(zlib.crc32, parts):
-        seen[checksum] += 1
-        numbers.append(partition * 2**32 + seen[checksum])
+    for piece in pieces:
+        seen[piece] += 1
+        numbers.append(partition * 2**32 + seen[piece])
     return numbers
 
 

@@ -1,5 +1,6 @@
 import os
 from collections import Counter, defaultdict
+from itertools import cycle
 from pathlib import Path
 
 import numpy as np
@@ -52,6 +53,13 @@ def test_the_encoder_gives_the_tokenizers_ids(file, monkeypatch):
     check()
 
 
+def test_every_letter_and_sign_of_a_plain_word_keeps_its_ids():
+    signs = cycle(["", *tokens.SIGNS, "...", "?!", ".'s"])
+    texts = [f"{c}x {c}{next(signs)} Th{c}{c}{next(signs)}" for c in tokens.LETTERS]
+    ids, _ = tokens.Encoder(Path(WORD_TOKENIZER).read_text()).encode(pa.array(texts))
+    assert ids.tolist() == Tokenizer.from_file(WORD_TOKENIZER).encode(" ".join(texts)).ids
+
+
 def test_every_document_comes_back_from_the_sequences(table):
     texts = [None, *ODD_TEXTS, prose(0, 20_000), *(prose(n, 3 + n % 70) for n in range(400))]
     docs = table(f"{DOCUMENTS}, ids int, length int", [(*row, 0, 0) for row in enumerate(texts)])

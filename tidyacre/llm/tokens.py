@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import os
+import re
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -13,7 +15,10 @@ from tidyacre.llm.words import positions, split_words
 
 # About 80 MB. A full memory starts anew, which costs time and changes no id.
 MAX_REMEMBERED_WORDS = 2_000_000
-TEXTS_PER_CALL = 8192
+
+# A plain word is Latin, Greek or Cyrillic letters, perhaps followed by some of these signs.
+LETTERS = "".join(filter(str.isalpha, map(chr, range(0x530))))
+SIGNS = '!"#$%&()*+,./:;?'
 
 _ID_LISTS = pa.large_list(pa.uint32())
 
@@ -22,7 +27,8 @@ class Encoder:
     """Gives the ids that the tokenizer gives with `add_special_tokens=False`, but faster.
 
     A tokenizer that drops white space encodes each word by itself, so a word's ids are worked out
-    once and remembered. Any other tokenizer gets the texts whole.
+    once and remembered. Plain words go straight to its model, which takes a third of the time. Both
+    shortcuts are first tried on the tokenizer; one that fails them gets the texts whole.
     """
 
     def __init__(self, definition: str) -> None:
@@ -32,6 +38,7 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._by_word = _drops_white_space(self._tokenizer)
+        self._spelling = _spelling_of_letters(self._tokenizer)
         self._words, self._ids = pa.array([], pa.large_string()), pa.array([], _ID_LISTS)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -40,7 +47,8 @@ class Encoder:
             words = split_words(texts)
             lists, row = self._recall(words.distinct).take(words.code), words.row
         else:
-            lists, row = self._tokenize(texts), np.arange(len(texts))
+            lists = pa.array(map(self._tokenize, texts.to_pylist()), _ID_LISTS)
+            row = np.arange(len(texts))
         counts = np.bincount(row, pc.list_value_length(lists).to_numpy(), len(texts))
         return lists.flatten().to_numpy(), counts.astype(np.int64)
 
@@ -55,23 +63,52 @@ class Encoder:
         places[wanted[wanted >= 0]] = np.flatnonzero(wanted >= 0)
         new = words.filter(places < 0)
         places[places < 0] = len(self._words) + np.arange(len(new))
-        self._words = pa.concat_arrays([self._words, new])
-        self._ids = pa.concat_arrays([self._ids, self._tokenize(new)])
+        self._words, self._ids = (
+            pa.concat_arrays([self._words, new]),
+            pa.concat_arrays([self._ids, self._encode_words(new)]),
+        )
         return self._ids.take(places)
 
-    def _tokenize(self, texts: pa.Array) -> pa.Array:
-        parts = [pa.array([], _ID_LISTS)]
-        for start in range(0, len(texts), TEXTS_PER_CALL):
-            some = texts[start : start + TEXTS_PER_CALL].to_numpy(zero_copy_only=False).tolist()
-            encoded = self._tokenizer.encode_batch_fast(some, add_special_tokens=False)
-            parts.append(pa.array([encoding.ids for encoding in encoded], _ID_LISTS))
-        return pa.concat_arrays(parts)
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        spelling, merge = self._spelling, self._tokenizer.model.tokenize
+        plain_word = spelling and re.compile(f"([{''.join(map(chr, spelling))}]+)([{SIGNS}]*)")
+        ids_of_signs = lru_cache(self._tokenize)
+
+        def ids_of(word: str) -> list[int]:
+            if not (plain := plain_word and plain_word.fullmatch(word)):
+                return self._tokenize(word)
+            letters, signs = plain.groups()
+            return [token.id for token in merge(letters.translate(spelling))] + ids_of_signs(signs)
+
+        return pa.array(map(ids_of, words.to_numpy(zero_copy_only=False)), _ID_LISTS)
+
+    def _tokenize(self, text: str) -> list[int]:
+        return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
 
 
 def _drops_white_space(tokenizer: Tokenizer) -> bool:
-    if tokenizer.pre_tokenizer is None:
-        return False
     probe = " a b  c\td\ne\vf\fg\rh . , 1 2 "
-    normalised = tokenizer.normalizer.normalize_str(probe) if tokenizer.normalizer else probe
-    parts = tokenizer.pre_tokenizer.pre_tokenize_str(normalised)
-    return [part for part, _ in parts] == probe.split()
+    within_words = all([token] == token.split() for token in _added_tokens(tokenizer))
+    return within_words and _pre_tokens(tokenizer, probe) == probe.split()
+
+
+def _spelling_of_letters(tokenizer: Tokenizer) -> dict[int, str]:
+    """What each letter has become when it reaches the model; empty if that depends on the word."""
+    framed = {ord(letter): _pre_tokens(tokenizer, f"a{letter}a") for letter in LETTERS}
+    spelling = {code: parts[0][1:-1] for code, parts in framed.items() if len(parts) == 1}
+    word = "".join(map(chr, spelling))
+    holds = all(_pre_tokens(tokenizer, word + s) == [word.translate(spelling), s] for s in SIGNS)
+    overlaps = any(set(token) <= set(LETTERS + SIGNS) for token in _added_tokens(tokenizer))
+    return spelling if holds and not overlaps else {}
+
+
+def _pre_tokens(tokenizer: Tokenizer, text: str) -> list[str]:
+    if tokenizer.normalizer is not None:
+        text = tokenizer.normalizer.normalize_str(text)
+    if tokenizer.pre_tokenizer is None:
+        return [text]
+    return [part for part, _ in tokenizer.pre_tokenizer.pre_tokenize_str(text)]
+
+
+def _added_tokens(tokenizer: Tokenizer) -> list[str]:
+    return [token.content for token in tokenizer.get_added_tokens_decoder().values()]

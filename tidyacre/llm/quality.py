@@ -17,12 +17,13 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidyacre.functions.columns import as_column
 from tidyacre.llm.rows import bounded_sample, fetch_texts
 from tidyacre.llm.words import Words, map_texts, positions, split_words, text_blocks, valid_text
+from tidyacre.sources.workspace import materialise
 
 # A shape has one sign for each run of capitals, of other letters and of digits.
 SHAPE_SIGNS = ((r"[\p{Ll}\p{Lo}\p{Lm}\pM]+", "a"), (r"[\p{Lu}\p{Lt}]+", "A"), (r"\pN+", "0"))
@@ -94,12 +95,15 @@ def fit_quality_model(
     texts = fetch_texts(sample, docs, id_col, text_col).withColumn("text", valid_text("text"))
 
     spread = texts.select("text").mapInArrow(_count_terms, "term string, documents long")
+    ranked = materialise(spread.groupBy("term").agg(F.sum("documents").alias("total")))
     # Words and shapes get half the places each, or the words of boilerplate would take them all.
-    by_spread = Window.partitionBy(F.col("term").startswith(" ")).orderBy(F.desc("total"), "term")
-    ranked = spread.groupBy("term").agg(F.sum("documents").alias("total"))
-    ranked = ranked.withColumn("place", F.row_number().over(by_spread))
-    vocabulary = ranked.where(F.col("place") <= max_terms // 2).toArrow()["term"]
-    vocabulary = vocabulary.combine_chunks().sort()
+    words, shapes = (
+        ranked.where(F.col("term").startswith(" ") == is_shape)
+        .orderBy(F.desc("total"), "term")
+        .limit(max_terms // 2)
+        for is_shape in (False, True)
+    )
+    vocabulary = words.union(shapes).toArrow()["term"].combine_chunks().sort()
 
     weights = map_texts(partial(_weight_lists, vocabulary=vocabulary), "text", "array<float>")
     table = texts.select("id", "label", weights.alias("weights")).toArrow()

@@ -40,7 +40,7 @@ def test_the_tree_places_items_as_a_linear_search_would(lengths):
 
 @pytest.mark.parametrize("file", [WORD_TOKENIZER, BYTE_TOKENIZER], ids=["by word", "whole"])
 def test_the_encoder_gives_the_tokenizers_ids(file, monkeypatch):
-    monkeypatch.setattr(tokens, "MAX_REMEMBERED_WORDS", 50)
+    monkeypatch.setattr(tokens, "MAX_REMEMBERED_BYTES", 1500)
     encoder, plain = tokens.Encoder(Path(file).read_text()), Tokenizer.from_file(file)
 
     @settings(max_examples=150, deadline=None, database=None)

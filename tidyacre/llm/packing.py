@@ -124,11 +124,11 @@ def _cut_documents(
 ) -> Iterator[pa.RecordBatch]:
     # A worker keeps a broadcast value between tasks, and with it the words already encoded.
     if "encoder" not in tokenizer.value:
-        tokenizer.value["encoder"] = Encoder(tokenizer.value["definition"])
+        tokenizer.value["encoder"] = Encoder(tokenizer.value["definition"], id_type)
     seen = Counter()
     for block in text_blocks(batches):
         ids, counts = tokenizer.value["encoder"].encode(block["text"])
-        ids = np.insert(ids.astype(id_type), np.cumsum(counts), end_id)
+        ids = np.insert(ids, np.cumsum(counts), end_id)
         sizes = counts + 1
         row = np.repeat(np.arange(len(block)), -(-sizes // capacity))
         starts = (np.arange(len(row)) - np.searchsorted(row, row)) * capacity

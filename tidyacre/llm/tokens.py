@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import re
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -13,15 +14,15 @@ from tokenizers import Tokenizer
 
 from tidyacre.llm.words import positions, split_words
 
-# About 80 MB. A full memory starts anew, which costs time and changes no id.
-MAX_REMEMBERED_WORDS = 2_000_000
+# Room for about a million words. A full memory forgets its later half, which holds the rarer words;
+# that costs time and changes no id.
+MAX_REMEMBERED_BYTES = 32 * 2**20
+WORDS_PER_ARRAY = 4096
 
 # A plain word is Latin, Greek or Cyrillic letters, perhaps followed by some of these signs.
 LETTERS = "".join(filter(str.isalpha, map(chr, range(0x530))))
 SIGNS = '!"#$%&()*+,./:;?'
 
-_ID_LISTS = pa.large_list(pa.uint32())
-
 
 class Encoder:
     """Gives the ids that the tokenizer gives with `add_special_tokens=False`, but faster.
@@ -31,7 +32,7 @@ class Encoder:
     shortcuts are first tried on the tokenizer; one that fails them gets the texts whole.
     """
 
-    def __init__(self, definition: str) -> None:
+    def __init__(self, definition: str, id_type: np.dtype = np.dtype(np.uint32)) -> None:
         # Spark already runs one task per core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
@@ -39,7 +40,8 @@ class Encoder:
         self._tokenizer.no_padding()
         self._by_word = _drops_white_space(self._tokenizer)
         self._spelling = _spelling_of_letters(self._tokenizer)
-        self._words, self._ids = pa.array([], pa.large_string()), pa.array([], _ID_LISTS)
+        self._words = pa.array([], pa.string())
+        self._ids = pa.array([], pa.list_(pa.from_numpy_dtype(id_type)))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in one array, and how many each text has."""
@@ -47,15 +49,16 @@ class Encoder:
             words = split_words(texts)
             lists, row = self._recall(words.distinct).take(words.code), words.row
         else:
-            lists = pa.array(map(self._tokenize, texts.to_pylist()), _ID_LISTS)
+            lists = pa.array(map(self._tokenize, texts.to_pylist()), self._ids.type)
             row = np.arange(len(texts))
         counts = np.bincount(row, pc.list_value_length(lists).to_numpy(), len(texts))
         return lists.flatten().to_numpy(), counts.astype(np.int64)
 
     def _recall(self, words: pa.Array) -> pa.Array:
         """The ids of some distinct words."""
-        if len(self._words) > MAX_REMEMBERED_WORDS:
-            self._words, self._ids = self._words[:0], self._ids[:0]
+        if self._words.nbytes + self._ids.nbytes > MAX_REMEMBERED_BYTES:
+            half = len(self._words) // 2
+            self._words, self._ids = self._words[:half], self._ids[:half]
         # Looking the many remembered words up among the few given ones builds the smaller table.
         words = words.cast(self._words.type)
         wanted = positions(self._words, words)
@@ -63,13 +66,11 @@ class Encoder:
         places[wanted[wanted >= 0]] = np.flatnonzero(wanted >= 0)
         new = words.filter(places < 0)
         places[places < 0] = len(self._words) + np.arange(len(new))
-        self._words, self._ids = (
-            pa.concat_arrays([self._words, new]),
-            pa.concat_arrays([self._ids, self._encode_words(new)]),
-        )
+        self._words = pa.concat_arrays([self._words, new])
+        self._ids = pa.concat_arrays([self._ids, *self._encode_words(new)])
         return self._ids.take(places)
 
-    def _encode_words(self, words: pa.Array) -> pa.Array:
+    def _encode_words(self, words: pa.Array) -> Iterator[pa.Array]:
         spelling, merge = self._spelling, self._tokenizer.model.tokenize
         plain_word = spelling and re.compile(f"([{''.join(map(chr, spelling))}]+)([{SIGNS}]*)")
         ids_of_signs = lru_cache(self._tokenize)
@@ -80,7 +81,9 @@ class Encoder:
             letters, signs = plain.groups()
             return [token.id for token in merge(letters.translate(spelling))] + ids_of_signs(signs)
 
-        return pa.array(map(ids_of, words.to_numpy(zero_copy_only=False)), _ID_LISTS)
+        for start in range(0, len(words), WORDS_PER_ARRAY):
+            some = words[start : start + WORDS_PER_ARRAY].to_numpy(zero_copy_only=False)
+            yield pa.array(map(ids_of, some), self._ids.type)
 
     def _tokenize(self, text: str) -> list[int]:
         return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tidyacre.llm.rows import text_or_empty
 
-BLOCK_BYTES = 6 * 2**20
+BLOCK_BYTES = 3 * 2**20
 BLOCK_ROWS = 4096
 
 
@@ -98,4 +98,6 @@ def _blocks(texts: pa.Array) -> Iterator[slice]:
         fitting = int(np.searchsorted(edges, edges[start] + BLOCK_BYTES, "right")) - 1
         stop = min(max(fitting, start + 1), start + BLOCK_ROWS)
         yield slice(start, stop)
+        # Workers outlive their tasks, and Arrow would keep the most that one has ever needed.
+        pa.default_memory_pool().release_unused()
         start = stop

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pytest import approx
 
-from tests.support import assert_same_rows, without_broadcasts
+from tests.support import assert_same_rows, settings, without_broadcasts
 from tidyacre.llm.hilbert import hilbert_keys
 from tidyacre.llm.neighbours import nearest_neighbours
 
@@ -59,9 +59,11 @@ def test_unstructured_vectors_of_any_length_with_many_copies(spark, table):
         assert recall(search(table, matrix, sample_queries=50), matrix) >= 0.9
 
 
-def test_a_window_over_everything_is_exact_across_ranges(table):
+def test_a_window_over_everything_is_exact_across_ranges(spark, table):
     matrix = np.random.default_rng(2).integers(1, 4, (400, 5)).astype(np.float32)
-    assert recall(search(table, matrix, window=400, curves=2, range_components=150), matrix) == 1
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "13"}):
+        found = search(table, matrix, window=400, curves=2, range_components=150)
+    assert recall(found, matrix) == 1
 
 
 def test_odd_vectors_ties_and_repeats(table):

@@ -15,6 +15,8 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Iterator
+from itertools import groupby, pairwise
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -60,7 +62,7 @@ def nearest_neighbours(
     repeat both id and vector count once, other columns are ignored, and an empty table gives an
     empty result.
 
-    A query looks at `window` ranks or more to either side; by default, enough to reach `recall`. A
+    A query looks at `window` ranks to either side; by default, enough to reach `recall`. A
     task holds one range of `range_components` numbers. Only `sample_vectors` vectors, to draw the
     curves, and `sample_queries` queries, to measure the window, are collected.
     """
@@ -143,8 +145,7 @@ def _exact_matches(points: DataFrame, probes: pa.Table, width: int, wanted: int)
     """The true matches of a few queries, from one pass over all vectors in blocks."""
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            block = pa.Table.from_batches([batch])
+        for block in batches:
             starts, stops = np.zeros(len(probes), int), np.full(len(probes), len(block))
             yield from _match(probes, block, starts, stops, width, wanted).to_batches()
 
@@ -162,26 +163,43 @@ def _measure_window(true_matches: DataFrame, ranks: DataFrame, recall: float) ->
 def _search(
     placed: DataFrame, window: int, indexed: int, range_size: int, width: int, wanted: int
 ) -> DataFrame:
-    """The best matches of each query in each range that its windows touch."""
-
-    def search_range(rows: pa.Table) -> pa.Table:
-        rows = rows.sort_by("rank")
-        probes, block = rows.filter(rows["id"].is_null()), rows.filter(rows["id"].is_valid())
-        ranks, centres = block["rank"].to_numpy(), probes["rank"].to_numpy()
-        starts, stops = (np.searchsorted(ranks, centres + step) for step in (-window, window + 1))
-        return _match(probes, block, starts, stops, width, wanted)
-
-    reach = F.when(F.col("id").isNull(), window).otherwise(0)
-    rank = F.least("rank", F.lit(indexed - 1))
-    ends = (F.greatest(rank - reach, F.lit(0)), F.least(rank + reach, F.lit(indexed - 1)))
+    """The best matches of each query in each range that its windows touch.
+
+    A task holds one range's vectors and streams that range's queries past them, however many.
+    """
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Every range has vectors, and they are sorted before its queries.
+        for (_, _, is_query), parts in groupby(_runs(batches), key=itemgetter(0)):
+            if not is_query:
+                block = pa.Table.from_batches(part for _, part in parts)
+                continue
+            for _, probes in parts:
+                ends = probes["rank"].to_numpy() + np.array([[-window], [window + 1]])
+                starts, stops = np.searchsorted(block["rank"].to_numpy(), ends)
+                yield from _match(probes, block, starts, stops, width, wanted).to_batches()
+
+    is_query, last = F.col("id").isNull(), F.lit(indexed - 1)
+    rank, reach = F.least("rank", last), F.when(is_query, window).otherwise(0)
+    ends = (F.greatest(rank - reach, F.lit(0)), F.least(rank + reach, last))
     return (
         placed.select("point", "id", "vector", F.posexplode("ranks").alias("curve", "rank"))
         .withColumn("range", F.explode(F.sequence(*(F.floor(end / range_size) for end in ends))))
-        .groupBy("curve", "range")
-        .applyInArrow(search_range, _MATCHES)
+        .repartition("curve", "range")
+        .sortWithinPartitions("curve", "range", is_query, "rank")
+        .mapInArrow(search, _MATCHES)
     )
 
 
+def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple, pa.RecordBatch]]:
+    """Cut sorted batches into runs of one curve, range and kind of point, each with that key."""
+    for batch in batches:
+        keys = np.column_stack([batch["curve"], batch["range"], batch["id"].is_null()])
+        starts = np.flatnonzero(np.diff(keys, axis=0, prepend=-1).any(axis=1))
+        for start, stop in pairwise([*starts, len(batch)]):
+            yield tuple(keys[start]), batch[start:stop]
+
+
 def _best(matches: DataFrame, wanted: int) -> DataFrame:
     """The first `wanted` different matches of each query. Tasks trim theirs before the shuffle."""
     place = F.dense_rank().over(Window.partitionBy("query").orderBy(F.desc("score"), "id"))
@@ -189,8 +207,8 @@ def _best(matches: DataFrame, wanted: int) -> DataFrame:
 
 
 def _match(
-    probes: pa.Table,
-    block: pa.Table,
+    probes: pa.Table | pa.RecordBatch,
+    block: pa.Table | pa.RecordBatch,
     starts: np.ndarray,
     stops: np.ndarray,
     width: int,

@@ -1,10 +1,10 @@
 import numpy as np
-import pyarrow as pa
 import pytest
 from pytest import approx
 
 from tests.llm.texts import DOCUMENTS, SYLLABLES, prose
 from tidyacre.llm.quality import MARKS, QualityModel, fit_quality_model
+from tidyacre.sources.commits import load_fitted, save_fitted
 
 LABELS = "doc_id long, quality int"
 # Made-up kinds of junk.
@@ -36,7 +36,7 @@ def model(table):
 def test_held_out_junk_is_told_from_prose(table, model):
     texts, labels = zip(*map(example, range(1000, 1200)))
     assert tuple(int(score >= 0.5) for score in scores(table, model, texts)) == labels
-    assert 190 < len(model.examples.value[1]) <= 200
+    assert 190 < len(model.labels) <= 200
 
 
 def test_the_whole_text_counts_and_odd_texts_get_a_score(table, model):
@@ -46,14 +46,18 @@ def test_the_whole_text_counts_and_odd_texts_get_a_score(table, model):
     assert missing == approx(empty) and 0 <= empty <= 1
 
 
-def test_votes_weigh_by_similarity_and_ties_all_vote(spark, table):
+def test_votes_weigh_by_similarity_and_ties_all_vote(table):
     # The text "a" lies on the first axis, so its cosines are 1, 0.6, 0.6 and 0.1.
-    examples = np.array([[1, 0], [0.6, 0.8], [0.6, -0.8], [0.1, 0.995]])
-    shared = spark.sparkContext.broadcast((examples, np.array([1.0, 0, 1, 1])))
-    model = QualityModel(pa.array(["a", "b"]), np.eye(2 + MARKS, 2), shared, 2, sharpness=2)
+    examples = [[1, 0], [0.6, 0.8], [0.6, -0.8], [0.1, 0.995]]
+    model = QualityModel(["a", "b"], np.eye(2 + MARKS, 2).tolist(), examples, [1, 0, 1, 1], 2, 2)
     assert scores(table, model, ["a", "unknown"]) == approx([1.36 / 1.72, 0.5])
 
 
+def test_a_saved_model_is_the_same_model(spark, model, tmp_path):
+    save_fitted(spark, str(tmp_path), model)
+    assert load_fitted(spark, str(tmp_path), QualityModel) == model
+
+
 def test_without_examples_every_text_is_undecided(table):
     model = fit_quality_model(table(DOCUMENTS, []), table(LABELS, []))
     assert scores(table, model, ["a", None]) == [0.5, 0.5]

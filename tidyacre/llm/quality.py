@@ -16,8 +16,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidyacre.functions.columns import as_column
@@ -35,11 +34,12 @@ DOCUMENTS_PER_PRODUCT = 128
 
 @dataclass(frozen=True)
 class QualityModel:
-    """`examples` holds the unit vectors of the labelled texts and their labels."""
+    """The latent space, and the labelled texts as unit vectors in it. It can be saved as it is."""
 
-    vocabulary: pa.Array
-    basis: np.ndarray
-    examples: Broadcast
+    vocabulary: list[str]
+    basis: list[list[float]]
+    examples: list[list[float]]
+    labels: list[int]
     neighbours: int
     sharpness: float
 
@@ -50,24 +50,11 @@ class QualityModel:
         resembles the shortest examples. A text that resembles no example, as when there are none,
         scores 0.5.
         """
-        return map_texts(self._score, text, "double")
-
-    def _score(self, texts: pa.Array) -> pa.Array:
-        examples, labels = self.examples.value
-        scores = np.full(len(texts), 0.5)
-        if not len(labels):
-            return pa.array(scores)
-        vectors = _embed(_term_weights(texts, self.vocabulary), self.basis)
-        last = max(len(labels) - self.neighbours, 0)
-        for start in range(0, len(texts), DOCUMENTS_PER_PRODUCT):
-            block = slice(start, start + DOCUMENTS_PER_PRODUCT)
-            cosines = vectors[block] @ examples.T
-            least = np.partition(cosines, last, axis=1)[:, [last]]
-            row, voter = np.nonzero(cosines >= least - 1e-12)
-            weights = np.maximum(cosines[row, voter], 0) ** self.sharpness
-            votes, ayes = np.bincount(row, weights), np.bincount(row, weights * labels[voter])
-            np.divide(ayes, votes, out=scores[block], where=votes > 0)
-        return pa.array(scores)
+        arrays = map(np.array, (self.basis, self.examples, self.labels))
+        shared = SparkSession.active().sparkContext.broadcast(
+            (pa.array(self.vocabulary, pa.string()), *arrays, self.neighbours, self.sharpness)
+        )
+        return map_texts(lambda texts: _vote(texts, *shared.value), text, "double")
 
 
 def fit_quality_model(
@@ -111,10 +98,34 @@ def fit_quality_model(
     matrix = pc.list_flatten(table["weights"]).to_numpy().reshape(-1, len(vocabulary) + MARKS)
     matrix = matrix.astype(np.float64)
     _, directions = np.linalg.eigh(matrix.T @ matrix)
-    basis = np.ascontiguousarray(directions[:, ::-1][:, : min(dimensions, len(matrix))])
-    examples = (_embed(matrix, basis), table["label"].to_numpy().astype(np.float64))
-    shared = docs.sparkSession.sparkContext.broadcast(examples)
-    return QualityModel(vocabulary, basis, shared, neighbours, sharpness)
+    basis = directions[:, ::-1][:, : min(dimensions, len(matrix))]
+    examples = (_embed(matrix, basis).tolist(), table["label"].to_pylist())
+    return QualityModel(vocabulary.to_pylist(), basis.tolist(), *examples, neighbours, sharpness)
+
+
+def _vote(
+    texts: pa.Array,
+    vocabulary: pa.Array,
+    basis: np.ndarray,
+    examples: np.ndarray,
+    labels: np.ndarray,
+    neighbours: int,
+    sharpness: float,
+) -> pa.Array:
+    scores = np.full(len(texts), 0.5)
+    if not len(labels):
+        return pa.array(scores)
+    vectors = _embed(_term_weights(texts, vocabulary), basis)
+    last = max(len(labels) - neighbours, 0)
+    for start in range(0, len(texts), DOCUMENTS_PER_PRODUCT):
+        block = slice(start, start + DOCUMENTS_PER_PRODUCT)
+        cosines = vectors[block] @ examples.T
+        least = np.partition(cosines, last, axis=1)[:, [last]]
+        row, voter = np.nonzero(cosines >= least - 1e-12)
+        weights = np.maximum(cosines[row, voter], 0) ** sharpness
+        votes, ayes = np.bincount(row, weights), np.bincount(row, weights * labels[voter])
+        np.divide(ayes, votes, out=scores[block], where=votes > 0)
+    return pa.array(scores)
 
 
 def _terms(words: pa.Array) -> tuple[pa.Array, pa.Array]:

@@ -96,6 +96,15 @@ def test_page_archive(spark, tmp_path):
     ]
 
 
+@pytest.mark.parametrize("query", [queries.source_mixture, queries.packed_pieces])
+def test_random_draws_repeat_when_the_shuffle_is_lost(spark, small_source, query):
+    result = query(spark, small_source)
+    before = result.collect()
+    environment = spark.sparkContext._jsc.sc().env()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    assert before and sorted(result.collect()) == sorted(before)
+
+
 def test_each_stage_of_the_pipeline_acts_on_what_the_last_one_kept(spark, tmp_path):
     pieces = corpus_pipeline.run(spark, SOURCE, str(tmp_path)).toPandas()
     docs, labels = read("documents"), read("labels")

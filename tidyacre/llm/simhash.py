@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from tidyacre.functions.columns import as_column
-from tidyacre.llm.bloom import filter_of_keys
+from tidyacre.llm.bloom import MAX_FILTER_BYTES, filter_of_keys
 from tidyacre.llm.components import connected_components
 from tidyacre.llm.rows import first_per_key, text_or_empty, unused_name
 from tidyacre.operators.joins import join_many_to_one
@@ -67,6 +67,7 @@ def drop_near_copies(
     text_col: str = "text",
     shingle_words: int = 3,
     max_distance: int = 2,
+    max_filter_bytes: int = MAX_FILTER_BYTES,
 ) -> DataFrame:
     """One row per group of near copies, with all its columns unchanged, whatever their names.
 
@@ -82,7 +83,7 @@ def drop_near_copies(
         .count()
         .where("dropped OR count > 1")
     )
-    suspects, alone = filter_of_keys(contested, F.col("key")).split(docs, key)
+    suspects, alone = filter_of_keys(contested, F.col("key"), max_filter_bytes).split(docs, key)
     name = unused_name(docs, "key")
     suspects = first_per_key(suspects.withColumn(name, key), F.col(name), doc_id)
     dropped = contested.where("dropped")

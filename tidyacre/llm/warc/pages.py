@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidyacre.functions.columns import as_column
-from tidyacre.llm.bloom import filter_of_repeats
+from tidyacre.llm.bloom import MAX_FILTER_BYTES, filter_of_repeats
 from tidyacre.llm.rows import text_or_empty
 from tidyacre.llm.warc.source import write_warc
 from tidyacre.operators.joins import join_many_to_one
@@ -30,6 +30,7 @@ def archive_pages(
     *,
     min_revisit_bytes: int = 0,
     fetched: datetime | None = None,
+    max_filter_bytes: int = MAX_FILTER_BYTES,
     id_col: str = "page_id",
     url_col: str = "url",
     html_col: str = "html",
@@ -55,7 +56,7 @@ def archive_pages(
         "payload_digest": F.concat(F.lit(DIGEST_PREFIX), sha1_base32(payload)),
         "http_content_length": F.length(payload).cast("long"),
     }
-    suspects, unique = filter_of_repeats(rows, payload).split(rows, payload)
+    suspects, unique = filter_of_repeats(rows, payload, max_filter_bytes).split(rows, payload)
     suspects = materialise(suspects.withColumns(described))
     firsts = suspects.groupBy("payload_digest").agg(F.min("id").alias("first"))
     matched = join_many_to_one(suspects, [firsts], ["payload_digest"], "id")

@@ -94,5 +94,15 @@ def test_repeated_rows_are_all_packed_and_spread_over_the_groups(table):
     assert max(Counter(p.sequence_id // SEQUENCES_PER_GROUP for p in pieces).values()) < 140
 
 
+def test_groups_that_share_a_task_are_packed_as_they_would_be_alone(table):
+    docs = table(DOCUMENTS, [(n, prose(n, 3 + n % 40)) for n in range(200)])
+    options = {"end_id": 1, "capacity": 128, "pieces_per_group": 50}
+    alone = pack_documents(docs, WORD_TOKENIZER, **options).collect()
+    assert len({row.sequence_id // SEQUENCES_PER_GROUP for row in alone}) > 4
+    shared = pack_documents(docs, WORD_TOKENIZER, max_tasks=2, **options)
+    assert {task for (task,) in shared.selectExpr("spark_partition_id()").collect()} == {0, 1}
+    assert_same_rows(shared, alone)
+
+
 def test_an_empty_table_gives_no_sequences(table):
     assert pack_documents(table(DOCUMENTS, []), WORD_TOKENIZER, end_id=1).isEmpty()

@@ -36,6 +36,7 @@ def pack_documents(
     pad_id: int = 0,
     capacity: int = 2048,
     pieces_per_group: int = 8192,
+    max_tasks: int = 100_000,
     seed: int = 0,
     id_col: str = "doc_id",
     text_col: str = "text",
@@ -50,9 +51,11 @@ def pack_documents(
     Every row is packed, also one with a null or repeated id, and other columns are ignored. With
     unique ids the result does not depend on the partitioning. An empty table gives an empty result.
     The executors do not need `tokenizer_file`.
+
+    Beyond `max_tasks` groups, a task packs several, one after another. The sequences are the same.
     """
-    if capacity < 1 or pieces_per_group < 1:
-        raise ValueError("capacity and pieces_per_group must be positive")
+    if min(capacity, pieces_per_group, max_tasks) < 1:
+        raise ValueError("capacity, pieces_per_group and max_tasks must be positive")
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
     largest_id = max(end_id, *Tokenizer.from_str(definition).get_vocab().values())
     shuffled_type = np.min_scalar_type(largest_id)
@@ -79,9 +82,9 @@ def pack_documents(
     def pack(key: tuple, group: pa.Table) -> pa.Table:
         return _pack_group(group, key[0].as_py(), capacity, pad_id, shuffled_type)
 
-    # Each group gets a task of its own; hashing the numbers would put several in some tasks.
+    # Groups go to the tasks in turn; hashing their numbers would load the tasks unevenly.
     dealt = pieces.withColumn("group", F.pmod("draw", F.lit(groups)).cast("int"))
-    grouped = dealt.repartitionById(groups, "group").groupBy("group")
+    grouped = dealt.repartitionById(min(groups, max_tasks), "group").groupBy("group")
     placed = f"array<struct<{piece}, offset long>>"
     return grouped.applyInArrow(pack, f"sequence_id long, length long, ids binary, pieces {placed}")
 

@@ -138,3 +138,11 @@ def test_totals_and_ranks_run_across_many_ranges(spark):
     assert (totals.w_before == totals.w.cumsum() - totals.w).all()
     assert (totals.w_total == totals.w.sum()).all()
     assert list(ranks["rank"]) == [*range(500, 0, -1), *range(100, 0, -1)]
+
+
+@pytest.mark.parametrize("near", [(-0.7, 0.7), (1e6,), (-1e300, 3.0)])
+def test_ranks_are_exact_however_wrong_the_guesses(table, near):
+    numbers = np.append(np.random.default_rng(4).normal(size=3000).round(3), [inf, -inf])
+    ranks, values = [0, 1, 750, 2250, 3001], table("value DOUBLE", numbers.tolist())
+    found = selection.order_statistics(values, [], lambda count: ranks, near)[()]
+    assert found.at == dict(zip(ranks, np.sort(numbers)[ranks]))

@@ -1,10 +1,12 @@
 from collections import Counter
 from math import inf, nan
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, plan_of
+from tidyacre.operators import order_statistics
 from tidyacre.operators.scaling import fit_scaler
 from tidyacre.operators.splitting import SPLITS, split_exact, split_shapes, split_stable
 from tidyacre.plans.splits import write_scaled_county_tables
@@ -27,6 +29,13 @@ def test_membership_depends_on_the_seed_but_not_on_the_layout(spark):
     assert Counter(members[key] for key in range(2000))["train"] == pytest.approx(1120, abs=100)
 
 
+def test_the_first_pass_all_but_finds_the_cuts_of_a_large_table(spark):
+    with mock.patch.object(order_statistics, "_narrow", wraps=order_statistics._narrow) as narrow:
+        shapes = split_shapes(split_exact(spark.range(20_000_000), "id")).collect()
+    assert [row.n_rows for row in shapes] == [11_200_000, 4_800_000, 4_000_000]
+    assert sum(bracket.cell.size for call in narrow.mock_calls for bracket in call.args[2]) < 200
+
+
 def test_a_split_is_a_projection(spark):
     assert "Exchange" not in plan_of(split_exact(spark.range(100), "id"))
 

@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tidyacre.functions.columns import double_sql
 from tidyacre.session import local_table
 from tidyacre.sources.workspace import cached
 
@@ -33,15 +34,6 @@ MAX_LISTED_VALUES = 16_384
 # The brackets' rows are cached only once they are at most this share of all values.
 MAX_CACHED_SHARE = 0.04
 
-# The first pass knows nothing about the values, so it keeps their eight leading binary digits
-# (Veltkamp's splitting). That preserves their order and gives 128 cells per doubling. Narrowing to
-# single precision first limits the number of doublings; infinities keep cells of their own.
-_NARROWED = "double(float(least(greatest(double(value), -1e38D), 1e38D)))"
-_SHIFTED = f"{_NARROWED} * {2**45 + 1}D"
-_LEADING_DIGITS = (
-    f"if(abs(double(value)) = double('inf'), value, {_SHIFTED} - ({_SHIFTED} - {_NARROWED}))"
-)
-
 
 class TooManyGroups(ValueError):
     """The groups' histograms together would exceed `MAX_CELLS`."""
@@ -71,16 +63,23 @@ class _Bracket(NamedTuple):
 
 
 def order_statistics(
-    values: DataFrame, keys: Sequence[str], ranks_of: Callable[[int], Iterable[int]]
+    values: DataFrame,
+    keys: Sequence[str],
+    ranks_of: Callable[[int], Iterable[int]],
+    near: Sequence[float] = (0.0,),
 ) -> dict[tuple, Ranked]:
     """For each group, the values at the ranks that `ranks_of(count)` names.
 
     `values` has the keys and a DOUBLE or BIGINT column `value`, all without null or NaN. It is
     read once per pass and must give the same rows each time. Without keys, the one group is `()`.
+
+    The cells of the first pass are finest around the few finite numbers in `near`. Good guesses at
+    the wanted values save passes, and the result is exact whatever they are.
     """
     found: dict[tuple, Ranked] = {}
     brackets: list[_Bracket] = []
-    for group, cells in _count_cells(values, keys, _LEADING_DIGITS, bounded=not keys):
+    grids = [_leading_digits(f"(double(value) - {double_sql(guess)})") for guess in near]
+    for group, cells in _count_cells(values, keys, grids, bounded=not keys):
         count = sum(cell.size for cell in cells)
         found[group] = Ranked(count)
         brackets += _locate(group, cells, 0, ranks_of(count))
@@ -102,6 +101,17 @@ def order_statistics(
     return found
 
 
+def _leading_digits(number: str) -> str:
+    """SQL for the eight leading binary digits of a double, by Veltkamp's splitting.
+
+    That preserves order and gives 128 cells per doubling. Narrowing to single precision first
+    limits the number of doublings; infinities keep cells of their own.
+    """
+    narrowed = f"double(float(least(greatest({number}, -1e38D), 1e38D)))"
+    shifted = f"{narrowed} * {2**45 + 1}D"
+    return f"if(abs({number}) = double('inf'), {number}, {shifted} - ({shifted} - {narrowed}))"
+
+
 def _resolve(brackets: list[_Bracket], found: dict[tuple, Ranked]) -> list[_Bracket]:
     """Note the values that the brackets' ends give away; return the brackets with ranks left."""
     unresolved = []
@@ -122,7 +132,8 @@ def _narrow(values: DataFrame, keys: Sequence[str], brackets: list[_Bracket]) ->
     listed = min(MAX_LISTED_VALUES, MAX_CELLS // len(brackets))
     equal_cells = f"floor((value - _low) / (_high - _low) * {CELLS_PER_BRACKET})"
     cell = f"if(_size <= {listed}, value, {equal_cells})"
-    divided = dict(_count_cells(_inside(values, keys, brackets), ["_bracket"], cell, bounded=True))
+    inside = _inside(values, keys, brackets)
+    divided = dict(_count_cells(inside, ["_bracket"], [cell], bounded=True))
     narrowed = []
     for number, bracket in enumerate(brackets):
         cells = divided.get((number,), [])
@@ -150,13 +161,16 @@ def _inside(values: DataFrame, keys: Sequence[str], brackets: list[_Bracket]) ->
 
 
 def _count_cells(
-    values: DataFrame, keys: Sequence[str], cell: str, bounded: bool
+    values: DataFrame, keys: Sequence[str], grids: Sequence[str], bounded: bool
 ) -> Iterator[tuple[tuple, list[_Cell]]]:
-    """Each group's occupied cells in ascending order. Unless `bounded`, their number is checked."""
+    """Each group's occupied cells in ascending order. Unless `bounded`, their number is checked.
+
+    A grid is SQL that never falls as `value` rises. Values share a cell if they agree in all grids.
+    """
     histogram = (
-        values.groupBy(*keys, F.expr(f"{cell} AS _cell"))
+        values.groupBy(*keys, *map(F.expr, grids))
         .agg(F.expr("min(value) AS _min"), F.expr("max(value) AS _max"), F.expr("count(*) AS _n"))
-        .drop("_cell")
+        .select(*keys, "_min", "_max", "_n")
     )
     table: pa.Table = (histogram if bounded else histogram.limit(MAX_CELLS + 1)).toArrow()
     if not bounded and table.num_rows > MAX_CELLS:

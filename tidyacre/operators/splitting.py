@@ -41,15 +41,16 @@ def split_exact(
     """Split into exactly the `split_sizes`. `key` must be unique and never null.
 
     The rows are not sorted: only the two hashes at the cuts are looked for, in passes that read
-    the key alone. Different BIGINT keys never share a hash, so no tie can blur a cut.
+    the key alone. They lie close to those of `split_stable`, so two passes find them among a
+    trillion rows. Different BIGINT keys never share a hash, so no tie can blur a cut.
     """
 
     def cut_ranks(count: int) -> list[int]:
         sizes = split_sizes(count, test_share, validate_share)
         return [sizes[TEST] - 1, sizes[TEST] + sizes[VALIDATE] - 1]
 
-    draw = _draw(key, seed)
-    ranked = order_statistics(df.select(draw.alias("value")), [], cut_ranks).get(())
+    draw, near = _draw(key, seed), list(map(float, _expected_cuts(test_share, validate_share)))
+    ranked = order_statistics(df.select(draw.alias("value")), [], cut_ranks, near).get(())
     cuts = [ranked.at[rank] for rank in cut_ranks(ranked.count)] if ranked else [0, 0]
     return df.withColumn("split", _label(draw, *cuts))
 
@@ -65,9 +66,7 @@ def split_stable(
 
     This needs no pass over the data, so it also works on a stream.
     """
-    test = _exact(test_share)
-    held_out = test + (1 - test) * _exact(validate_share)
-    cuts = (math.floor(share * 2**64) - 2**63 for share in (test, held_out))
+    cuts = _expected_cuts(test_share, validate_share)
     return df.withColumn("split", _label(_draw(key, seed), *cuts))
 
 
@@ -95,6 +94,13 @@ def cut_by_segment(df: DataFrame, column: str, segments: Sequence[str]) -> DataF
     return named.where(segment.isin(*segments))
 
 
+def _expected_cuts(test_share: float, validate_share: float) -> list[int]:
+    """The hashes below which test, and test and validate together, lie on average."""
+    test = _exact(test_share)
+    held_out = test + (1 - test) * _exact(validate_share)
+    return [math.floor(share * 2**64) - 2**63 for share in (test, held_out)]
+
+
 def _draw(key: str, seed: int) -> Column:
     return F.xxhash64(F.lit(seed).cast("long"), as_column(key))
 

@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import uuid
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
+from functools import partial
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +16,8 @@ from tidyacre.functions.columns import as_column, quote
 from tidyacre.functions.csv_fields import MISSING_TOKENS, null_if_missing
 from tidyacre.functions.missing import nan_to_null
 from tidyacre.operators.relational import cast_columns, require_columns, select_columns
+from tidyacre.session import concurrently
+from tidyacre.sources.files import Files, literal_path
 from tidyacre.sources.sinks import replacing_writer
 
 # A file whose fields may hold line breaks cannot be split between tasks, so files stay small.
@@ -76,7 +81,7 @@ def read_written_csv(spark: SparkSession, path: str, schema: StructType) -> Data
 
 def read_csv(
     spark: SparkSession,
-    path: str,
+    path: str | list[str],
     schema: StructType | None = None,
     missing: Sequence[str] = MISSING_TOKENS,
     line_breaks_in_fields: bool = False,
@@ -97,7 +102,8 @@ def read_csv(
         known = {name: name for name in schema.names} | dict(aliases or {})
         known = {heading.lower(): name for heading, name in known.items()}
         raw = raw.toDF(*(known.get(heading.strip().lower(), heading) for heading in raw.columns))
-        require_columns(raw.columns, schema.names, f"the header of {path} lacks columns")
+        example = path if isinstance(path, str) else path[0]
+        require_columns(raw.columns, schema.names, f"the header of {example} lacks columns")
         raw = select_columns(raw, schema.names)
     types = {field.name: field.dataType.simpleString() for field in schema or ()}
     # A token such as NA can be a real text, but never a real number or date.
@@ -108,6 +114,20 @@ def read_csv(
     return nan_to_null(cast_columns(text, types or infer_types(text)))
 
 
+def files_by_header(spark: SparkSession, path: str) -> list[list[str]]:
+    """The files at `path`, in groups that have one header and so can go to `read_csv` together.
+
+    Only each file's first line is read. Empty files are left out.
+    """
+    paths, files = sorted(map(unquote, spark.read.text(path).inputFiles())), Files(spark)
+    headers = concurrently(spark, *(partial(files.first_line, file) for file in paths))
+    groups = defaultdict(list)
+    for header, file in zip(headers, paths):
+        if header is not None:
+            groups[header].append(literal_path(file))
+    return list(groups.values())
+
+
 def infer_types(text: DataFrame) -> dict[str, str]:
     """The narrowest type that fits every value of each text column; `string` if it has none."""
     verdicts = []

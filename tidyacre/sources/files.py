@@ -9,6 +9,11 @@ from contextlib import closing
 from pyspark.sql import SparkSession
 
 
+def literal_path(path: str) -> str:
+    """A glob pattern that matches this one path, whatever characters it has."""
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
+
+
 class Files:
     """The few Hadoop file system calls that the DataFrame API does not offer."""
 
@@ -39,8 +44,7 @@ class Files:
 
     def last_name(self, folder: str, suffix: str) -> str | None:
         """The name that sorts last among those in the folder that end in `suffix`."""
-        literal_folder = re.sub(r"([\\*?\[\]{}])", r"\\\1", folder)
-        system, location = self._open(f"{literal_folder}/*{suffix}")
+        system, location = self._open(f"{literal_path(folder)}/*{suffix}")
         matches = system.globStatus(location)
         return matches[len(matches) - 1].getPath().getName() if matches else None
 
@@ -49,6 +53,15 @@ class Files:
         with closing(system.open(location)) as stream:
             return bytes(stream.readAllBytes()).decode()
 
+    def first_line(self, path: str) -> str | None:
+        """The first line of a text file, compressed or not; None if the file is empty."""
+        system, location = self._open(path)
+        codecs = getattr(self._jvm, "org.apache.hadoop.io.compress.CompressionCodecFactory")
+        codec, stream = codecs(self._configuration).getCodec(location), system.open(location)
+        with closing(codec.createInputStream(stream) if codec else stream) as plain:
+            text = getattr(self._jvm, "java.io.InputStreamReader")(plain, "UTF-8")
+            return getattr(self._jvm, "java.io.BufferedReader")(text).readLine()
+
     def publish_text(self, path: str, text: str) -> None:
         """Create a new file that appears whole or not at all."""
         system, location = self._open(path)

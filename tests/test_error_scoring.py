@@ -1,6 +1,7 @@
 """The models of the error, each held against a direct fit in NumPy."""
 
 import shutil
+from unittest import mock
 
 import numpy as np
 import pandas as pd
@@ -9,13 +10,16 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pytest import approx
 
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, plan_of
 from tidyacre.operators import regression
 from tidyacre.operators.learning_curve import learning_curve
+from tidyacre.operators.scaling import MinMaxScaler
 from tidyacre.plans import error_scoring
 from tidyacre.plans.acquisition import RESIDENTIAL_USES
 from tidyacre.plans.homes import HOME_FEATURES
+from tidyacre.plans.modelling import Prepared
 from tidyacre.sources.catalog import LAND_USE, ROLL
+from tidyacre.sources.commits import save_fitted
 
 FEATURES = ["a", "b", "c"]
 
@@ -36,6 +40,19 @@ def test_the_lasso_agrees_with_mllib(train):
     )
 
 
+def test_several_lasso_penalties_share_one_covariance(train):
+    alphas = (0.0001, 0.02, 0.1)
+    with mock.patch.object(regression, "fit_covariance", wraps=regression.fit_covariance) as passes:
+        together = regression.lasso(alphas)(train, FEATURES)
+    assert passes.call_count == 1
+    for alpha, model in zip(alphas, together, strict=True):
+        alone = regression.lasso(alpha)(train, FEATURES)
+        assert (model.model_name, model.alpha, model.terms) == ("lasso", alpha, alone.terms)
+        assert [*model.coefficients, model.intercept] == approx(
+            [*alone.coefficients, alone.intercept], abs=1e-12, rel=0
+        )
+
+
 @pytest.mark.parametrize("power", [1.0, 1.5, 2.0])
 def test_a_tweedie_fit_agrees_with_plain_fisher_scoring(train, power):
     rows, weights = train.toPandas().assign(one=1.0), np.zeros(4)
@@ -82,6 +99,27 @@ def test_the_reloaded_winner_repeats_its_scores(spark, source, run, tmp_path, mo
         assert dict(cells.groupby("split")[cells.columns[-1]].sum()) == dict(by_split.size())
 
 
+def test_the_residual_charts_do_not_repeat_the_models_formula(spark, tmp_path, monkeypatch):
+    homes = spark.range(30).selectExpr(
+        "id AS row_key",
+        "array('train', 'validate', 'test')[int(id % 3)] AS split",
+        "double(id) AS area",
+        "id / 100 AS logerror",
+    )
+    weight, scaler = 0.123456789, MinMaxScaler(["area"], [0.0], [10.0])
+    square = regression.Regression("polynomial", 0.1, [["area", "area"]], [weight], 0.0)
+    save_fitted(spark, f"{tmp_path}/model", error_scoring.ErrorModel([], {}, scaler, square))
+    monkeypatch.setattr(error_scoring, "scalable_homes", lambda *_: Prepared(homes, [], {}))
+    with mock.patch.object(error_scoring, "write_tables") as write:
+        result = error_scoring.error_model_residuals(
+            spark, "unused", str(tmp_path), model=f"{tmp_path}/model"
+        )
+    charts = write.call_args.args[0].values()
+    assert [plan_of(rows).count(str(weight)) for rows in (*charts, result)] == [0, 0, 0, 0]
+    wanted = [(key, weight * (key / 10) ** 2 - key / 100) for key in range(30)]
+    assert_same_rows(result.select("row_key", "residual"), wanted)
+
+
 def test_every_parcel_gets_the_first_status_that_applies(spark, run, expected):
     job = run("roll_error_scoring")
     model = error_scoring.ErrorModel.load(spark, f"{job.output}/model")

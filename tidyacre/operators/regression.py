@@ -8,7 +8,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
-from itertools import compress
+from itertools import chain, compress
 
 from pyspark.ml.feature import PolynomialExpansion, VectorAssembler
 from pyspark.ml.regression import GeneralizedLinearRegression, LinearRegression
@@ -48,16 +48,26 @@ class Regression:
         return F.expr(balanced_sum([double_sql(self.intercept), *products]))
 
 
-# An untrained model: a function of the train rows, whose target is `label`, and the features.
-Candidate = Callable[[DataFrame, Sequence[str]], Regression]
+# An untrained model: a function of the train rows, whose target is `label`, and the features. It
+# gives a list if it fits several models from the same pass over the rows.
+Candidate = Callable[[DataFrame, Sequence[str]], Regression | list[Regression]]
 
 
-def lasso(alpha: float) -> Candidate:
-    """Least squares with an L1 penalty on the coefficients of the standardised features."""
+def lasso(alpha: float | Sequence[float]) -> Candidate:
+    """Least squares with an L1 penalty on the coefficients of the standardised features.
 
-    def fit(train: DataFrame, features: Sequence[str]) -> Regression:
-        model = solve_lasso(fit_covariance(train, [*features, "label"]), features, alpha)
-        return _as_regression("lasso", alpha, [[name] for name in features], model)
+    A sequence of penalties gives one model each. They share the covariance, which is a very wide
+    aggregate and costly to plan as well as to run.
+    """
+
+    def fit(train: DataFrame, features: Sequence[str]) -> Regression | list[Regression]:
+        covariance = fit_covariance(train, [*features, "label"])
+
+        def solve(penalty: float) -> Regression:
+            model = solve_lasso(covariance, features, penalty)
+            return _as_regression("lasso", penalty, [[name] for name in features], model)
+
+        return list(map(solve, alpha)) if isinstance(alpha, Sequence) else solve(alpha)
 
     return fit
 
@@ -114,8 +124,9 @@ def compare_models(
     # A feature that is constant in train would only make the fits singular.
     useful = list(compress(features, varying)) or list(features)
     with cached(only(rows, TRAIN)) as train:
-        fits = concurrently(spark, *(partial(fit, train, useful) for fit in candidates))
+        results = concurrently(spark, *(partial(fit, train, useful) for fit in candidates))
 
+    fits = chain.from_iterable(fit if isinstance(fit, list) else [fit] for fit in results)
     models = {f"candidate_{number}": model for number, model in enumerate(fits)}
     scored = {BASELINE: Regression(BASELINE, None, [], [], train_mean), **models}
     predicted = rows.withColumns({name: model.predict() for name, model in scored.items()})

@@ -34,10 +34,10 @@ from tidyacre.plans.splits import fit_on_train
 from tidyacre.sources.catalog import LAND_USE, ROLL
 from tidyacre.sources.commits import load_fitted, save_fitted
 from tidyacre.sources.sinks import write_table, write_tables
-from tidyacre.sources.workspace import output_folder
+from tidyacre.sources.workspace import materialise, output_folder
 
 CANDIDATES = (
-    *(lasso(alpha) for alpha in (0.0001, 0.001, 0.01)),
+    lasso((0.0001, 0.001, 0.01)),
     *(tweedie_of_ratio(power, alpha=0.001) for power in (1.0, 1.5, 2.0)),
     *(polynomial(alpha) for alpha in (0.001, 0.1)),
 )
@@ -149,7 +149,9 @@ def error_model_residuals(
     prepared = scalable_homes(spark, source, cache, folder)
     fitted = ErrorModel.load(spark, model) if model else ErrorModel.fit(prepared, folder)[0]
     residual = (F.col("predicted_error") - F.col("logerror")).alias("residual")
-    sales = (
+    # Spark copies a computed column's formula into every filter on it. For a polynomial and the
+    # charts' filters, that plan alone would exhaust the memory, so predictions are stored first.
+    sales = materialise(
         fitted.predict(prepared.homes)
         .where("model_name IS NOT NULL")
         .select("row_key", "split", "model_name", "alpha", "logerror", "predicted_error", residual)
